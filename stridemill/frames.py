@@ -5,15 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stridemill.errors import TooLargeError
 from stridemill.functions.numeric import quoted
+from stridemill.layout import READING_ID
 
 BROADCAST_ROWS = 50_000
+BYTES_PER_CORE = 8 << 20
 
 
 def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -32,12 +34,21 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*kept, fields.alias("_once")).select(*kept, F.inline(F.array("_once")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work; large inputs pass as they are."""
+def spread(rows: DataFrame, key: str = READING_ID) -> DataFrame:
+    """Give every core a share of a small input, by its unique ``key``, before costly per-row work.
+
+    A Parquet row group is read by one task, so a small table may occupy only a few cores however
+    many splits it has. An input with enough bytes to occupy all of them is returned as it is.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or _input_bytes(rows) >= cores * BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, key)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -67,6 +78,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no Parquet dictionaries for measurements, which hardly ever repeat."""
+    paths = {"double": "{}", "array<double>": "{}.list.element"}
+    measured = [paths[kind].format(name) for name, kind in rows.dtypes if kind in paths]
+    return rows.write.options(**{f"parquet.enable.dictionary#{path}": "false" for path in measured})
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor() as pool:

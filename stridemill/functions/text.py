@@ -23,8 +23,9 @@ def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, however many there are, with their quoting removed."""
 
     def unquoted(field: Column) -> Column:
-        content = F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), content).otherwise(field)
+        content = F.replace(F.regexp_extract(field, _ENCLOSING_QUOTES, 1), F.lit('""'), F.lit('"'))
+        trailing = F.regexp_replace(field, _ENCLOSING_QUOTES, "")
+        return F.when(field.startswith('"'), F.concat(content, trailing)).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
     return F.when(line.contains('"'), F.transform(raw_fields, unquoted)).otherwise(F.split(line, ","))

@@ -1,19 +1,20 @@
 """Comparing clustering algorithms over a range of cluster counts."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridemill.frames import local_table
 from stridemill.layout import READING_ID, SCALED_FEATURES, SEED
-from stridemill.operators.clustering.bisecting import bisecting_steps
-from stridemill.operators.clustering.kmeans import kmeans_steps, starting_centres
-from stridemill.operators.clustering.mixture import mixture_steps
+from stridemill.operators.clustering.bisecting import BisectingTrainer
+from stridemill.operators.clustering.kmeans import SEEDING_ATTEMPTS, KMeansTrainer, seed_centres
+from stridemill.operators.clustering.mixture import MixtureTrainer
 from stridemill.operators.clustering.models import Fit, labels
-from stridemill.operators.clustering.scans import PointBlocks
+from stridemill.operators.clustering.scans import PointBlocks, cached_points
 from stridemill.operators.clustering.silhouette import euclidean_silhouettes, squared_silhouette_steps
 from stridemill.operators.sampling import sample_n
 from stridemill.operators.selection import ALGORITHMS, BISECTING, KMEANS, MIXTURE, best_runs, best_silhouettes, runs_of
@@ -74,7 +75,7 @@ def sweep(
     def draw(size: int | None, name: str) -> DataFrame:
         return rows if size is None else sample_n(rows, size, name, id_column, settings.seed)
 
-    with PointBlocks(draw(settings.train_rows, "train"), columns, id_column, settings.seed) as points:
+    with cached_points(draw(settings.train_rows, "train"), columns, id_column, settings.seed) as points:
         fits = _fit_all(points, settings)
         models = [fit.model for fit in fits.values()]
         if settings.eval_rows is None:
@@ -88,19 +89,23 @@ def sweep(
 def _fit_all(points: PointBlocks, settings: SweepSettings) -> dict[tuple[str, int], Fit]:
     kmeans_ks, bisecting_ks, mixture_ks = (settings.ks if algo in settings.algorithms else () for algo in ALGORITHMS)
     sample = points.seeding_sample(max(settings.ks))
+    attempts = math.ceil(SEEDING_ATTEMPTS / settings.kmeans_starts)
     starts = {
-        k: [starting_centres(sample, k, settings.seed, start) for start in range(settings.kmeans_starts)]
+        k: [seed_centres(sample, k, settings.seed, start, attempts) for start in range(settings.kmeans_starts)]
         for k in settings.ks
     }
-    steps = [kmeans_steps(start, settings.kmeans_iterations) for k in kmeans_ks for start in starts[k]]
-    steps += [bisecting_steps(max(bisecting_ks), points.width)] if bisecting_ks else []
-    steps += [mixture_steps(starts[k][0], k, settings.mixture_iterations) for k in mixture_ks]
-
-    results = iter(points.run(steps))
-    fits = {(KMEANS, k): min(islice(results, settings.kmeans_starts), key=lambda fit: fit.cost) for k in kmeans_ks}
-    levels = next(results) if bisecting_ks else []
-    fits |= {(BISECTING, k): levels[:k][-1] for k in bisecting_ks}
-    return fits | {(MIXTURE, k): next(results) for k in mixture_ks}
+    trainers = [
+        BisectingTrainer(max(bisecting_ks, default=1), points.width),
+        MixtureTrainer(sample, {k: starts[k][0] for k in mixture_ks}, settings.mixture_iterations),
+        *(KMeansTrainer(start, settings.kmeans_iterations) for k in kmeans_ks for start in starts[k]),
+    ]
+    levels, mixtures, *restarts = points.train(trainers, sample)
+    cheapest = (min(fits, key=lambda fit: fit.cost) for fits in batched(restarts, settings.kmeans_starts))
+    return {
+        **{(KMEANS, k): fit for k, fit in zip(kmeans_ks, cheapest)},
+        **{(BISECTING, k): levels[:k][-1] for k in bisecting_ks},
+        **{(MIXTURE, k): fit for k, fit in mixtures.items()},
+    }
 
 
 def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

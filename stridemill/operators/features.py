@@ -97,6 +97,11 @@ def assemble_features(rows: DataFrame, columns: Sequence[str] = SCALED_FEATURES,
     return rows.withColumn(name, F.when(complete, vector(columns)))
 
 
+def unpack_features(rows: DataFrame, columns: Sequence[str] = SCALED_FEATURES, name: str = "features") -> DataFrame:
+    """The inverse of :func:`assemble_features`: replace the array by a column per element."""
+    return with_expressions(rows, {column: f"{quoted(name)}[{i}]" for i, column in enumerate(columns)}).drop(name)
+
+
 def check_within(extremes: Bounds, fences: Bounds) -> None:
     """Quality gate: fail if a clipped column's minimum or maximum lies outside its fences."""
     escaped = [name for name, (lo, hi) in fences.items() if not lo <= extremes[name][0] <= extremes[name][1] <= hi]
@@ -145,9 +150,9 @@ class Scaler:
     ranges: Bounds
 
     @classmethod
-    def fit(cls, readings: DataFrame, factor: float = IQR_FACTOR, rank_error: float = 0.0) -> "Scaler":
-        """Fit on complete readings, and verify that clipping leaves nothing outside the fences."""
-        fences = fit_fences(readings, CHANNELS, factor, rank_error)
+    def fit(cls, readings: DataFrame, fences: Bounds | None = None) -> "Scaler":
+        """Fit on complete readings, by default with their exact fences, and verify that none stays outside."""
+        fences = fit_fences(readings) if fences is None else fences
         ranges = fit_ranges(with_features(readings, fences))
         check_within(ranges, fences)
         return cls(fences, ranges)

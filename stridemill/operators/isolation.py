@@ -25,6 +25,7 @@ ROWS_PER_TREE = 256
 EULER_GAMMA = 0.5772156649
 # Bounds the forest, and with it the rows drawn for it, whatever the size of the input.
 MOST_NODES = 2_000_000
+_POINTS_PER_TILE, _TREES_PER_TILE = 4_096, 8
 
 NODE_SCHEMA = "tree_id bigint, node_no int, feature_no int, split_value double, n_rows int"
 
@@ -101,16 +102,17 @@ def average_path(n_rows: np.ndarray | int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """A forest as arrays indexed by tree and node, ready to be sent to every task.
+    """A forest as arrays, ready to be sent to every task.
 
-    A leaf is extended to the full depth by splits that always go left, so that all points take
-    the same number of steps.
+    ``cuts`` lists each feature's split values in ascending order, ending in infinity, and ``splits``
+    numbers them all in turn. A node at depth d is addressed by its route, whose bit i is set if it
+    went right at depth i: it is ``splits[2**d + route, tree]``. Below a leaf every split is at
+    infinity, so the route of a point after the last level finds its ``path_lengths[tree, route]``.
     """
 
-    feature: np.ndarray
-    split: np.ndarray
-    path_length: np.ndarray
-    depth: int
+    cuts: list[np.ndarray]
+    splits: np.ndarray
+    path_lengths: np.ndarray
     rows_per_tree: int
 
     @classmethod
@@ -122,29 +124,60 @@ class IsolationForest:
             raise IncompleteModelError("the forest has no trees")
         tree_id, node, feature_no, split_value, n_rows = (column.to_numpy() for column in table.columns)
         _, tree = np.unique(tree_id, return_inverse=True)
-        level = np.log2(node).astype(int)
-        depth, leaf = int(level.max()), feature_no == 0
-
-        shape = (tree.max() + 1, 2 << depth)
-        feature, split, path_length = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape)
-        feature[tree[~leaf], node[~leaf]] = feature_no[~leaf] - 1
-        split[tree[~leaf], node[~leaf]] = split_value[~leaf]
-        path_length[tree[leaf], node[leaf] << (depth - level[leaf])] = level[leaf] + average_path(n_rows[leaf])
-        return cls(feature, split, path_length, depth, int(n_rows[node == 1].max()))
+        depth, leaf = np.log2(node).astype(int), feature_no == 0
+        route = np.zeros_like(depth)
+        for i in range(depth.max()):
+            route += np.where(i < depth, (node >> np.maximum(depth - 1 - i, 0) & 1) << i, 0)
+
+        path_lengths = np.zeros((tree.max() + 1, 1 << depth.max()))
+        path_lengths[tree[leaf], route[leaf]] = depth[leaf] + average_path(n_rows[leaf])
+        on_feature = [feature_no == number for number in range(1, max(feature_no.max(), 1) + 1)]
+        cuts = [np.unique(np.append(split_value[own], np.inf)) for own in on_feature]
+        splits, first = np.full(path_lengths.shape[::-1], len(cuts[0]) - 1), 0
+        for own, values in zip(on_feature, cuts):
+            splits[(1 << depth[own]) + route[own], tree[own]] = first + np.searchsorted(values, split_value[own])
+            first += len(values)
+        return cls(cuts, splits, path_lengths, int(n_rows[node == 1].max()))
 
     def mean_paths(self, points: np.ndarray) -> np.ndarray:
         """Mean path length of each point over all trees."""
-        values, rows = points.T.ravel(), np.arange(len(points))
+        tiles = np.array_split(points, 1 + len(points) // _POINTS_PER_TILE)
+        return np.concatenate([self._summed_paths(tile) for tile in tiles]) / len(self.path_lengths)
+
+    def _summed_paths(self, points: np.ndarray) -> np.ndarray:
+        """The points that reach a node are held as a bit set, so one operation moves 64 of them."""
+        above = _above(self.cuts, points)
         total = np.zeros(len(points))
-        for start, split, path_length in zip(self.feature * len(points), self.split, self.path_length):
-            node = np.ones(len(points), np.intp)
-            for _ in range(self.depth):
-                node += node + (values.take(start.take(node) + rows) > split.take(node))
-            total += path_length.take(node)
-        return total / len(self.split)
+        for first in range(0, len(self.path_lengths), _TREES_PER_TILE):
+            splits = self.splits[:, first : first + _TREES_PER_TILE]
+            reached = np.empty((*splits.shape, above.shape[1]), np.uint64)
+            reached[0] = ~np.uint64(0)
+            routes = np.zeros((splits.shape[1], len(points)), np.min_scalar_type(len(splits) - 1))
+            for depth in range(len(splits).bit_length() - 1):
+                left, right = reached[: 1 << depth], reached[1 << depth : 2 << depth]
+                np.bitwise_and(left, above.take(splits[1 << depth : 2 << depth], axis=0), out=right)
+                left ^= right
+                turned = np.bitwise_or.reduce(right).view(np.uint8)
+                routes += np.unpackbits(turned, 1, len(points), "little") * routes.dtype.type(1 << depth)
+            for lengths, route in zip(self.path_lengths[first:], routes):
+                total += lengths.take(route)
+        return total
 
     def score(self, rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
         """Add ``mean_path`` and ``iso_score``, which lies in -1..0 and is lower for anomalies. No shuffle."""
         relative = F.try_divide("mean_path", F.lit(float(average_path(self.rows_per_tree))))
         with_paths = rows.withColumn("mean_path", map_points(columns, self.mean_paths, "double"))
         return with_paths.withColumn("iso_score", -F.pow(2.0, -relative))
+
+
+def _above(cuts: list[np.ndarray], points: np.ndarray) -> np.ndarray:
+    """For every cut of every feature, the bit set of the points that lie above it."""
+    words = -(-len(points) // 64)
+    sets, first = np.zeros((sum(map(len, cuts)), words), np.uint64), 0
+    for ascending, values in zip(cuts, points.T):
+        own, order = sets[first : first + len(ascending)], np.argsort(values)
+        places = np.searchsorted(ascending, values[order]) * words + (order >> 6)
+        np.add.at(own.ravel(), places, np.uint64(1) << (order & 63).astype(np.uint64))
+        np.invert(own.cumsum(axis=0), out=own)
+        first += len(ascending)
+    return sets

@@ -1,48 +1,55 @@
 """Cutting feature space into boxes of similar population (a k-d tree)."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 # Keeps rounding in the running lower bound from pruning a cell that lies exactly at the radius.
 _ROUNDING_ALLOWANCE = 1 + 1e-12
+_SPREAD_ESTIMATED_FROM = 512
 
 
-@dataclass(frozen=True)
 class Cells:
     """Split ``i`` sends values up to ``cut[i]`` on ``axis[i]`` to ``children[i, 0]``, others to ``children[i, 1]``.
 
-    A negative child ``c`` is cell number ``~c``. ``extent[i]`` is the range of the split's own box on its axis.
+    Split 0 is the root, and a negative child ``c`` is cell number ``~c``.
     """
 
-    axis: np.ndarray
-    cut: np.ndarray
-    extent: np.ndarray
-    children: np.ndarray
+    def __init__(self, axis: ArrayLike, cut: ArrayLike, children: ArrayLike):
+        self.axis, self.cut = np.asarray(axis, np.int32), np.asarray(cut, np.float64)
+        self.children = np.asarray(children, np.int32).reshape(-1, 2)
+        self._lo, self._hi = self._own_ranges()
 
     @classmethod
     def around(cls, points: np.ndarray, capacity: int, minimum: int) -> "Cells":
         """Halve ``points`` until a cell holds at most ``capacity`` of them, but never fewer than ``minimum``."""
-        splits, children, n_cells = [], [], 0
-        whole_space = np.tile([-np.inf, np.inf], (points.shape[1], 1))
-        pending = [(points, whole_space, [0], 0)]
+        axes, cuts, children, n_cells = [], [], [], 0
+        pending = [(points, [0], 0)]
         while pending:
-            members, box, parent, side = pending.pop()
+            members, parent, side = pending.pop()
             split = _median_split(members, minimum) if len(members) > capacity else None
             if split is None:
                 parent[side], n_cells = ~n_cells, n_cells + 1
                 continue
-            axis, cut = split
-            parent[side] = len(splits)
-            splits.append((axis, cut, *box[axis]))
+            parent[side] = len(children)
+            axes.append(split[0])
+            cuts.append(split[1])
             children.append([0, 0])
-            beyond = members[:, axis] > cut
-            for half in (1, 0):
-                half_box = box.copy()
-                half_box[axis, 1 - half] = cut
-                pending.append((members[beyond == half], half_box, children[-1], half))
-        table = np.array(splits).reshape(-1, 4)
-        return cls(table[:, 0].astype(np.int32), table[:, 1], table[:, 2:], np.array(children, np.int32).reshape(-1, 2))
+            beyond = members[:, axes[-1]] > cuts[-1]
+            pending += [(members[beyond], children[-1], 1), (members[~beyond], children[-1], 0)]
+        return cls(axes, cuts, children)
+
+    def subdivided(self, parts: Sequence["Cells"]) -> "Cells":
+        """The finer layout in which each cell is replaced by the cells of its part."""
+        first_splits = np.cumsum([len(self.cut), *(len(part.cut) for part in parts)])
+        first_cells = np.cumsum([0, *map(len, parts)])
+        roots = np.where(np.diff(first_splits) > 0, first_splits[:-1], ~first_cells[:-1])
+        children = [np.where(self.children < 0, roots[~np.minimum(self.children, -1)], self.children)]
+        for part, split, cell in zip(parts, first_splits, first_cells):
+            children.append(np.where(part.children < 0, part.children - cell, part.children + split))
+        trees = [self, *parts]
+        return Cells(np.hstack([tree.axis for tree in trees]), np.hstack([tree.cut for tree in trees]), np.vstack(children))
 
     def __len__(self) -> int:
         return len(self.cut) + 1
@@ -69,7 +76,7 @@ class Cells:
                 return np.concatenate(found_rows), np.concatenate(found_cells)
             values = points[rows, self.axis[nodes]]
             gap = values - self.cut[nodes]
-            outside = values - np.clip(values, self.extent[nodes, 0], self.extent[nodes, 1])
+            outside = values - np.clip(values, self._lo[nodes], self._hi[nodes])
             with np.errstate(over="ignore", invalid="ignore"):
                 far_bounds = np.fmax(bounds + (gap - outside) * (gap + outside), bounds)
             crossing = np.flatnonzero(far_bounds <= squared_radii[rows] * _ROUNDING_ALLOWANCE)
@@ -78,10 +85,25 @@ class Cells:
             rows = np.concatenate([rows, rows[crossing]])
             bounds = np.concatenate([bounds, far_bounds[crossing]])
 
+    def _own_ranges(self) -> tuple[np.ndarray, np.ndarray]:
+        """How far the box of each split reaches on the split's own axis, as set by the splits above it."""
+        inner = np.flatnonzero(self.children.ravel() >= 0)
+        slot = np.zeros(len(self.cut), np.intp)
+        slot[self.children.ravel()[inner]] = inner
+        lo, hi = np.full(len(self.cut), -np.inf), np.full(len(self.cut), np.inf)
+        splits = above = np.arange(1, len(self.cut))
+        while len(splits):
+            above, side = np.divmod(slot[above], 2)
+            cut = np.where(self.axis[above] == self.axis[splits], self.cut[above], np.nan)
+            lo[splits] = np.fmax(lo[splits], np.where(side == 1, cut, np.nan))
+            hi[splits] = np.fmin(hi[splits], np.where(side == 0, cut, np.nan))
+            splits, above = splits[above > 0], above[above > 0]
+        return lo, hi
+
 
 def _median_split(members: np.ndarray, minimum: int) -> tuple[int, float] | None:
     """The widest axis whose median leaves enough points on both sides, with that median."""
-    for axis in np.argsort(-members.var(axis=0), kind="stable"):
+    for axis in np.argsort(-members[:: 1 + len(members) // _SPREAD_ESTIMATED_FROM].var(axis=0), kind="stable"):
         values = members[:, axis]
         median = np.median(values)
         for cut in (median, np.nextafter(median, -np.inf)):

@@ -7,10 +7,11 @@ import numpy as np
 
 from stridemill.operators.neighbours.cells import Cells
 
-LEAF_POINTS = 1024
-_TILE_ENTRIES = 1 << 18
-_PAIRS_PER_TILE = 4096
-_QUERIES_PER_PASS = 1 << 15
+LEAF_POINTS = 1_024
+# Tiles are sized to stay in the processor's cache.
+_SCORES_PER_TILE = 1 << 17
+_PAIRS_PER_TILE = 2_048
+_QUERIES_PER_PASS = 32_768
 
 
 class Matches(NamedTuple):
@@ -21,12 +22,49 @@ class Matches(NamedTuple):
     distances: np.ndarray
 
 
+class _Leaf:
+    """Points that lie together, centred and laid out for matrix products in single precision."""
+
+    def __init__(self, members: np.ndarray, points: np.ndarray):
+        self.members, self.origin = members, points.mean(axis=0)
+        with np.errstate(over="ignore"):
+            lengths = np.square(points - self.origin).sum(axis=1)
+            self.weights = np.vstack([-2 * (points - self.origin).T, lengths]).astype(np.float32)
+        self.extent = lengths.max()
+
+    def shortlist(self, queries: np.ndarray, asking: np.ndarray, limits: np.ndarray, k: int) -> Iterator[tuple]:
+        """The (query, point) pairs that may lie within the queries' squared ``limits``.
+
+        A limit is lowered in place when the leaf shows that k points lie nearer.
+        """
+        terms = np.ones((len(asking), len(self.weights)), np.float32)
+        terms[:, :-1] = shifted = queries.take(asking, axis=0) - self.origin
+        lengths = np.einsum("ij,ij->i", shifted, shifted)
+        single = np.finfo(np.float32)
+        error = (len(self.weights) + 4) * single.eps * (2 * np.sqrt(lengths * self.extent) + self.extent)
+        error += 1e-14 * lengths + single.tiny
+        error[~(lengths + self.extent < single.max / 4)] = np.inf
+
+        step = max(1, _SCORES_PER_TILE // len(self.members))
+        for tile in (slice(start, start + step) for start in range(0, len(asking), step)):
+            # A score is the squared distance less the query's squared length, give or take the error.
+            rows, scores, allowance = asking[tile], terms[tile] @ self.weights, error[tile] - lengths[tile]
+            hits = _not_above(scores, limits[rows] + allowance) if np.isfinite(limits[rows]).all() else None
+            if hits is None or len(hits) > 2 * k * len(rows):
+                if len(self.members) >= k:
+                    kth = np.partition(scores, k - 1, axis=1)[:, k - 1]
+                    limits[rows] = np.fmin(limits[rows], kth + lengths[tile] + error[tile])
+                hits = _not_above(scores, limits[rows] + allowance)
+            query = hits // len(self.members)
+            yield rows[query], self.members[hits - query * len(self.members)]
+
+
 class PointIndex:
     """Exact k-nearest-neighbour search with ties going to the lower id.
 
-    Matrix products in single precision shortlist candidates, with an allowance for their rounding
-    error. The shortlist is then measured by plain subtraction, so equal points are at distance 0
-    and no result depends on which other queries share a batch.
+    Matrix products shortlist candidates, with an allowance for their rounding error. The shortlist
+    is then measured by plain subtraction, so equal points are at distance 0 and no result depends
+    on which other queries share a batch.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, k: int):
@@ -34,10 +72,11 @@ class PointIndex:
         self._rows = _lowest_copies(ids, points, k)
         self._points = points[self._rows]
         self._cells = Cells.around(self._points, LEAF_POINTS, k)
-        self._leaves = dict(_grouped(self._cells.locate(self._points), np.arange(len(self._rows))))
+        by_cell = _grouped(self._cells.locate(self._points), np.arange(len(self._rows)))
+        self._leaves = {cell: _Leaf(members, self._points[members]) for cell, members in by_cell}
 
     def search(self, queries: np.ndarray, radii: np.ndarray | None = None, slack: float = 0.0) -> Matches:
-        """The nearest points of each query, optionally only those within its radius.
+        """The nearest points of each query. Those beyond the query's radius, if given, may be left out.
 
         With ``slack``, regions farther than ``1 / (1 + slack)`` of the k-th distance so far are skipped.
         """
@@ -51,52 +90,20 @@ class PointIndex:
 
     def _shortlist(self, queries: np.ndarray, radii: np.ndarray | None, slack: float) -> tuple[np.ndarray, np.ndarray]:
         pairs = [(np.empty(0, np.intp), np.empty(0, np.intp))]
-        if radii is None:
-            limits, home = np.full(len(queries), np.inf), self._cells.locate(queries)
-            for leaf, asking in _grouped(home, np.arange(len(queries))):
-                pairs += self._scan(leaf, queries, asking, limits, tighten=True)
-        else:
-            limits, home = radii**2, np.full(len(queries), -1)
-        visitors, leaves = self._cells.within(queries, limits / (1 + slack) ** 2)
-        away = leaves != home[visitors]
-        for leaf, asking in _grouped(leaves[away], visitors[away]):
-            pairs += self._scan(leaf, queries, asking, limits, tighten=False)
+        limits = np.full(len(queries), np.inf) if radii is None else radii**2
+
+        def visit(visitors: np.ndarray, cells: np.ndarray) -> None:
+            for cell, asking in _grouped(cells, visitors):
+                if cell in self._leaves:
+                    pairs.extend(self._leaves[cell].shortlist(queries, asking, limits, self.k))
+
+        home = self._cells.locate(queries)
+        visit(np.arange(len(queries)), home)
+        visitors, cells = self._cells.within(queries, (limits if radii is None else radii**2) / (1 + slack) ** 2)
+        away = cells != home[visitors]
+        visit(visitors[away], cells[away])
         return tuple(map(np.concatenate, zip(*pairs)))
 
-    def _scan(self, leaf: int, queries: np.ndarray, asking: np.ndarray, limits: np.ndarray, tighten: bool) -> Iterator:
-        """The (query, point) pairs of one leaf that may lie within the queries' squared ``limits``.
-
-        A limit is lowered in place when the leaf shows that k points lie nearer.
-        """
-        members = self._leaves.get(leaf)
-        if members is None:
-            return
-        origin = self._points[members].mean(axis=0)
-        local = self._points[members] - origin
-        norms = np.einsum("ij,ij->i", local, local)
-        right = np.vstack([-2 * local.T, norms]).astype(np.float32)
-
-        shifted = queries[asking] - origin
-        left = np.column_stack([shifted, np.ones(len(asking))]).astype(np.float32)
-        own = np.einsum("ij,ij->i", shifted, shifted)
-        precision = np.finfo(np.float32)
-        error = (len(right) + 4) * precision.eps * (2 * np.sqrt(own * norms.max()) + norms.max())
-        error += 1e-14 * own + precision.tiny
-
-        step = max(1, _TILE_ENTRIES // len(members))
-        for start in range(0, len(asking), step):
-            tile = slice(start, start + step)
-            rows, scores = asking[tile], left[tile] @ right
-            hits = None if tighten else _at_most(scores, limits[rows] - own[tile] + error[tile])
-            if hits is None or len(hits) > 2 * self.k * len(rows):
-                if len(members) >= self.k:
-                    kth = np.partition(scores, self.k - 1, axis=1)[:, self.k - 1]
-                    proven = np.where(np.isfinite(kth), kth + own[tile] + error[tile], np.inf)
-                    limits[rows] = np.fmin(limits[rows], proven)
-                hits = _at_most(scores, limits[rows] - own[tile] + error[tile])
-            query, point = np.divmod(hits, len(members))
-            yield rows[query], members[point]
-
     def _nearest(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray) -> Matches:
         squared = np.empty(len(query))
         for start in range(0, len(query), _PAIRS_PER_TILE):
@@ -104,16 +111,21 @@ class PointIndex:
             gaps = queries.take(query[tile], axis=0) - self._points.take(point[tile], axis=0)
             squared[tile] = sum(np.square(gaps, out=gaps).T)
         distances = np.sqrt(squared)
+        counts, kept = k_nearest(query, distances, point, len(queries), self.k)
+        return Matches(counts, self._rows[point[kept]], distances[kept])
 
-        # Same order as lexsort((point, distances, query)), from three far faster single-key sorts.
-        order = np.argsort(distances)
-        level = np.cumsum(np.diff(distances[order], prepend=0) > 0)
-        order = order[np.argsort(level * len(self._points) + point[order], kind="stable")]
-        order = order[np.argsort(query[order].astype(np.uint16), kind="stable")]
 
-        counts = np.bincount(query, minlength=len(queries))
-        kept = order[positions_within(counts) < self.k]
-        return Matches(np.minimum(counts, self.k), self._rows[point[kept]], distances[kept])
+def k_nearest(query: np.ndarray, distances: np.ndarray, ids: np.ndarray, n_queries: int, k: int) -> tuple:
+    """Each query's first k candidates by distance, then id: how many it has, and their positions in order."""
+    order = np.argsort(distances)
+    order = order[np.sort(query[order] << 32 | np.arange(len(order))) & 0xFFFFFFFF]
+    # Sorting on all three keys is slow, so it is done for the tied candidates alone.
+    by_distance, by_query = distances[order], query[order]
+    ties = (by_distance[1:] == by_distance[:-1]) & (by_query[1:] == by_query[:-1])
+    tied = np.flatnonzero(np.append(ties, False) | np.append(False, ties))
+    order[tied] = order[tied][np.lexsort((ids[order[tied]], by_distance[tied], by_query[tied]))]
+    counts = np.bincount(query, minlength=n_queries)
+    return np.minimum(counts, k), order[positions_within(counts) < k]
 
 
 def positions_within(counts: np.ndarray) -> np.ndarray:
@@ -121,9 +133,13 @@ def positions_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _at_most(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Flat positions of the scores that are not known to exceed their row's limit; overflow counts as unknown."""
-    return np.flatnonzero(~(scores > limits.astype(np.float32)[:, None]))
+def _not_above(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Flat positions of the scores that do not exceed their row's limit. Few do, so bits are skipped by the byte."""
+    packed = ~np.packbits(scores > limits.astype(np.float32)[:, None])
+    used = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[used]).view(bool))
+    positions = used[bits >> 3] * 8 + (bits & 7)
+    return positions[: np.searchsorted(positions, scores.size)]
 
 
 def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -134,7 +150,7 @@ def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.nda
 
 def _lowest_copies(ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
     """Rows in id order, without copies of a point beyond its k lowest ids: those can never be neighbours."""
-    by_id = np.argsort(ids, kind="stable")
+    by_id = np.argsort(ids)
     as_bytes = np.ascontiguousarray(points[by_id]).view(f"V{points.itemsize * points.shape[1]}").ravel()
     _, copy_of, copies = np.unique(as_bytes, return_inverse=True, return_counts=True)
     return by_id[np.sort(np.argsort(copy_of, kind="stable")[positions_within(copies) < k])]

@@ -2,34 +2,39 @@
 
 A counted, small set of points is broadcast and the queries stay where they are. A large one is
 partitioned by location (after Lu, Shen, Chen and Ooi, VLDB 2012): each query first searches the
-shard it falls into, which bounds its k-th distance, and then only the shards within that bound.
+shard it falls into, which bounds its k-th distance, then only the shards within that bound, and
+the finds are merged.
 
 Two kinds of skew are handled. Of many copies of one point only the k lowest ids can be anyone's
 neighbours, so the others are left out before the shuffle. A shard that attracts many queries is
 replicated, and its queries are divided among the replicas.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from stridemill.frames import broadcast_if_small, run_concurrently, spread
+from stridemill.frames import broadcast_if_small, local_table, run_concurrently, spread
 from stridemill.functions.vectors import list_array, map_vectors, to_matrix, vector
 from stridemill.layout import FEATURES, READING_ID
-from stridemill.operators.neighbours.index import Matches, PointIndex
+from stridemill.operators.neighbours.index import Matches, PointIndex, k_nearest, positions_within
 from stridemill.operators.neighbours.shards import Shards
 from stridemill.operators.ranking import top_per_group
 from stridemill.workspace import materialize
 
-# About 40 MB with 16 features.
+# About 60 MB with 16 features, index included.
 BROADCAST_POINTS = 250_000
 FEWEST_QUERIES_PER_TASK = 2_048
 MOST_QUERIES_PER_TASK = 131_072
+# Beyond this many searches, a Spark partition runs several of them, one after the other.
+MOST_PARTITIONS = 100_000
 
 
 def with_neighbours(
@@ -40,6 +45,7 @@ def with_neighbours(
     *,
     query_id: str = READING_ID,
     point_id: str = READING_ID,
+    keep: Sequence[str] | None = None,
     carry: Sequence[str] = (),
     exclude_self: bool = False,
     slack: float = 0.0,
@@ -51,23 +57,18 @@ def with_neighbours(
     They are ordered by Euclidean distance, then id. Features must be finite, and ids unique integers.
     ``exclude_self`` leaves out the point that has the query's own id. A positive ``slack`` trades
     exactness for speed: regions beyond ``1 / (1 + slack)`` of the k-th distance are not searched.
-    ``n_points`` saves a count when the caller knows it.
+    ``keep`` narrows the columns that travel with a query's id. ``n_points`` saves a count.
     """
     if k < 1 or slack < 0:
         raise ValueError("k must be positive and slack must not be negative")
-    wanted = k + exclude_self
     n_points = points.count() if n_points is None else n_points
     points = points.select(F.col(point_id).cast("bigint").alias("id"), *carry, vector(columns).alias("_vector"))
-    queries = queries.withColumn("_vector", vector(columns))
-
+    queries = queries.select(*(queries.columns if keep is None else [query_id, *keep]), vector(columns).alias("_vector"))
+    entry = StructType([StructField("distance", DoubleType()), *points.drop("_vector").schema]).toNullable()
+    search = _Search(k, len(columns), query_id, entry, exclude_self, slack)
     if n_points <= broadcast_limit:
-        found = _search_broadcast(queries, points, len(columns), wanted, slack)
-    else:
-        found = _search_partitioned(queries, query_id, points, n_points, len(columns), wanted, slack)
-    if exclude_self:
-        others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col(query_id))
-        found = found.withColumn("neighbours", F.slice(others, 1, k))
-    return found.drop("_vector")
+        return _broadcast(queries, points, search).drop("_vector")
+    return _partitioned(queries, points, n_points, search)
 
 
 def knn_join(
@@ -82,7 +83,7 @@ def knn_join(
 
     ``options`` are those of :func:`with_neighbours`.
     """
-    found = with_neighbours(queries.select(query_id, *columns), points, k, columns, query_id=query_id, **options)
+    found = with_neighbours(queries, points, k, columns, query_id=query_id, keep=(), **options)
     # Exploding an expression rather than a column keeps Spark from inferring a filter that searches again.
     ranked = found.select(query_id, F.posexplode(F.slice("neighbours", 1, k)))
     return ranked.select(
@@ -90,107 +91,137 @@ def knn_join(
     )
 
 
-def _neighbours_field(points: DataFrame) -> StructField:
-    entry = StructType([StructField("distance", DoubleType()), *points.drop("_vector").schema]).toNullable()
-    return StructField("neighbours", ArrayType(entry))
-
-
-def _index(points: pa.Table, width: int, k: int) -> PointIndex:
-    return PointIndex(points["id"].to_numpy(), to_matrix(points["_vector"], width), k)
+@dataclass(frozen=True)
+class _Search:
+    """The parameters of a join, with the steps that its tasks apply to Arrow data."""
+
+    k: int
+    width: int
+    query_id: str
+    entry: StructType
+    exclude_self: bool
+    slack: float
+
+    @property
+    def wanted(self) -> int:
+        """A query that is to be excluded finds itself too, and is dropped from its list at the end."""
+        return self.k + self.exclude_self
+
+    def index(self, points: pa.Table) -> PointIndex:
+        return PointIndex(points["id"].to_numpy(), to_matrix(points["_vector"], self.width), self.wanted)
+
+    def lists(self, matches: Matches, points: pa.Table) -> pa.ListArray:
+        values = [points[name].combine_chunks().take(matches.rows) for name in self.entry.names[1:]]
+        return list_array(matches.counts, pa.StructArray.from_arrays([matches.distances, *values], self.entry.names))
+
+    def finished(self, lists: pa.ListArray, ids: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+        if not self.exclude_self:
+            return lists
+        entries, query = lists.flatten(), lists.value_parent_indices().to_numpy()
+        others = np.flatnonzero(entries.field("id").to_numpy() != ids.to_numpy()[query])
+        counts = np.bincount(query[others], minlength=len(lists))
+        return list_array(np.minimum(counts, self.k), entries.take(others[positions_within(counts) < self.k]))
+
+    def at_home(self, asking: pa.Table, shard: pa.Table, shards: Shards) -> pa.Table:
+        vectors = to_matrix(asking["_vector"], self.width)
+        matches = self.index(shard).search(vectors, slack=self.slack)
+        full, radii = matches.counts == self.wanted, np.full(len(vectors), np.inf)
+        radii[full] = matches.distances[np.cumsum(matches.counts)[full] - 1]
+        return (
+            asking.append_column("neighbours", self.lists(matches, shard))
+            .append_column("_radius", pa.array(radii))
+            .append_column("_nearby", shards.nearby(vectors, radii / (1 + self.slack)))
+        )
 
+    def nearby(self, asking: pa.Table, shard: pa.Table) -> pa.Table:
+        vectors = to_matrix(asking["_vector"], self.width)
+        matches = self.index(shard).search(vectors, asking["_radius"].to_numpy(), self.slack)
+        found = asking.select([self.query_id]).append_column("neighbours", self.lists(matches, shard))
+        return found.filter(matches.counts > 0)
 
-def _neighbour_lists(matches: Matches, attributes: pa.Table) -> pa.ListArray:
-    values = [column.combine_chunks().take(matches.rows) for column in attributes.columns]
-    entries = pa.StructArray.from_arrays([matches.distances, *values], ["distance", *attributes.column_names])
-    return list_array(matches.counts, entries)
+    def merged(self, home: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        ids = home[self.query_id].combine_chunks()
+        owners = np.concatenate([np.arange(len(ids)), pc.index_in(elsewhere[self.query_id], ids).to_numpy()])
+        lists = pa.concat_arrays([*home["neighbours"].chunks, *elsewhere["neighbours"].chunks])
+        entries, query = lists.flatten(), owners[lists.value_parent_indices().to_numpy()]
+        distances, point_ids = (entries.field(name).to_numpy() for name in ("distance", "id"))
+        counts, kept = k_nearest(query, distances, point_ids, len(ids), self.wanted)
+        nearest = self.finished(list_array(counts, entries.take(kept)), ids)
+        return home.drop_columns("neighbours").append_column("neighbours", nearest)
 
 
-def _search_broadcast(queries: DataFrame, points: DataFrame, width: int, k: int, slack: float) -> DataFrame:
+def _broadcast(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
     table = points.toArrow()
-    index, attributes = _index(table, width, k), table.drop_columns("_vector")
+    index, attributes = search.index(table), table.drop_columns("_vector")
 
-    @F.arrow_udf(_neighbours_field(points).dataType)
-    def search(vectors: pa.Array) -> pa.Array:
-        return _neighbour_lists(index.search(to_matrix(vectors, width), slack=slack), attributes)
+    @F.arrow_udf(ArrayType(search.entry))
+    def neighbours(vectors: pa.Array, ids: pa.Array) -> pa.Array:
+        matches = index.search(to_matrix(vectors, search.width), slack=search.slack)
+        return search.finished(search.lists(matches, attributes), ids)
 
-    return spread(queries).withColumn("neighbours", search("_vector"))
+    return spread(queries, search.query_id).withColumn("neighbours", neighbours("_vector", search.query_id))
 
 
-def _search_partitioned(
-    queries: DataFrame, query_id: str, points: DataFrame, n_points: int, width: int, k: int, slack: float
-) -> DataFrame:
-    neighbours = _neighbours_field(points)
-    attributes = points.drop("_vector").columns
-    shards = Shards.plan(points, width, n_points, k)
-    home = map_vectors(F.col("_vector"), width, shards.home, "bigint")
-    useful = top_per_group(points, [F.xxhash64("_vector"), "_vector"], ["id"], k).select(points.columns)
+def _partitioned(queries: DataFrame, points: DataFrame, n_points: int, search: _Search) -> DataFrame:
+    spark, query_id = queries.sparkSession, search.query_id
+    shards = Shards.plan(points, search.width, n_points, search.wanted)
+    home = map_vectors(F.col("_vector"), search.width, shards.home, "bigint")
+    useful = top_per_group(points, [F.xxhash64("_vector"), "_vector"], ["id"], search.wanted).select(points.columns)
     points, routed = run_concurrently(
-        points.sparkSession,
+        spark,
         lambda: materialize(useful.withColumn("_shard", home)),
         lambda: materialize(queries.withColumn("_shard", home)),
     )
 
-    def search_home(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        vectors = to_matrix(asking["_vector"], width)
-        matches = _index(shard, width, k).search(vectors, slack=slack)
-        full = matches.counts == k
-        radii = np.full(len(vectors), np.inf)
-        radii[full] = matches.distances[np.cumsum(matches.counts)[full] - 1]
-        return (
-            asking.append_column("neighbours", _neighbour_lists(matches, shard.select(attributes)))
-            .append_column("_radius", pa.array(radii))
-            .append_column("_nearby", shards.nearby(vectors, radii / (1 + slack)))
-        )
-
-    def search_nearby(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        vectors = to_matrix(asking["_vector"], width)
-        matches = _index(shard, width, k).search(vectors, asking["_radius"].to_numpy(), slack)
-        found = asking.select([query_id]).append_column("_more", _neighbour_lists(matches, shard.select(attributes)))
-        return found.filter(matches.counts > 0)
-
+    found = StructField("neighbours", ArrayType(search.entry))
     routing = [StructField("_radius", DoubleType()), StructField("_nearby", ArrayType(LongType()))]
-    at_home = materialize(_visit(routed, query_id, points, search_home, [*queries.schema, neighbours, *routing]))
-    visits = at_home.select(query_id, "_vector", "_radius", F.explode("_nearby").alias("_shard"))
-    more = [queries.schema[query_id], StructField("_more", neighbours.dataType)]
-    elsewhere = (
-        _visit(visits, query_id, points, search_nearby, more)
-        .repartition(query_id)
-        .groupBy(query_id)
-        .agg(F.flatten(F.collect_list("_more")).alias("_more"))
-    )
-    merged = F.slice(F.sort_array(F.concat("neighbours", "_more")), 1, k)
-    return (
-        at_home.join(elsewhere, query_id, "left")
-        .withColumn("neighbours", F.coalesce(merged, "neighbours"))
-        .select(*queries.columns, "neighbours")
+    at_home, n_queries = _visit(
+        routed, query_id, points, lambda a, b: search.at_home(a, b, shards), [*queries.schema, found, *routing]
     )
+    at_home = materialize(at_home)
+    visits = at_home.select(query_id, "_vector", "_radius", F.explode("_nearby").alias("_shard"))
+    elsewhere, _ = _visit(visits, query_id, points, search.nearby, [queries.schema[query_id], found])
+
+    at_home = at_home.drop("_vector", "_radius", "_nearby")
+    n_tasks = max(1, math.ceil(n_queries / _queries_per_task(spark, n_queries)))
+    task = F.pmod(F.hash(query_id), F.lit(n_tasks))
+    return _apply(_by_task(at_home, task, n_tasks), _by_task(elsewhere, task, n_tasks), search.merged, at_home.schema)
 
 
 def _visit(
-    visits: DataFrame,
-    query_id: str,
-    points: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    output: Sequence[StructField],
-) -> DataFrame:
-    """Run ``search`` on each shard with a bounded number of its visitors, replicating busy shards."""
-    spark, schema = visits.sparkSession, StructType(list(output)).toNullable()
+    visits: DataFrame, query_id: str, points: DataFrame, step: Callable, output: Sequence[StructField]
+) -> tuple[DataFrame, int]:
+    """Run ``step`` on each shard with a bounded number of its visitors, replicating busy shards; count the visits."""
+    spark = visits.sparkSession
     load = visits.groupBy("_shard").count().toArrow()
     if not load.num_rows:
-        return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        return local_table(spark, [], StructType(list(output))), 0
 
     visitors = load["count"].to_numpy()
-    fair_share = 1.25 * visitors.sum() / spark.sparkContext.defaultParallelism
-    replicas = np.ceil(visitors / np.clip(fair_share, FEWEST_QUERIES_PER_TASK, MOST_QUERIES_PER_TASK)).astype(np.int32)
+    replicas = np.ceil(visitors / _queries_per_task(spark, visitors.sum())).astype(np.int32)
     first = np.cumsum(replicas, dtype=np.int32) - replicas
-    tasks = spark.createDataFrame(pa.table({"_shard": load["_shard"], "_first": first, "_replicas": replicas}))
+    tasks = pa.table({"_shard": load["_shard"], "_first": first, "_replicas": replicas})
 
-    def by_task(rows: DataFrame, task):
-        numbered = rows.join(broadcast_if_small(tasks, load.num_rows), "_shard").withColumn("_task", task)
-        numbered = numbered.drop("_shard", "_first", "_replicas")
-        return numbered.repartitionById(int(replicas.sum()), "_task").groupBy("_task")
+    def assigned(rows: DataFrame, task: Column) -> GroupedData:
+        placed = rows.join(broadcast_if_small(spark.createDataFrame(tasks), tasks.num_rows), "_shard")
+        return _by_task(placed, task, int(replicas.sum()))
 
     one_replica = F.col("_first") + F.pmod(F.hash(query_id), F.col("_replicas"))
     every_replica = F.explode(F.expr("sequence(_first, _first + _replicas - 1)"))
-    paired = by_task(visits, one_replica).cogroup(by_task(points, every_replica))
-    return paired.applyInArrow(lambda asking, shard: search(asking, shard).select(schema.names), schema)
+    return _apply(assigned(visits, one_replica), assigned(points, every_replica), step, output), int(visitors.sum())
+
+
+def _queries_per_task(spark: SparkSession, n_queries: int) -> float:
+    fair_share = 1.25 * n_queries / spark.sparkContext.defaultParallelism
+    return min(max(fair_share, FEWEST_QUERIES_PER_TASK), MOST_QUERIES_PER_TASK)
+
+
+def _by_task(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
+    # Renaming gives the columns new identities; Spark refuses to cogroup two sides that share any.
+    numbered = rows.select("*", task).toDF(*rows.columns, "_task")
+    return numbered.repartitionById(min(n_tasks, MOST_PARTITIONS), "_task").groupBy("_task")
+
+
+def _apply(left: GroupedData, right: GroupedData, step: Callable, output: Sequence[StructField]) -> DataFrame:
+    schema = StructType(list(output)).toNullable()
+    return left.cogroup(right).applyInArrow(lambda a, b: step(a, b).select(schema.names), schema)

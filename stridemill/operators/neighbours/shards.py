@@ -5,38 +5,66 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stridemill.functions.vectors import list_array, to_matrix
+from stridemill.functions.vectors import list_array, map_vectors, to_matrix
 from stridemill.operators.neighbours.cells import Cells
 from stridemill.operators.neighbours.index import positions_within
 from stridemill.operators.sampling import in_fraction
 
 SMALLEST_SHARD = 1_024
 LARGEST_SHARD = 262_144
-_SAMPLED_PER_CELL = 128
-_LARGEST_SAMPLE = 1_000_000
+# Bounds the sample that is collected, and the layout that is broadcast (44 bytes per cell).
+LARGEST_SAMPLE = 250_000
+MOST_CELLS = 4_000_000
+SAMPLED_PER_CELL = 128
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Cell ``c`` of the feature space is stored in the shards ``first[c]`` to ``first[c + 1] - 1``."""
+    """Cell ``c`` of the feature space is stored in the shards ``first[c]`` to ``first[c + 1] - 1``.
+
+    A cell has a single shard unless it could not be cut small enough.
+    """
 
     cells: Cells
     first: np.ndarray
 
     @classmethod
     def plan(cls, points: DataFrame, width: int, total: int, k: int) -> "Shards":
-        """Lay out cells around a bounded sample of ``points`` (``id``, ``_vector``), each holding k or more."""
+        """Lay out cells around a sample of ``points`` (``id``, ``_vector``), each holding k points or more.
+
+        If the sample is too large to collect, part of it sets out regions, and a task per region cuts those further.
+        """
         cores = points.sparkSession.sparkContext.defaultParallelism
         shard_size = min(max(1.25 * total / cores, SMALLEST_SHARD), LARGEST_SHARD)
-        per_cell = max(_SAMPLED_PER_CELL, 3 * k)
-        rate = min(per_cell / shard_size, _LARGEST_SAMPLE / total, 1.0)
-        drawn = points.where(in_fraction(rate, "cells", "id")).select("_vector").toArrow()
-        sample = np.unique(to_matrix(drawn["_vector"], width), axis=0)
-
-        cells = Cells.around(sample, per_cell, k)
-        estimated_sizes = np.bincount(cells.locate(sample), minlength=len(cells)) / rate
-        counts = np.maximum(np.rint(estimated_sizes / shard_size), 1).astype(np.int64)
+        per_cell = max(SAMPLED_PER_CELL, 3 * k)
+        rate = min(per_cell / shard_size, MOST_CELLS * per_cell / 2 / total, 1.0)
+        collected_rate = min(rate, LARGEST_SAMPLE / total)
+
+        def drawn(fraction: float) -> DataFrame:
+            return points.where(in_fraction(fraction, "cells", "id")).select("_vector")
+
+        def lay_out(sample: pa.Table) -> tuple[Cells, np.ndarray]:
+            distinct = np.unique(to_matrix(sample["_vector"], width), axis=0)
+            found = Cells.around(distinct, per_cell, k)
+            return found, np.bincount(found.locate(distinct), minlength=len(found))
+
+        def cut_region(sample: pa.Table) -> pa.Table:
+            found, sizes = lay_out(sample)
+            arrays = {"axis": found.axis, "cut": found.cut, "children": found.children.ravel(), "sampled": sizes}
+            return pa.table({"region": sample["region"][:1], **{name: list_array([len(a)], a) for name, a in arrays.items()}})
+
+        cells, sampled = lay_out(drawn(collected_rate).toArrow())
+        if collected_rate < rate:
+            located = drawn(rate).distinct().withColumn("region", map_vectors(F.col("_vector"), width, cells.locate, "int"))
+            schema = "region int, axis array<int>, cut array<double>, children array<int>, sampled array<bigint>"
+            regions = located.groupBy("region").applyInArrow(cut_region, schema).toArrow().sort_by("region")
+            *trees, sizes = ([value.values.to_numpy() for value in column] for column in regions.columns[1:])
+            cells = cells.subdivided([Cells(axis, cut, children) for axis, cut, children in zip(*trees)])
+            sampled = np.concatenate(sizes)
+
+        counts = np.maximum(np.rint(sampled / rate / shard_size), 1).astype(np.int64)
         return cls(cells, np.concatenate([[0], np.cumsum(counts)]))
 
     def home(self, points: np.ndarray) -> np.ndarray:

@@ -63,8 +63,8 @@ def grouped_quantiles(
 ) -> DataFrame:
     """Exact quantiles per group: ``by``, ``column``, ``n`` and ``quantiles``, one row per group and column.
 
-    Small groups are sorted whole. Groups above ``sorted_group_rows`` are bracketed, so a group
-    that holds most of the table is spread over all tasks.
+    A column without values in a group has no row. Small groups are sorted whole. Groups above
+    ``sorted_group_rows`` are bracketed, so one that holds most of the table is spread over all tasks.
     """
     rows = rows.select(*by, *columns)
     large = materialize(rows.groupBy(*by).count().where(F.col("count") > sorted_group_rows))

@@ -33,9 +33,9 @@ def summarize_columns(
     return wide.select(*by, F.inline("_entries"))
 
 
-def count_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """The number of rows, ``n``, for each occurring combination of ``keys``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+def count_by(rows: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+    """The number of rows, ``n``, for each occurring combination of ``keys``, or the sum of their ``weight``."""
+    return rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 
 def distinct_labels(rows: DataFrame, label: str) -> DataFrame:
@@ -43,16 +43,16 @@ def distinct_labels(rows: DataFrame, label: str) -> DataFrame:
     return rows.select(label).distinct()
 
 
-def crosstab(rows: DataFrame, few: str, many: str, labels_per_block: int = LABELS_PER_BLOCK) -> DataFrame:
+def crosstab(rows: DataFrame, few: str, many: str, weight: str | None = None) -> DataFrame:
     """Row counts ``n`` for every cell of a two-way table in long form, 0 where the labels never meet.
 
     Neither label is limited in its number of values. The values of ``few`` are packed into blocks
     of bounded size, and each value of ``many`` unfolds every block.
     """
-    counts = materialize(count_by(rows, few, many))
+    counts = materialize(count_by(rows, few, many, weight=weight))
     labels = distinct_labels(counts, few)
     n_labels = labels.count()
-    n_blocks = max(1, math.ceil(n_labels / labels_per_block))
+    n_blocks = max(1, math.ceil(n_labels / LABELS_PER_BLOCK))
     blocks = labels.groupBy(F.pmod(F.hash(few), F.lit(n_blocks)).alias("_block")).agg(
         F.collect_list(F.struct(few)).alias("_labels")
     )

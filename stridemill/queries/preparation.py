@@ -54,7 +54,7 @@ def stored_fence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the fences and scaler, and write the feature table that clustering reads."""
     table = stages.build_features(Study.at(spark, output_dir), clean_readings(spark, data_dir))
-    return table.select(READING_ID, *LABELS, *FEATURES, *SCALED_FEATURES)
+    return features.unpack_features(table).select(READING_ID, *LABELS, *FEATURES, *SCALED_FEATURES)
 
 
 def apply_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridemill.frames import table_writer
 from stridemill.layout import CHANNELS, FEATURES
 
 
@@ -43,7 +44,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 
 def write_stage(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite the table at ``path``, schema included, and return it as read back from there."""
-    writer = rows.write.format(file_format).mode("overwrite").option("overwriteSchema", "true")
+    writer = table_writer(rows).format(file_format).mode("overwrite").option("overwriteSchema", "true")
     writer.partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(path)
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridemill.frames import table_writer
 from stridemill.operators.ranking import first_per_group
 from stridemill.sources import files
 
@@ -33,7 +34,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, path: str, batch_id: int) -> None:
         """Add the rows of one micro-batch."""
-        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        table_writer(rows).mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame | None:
         """All rows so far, or ``None`` before the first batch."""
@@ -59,10 +60,10 @@ class KeyedTable:
         spark = rows.sparkSession
         earlier = _live_parts(spark, path, before=batch_id)
         if 0 < len(earlier) < self.snapshot_every:
-            rows.write.mode("overwrite").parquet(f"{path}/changes-{batch_id}")
+            table_writer(rows).mode("overwrite").parquet(f"{path}/changes-{batch_id}")
         else:
             merged = self._latest([*map(spark.read.parquet, earlier), rows])
-            merged.write.mode("overwrite").parquet(f"{path}/snapshot-{batch_id}")
+            table_writer(merged).mode("overwrite").parquet(f"{path}/snapshot-{batch_id}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame | None:
         """The current row of each key, or ``None`` before the first batch. Unfinished batches are not seen."""

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridemill.frames import table_writer
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,5 +47,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for wide rows whose readers need few columns."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    table_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

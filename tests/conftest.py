@@ -34,3 +34,18 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    changed = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            changed.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in changed.items():
+        spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Helpers for comparing results and building small inputs."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
@@ -17,6 +18,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_queries(spark, data_dir: str, queries) -> dict:
+    """Run many small queries a few at a time, which is much quicker; each maps to its finished future."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; floats may differ by rounding noise."""
     assert actual.column_names == expected.column_names
