@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from stridemill.errors import DataQualityError, IncompleteModelError
 from stridemill.operators.segments import with_headline
 from stridemill.plans.analysis import run_analysis
+from stridemill.plans.deployment import deploy
 from stridemill.plans.study import SAMPLED, Settings, Study
 from stridemill.queries import (
     anomalies,
@@ -82,6 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--k", type=int, nargs=2, metavar=("FROM", "TO"), help="the cluster counts to compare")
     analyze.set_defaults(run=_analyze)
 
+    deployment = commands.add_parser("deploy", help="write a finished analysis's models as the model_* tables")
+    deployment.add_argument("study", help="the output folder of the analysis")
+    deployment.add_argument("data_dir", help="folder whose model tables are overwritten")
+    deployment.set_defaults(run=_deploy)
+
     scoring = commands.add_parser("predict", help="score arriving requests with a published model")
     scoring.add_argument("results", help="folder that holds the result sets of an analysis")
     scoring.add_argument("data_dir", help="folder that holds score_requests.parquet")
@@ -114,6 +120,10 @@ def _analyze(arguments: argparse.Namespace) -> None:
     study.report("anomaly_summary").show()
 
 
+def _deploy(arguments: argparse.Namespace) -> None:
+    deploy(Study(build_session(), arguments.study), arguments.data_dir)
+
+
 def _predict(arguments: argparse.Namespace) -> None:
     spark = build_session()
     model = load_serving_model(spark, arguments.results)

@@ -41,12 +41,13 @@ def spread(rows: DataFrame, key: str = READING_ID) -> DataFrame:
     many splits it has. An input with enough bytes to occupy all of them is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _input_bytes(rows) >= cores * BYTES_PER_CORE:
+    if rows.isStreaming or input_bytes(rows) >= cores * BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, key)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the largest source that ``rows`` is read from. Runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 

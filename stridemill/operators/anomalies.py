@@ -21,6 +21,8 @@ from stridemill.workspace import materialize, materialize_columns
 
 DETECTOR_SCORES = ("iso_score", "lof_score")
 SCORES = ("anomaly_score", *DETECTOR_SCORES)
+# The names under which tables list the three thresholds.
+SCORE_NAMES = ("iso", "lof", "combined")
 
 # Share of readings that is flagged, and how many of the worst are published.
 TAIL = 0.05
@@ -29,6 +31,8 @@ PUBLISHED_RECORDS = 500
 RANGE_FLOOR = 1e-9
 # A flagged reading is of medium or high severity strictly above these scores.
 MEDIUM_SEVERITY, HIGH_SEVERITY = 0.6, 0.8
+# Every partition sends its own top list to one task, so their number is bounded.
+_MOST_TOP_LISTS = 4_000
 
 
 class Thresholds(NamedTuple):
@@ -64,26 +68,27 @@ class DetectorSettings:
     seed: int = SEED
 
 
-def fit_detectors(sample: DataFrame, settings: DetectorSettings = DetectorSettings()) -> Detectors:
-    """Fit both detectors on the unscaled features of ``sample``."""
-    sample = materialize(sample.select(READING_ID, *FEATURES))
-    lof = LocalOutlierFactor(settings.neighbours, slack=settings.neighbour_slack)
-
-    def fit_forest() -> IsolationForest:
-        nodes = grow_forest(sample, FEATURES, settings.trees, settings.rows_per_tree, seed=settings.seed)
-        return IsolationForest.load(nodes)
+class Detection(NamedTuple):
+    """Scored and flagged rows, with the thresholds and the node table of the forest that they were judged by."""
 
-    scorer, forest = run_concurrently(sample.sparkSession, lambda: lof.scorer(lof.fit(sample)), fit_forest)
-    return Detectors(forest, scorer)
+    rows: DataFrame
+    thresholds: Thresholds
+    forest: DataFrame
 
 
-def detect(rows: DataFrame, settings: DetectorSettings = DetectorSettings()) -> tuple[DataFrame, Thresholds]:
-    """Fit the detectors on a stratified sample, then score and flag every row."""
+def detect(rows: DataFrame, settings: DetectorSettings = DetectorSettings()) -> Detection:
+    """Fit both detectors on the unscaled features of a stratified sample, then score and flag every row."""
     marked = mark_stratified(rows, settings.sample_fraction, exact=settings.exact_sample, seed=settings.seed)
-    detectors = fit_detectors(marked.where("in_sample"), settings)
-    blended = blend(materialize_columns(detectors.score(marked)))
+    sample = materialize(marked.where("in_sample").select(READING_ID, *FEATURES))
+    lof = LocalOutlierFactor(settings.neighbours, slack=settings.neighbour_slack)
+    scorer, nodes = run_concurrently(
+        rows.sparkSession,
+        lambda: lof.scorer(lof.fit(sample)),
+        lambda: materialize(grow_forest(sample, FEATURES, settings.trees, settings.rows_per_tree, seed=settings.seed)),
+    )
+    blended = blend(materialize_columns(Detectors(IsolationForest.load(nodes), scorer).score(marked)))
     thresholds = fit_thresholds(blended, settings.tail)
-    return flag(blended, thresholds.combined_threshold), thresholds
+    return Detection(flag(blended, thresholds.combined_threshold), thresholds, nodes)
 
 
 def normalized_scores(scored: DataFrame, columns: Sequence[str] = DETECTOR_SCORES) -> list[Column]:
@@ -139,7 +144,8 @@ def _worst_first() -> list[Column]:
 def worst(flagged: DataFrame, n: int = PUBLISHED_RECORDS) -> DataFrame:
     """The ``n`` highest-scoring flagged rows with ``rank_no`` and the uncut ``total_anomalies``."""
     anomalies = flagged.where("is_anomaly")
-    ranked = with_position(anomalies.orderBy(_worst_first()).limit(n), "rank_no", _worst_first(), group_bound=n)
+    top = anomalies.coalesce(_MOST_TOP_LISTS).orderBy(_worst_first()).limit(n)
+    ranked = with_position(top, "rank_no", _worst_first(), group_bound=n)
     return ranked.withColumns(
         {"rank_no": F.col("rank_no").cast("int"), "total_anomalies": anomalies.agg(F.count("*")).scalar()}
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.errors import DataQualityError
-from stridemill.frames import collect_bounded
 from stridemill.functions.numeric import number
 from stridemill.functions.vectors import map_points, to_matrix, vector
 from stridemill.layout import FEATURES, READING_ID
@@ -26,13 +25,14 @@ from stridemill.workspace import materialize
 NEIGHBOURS = 20
 # Keeps the density of coinciding points finite.
 REACH_FLOOR = 1e-10
+IN_PLACE_POINTS = 5_000
 
 _MEAN_REACH = "aggregate(neighbours, 0D, (total, o) -> total + greatest(o.distance, o.k_distance)) / size(neighbours)"
 _DENSITY = f"1 / ({_MEAN_REACH} + {number(REACH_FLOOR)})"
 _SCORE = f"-(aggregate(neighbours, 0D, (total, o) -> total + o.density) / size(neighbours)) / ({_DENSITY})"
 
 Scorer = Callable[[DataFrame], DataFrame]
-"""Adds ``lof_score`` to rows that hold the features."""
+"""Adds ``lof_score`` to rows that hold the features; without a shuffle if the model is small enough to broadcast."""
 
 
 @dataclass(frozen=True)
@@ -77,11 +77,14 @@ class LocalOutlierFactor:
         return self._broadcast_scorer(index, table["k_distance"].to_numpy(), table["density"].to_numpy())
 
     def stored_scorer(self, points: DataFrame, point_id: str = "point_id") -> Scorer:
-        """Score against a deployed model, which keeps only its points and must be small enough to broadcast.
+        """Score against a deployed model, which keeps only its points.
 
-        The scorer needs no shuffle, so it also works on streams.
+        The densities of a few thousand points are derived in place; a Spark job would take longer to start.
         """
-        table = collect_bounded(points.select(point_id, vector(self.columns)), self.broadcast_limit, "the stored sample")
+        points = points.select(F.col(point_id).alias(self.id_column), *self.columns)
+        table = points.select(self.id_column, vector(self.columns)).limit(IN_PLACE_POINTS + 1).toArrow()
+        if table.num_rows > IN_PLACE_POINTS:
+            return self.scorer(self.fit(points))
         _require_two(table.num_rows)
         ids, matrix = self._ids_and_points(table)
         k = min(self.k, len(ids) - 1)

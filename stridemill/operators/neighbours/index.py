@@ -133,6 +133,11 @@ def positions_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def fingerprints(points: np.ndarray) -> np.ndarray:
+    """A cheap non-negative hash of each point, the same for copies."""
+    return (points.view(np.uint64).sum(axis=1) % np.uint64(1_000_000_007)).astype(np.int64)
+
+
 def _not_above(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Flat positions of the scores that do not exceed their row's limit. Few do, so bits are skipped by the byte."""
     packed = ~np.packbits(scores > limits.astype(np.float32)[:, None])
@@ -151,6 +156,7 @@ def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.nda
 def _lowest_copies(ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
     """Rows in id order, without copies of a point beyond its k lowest ids: those can never be neighbours."""
     by_id = np.argsort(ids)
-    as_bytes = np.ascontiguousarray(points[by_id]).view(f"V{points.itemsize * points.shape[1]}").ravel()
-    _, copy_of, copies = np.unique(as_bytes, return_inverse=True, return_counts=True)
-    return by_id[np.sort(np.argsort(copy_of, kind="stable")[positions_within(copies) < k])]
+    _, alike, n_alike = np.unique(fingerprints(points)[by_id], return_inverse=True, return_counts=True)
+    suspects = np.flatnonzero(n_alike[alike] > k)
+    _, copy_of, n_copies = np.unique(points[by_id[suspects]], axis=0, return_inverse=True, return_counts=True)
+    return np.delete(by_id, suspects[np.argsort(copy_of, kind="stable")[positions_within(n_copies) >= k]])

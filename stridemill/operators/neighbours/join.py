@@ -31,8 +31,8 @@ from stridemill.workspace import materialize
 
 # About 60 MB with 16 features, index included.
 BROADCAST_POINTS = 250_000
-FEWEST_QUERIES_PER_TASK = 2_048
-MOST_QUERIES_PER_TASK = 131_072
+FEWEST_QUERIES_PER_TASK = 20_000
+MOST_QUERIES_PER_TASK = 100_000
 # Beyond this many searches, a Spark partition runs several of them, one after the other.
 MOST_PARTITIONS = 100_000
 
@@ -193,7 +193,7 @@ def _visit(
 ) -> tuple[DataFrame, int]:
     """Run ``step`` on each shard with a bounded number of its visitors, replicating busy shards; count the visits."""
     spark = visits.sparkSession
-    load = visits.groupBy("_shard").count().toArrow()
+    load = visits.groupBy("_shard").count().toArrow().sort_by([("count", "descending")])
     if not load.num_rows:
         return local_table(spark, [], StructType(list(output))), 0
 
@@ -212,7 +212,7 @@ def _visit(
 
 
 def _queries_per_task(spark: SparkSession, n_queries: int) -> float:
-    fair_share = 1.25 * n_queries / spark.sparkContext.defaultParallelism
+    fair_share = n_queries / spark.sparkContext.defaultParallelism / 2
     return min(max(fair_share, FEWEST_QUERIES_PER_TASK), MOST_QUERIES_PER_TASK)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridemill.functions.vectors import list_array, map_vectors, to_matrix
 from stridemill.operators.neighbours.cells import Cells
-from stridemill.operators.neighbours.index import positions_within
+from stridemill.operators.neighbours.index import fingerprints, positions_within
 from stridemill.operators.sampling import in_fraction
 
 SMALLEST_SHARD = 1_024
@@ -70,8 +70,7 @@ class Shards:
     def home(self, points: np.ndarray) -> np.ndarray:
         """The shard of each point: one of its cell's, picked by a hash of its values."""
         cell = self.cells.locate(points)
-        mixed = (points.view(np.uint64).sum(axis=1) % np.uint64(2**31 - 1)).astype(np.int64)
-        return self.first[cell] + mixed % (self.first[cell + 1] - self.first[cell])
+        return self.first[cell] + fingerprints(points) % (self.first[cell + 1] - self.first[cell])
 
     def nearby(self, points: np.ndarray, radii: np.ndarray) -> pa.ListArray:
         """For each point, the shards other than its own that may hold something within its radius."""

@@ -1,57 +1,58 @@
 """Exact quantiles of many columns at any scale, overall or per group.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here a first scan
-sketches each column and brackets every wanted rank. A second scan tallies the few values inside
-the brackets and merely counts the rest, so a fraction of a percent of the data is shuffled. The
-sketch decides the cost, never the answer: a bracket that misses is noticed and widened.
+sketches a sample of each column and brackets every wanted rank (after Floyd and Rivest, 1975). A
+second scan tallies the few values inside the brackets and merely counts the rest, so under one
+percent of the data is shuffled. The sketch decides the cost, never the answer: a bracket that
+misses is noticed and widened.
 
 A quantile is interpolated linearly at position ``p * (n - 1)``. Only finite values count.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridemill.frames import broadcast_if_small, join_on_groups, with_expressions
+from stridemill.frames import broadcast_if_small, input_bytes, join_on_groups
 from stridemill.functions.numeric import INFINITY, array_of, is_finite, number, quoted
+from stridemill.functions.vectors import vector
 from stridemill.operators.ranking import with_running_total
 from stridemill.workspace import materialize
 
 # Groups up to this size are simply sorted.
 SORTED_GROUP_ROWS = 100_000
-
-# A KLL sketch of size k errs by under 3 / k in rank 99 times in 100; this is well beyond that.
-_SIZE_TIMES_ERROR = 10
-_SKETCH_SIZES = range(8, 65_536)
-_BRACKET_SKETCH_SIZE = 5_000
+BRACKET_ERROR = 0.002
 # Half-widths of a bracket in rank, tried in turn. The last one holds every value.
-BRACKET_MARGINS = (_SIZE_TIMES_ERROR / _BRACKET_SKETCH_SIZE, 0.02, 1.0)
+BRACKET_MARGINS = (BRACKET_ERROR, 0.02, 1.0)
+SMALLEST_RANK_ERROR = 0.0002
+
+# A KLL sketch of size 10 / e over a sample of 12 / e^2 rows errs by e in rank only beyond five standard deviations.
+SKETCH_FACTOR, SAMPLE_FACTOR = 10, 12
 
 
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, list[float]]:
-    """Occurring values within ``rank_error`` of the wanted ranks, in one scan. Empty columns are left out."""
-    size = math.ceil(_SIZE_TIMES_ERROR / rank_error)
-    if size not in _SKETCH_SIZES:
+    """Occurring values within ``rank_error`` of the wanted ranks, from one scan. Empty columns are left out."""
+    if not SMALLEST_RANK_ERROR <= rank_error <= 1:
         raise ValueError(f"no sketch offers a rank error of {rank_error}; use exact quantiles")
-    sketch = _sketch(rows, columns, probabilities, (), size).first()
-    return {name: values for name, values in zip(columns, sketch["_edges"]) if values}
+    edges, _ = _sketch_overall(rows, columns, probabilities, rank_error)
+    return {name: values for name, values in zip(columns, edges) if values}
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float]]:
-    """The quantiles of each column over all rows, in two scans. Empty columns are left out."""
+    """The quantiles of each column over all rows, from two scans. Empty columns are left out."""
     for margin in BRACKET_MARGINS:
-        sketch = _brackets(rows, columns, probabilities, (), margin).first()
-        edges = array_of(array_of(map(number, values or ())) for values in sketch["_edges"])
-        counts = array_of(f"{count}L" for count in sketch["_counts"])
-        bracketed = with_expressions(rows, {"_edges": f"CAST({edges} AS ARRAY<ARRAY<DOUBLE>>)", "_counts": counts})
-        found = _select(bracketed, columns, probabilities, (), margin, max(sketch["_counts"])).collect()
+        edges, n = _sketch_overall(rows, columns, _edge_ranks(probabilities, margin), BRACKET_ERROR)
+        literal = array_of(array_of(map(number, values)) if values else "NULL" for values in edges)
+        bracketed = rows.withColumn("_edges", F.expr(literal).cast("array<array<double>>"))
+        found = _select(bracketed, columns, probabilities, (), margin, n).collect()
         if all(None not in row["quantiles"] for row in found):
             break
-    return {columns[row["_column"]]: row["quantiles"] for row in sorted(found, key=lambda row: row["_column"])}
+    return {columns[row["_column"]]: row["quantiles"] for row in sorted(found)}
 
 
 def grouped_quantiles(
@@ -67,17 +68,17 @@ def grouped_quantiles(
     ``sorted_group_rows`` are bracketed, so one that holds most of the table is spread over all tasks.
     """
     rows = rows.select(*by, *columns)
-    large = materialize(rows.groupBy(*by).count().where(F.col("count") > sorted_group_rows))
-    n_large, largest = large.agg(F.count("*"), F.max("count")).first()
+    large = materialize(rows.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > sorted_group_rows))
+    n_large, largest = large.agg(F.count("*"), F.max("_size")).first()
     if n_large == 0:
         found = _by_sorting(rows, by, columns, probabilities)
     else:
         large = broadcast_if_small(large, n_large)
-        large_rows = join_on_groups(rows, large, by, "left_semi")
+        sample = join_on_groups(rows, large, by).where(F.rand(0) * F.col("_size") < _sample_rows(BRACKET_ERROR))
         for margin in BRACKET_MARGINS:
-            brackets = materialize(_brackets(large_rows, columns, probabilities, by, margin))
-            bracketed = join_on_groups(rows, broadcast_if_small(brackets, n_large), by)
-            found = materialize(_select(bracketed, columns, probabilities, by, margin, largest))
+            sketches = _sketch(sample, columns, _edge_ranks(probabilities, margin), by, BRACKET_ERROR)
+            brackets = broadcast_if_small(materialize(sketches.select(*by, "_edges")), n_large)
+            found = materialize(_select(join_on_groups(rows, brackets, by), columns, probabilities, by, margin, largest))
             if found.where(F.exists("quantiles", F.isnull)).isEmpty():
                 break
         found = found.unionByName(_by_sorting(join_on_groups(rows, large, by, "left_anti"), by, columns, probabilities))
@@ -110,9 +111,13 @@ def _by_sorting(rows: DataFrame, by: Sequence[str], columns: Sequence[str], prob
     )
 
 
-def _sketch(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], by: Sequence[str], size: int) -> DataFrame:
+def _sample_rows(rank_error: float) -> float:
+    return SAMPLE_FACTOR / rank_error**2
+
+
+def _sketch(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], by: Sequence[str], error: float) -> DataFrame:
     """Per group, ``_counts`` and ``_edges``: each column's number of values and its values near ``ranks``."""
-    values = [_finite_value(name) for name in columns]
+    values, size = [_finite_value(name) for name in columns], math.ceil(SKETCH_FACTOR / error)
     wanted = array_of(map(number, ranks))
     edges = f"zip_with(_counts, _sketches, (n, s) -> if(n > 0, kll_sketch_get_quantile_double(s, {wanted}), NULL))"
     return (
@@ -125,13 +130,25 @@ def _sketch(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], by:
     )
 
 
-def _brackets(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], by: Sequence[str], margin: float
-) -> DataFrame:
+def _sketch_overall(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], error: float) -> tuple[list, float]:
+    """Each column's values near ``ranks``, and about how many rows there are.
+
+    Sampling bounds what the one merging task receives, however many partitions there are. The
+    rate is guessed from the size of the input, and raised if the sample turns out too small.
+    """
+    needed = _sample_rows(error)
+    fraction = 2 * needed * 8 * len(rows.columns) / max(input_bytes(rows), 1)
+    while True:
+        counts, edges = _sketch(rows if fraction >= 1 else rows.sample(fraction, 0), columns, ranks, (), error).first()
+        if fraction >= 1 or min(counts) >= needed:
+            return edges, max(counts) / min(fraction, 1)
+        fraction *= 2 * needed / max(min(counts), 1)
+
+
+def _edge_ranks(probabilities: Sequence[float], margin: float) -> list[float]:
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("probabilities must lie in 0..1")
-    ranks = [edge for p in sorted(probabilities) for edge in (max(p - margin, 0), min(p + margin, 1))]
-    return _sketch(rows, columns, ranks, by, _BRACKET_SKETCH_SIZE)
+    return [edge for p in sorted(probabilities) for edge in (max(p - margin, 0), min(p + margin, 1))]
 
 
 def _select(
@@ -140,29 +157,25 @@ def _select(
     probabilities: Sequence[float],
     by: Sequence[str],
     margin: float,
-    largest: int,
+    largest: float,
 ) -> DataFrame:
     """Pick the wanted ranks out of their brackets; a quantile is null where its bracket missed.
 
     A value outside all brackets is tallied at the lower edge of the next one, marked as inexact.
+    A bracket that reaches the first or last rank is open there, as the sample may lack the extremes.
     """
-    zones = " ".join(
-        f"WHEN _value < _edges[_column][{2 * i}] THEN _edges[_column][{2 * i}] "
-        f"WHEN _value <= _edges[_column][{2 * i + 1}] THEN _value"
-        for i in range(len(probabilities))
-    )
-    values = F.expr(array_of(f"double({quoted(name)})" for name in columns))
+    open_ends = {0: f"-{INFINITY}", 1: INFINITY}
+    edges = [open_ends.get(rank, f"_edges[_column][{i}]") for i, rank in enumerate(_edge_ranks(probabilities, margin))]
+    zones = " ".join(f"WHEN _value < {lo} THEN {lo} WHEN _value <= {hi} THEN _value" for lo, hi in batched(edges, 2))
     tallies = (
-        bracketed.select(*by, "_counts", "_edges", F.posexplode(values).alias("_column", "_value"))
+        bracketed.select(*by, "_edges", F.posexplode(vector(columns)).alias("_column", "_value"))
         .where(is_finite("_value"))
         .withColumn("_level", F.expr(f"CASE {zones} ELSE {INFINITY} END"))
-        .groupBy(*by, "_column", F.expr("_counts[_column] AS n"), "_level", F.expr("_level = _value AS _exact"))
+        .groupBy(*by, "_column", "_level", F.expr("_level = _value AS _exact"))
         .agg(F.count("*").alias("_tally"))
     )
-    inside_brackets = 4 * margin * len(probabilities) * largest
-    ranked = with_running_total(
-        tallies, "_through", F.col("_tally"), ["_level", "_exact"], [*by, "_column"], inside_brackets
-    )
+    keys, inside_brackets = [*by, "_column"], 4 * margin * len(probabilities) * largest
+    ranked = with_running_total(tallies, "_through", F.col("_tally"), ["_level", "_exact"], keys, inside_brackets)
     value_at = "max(if(_exact AND _through - _tally <= {rank} AND {rank} < _through, _level, NULL))"
     quantiles = array_of(_interpolated(p, value_at) for p in probabilities)
-    return ranked.groupBy(*by, "_column", "n").agg(F.expr(quantiles).alias("quantiles"))
+    return ranked.withColumnRenamed("_through_max", "n").groupBy(*keys, "n").agg(F.expr(quantiles).alias("quantiles"))

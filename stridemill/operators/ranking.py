@@ -28,34 +28,35 @@ def with_running_total(
     by: Sequence[str] = (),
     group_bound: float | None = None,
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the group's rows up to and including each row.
+    """Add the sum of ``weight`` over the group's rows up to each row as ``name``, and over all as ``name_max``.
 
     ``order`` must have no ties within a group. A plain window is used when ``group_bound`` shows
     that all groups are small. Otherwise the rows are cut into ordered slices, each slice is summed
-    on its own, and the totals of earlier slices are added as offsets.
+    on its own, and the sums of the group's other slices are added.
     """
 
-    def so_far(keys: Sequence[str], ordering: Ordering, value: Column) -> Column:
-        frame = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(value).over(frame)
+    def with_sums(table: DataFrame, keys: Sequence[str], ordering: Ordering, value: Column) -> DataFrame:
+        ordered, start = Window.partitionBy(*keys).orderBy(*ordering), Window.unboundedPreceding
+        ends = {name: Window.currentRow, f"{name}_max": Window.unboundedFollowing}
+        return table.withColumns({sum_: F.sum(value).over(ordered.rowsBetween(start, end)) for sum_, end in ends.items()})
 
     if group_bound is not None and group_bound <= WINDOW_ROWS:
-        return rows.withColumn(name, so_far(by, order, weight))
+        return with_sums(rows, by, order, weight)
 
     keys = [*by, "_slice"]
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    # Only the first group of a slice can have begun earlier: at most one offset per partition.
+    # Only the first and the last group of a slice can reach beyond it: at most two rows per partition.
+    own = F.col("_own")
     offsets = (
-        sliced.groupBy(*keys)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*keys, (so_far(by, ["_slice"], F.col("_total")) - F.col("_total")).alias("_offset"))
-        .where("_offset != 0")
+        with_sums(sliced.groupBy(*keys).agg(F.sum(weight).alias("_own")), by, ["_slice"], own)
+        .select(*keys, (F.col(name) - own).alias("_earlier"), (F.col(f"{name}_max") - own).alias("_others"))
+        .where("_earlier != 0 OR _others != 0")
     )
-    within_slices = sliced.withColumn(name, so_far(keys, order, weight))
     return (
-        join_on_groups(within_slices, F.broadcast(offsets), keys, "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slice", "_offset")
+        join_on_groups(with_sums(sliced, keys, order, weight), F.broadcast(offsets), keys, "left")
+        .fillna(0, ["_earlier", "_others"])
+        .withColumns({name: F.col(name) + F.col("_earlier"), f"{name}_max": F.col(f"{name}_max") + F.col("_others")})
+        .drop("_slice", "_earlier", "_others")
     )
 
 
@@ -65,7 +66,7 @@ def with_position(
     """Number the rows of each group from 1. Groups are measured unless ``group_bound`` is known."""
     if by and group_bound is None:
         group_bound = largest_group(rows, by)
-    return with_running_total(rows, name, F.lit(1), order, by, group_bound)
+    return with_running_total(rows, name, F.lit(1), order, by, group_bound).drop(f"{name}_max")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Ordering, n: int, name: str = "rank_no") -> DataFrame:

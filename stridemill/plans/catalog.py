@@ -1,6 +1,6 @@
 """Answering questions from published result sets, for any number of releases at once.
 
-Releases that are not sound give no rows.
+Except in the summaries, releases that are not sound give no rows.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridemill.layout import CLUSTER_ID, FEATURES
 from stridemill.operators.anomalies import SCORES, AnomalyFilter
-from stridemill.sources.releases import RELEASE_ID, sound_releases
+from stridemill.sources.releases import RELEASE_ID, load_releases, sound_releases
 
 LARGEST_PAGE = 200
 
@@ -32,7 +32,7 @@ class PageRequest:
 
 
 def release_summaries(archive: DataFrame) -> DataFrame:
-    """Per release: the number of clusters and readings, the feature list, record counts and the thresholds."""
+    """Per release, sound or not: its ``unusable`` files, what the others count up to, and the thresholds."""
     views = {
         "k": "array_size(map_keys(cluster_stats))",
         "n_readings": "aggregate(map_values(cluster_stats), 0L, (total, entry) -> total + entry.size)",
@@ -43,7 +43,7 @@ def release_summaries(archive: DataFrame) -> DataFrame:
         "n_runs": "array_size(experiment_results)",
         "thresholds": "anomaly_thresholds",
     }
-    summaries = sound_releases(archive, {name: F.expr(view) for name, view in views.items()})
+    summaries = load_releases(archive, {name: F.expr(view) for name, view in views.items()})
     return summaries.select("*", "thresholds.*").drop("thresholds")
 
 

@@ -23,6 +23,7 @@ class Settings:
 
     minimum_rows: int = MINIMUM_ROWS
     required_labels: Sequence[str] = LABELS
+    profile: bool = True
     iqr_factor: float = IQR_FACTOR
     quartile_rank_error: float = 0.0
     sweep: SweepSettings = SweepSettings()
@@ -34,12 +35,13 @@ class Settings:
 SAMPLED = Settings(
     minimum_rows=0,
     required_labels=("activity",),
+    profile=False,
     sweep=SweepSettings(
         kmeans_starts=5, kmeans_iterations=200, train_rows=TRAIN_ROWS, eval_rows=SAMPLE_ROWS, choose_by="silhouette"
     ),
     detectors=DetectorSettings(exact_sample=True),
 )
-"""The cheaper analysis: fit on fixed-size draws, choose k by silhouette, then label and score every row."""
+"""The cheaper analysis: no profiling, fits on fixed-size draws, k by silhouette. Every row is still scored."""
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class Study:
         return cls(spark, root or scratch_path(spark, "study"), settings)
 
     def table_path(self, name: str) -> str:
-        """Where the ``raw``, ``features``, ``clustered`` or ``scored`` table lies."""
+        """Where the ``raw``, ``features``, ``clustered``, ``forest`` or ``scored`` table lies."""
         return f"{self.root}/tables/{name}"
 
     def report_path(self, name: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridemill.frames import broadcast_if_small, local_table
 from stridemill.layout import CLUSTER_ID, LABELS, READING_ID
 from stridemill.operators import anomalies
-from stridemill.operators.anomalies import DETECTOR_SCORES, AnomalyFilter, Thresholds
+from stridemill.operators.anomalies import DETECTOR_SCORES, SCORE_NAMES, AnomalyFilter, Thresholds
 from stridemill.queries.inputs import stored_features
 from stridemill.sources.models import DeployedModel
 from stridemill.workspace import materialize
@@ -38,7 +38,7 @@ def anomaly_thresholds_approx(spark: SparkSession, data_dir: str, rank_error: fl
     """Estimate the three alarm thresholds from sketches, which saves a scan of the scores."""
     blended = _blended(*stored_features(spark, data_dir))
     n, thresholds = blended.count(), anomalies.fit_thresholds(blended, rank_error=rank_error)
-    rows = ((name, n, threshold) for name, threshold in zip(("iso", "lof", "combined"), thresholds) if n)
+    rows = ((name, n, threshold) for name, threshold in zip(SCORE_NAMES, thresholds) if n)
     return local_table(spark, rows, "score_name string, n bigint, threshold double")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridemill.operators.anomalies import AnomalyFilter
 from stridemill.operators.selection import best_runs
@@ -31,10 +32,10 @@ def export_results(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each sound release and summarise it; the files that make a release unusable are reported by name."""
-    archive = _archive(spark, data_dir)
-    faulty = releases.file_statuses(archive).where("status != 'ok'").select(RELEASE_ID, "file_name", "status")
-    Study.at(spark, output_dir).write_report("refused_releases", faulty)
-    return catalog.release_summaries(archive)
+    loaded = materialize(catalog.release_summaries(_archive(spark, data_dir)))
+    refused = loaded.select(RELEASE_ID, F.explode("unusable").alias("file_name"))
+    Study.at(spark, output_dir).write_report("refused_releases", refused)
+    return releases.only_sound(loaded)
 
 
 def list_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Scoring new readings by the live rule, and looking after the model behind it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stridemill.layout import CHANNELS, CLUSTER_ID, READING_ID
+from stridemill.layout import CLUSTER_ID, READING_ID
 from stridemill.operators import scoring
 from stridemill.operators.cleaning import drop_incomplete
 from stridemill.plans import serving
@@ -42,9 +41,8 @@ def calibrate_ratio_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_and_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the serving model on current readings, publish it, and score the requests from the files alone."""
-    deployed, folder = DeployedModel(spark, data_dir), Study.at(spark, output_dir).results
-    readings = clean_readings(spark, data_dir).withColumn("unclipped", F.struct(*CHANNELS))
-    labelled = deployed.with_cluster(deployed.with_features(readings)).select("unclipped.*", CLUSTER_ID)
-    publish_serving_model(spark, folder, serving.rebuild_serving_model(labelled))
+    rebuilt = serving.rebuild_serving_model(clean_readings(spark, data_dir), DeployedModel(spark, data_dir))
+    folder = Study.at(spark, output_dir).results
+    publish_serving_model(spark, folder, rebuilt)
     answers = serving.predictions(validated_requests(spark, data_dir), load_serving_model(spark, folder))
     return answers.select(REQUEST_ID, CLUSTER_ID, "anomaly_score", "is_anomaly")

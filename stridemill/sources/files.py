@@ -29,6 +29,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made for itself removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write one JSON document. Numbers keep their full precision."""
     content = json.dumps(document, indent=2, allow_nan=False).encode()

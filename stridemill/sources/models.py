@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridemill.errors import IncompleteModelError
 from stridemill.frames import collect_bounded, run_concurrently
 from stridemill.layout import CHANNELS, CLUSTER_ID, FEATURES
-from stridemill.operators.anomalies import Detectors, Thresholds
+from stridemill.operators.anomalies import SCORE_NAMES, Detectors, Thresholds
 from stridemill.operators.clustering.assignment import MOST_CLUSTERS, Centres, with_nearest_centre
 from stridemill.operators.features import Bounds, Scaler, minmax_scale, scale_point, with_features
 from stridemill.operators.isolation import IsolationForest
@@ -46,7 +46,7 @@ class DeployedModel:
     @cached_property
     def thresholds(self) -> Thresholds:
         """The three alarm limits."""
-        return Thresholds(*(limit for (limit,) in self._keyed("model_thresholds", ("iso", "lof", "combined")).values()))
+        return Thresholds(*(limit for (limit,) in self._keyed("model_thresholds", SCORE_NAMES).values()))
 
     @cached_property
     def serving(self) -> ServingModel:

@@ -52,25 +52,33 @@ def _parsed(name: str) -> Column:
     return F.when(F.col("file_name") == RESULT_FILES[name], F.from_json("file_text", RESULT_SCHEMAS[name]))
 
 
-def sound_releases(archive: DataFrame, views: Mapping[str, Column]) -> DataFrame:
-    """One row per sound release, with a column per view.
+def load_releases(archive: DataFrame, views: Mapping[str, Column]) -> DataFrame:
+    """One row per release, with a column per view and the names of its ``unusable`` (missing or invalid) files.
 
     A view is an expression over one result set, which it names as a column, and must be null where
     that is. Views are taken file by file, so only their values are shuffled, never the texts.
     """
-    per_file = (
-        _result_files(archive)
-        .withColumns({name: _parsed(name) for name in RESULT_SCHEMAS})
-        .select(RELEASE_ID, is_json(F.col("file_text")).alias("_ok"), *(v.alias(name) for name, v in views.items()))
+    needed = list(RESULT_FILES.values())
+    usable = F.when(F.col("file_name").isin(needed) & is_json(F.col("file_text")), F.col("file_name"))
+    per_file = archive.withColumns({name: _parsed(name) for name in RESULT_SCHEMAS}).select(
+        RELEASE_ID, usable.alias("_usable"), *(view.alias(name) for name, view in views.items())
     )
-    return (
-        per_file.groupBy(RELEASE_ID)
-        .agg(F.count_if("_ok").alias("_ok"), *(F.first(name, ignorenulls=True).alias(name) for name in views))
-        .where(F.col("_ok") == len(RESULT_FILES))
-        .drop("_ok")
+    return per_file.groupBy(RELEASE_ID).agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in views),
+        F.array_except(F.lit(needed), F.collect_list("_usable")).alias("unusable"),
     )
 
 
+def only_sound(loaded: DataFrame) -> DataFrame:
+    """The loaded releases that have no unusable file."""
+    return loaded.where("size(unusable) = 0").drop("unusable")
+
+
+def sound_releases(archive: DataFrame, views: Mapping[str, Column]) -> DataFrame:
+    """:func:`load_releases` for the sound releases alone."""
+    return only_sound(load_releases(_result_files(archive), views))
+
+
 def file_statuses(archive: DataFrame) -> DataFrame:
     """Per release and result file: its ``status`` (ok, invalid or missing), ``n_bytes``, and whether all are ok."""
     needed = list(RESULT_FILES.values())

@@ -1,14 +1,24 @@
 """A stream together with the tables it maintains."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridemill.frames import local_table, run_concurrently
 from stridemill.streaming.sinks import AppendTable, KeyedTable
+from stridemill.workspace import is_local
+
+# State that grows with the requests and subjects belongs on disk, not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -27,7 +37,12 @@ class StreamJob:
         """Start the job. ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._write)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        spark, settings = self.stream.sparkSession, dict(STATE_SETTINGS)
+        if is_local(spark):
+            # Every state partition is a store to open and commit; Spark's 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _defaults(spark, settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the first table."""
@@ -51,3 +66,16 @@ class StreamJob:
             run_concurrently(batch.sparkSession, *(partial(write, table) for table in self.tables))
         finally:
             batch.unpersist()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for as long as a starting stream needs to copy them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

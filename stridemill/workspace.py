@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stridemill.frames import table_writer
+from stridemill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,12 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _local_folder(context.master))
+        context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="stridemill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -48,4 +54,5 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for wide rows whose readers need few columns."""
     path = scratch_path(rows.sparkSession, "table")
     table_writer(rows).parquet(path)
+    files.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from stridemill.errors import DataQualityError, IncompleteModelError, TooLargeError
+from stridemill.errors import DataQualityError, IncompleteModelError
 from stridemill.layout import CHANNELS
+from stridemill.operators import lof
 from stridemill.operators.isolation import NODE_SCHEMA, IsolationForest, grow_forest
 from stridemill.operators.lof import LocalOutlierFactor
 from stridemill.queries import detectors
@@ -63,13 +64,20 @@ def test_all_ways_of_scoring_agree_with_brute_force(spark, cloud, step):
 
 def test_lof_refuses_samples_it_cannot_use(spark, cloud):
     sample, columns = point_frame(spark, cloud)
-    detector = LocalOutlierFactor(columns=columns, broadcast_limit=100)
+    detector = LocalOutlierFactor(columns=columns)
     model = detector.fit(sample.limit(1))
     assert model.isEmpty()
     with pytest.raises(DataQualityError, match="at least two"):
         detector.scorer(model)
-    with pytest.raises(TooLargeError):
-        detector.stored_scorer(sample, "reading_id")
+    with pytest.raises(DataQualityError, match="at least two"):
+        detector.stored_scorer(sample.limit(1), "reading_id")
+
+
+def test_a_large_stored_sample_is_fitted_and_searched_by_spark(spark, cloud, monkeypatch):
+    monkeypatch.setattr(lof, "IN_PLACE_POINTS", 100)
+    (sample, columns), (asked, _) = point_frame(spark, cloud, id_column="point_id"), point_frame(spark, cloud[::7] + 0.1)
+    scored = LocalOutlierFactor(columns=columns).stored_scorer(sample)(asked)
+    np.testing.assert_allclose(column(scored, "lof_score"), brute_force.lof_scores(cloud[::7] + 0.1, cloud), rtol=1e-12)
 
 
 def test_the_fitted_sample_is_exact(spark, data_dir, readings):

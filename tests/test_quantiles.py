@@ -64,6 +64,17 @@ def test_brackets_that_miss_are_widened(table, values, groups, monkeypatch):
     assert_exact(table, values, groups, 5_000)
 
 
+def test_exact_when_brackets_come_from_a_far_too_small_sample(table, values, groups, monkeypatch):
+    monkeypatch.setattr(quantiles, "SAMPLE_FACTOR", 100 * quantiles.BRACKET_ERROR**2)
+    assert_exact(table, values, groups, 5_000)
+
+
+def test_a_wrong_size_estimate_only_costs_scans(table, values, monkeypatch):
+    monkeypatch.setattr(quantiles, "input_bytes", lambda rows: 2**63)
+    (median,) = quantiles.approximate_quantiles(table, ["smooth"], [0.5], 0.05)["smooth"]
+    assert (values["smooth"] < median).mean() == pytest.approx(0.5, abs=0.05)
+
+
 def test_approximate_quantiles_are_occurring_values_near_their_rank(table, values):
     ordered = np.sort(values["smooth"])
     for p, found in zip([0.25, 0.75], quantiles.approximate_quantiles(table, ["smooth"], [0.25, 0.75], 0.01)["smooth"]):

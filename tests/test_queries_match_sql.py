@@ -24,7 +24,7 @@ from stridemill.queries import (
     tracking,
     tracking_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_queries, run_sql
 
 STATEMENTS = {
     intake.ingest_csv_uploads: intake_sql.RAW_TABLE,
@@ -92,6 +92,13 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The results of the queries that this test run has selected."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    return run_queries(spark, data_dir, selected)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[query]))
+def test_query_matches_its_statement(results, data_dir, query):
+    assert_same_table(results[query].result(), run_sql(data_dir, STATEMENTS[query]))

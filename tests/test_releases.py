@@ -57,7 +57,7 @@ def test_only_sound_releases_are_exported_and_twice_is_the_same(spark, archive,
         (4, False, "missing", 6),
     ]
     read_back = releases.read_release_folders(spark, str(tmp_path))
-    assert rows_of(catalog.release_summaries(read_back)) == rows_of(catalog.release_summaries(archive))
+    assert rows_of(catalog.release_summaries(read_back)) == rows_of(catalog.release_summaries(archive))[:2]
 
 
 @pytest.mark.parametrize("damage", ["", SOUND["centroids.json"][:-1], "{} {}"])
@@ -69,7 +69,9 @@ def test_an_unreadable_file_is_named(spark, tmp_path, damage):
 
 
 def test_summaries(archive):
-    assert rows_of(catalog.release_summaries(archive)) == [
+    loaded = catalog.release_summaries(archive)
+    assert rows_of(loaded, "release_id", "unusable") == [(1, []), (2, []), (3, ["centroids.json"]), (4, list(SOUND))]
+    assert rows_of(releases.only_sound(loaded)) == [
         (1, 2, 4, "gl_x,al_x", 70, 5, 1, 1, -0.5, -2.0, 0.3),
         (2, 0, 0, "", 0, 0, 0, 0, -0.5, -2.0, 0.3),
     ]

@@ -9,6 +9,7 @@ import pytest
 
 from stridemill.errors import IncompleteModelError
 from stridemill.queries import intake_sql, live, live_sql, serving_sql
+from stridemill.streaming.job import STATE_SETTINGS
 from stridemill.streaming.sinks import KeyedTable
 from tests.support import assert_same_table, rows_of, run_sql
 
@@ -66,6 +67,12 @@ def test_what_is_turned_away_is_kept_with_its_reason(spark, data_dir, tmp_path):
     assert_same_table(refused.toArrow(), run_sql(data_dir, f"FROM ({intake_sql.HEADER_FINDINGS}) WHERE NOT accepted"))
 
 
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, small_dir, tmp_path):
+    live.stream_subject_status(spark, small_dir, str(tmp_path))
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None, None]
+
+
 def test_an_incomplete_model_fails_before_the_stream_starts(spark, inbox, tmp_path):
     fences = inbox / "model_fences.parquet"
     pq.write_table(pq.read_table(fences).slice(1), fences)

@@ -94,12 +94,13 @@ def test_too_few_rows_fail_before_the_table_is_written(spark, dirty, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
-def test_a_large_upload_is_shared_out_and_reads_the_same(spark):
+def test_a_large_upload_is_shared_out_and_reads_the_same(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "6"})
     files = upload_table(spark, "\n".join([HEADER, *(f"{VALUES},0,s{i}" for i in range(500))]), f"{HEADER}\n{VALUES},1,t")
     shared = uploads.upload_fields(files, large_upload_bytes=1000)
     assert rows_of(shared) == rows_of(uploads.upload_fields(files))
     tasks = shared.where("upload_id = 0").select(F.spark_partition_id()).distinct().count()
-    assert tasks == spark.sparkContext.defaultParallelism
+    assert tasks == 6
 
 
 def test_both_file_readers_give_the_same_readings(spark, tmp_path):
