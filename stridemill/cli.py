@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     analyze = commands.add_parser("analyze", help="run the whole analysis on CSV files")
     analyze.add_argument("csv", help="a CSV file, or a folder or pattern of files")
     analyze.add_argument("output", help="folder for tables, reports, models and results")
-    analyze.add_argument("--own-headers", action="store_true", help="check and read each (small) file by its own header")
+    analyze.add_argument("--own-headers", action="store_true", help="read each (small) file by its own header")
     analyze.add_argument("--sampled", action="store_true", help="fit on samples and choose k by silhouette")
     analyze.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     analyze.add_argument("--minimum-rows", type=int, help="fail unless more complete readings than this remain")

@@ -120,6 +120,12 @@ def flag(blended: DataFrame, threshold: float | None) -> DataFrame:
     return blended.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(threshold))
 
 
+def flag_tail(blended: DataFrame, tail: float = TAIL) -> DataFrame:
+    """:func:`flag` at the blend's own exact threshold, for callers that need none of the others."""
+    (threshold,) = exact_quantiles(blended, ["anomaly_score"], [1 - tail]).get("anomaly_score", [None])
+    return flag(blended, threshold)
+
+
 def flag_detectors(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``iso_flag`` and ``lof_flag``, each detector's own verdict."""
     return scored.withColumns(

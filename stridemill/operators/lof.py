@@ -92,7 +92,8 @@ class LocalOutlierFactor:
         own = PointIndex(ids, matrix, k + 1).search(matrix)
         neighbours, distances = own.rows.reshape(-1, k + 1)[:, 1:], own.distances.reshape(-1, k + 1)[:, 1:]
         k_distance = distances[:, -1].copy()
-        return self._broadcast_scorer(PointIndex(ids, matrix, k), k_distance, _density(distances, k_distance[neighbours]))
+        density = _density(distances, k_distance[neighbours])
+        return self._broadcast_scorer(PointIndex(ids, matrix, k), k_distance, density)
 
     def _search(self, rows: DataFrame, points: DataFrame, n: int, **options) -> DataFrame:
         return with_neighbours(

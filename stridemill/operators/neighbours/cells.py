@@ -49,7 +49,8 @@ class Cells:
         for part, split, cell in zip(parts, first_splits, first_cells):
             children.append(np.where(part.children < 0, part.children - cell, part.children + split))
         trees = [self, *parts]
-        return Cells(np.hstack([tree.axis for tree in trees]), np.hstack([tree.cut for tree in trees]), np.vstack(children))
+        axes, cuts = np.hstack([tree.axis for tree in trees]), np.hstack([tree.cut for tree in trees])
+        return Cells(axes, cuts, np.vstack(children))
 
     def __len__(self) -> int:
         return len(self.cut) + 1

@@ -63,7 +63,8 @@ def with_neighbours(
         raise ValueError("k must be positive and slack must not be negative")
     n_points = points.count() if n_points is None else n_points
     points = points.select(F.col(point_id).cast("bigint").alias("id"), *carry, vector(columns).alias("_vector"))
-    queries = queries.select(*(queries.columns if keep is None else [query_id, *keep]), vector(columns).alias("_vector"))
+    travelling = queries.columns if keep is None else [query_id, *keep]
+    queries = queries.select(*travelling, vector(columns).alias("_vector"))
     entry = StructType([StructField("distance", DoubleType()), *points.drop("_vector").schema]).toNullable()
     search = _Search(k, len(columns), query_id, entry, exclude_self, slack)
     if n_points <= broadcast_limit:

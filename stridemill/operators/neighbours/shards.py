@@ -1,6 +1,8 @@
 """Partitioning a large set of points by location into shards that one task can search."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,25 +47,10 @@ class Shards:
         def drawn(fraction: float) -> DataFrame:
             return points.where(in_fraction(fraction, "cells", "id")).select("_vector")
 
-        def lay_out(sample: pa.Table) -> tuple[Cells, np.ndarray]:
-            distinct = np.unique(to_matrix(sample["_vector"], width), axis=0)
-            found = Cells.around(distinct, per_cell, k)
-            return found, np.bincount(found.locate(distinct), minlength=len(found))
-
-        def cut_region(sample: pa.Table) -> pa.Table:
-            found, sizes = lay_out(sample)
-            arrays = {"axis": found.axis, "cut": found.cut, "children": found.children.ravel(), "sampled": sizes}
-            return pa.table({"region": sample["region"][:1], **{name: list_array([len(a)], a) for name, a in arrays.items()}})
-
+        lay_out = partial(_lay_out, width=width, per_cell=per_cell, k=k)
         cells, sampled = lay_out(drawn(collected_rate).toArrow())
         if collected_rate < rate:
-            located = drawn(rate).distinct().withColumn("region", map_vectors(F.col("_vector"), width, cells.locate, "int"))
-            schema = "region int, axis array<int>, cut array<double>, children array<int>, sampled array<bigint>"
-            regions = located.groupBy("region").applyInArrow(cut_region, schema).toArrow().sort_by("region")
-            *trees, sizes = ([value.values.to_numpy() for value in column] for column in regions.columns[1:])
-            cells = cells.subdivided([Cells(axis, cut, children) for axis, cut, children in zip(*trees)])
-            sampled = np.concatenate(sizes)
-
+            cells, sampled = _cut_regions(cells, drawn(rate), width, lay_out)
         counts = np.maximum(np.rint(sampled / rate / shard_size), 1).astype(np.int64)
         return cls(cells, np.concatenate([[0], np.cumsum(counts)]))
 
@@ -80,3 +67,26 @@ class Shards:
         away = shard != self.home(points)[rows]
         rows, shard = rows[away], shard[away]
         return list_array(np.bincount(rows, minlength=len(points)), shard[np.argsort(rows, kind="stable")])
+
+
+def _lay_out(sample: pa.Table, width: int, per_cell: int, k: int) -> tuple[Cells, np.ndarray]:
+    """Cells around a sample, and how many of its distinct points each holds."""
+    distinct = np.unique(to_matrix(sample["_vector"], width), axis=0)
+    cells = Cells.around(distinct, per_cell, k)
+    return cells, np.bincount(cells.locate(distinct), minlength=len(cells))
+
+
+def _cut_regions(regions: Cells, sample: DataFrame, width: int, lay_out: Callable) -> tuple[Cells, np.ndarray]:
+    """Lay out each region's part of a large sample in a task of its own, and join the layouts."""
+
+    def cut(part: pa.Table) -> pa.Table:
+        cells, sampled = lay_out(part)
+        arrays = {"axis": cells.axis, "cut": cells.cut, "children": cells.children.ravel(), "sampled": sampled}
+        lists = {name: list_array([len(values)], values) for name, values in arrays.items()}
+        return pa.table({"region": part["region"][:1], **lists})
+
+    located = sample.distinct().withColumn("region", map_vectors(F.col("_vector"), width, regions.locate, "int"))
+    schema = "region int, axis array<int>, cut array<double>, children array<int>, sampled array<bigint>"
+    layouts = located.groupBy("region").applyInArrow(cut, schema).toArrow().sort_by("region")
+    axes, cuts, children, sampled = ([entry.values.to_numpy() for entry in column] for column in layouts.columns[1:])
+    return regions.subdivided(list(map(Cells, axes, cuts, children))), np.concatenate(sampled)

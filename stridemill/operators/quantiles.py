@@ -78,7 +78,8 @@ def grouped_quantiles(
         for margin in BRACKET_MARGINS:
             sketches = _sketch(sample, columns, _edge_ranks(probabilities, margin), by, BRACKET_ERROR)
             brackets = broadcast_if_small(materialize(sketches.select(*by, "_edges")), n_large)
-            found = materialize(_select(join_on_groups(rows, brackets, by), columns, probabilities, by, margin, largest))
+            bracketed = join_on_groups(rows, brackets, by)
+            found = materialize(_select(bracketed, columns, probabilities, by, margin, largest))
             if found.where(F.exists("quantiles", F.isnull)).isEmpty():
                 break
         found = found.unionByName(_by_sorting(join_on_groups(rows, large, by, "left_anti"), by, columns, probabilities))
@@ -96,7 +97,9 @@ def _interpolated(probability: float, value_at: str) -> str:
     return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
 
-def _by_sorting(rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+def _by_sorting(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
     # Lists do not shrink when combined, so rows are shuffled as they are rather than as partial lists.
     lists = array_of(f"collect_list({_finite_value(name)})" for name in columns)
     return (
@@ -115,7 +118,9 @@ def _sample_rows(rank_error: float) -> float:
     return SAMPLE_FACTOR / rank_error**2
 
 
-def _sketch(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], by: Sequence[str], error: float) -> DataFrame:
+def _sketch(
+    rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], by: Sequence[str], error: float
+) -> DataFrame:
     """Per group, ``_counts`` and ``_edges``: each column's number of values and its values near ``ranks``."""
     values, size = [_finite_value(name) for name in columns], math.ceil(SKETCH_FACTOR / error)
     wanted = array_of(map(number, ranks))
@@ -130,7 +135,9 @@ def _sketch(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], by:
     )
 
 
-def _sketch_overall(rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], error: float) -> tuple[list, float]:
+def _sketch_overall(
+    rows: DataFrame, columns: Sequence[str], ranks: Sequence[float], error: float
+) -> tuple[list, float]:
     """Each column's values near ``ranks``, and about how many rows there are.
 
     Sampling bounds what the one merging task receives, however many partitions there are. The

@@ -38,7 +38,8 @@ def with_running_total(
     def with_sums(table: DataFrame, keys: Sequence[str], ordering: Ordering, value: Column) -> DataFrame:
         ordered, start = Window.partitionBy(*keys).orderBy(*ordering), Window.unboundedPreceding
         ends = {name: Window.currentRow, f"{name}_max": Window.unboundedFollowing}
-        return table.withColumns({sum_: F.sum(value).over(ordered.rowsBetween(start, end)) for sum_, end in ends.items()})
+        sums = {column: F.sum(value).over(ordered.rowsBetween(start, end)) for column, end in ends.items()}
+        return table.withColumns(sums)
 
     if group_bound is not None and group_bound <= WINDOW_ROWS:
         return with_sums(rows, by, order, weight)

@@ -43,7 +43,8 @@ def with_bend(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | Non
     work of ``lag`` and ``lead`` without needing a whole sweep in one task.
     """
     curve = [*by, "_on_curve"]
-    placed = with_position(runs.withColumn("_on_curve", _on_cost_curve()), "_position", ["k", "run_id"], curve, group_bound)
+    marked = runs.withColumn("_on_curve", _on_cost_curve())
+    placed = with_position(marked, "_position", ["k", "run_id"], curve, group_bound)
     shifts = F.when(F.col("_on_curve"), F.lit([-1, 0, 1])).otherwise(F.lit([0]))
 
     def sent(shift: int, value: Column) -> Column:
@@ -88,7 +89,8 @@ def best_runs(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | Non
         *_logging_order(runs),
     ]
     reason = F.when(inner, "elbow").when(on_curve, "kmeans_silhouette").otherwise("any_silhouette")
-    return first_per_group(with_bend(runs, by, group_bound), by, preference).withColumn("chosen_by", reason).drop("bend")
+    winners = first_per_group(with_bend(runs, by, group_bound), by, preference)
+    return winners.withColumn("chosen_by", reason).drop("bend")
 
 
 def best_runs_per_filter(
@@ -118,7 +120,7 @@ def curves(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | None =
     """The points of each algorithm's silhouette curve and of the k-means cost curve, numbered by k."""
     points = (
         runs.withColumn("wssse", F.when(_on_cost_curve(), F.col("wssse")))
-        .select(*by, "algo", "k", F.expr("explode(map('silhouette', silhouette, 'wssse', wssse)) AS (metric, metric_value)"))
+        .unpivot([*by, "algo", "k"], ["silhouette", "wssse"], "metric", "metric_value")
         .where("metric_value IS NOT NULL")
     )
     numbered = with_position(points, "point_no", ["k"], [*by, "algo", "metric"], group_bound)

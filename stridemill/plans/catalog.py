@@ -76,7 +76,11 @@ def published_means(archive: DataFrame) -> DataFrame:
         _cluster_entries(archive)
         .select(RELEASE_ID, CLUSTER_ID, "entry.feature_means", features)
         .selectExpr(
-            RELEASE_ID, CLUSTER_ID, "position + 1 AS feature_no", "feature", "coalesce(feature_means[feature], 0D) AS mean"
+            RELEASE_ID,
+            CLUSTER_ID,
+            "position + 1 AS feature_no",
+            "feature",
+            "coalesce(feature_means[feature], 0D) AS mean",
         )
     )
 

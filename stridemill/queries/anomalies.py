@@ -17,21 +17,24 @@ def _blended(features: DataFrame, model: DeployedModel, *kept: str) -> DataFrame
     return anomalies.blend(materialize(model.detectors.score(rows).select(*kept, *DETECTOR_SCORES)))
 
 
-def _flagged(features: DataFrame, model: DeployedModel, *kept: str) -> tuple[DataFrame, Thresholds]:
-    blended = _blended(features, model, *kept)
+def _flagged(features: DataFrame, model: DeployedModel, *kept: str) -> DataFrame:
+    return anomalies.flag_tail(_blended(features, model, *kept))
+
+
+def _flagged_with_thresholds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Thresholds]:
+    blended = _blended(*stored_features(spark, data_dir))
     thresholds = anomalies.fit_thresholds(blended)
     return anomalies.flag(blended, thresholds.combined_threshold), thresholds
 
 
 def blend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend both detectors into one anomaly score per reading, and flag the top 5%."""
-    flagged, _ = _flagged(*stored_features(spark, data_dir), READING_ID)
-    return flagged
+    return _flagged(*stored_features(spark, data_dir), READING_ID)
 
 
 def anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the three alarm thresholds from current scores, and say how much they flag."""
-    return anomalies.summarize(*_flagged(*stored_features(spark, data_dir)))
+    return anomalies.summarize(*_flagged_with_thresholds(spark, data_dir))
 
 
 def anomaly_thresholds_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
@@ -45,7 +48,7 @@ def anomaly_thresholds_approx(spark: SparkSession, data_dir: str, rank_error: fl
 def top_anomalies(spark: SparkSession, data_dir: str, top: int = anomalies.PUBLISHED_RECORDS) -> DataFrame:
     """List the most anomalous readings as full records. Only these few are looked up in full."""
     features, model = stored_features(spark, data_dir)
-    flagged, _ = _flagged(features, model, READING_ID)
+    flagged = _flagged(features, model, READING_ID)
     records = model.with_cluster(features.join(broadcast_if_small(anomalies.worst(flagged, top), top), READING_ID))
     return anomalies.as_records(records, "rank_no", READING_ID, "total_anomalies")
 
@@ -54,23 +57,24 @@ def search_anomalies(spark: SparkSession, data_dir: str, wanted: AnomalyFilter |
     """Search all flagged readings; by default those of the first cluster with activity 0 and a score from 0.35."""
     features, model = stored_features(spark, data_dir)
     wanted = wanted or AnomalyFilter(cluster=min(model.centroids), activity=0, min_score=0.35)
-    flagged, _ = _flagged(features, model, READING_ID, CLUSTER_ID, *LABELS)
+    flagged = _flagged(features, model, READING_ID, CLUSTER_ID, *LABELS)
     found = anomalies.search(flagged, wanted)
     return found.select(READING_ID, "rank_no", "subject", "anomaly_score", "matched", "total_anomalies")
 
 
 def anomaly_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every flagged reading as low, medium or high."""
-    flagged, _ = _flagged(*stored_features(spark, data_dir), READING_ID, *LABELS)
-    return anomalies.with_severity(flagged.where("is_anomaly").select(READING_ID, "subject", "activity", "anomaly_score"))
+    flagged = _flagged(*stored_features(spark, data_dir), READING_ID, *LABELS)
+    found = flagged.where("is_anomaly").select(READING_ID, "subject", "activity", "anomaly_score")
+    return anomalies.with_severity(found)
 
 
 def anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which activities, subjects and clusters the anomalies concentrate."""
-    flagged, _ = _flagged(*stored_features(spark, data_dir), CLUSTER_ID, *LABELS)
+    flagged = _flagged(*stored_features(spark, data_dir), CLUSTER_ID, *LABELS)
     return anomalies.rates(flagged, {"activity": "activity", "subject": "subject", "cluster": CLUSTER_ID})
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often the two detectors and their blend agree on what is anomalous."""
-    return anomalies.agreement(*_flagged(*stored_features(spark, data_dir)))
+    return anomalies.agreement(*_flagged_with_thresholds(spark, data_dir))

@@ -38,6 +38,13 @@ def load_results(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return releases.only_sound(loaded)
 
 
+def reload_exported_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the sound releases and summarise them from the exported files alone, as a consumer would see them."""
+    folder = Study.at(spark, output_dir).export
+    releases.export_releases(_archive(spark, data_dir), folder)
+    return releases.only_sound(catalog.release_summaries(releases.read_release_folders(spark, folder)))
+
+
 def list_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each release's clusters in numeric order, with size and headline activity."""
     return catalog.published_clusters(_archive(spark, data_dir))

@@ -10,7 +10,7 @@ _RELEASES = f"""
 statuses AS MATERIALIZED (
     SELECT *, bool_and(status = 'ok') OVER (PARTITION BY release_id) AS exported FROM (
         SELECT release_id, file_name, file_text,
-               CASE WHEN file_text IS NULL THEN 'missing' WHEN {strict_json("file_text")} THEN 'ok' ELSE 'invalid' END AS status
+               if(file_text IS NULL, 'missing', if({strict_json("file_text")}, 'ok', 'invalid')) AS status
         FROM (
             SELECT release_id, unnest([{each("'{c}.json'", _RESULTS)}]) AS file_name
             FROM (SELECT DISTINCT release_id FROM archive_files)
@@ -21,7 +21,9 @@ releases AS MATERIALIZED (
     SELECT release_id, {each("max(file_text) FILTER (file_name = '{c}.json')::JSON AS {c}", _RESULTS)}
     FROM statuses WHERE exported GROUP BY release_id
 ),
-clusters AS (SELECT release_id, e.key::BIGINT AS cluster_id, e.value AS entry FROM releases, json_each(cluster_stats) e)"""
+clusters AS (
+    SELECT release_id, e.key::BIGINT AS cluster_id, e.value AS entry FROM releases, json_each(cluster_stats) e
+)"""
 
 FILE_STATUSES = f"""
 WITH {_RELEASES} SELECT release_id, file_name, status, strlen(file_text) AS n_bytes, exported FROM statuses"""
@@ -67,7 +69,8 @@ records AS (
         )
     )
 )
-SELECT release_id, request, (row_number() OVER (PARTITION BY release_id, request ORDER BY stored_no))::INTEGER AS match_no,
+SELECT release_id, request,
+       (row_number() OVER (PARTITION BY release_id, request ORDER BY stored_no))::INTEGER AS match_no,
        count(*) OVER (PARTITION BY release_id, request) AS matched, records.* EXCLUDE (release_id, stored_no)
 FROM records, (VALUES ('default', 1, 50), ('filtered', 21, 40)) pages(request, first_no, last_no)
 WHERE request = 'default' OR (cluster_id = 0 AND activity = 0 AND anomaly_score >= 0.6)

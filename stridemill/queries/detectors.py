@@ -58,7 +58,9 @@ def knn_join(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFra
     return nearest.withColumnRenamed("neighbor_id", READING_ID)
 
 
-def knn_graph_approx(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, slack: float = APPROXIMATE_SLACK) -> DataFrame:
+def knn_graph_approx(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, slack: float = APPROXIMATE_SLACK
+) -> DataFrame:
     """Link every reading to about its nearest other readings, with their true distances."""
     features, _ = stored_features(spark, data_dir)
     return neighbours.knn_join(features, features, k, exclude_self=True, slack=slack, broadcast_limit=0)

@@ -11,7 +11,8 @@ def _nearest(source: str, key: str, points: str = "model_points", point: str = "
     """The 20 nearest ``points`` of each row of ``source``: its ``key``, ``rank_no``, ``distance`` and ``neighbour``."""
     return f"""
     SELECT {key}, generate_subscripts(nearest, 1)::INTEGER AS rank_no, unnest(nearest, recursive := true) FROM (
-        SELECT q.{key}, min(struct_pack(distance := sqrt({squared_distance("q", "p")}), neighbour := p.{point}), 20) AS nearest
+        SELECT q.{key},
+               min(struct_pack(distance := sqrt({squared_distance("q", "p")}), neighbour := p.{point}), 20) AS nearest
         FROM {source} q, {points} p WHERE {where} GROUP BY q.{key}
     )"""
 
@@ -28,7 +29,8 @@ walks AS (
     SELECT reading_id, tree_id, 1 AS node_no, 0 AS steps FROM featured, (SELECT DISTINCT tree_id FROM model_trees)
     UNION ALL
     SELECT reading_id, tree_id,
-           2 * node_no + (CASE feature_no {each("WHEN {i} THEN {c}", separator=" ")} END > split_value)::INTEGER, steps + 1
+           2 * node_no + (CASE feature_no {each("WHEN {i} THEN {c}", separator=" ")} END > split_value)::INTEGER,
+           steps + 1
     FROM walks JOIN model_trees USING (tree_id, node_no) JOIN featured USING (reading_id) WHERE feature_no > 0
 ),
 isolated AS (

@@ -12,7 +12,9 @@ from stridemill.sources.tables import read_table
 RAW_COLUMNS = ("upload_id", *CHANNELS, *LABELS)
 
 
-def ingest_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None, minimum_rows: int = 0) -> DataFrame:
+def ingest_csv_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, minimum_rows: int = 0
+) -> DataFrame:
     """Load the uploaded CSV files into a validated, typed raw table: one row per complete line."""
     study = Study.at(spark, output_dir, Settings(minimum_rows=minimum_rows))
     return stages.ingest(study, read_table(spark, data_dir, "csv_uploads")).select(*RAW_COLUMNS)

@@ -8,7 +8,9 @@ _REQUIRED = [*CHANNELS, "Activity", "subject"]
 _UPLOADS = rf"""
 split_files AS (
     SELECT upload_id,
-           list_filter(string_split_regex(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n'), lambda l: l <> '') AS lines
+           list_filter(
+               string_split_regex(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n'), lambda l: l <> ''
+           ) AS lines
     FROM csv_uploads
 ),
 records AS MATERIALIZED (

@@ -26,7 +26,7 @@ def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how well the deployed clusters separate all readings, by the silhouette on squared distances."""
+    """Measure how well the deployed clusters separate all readings, by the silhouette on squared distances."""
     return squared_silhouette(clustered_readings(spark, data_dir))
 
 
@@ -36,7 +36,8 @@ def silhouette_euclidean(spark: SparkSession, data_dir: str, sample_rows: int =
     total = features.count()
     sample = model.with_cluster(sample_n(features, sample_rows, "eval", total=total))
     (silhouette,) = euclidean_silhouettes(sample, F.array(CLUSTER_ID)) or [None]
-    report = local_table(spark, [(total, min(sample_rows, total), silhouette)], "n bigint, n_sampled bigint, silhouette double")
+    figures = (total, min(sample_rows, total), silhouette)
+    report = local_table(spark, [figures], "n bigint, n_sampled bigint, silhouette double")
     return report.withColumn("silhouette", F.round("silhouette", 4))
 
 

@@ -28,11 +28,13 @@ scores AS (
            CASE WHEN b IS NOT NULL THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END AS score
     FROM summed_distances GROUP BY reading_id, cluster_id
 )
-SELECT cluster_id, count(*) AS n, round(avg(score), 4) AS silhouette, (SELECT round(avg(score), 4) FROM scores) AS overall
+SELECT cluster_id, count(*) AS n, round(avg(score), 4) AS silhouette,
+       (SELECT round(avg(score), 4) FROM scores) AS overall
 FROM scores GROUP BY cluster_id"""
 
 _TOP_ACTIVITIES = """
-SELECT cluster_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, activity))::INTEGER AS rank_no, activity, n
+SELECT cluster_id, (row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, activity))::INTEGER AS rank_no,
+       activity, n
 FROM (SELECT cluster_id, activity, count(*) AS n FROM clustered GROUP BY ALL)
 QUALIFY rank_no <= 5"""
 
@@ -41,7 +43,8 @@ TOP_ACTIVITIES = f"WITH {STORED} {_TOP_ACTIVITIES}"
 CLUSTER_PROFILES = f"""
 WITH {STORED}
 FROM (
-    SELECT cluster_id, count(*) AS n, {pct("count(*)", "sum(count(*)) OVER ()")} AS pct, {each("round(avg({c}), 6) AS {c}")}
+    SELECT cluster_id, count(*) AS n, {pct("count(*)", "sum(count(*)) OVER ()")} AS pct,
+           {each("round(avg({c}), 6) AS {c}")}
     FROM clustered GROUP BY cluster_id
 ) JOIN (
     SELECT cluster_id, list(struct_pack(activity, count := n) ORDER BY rank_no) AS top_activities
@@ -65,7 +68,7 @@ CENTROID_DRIFT = f"""
 WITH {STORED},
 means AS (SELECT cluster_id, count(*) AS n, {each("avg({c}) AS {c}")} FROM clustered GROUP BY cluster_id)
 SELECT cluster_id, feature, coalesce(n, 0) AS n, stored_mean, current_mean,
-       CASE WHEN n IS NULL THEN NULL WHEN hi = lo THEN 0 ELSE (current_mean - stored_mean) / (hi - lo) END AS scaled_shift
+       CASE WHEN n > 0 THEN if(hi = lo, 0, (current_mean - stored_mean) / (hi - lo)) END AS scaled_shift
 FROM (UNPIVOT model_centroids ON {each("{c}")} INTO NAME feature VALUE stored_mean)
 JOIN model_ranges USING (feature)
 LEFT JOIN (UNPIVOT means ON {each("{c}")} INTO NAME feature VALUE current_mean) USING (cluster_id, feature)"""

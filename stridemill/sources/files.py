@@ -11,9 +11,10 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of ``path`` with its scheme, which means the same on every machine."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if need be, and return its absolute path with the scheme, which every machine understands."""
     file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 

@@ -105,7 +105,7 @@ def export_releases(archive: DataFrame, destination: str) -> DataFrame:
     """
     statuses = materialize(file_statuses(archive))
     sound = statuses.where(F.col("is_sound") & (F.col("file_name") == RESULT_FILES["centroids"])).select(RELEASE_ID)
-    root = files.qualified(archive.sparkSession, destination)
+    root = files.make_folder(archive.sparkSession, destination)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _arrow_location(root)
@@ -138,19 +138,20 @@ def _publish(file_system: pyarrow.fs.FileSystem, folder: str, name: str, content
 
 
 def _whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    texts = spark.read.text(paths, wholetext=True)
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     return texts.selectExpr("_metadata.file_path", "_metadata.file_name", "value AS file_text")
 
 
 def read_release_folders(spark: SparkSession, root: str) -> DataFrame:
     """The releases under ``root/RELEASE_ID/``, as written by :func:`export_releases`, as a table."""
     release = F.regexp_extract("file_path", r"/(-?\d+)/[^/]*$", 1).try_cast("bigint").alias(RELEASE_ID)
-    return _whole_files(spark, f"{root}/*/").select(release, "file_name", "file_text").dropna(subset=RELEASE_ID)
+    return _whole_files(spark, root).select(release, "file_name", "file_text").dropna(subset=RELEASE_ID)
 
 
 def read_results_folder(spark: SparkSession, folder: str, release_id: int) -> DataFrame:
     """The files of one folder as a table with the single release ``release_id``."""
-    return _whole_files(spark, folder).select(F.lit(release_id).cast("bigint").alias(RELEASE_ID), "file_name", "file_text")
+    release = F.lit(release_id).cast("bigint").alias(RELEASE_ID)
+    return _whole_files(spark, folder).select(release, "file_name", "file_text")
 
 
 def write_result(spark: SparkSession, folder: str, name: str, document: object) -> None:

@@ -16,7 +16,9 @@ def doubles(names: Sequence[str]) -> str:
 SCHEMAS = {
     "readings": f"reading_id bigint, {doubles(CHANNELS)}, activity int, subject string",
     "csv_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, file_text string",
-    "score_requests": "request_id bigint, subject string, sent_at timestamp_ntz, received_at timestamp_ntz, body string",
+    "score_requests": (
+        "request_id bigint, subject string, sent_at timestamp_ntz, received_at timestamp_ntz, body string"
+    ),
     "sweep_runs": (
         "run_id bigint, sweep_id bigint, algo string, k int, silhouette double, wssse double, logged_at timestamp_ntz"
     ),
@@ -42,7 +44,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def write_stage(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+def write_stage(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Overwrite the table at ``path``, schema included, and return it as read back from there."""
     writer = table_writer(rows).format(file_format).mode("overwrite").option("overwriteSchema", "true")
     writer.partitionBy(*partition_by).save(path)

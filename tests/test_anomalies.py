@@ -19,7 +19,13 @@ def flagged(spark, scores):
 
 @pytest.fixture(scope="module")
 def triage(spark):
-    rows = [(1, 0.6, 0, 3, True), (2, 0.8, 1, 0, True), (3, 0.81, 0, 0, True), (0, 0.8, 1, 3, True), (4, 0.1, 0, 0, False)]
+    rows = [
+        (0, 0.8, 1, 3, True),
+        (1, 0.6, 0, 3, True),
+        (2, 0.8, 1, 0, True),
+        (3, 0.81, 0, 0, True),
+        (4, 0.1, 0, 0, False),
+    ]
     schema = "reading_id bigint, anomaly_score double, cluster_id bigint, activity int, is_anomaly boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -71,6 +77,7 @@ def test_a_score_on_a_cut_stays_in_the_lower_band(triage):
 def test_approximate_thresholds_are_within_their_rank_error(spark, data_dir):
     scores = run_sql(data_dir, BLENDED_SCORES)
     found = {name: rest for name, *rest in queries.anomaly_thresholds_approx(spark, data_dir).collect()}
-    for name, column, p in [("iso", "iso_score", 0.05), ("lof", "lof_score", 0.05), ("combined", "anomaly_score", 0.95)]:
+    tails = [("iso", "iso_score", 0.05), ("lof", "lof_score", 0.05), ("combined", "anomaly_score", 0.95)]
+    for name, column, p in tails:
         lo, hi = np.quantile(scores[column], [p - 0.01, p + 0.01])
         assert found[name][0] == len(scores) and lo <= found[name][1] <= hi

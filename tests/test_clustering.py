@@ -121,7 +121,8 @@ def test_no_rows_cannot_be_clustered(spark):
 def test_a_refresh_keeps_order_and_leaves_idle_centres_alone(spark):
     with cached_points(*point_frame(spark, [0, 2, 10, 12])) as blocks:
         fit = refresh_centres(blocks, [[9], [100], [1], [1]])
-    assert (fit.model.centres.ravel().tolist(), fit.sizes.tolist(), fit.iterations) == ([11, 100, 1, 1], [2, 0, 2, 0], 2)
+    assert fit.model.centres.ravel().tolist() == [11, 100, 1, 1]
+    assert (fit.sizes.tolist(), fit.iterations) == ([2, 0, 2, 0], 2)
 
 
 def test_the_lowest_id_wins_a_tie_and_a_zero_cost_is_zero(spark):
@@ -147,7 +148,8 @@ def test_lone_and_coinciding_points_score_zero(spark, values, labels):
 
 def test_the_squared_silhouette_equals_mllib(spark, planted):
     frame, columns = point_frame(spark, planted[0])
-    rows = frame.withColumns({"cluster_id": F.expr("bigint(x0 > 0.01)"), "features": array_to_vector(F.array(*columns))})
+    rows = frame.selectExpr("*", "bigint(x0 > 0.01) AS cluster_id")
+    rows = rows.withColumn("features", array_to_vector(F.array(*columns)))
     theirs = ClusteringEvaluator(predictionCol="cluster_id").evaluate(rows)
     assert squared_silhouette(rows, columns).first().overall == round(theirs, 4)
 

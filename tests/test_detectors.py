@@ -59,7 +59,8 @@ def test_all_ways_of_scoring_agree_with_brute_force(spark, cloud, step):
     ):
         scored = score(asked)
         assert scored.columns == [*asked.columns, "lof_score"]
-        np.testing.assert_allclose(column(scored, "lof_score"), brute_force.lof_scores(cloud, cloud[::step]), rtol=1e-12)
+        expected = brute_force.lof_scores(cloud, cloud[::step])
+        np.testing.assert_allclose(column(scored, "lof_score"), expected, rtol=1e-12)
 
 
 def test_lof_refuses_samples_it_cannot_use(spark, cloud):
@@ -75,7 +76,8 @@ def test_lof_refuses_samples_it_cannot_use(spark, cloud):
 
 def test_a_large_stored_sample_is_fitted_and_searched_by_spark(spark, cloud, monkeypatch):
     monkeypatch.setattr(lof, "IN_PLACE_POINTS", 100)
-    (sample, columns), (asked, _) = point_frame(spark, cloud, id_column="point_id"), point_frame(spark, cloud[::7] + 0.1)
+    sample, columns = point_frame(spark, cloud, id_column="point_id")
+    asked, _ = point_frame(spark, cloud[::7] + 0.1)
     scored = LocalOutlierFactor(columns=columns).stored_scorer(sample)(asked)
     np.testing.assert_allclose(column(scored, "lof_score"), brute_force.lof_scores(cloud[::7] + 0.1, cloud), rtol=1e-12)
 
@@ -117,7 +119,8 @@ def test_scores_follow_the_trees(spark, cloud, rows_per_tree):
     frame, columns = point_frame(spark, cloud)
     nodes = grow_forest(frame, columns, trees=30, rows_per_tree=rows_per_tree)
     paths = column(IsolationForest.load(nodes).score(frame, columns), "mean_path")
-    np.testing.assert_allclose(paths, np.mean([brute_force.walk(tree, cloud) for tree in trees_of(nodes).values()], axis=0))
+    walked = [brute_force.walk(tree, cloud) for tree in trees_of(nodes).values()]
+    np.testing.assert_allclose(paths, np.mean(walked, axis=0))
     assert rows_per_tree == 2 or paths.argmin() == len(cloud) - 1
     assert nodes.where("feature_no = 4").isEmpty()
 

@@ -122,4 +122,5 @@ def test_the_sampled_silhouette_is_close_to_that_of_other_rows(spark, data_dir,
     (n, n_sampled, silhouette), = segments.silhouette_euclidean(spark, data_dir).collect()
     assert (n, n_sampled) == (len(points), min(5000, len(points)))
     others = points[:: 1 + len(points) // 6000]
-    assert silhouette == pytest.approx(brute_force.silhouettes(others, brute_force.assign(others, centres)[0]).mean(), abs=0.02)
+    labels, _ = brute_force.assign(others, centres)
+    assert silhouette == pytest.approx(brute_force.silhouettes(others, labels).mean(), abs=0.02)

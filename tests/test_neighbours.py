@@ -93,9 +93,11 @@ def test_sides_smaller_than_k(spark, cloud, limit, n_queries, n_points):
 
 @STRATEGIES
 def test_columns_of_both_sides_travel_along(spark, limit):
-    queries = spark.createDataFrame([(-7, 0.1, "a", [1]), (2**62, 4.0, None, None)], "q bigint, x double, s string, l array<int>")
+    asked = [(-7, 0.1, "a", [1]), (2**62, 4.0, None, None)]
+    queries = spark.createDataFrame(asked, "q bigint, x double, s string, l array<int>")
     points = spark.createDataFrame([(1, 0.0, "near"), (2, 5.0, None)], "p int, x double, note string")
-    found = with_neighbours(queries, points, 1, ["x"], query_id="q", point_id="p", carry=["note"], broadcast_limit=limit)
+    options = {"query_id": "q", "point_id": "p", "carry": ["note"], "broadcast_limit": limit}
+    found = with_neighbours(queries, points, 1, ["x"], **options)
     assert rows_of(found) == [(-7, 0.1, "a", [1], [(0.1, 1, "near")]), (2**62, 4.0, None, None, [(1.0, 2, None)])]
 
 
@@ -106,7 +108,8 @@ def test_a_broadcast_join_searches_once(spark, cloud):
 
 def test_the_approximate_graph_finds_nearly_all_true_neighbours(spark, data_dir):
     clean = brute_force.clean_table(data_dir)
-    points = brute_force.features(matrix_of(clean, CHANNELS), brute_force.stored_limits(data_dir, "model_fences", CHANNELS))
+    fences = brute_force.stored_limits(data_dir, "model_fences", CHANNELS)
+    points = brute_force.features(matrix_of(clean, CHANNELS), fences)
     graph = detectors.knn_graph_approx(spark, data_dir).toArrow()
     graph = graph.sort_by([("reading_id", "ascending"), ("rank_no", "ascending")])
     linked = np.searchsorted(clean["reading_id"], graph["neighbor_id"]).reshape(len(points), 20)

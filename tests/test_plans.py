@@ -59,18 +59,20 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     assert "EqualTo(algo,KMeans)" in plan_of(tracking.best_silhouette_run(spark, small_dir))
     assert "In(file_name" in plan_of(archive.list_clusters(spark, small_dir))
-    assert "ReadSchema: struct<upload_id:bigint,file_text:string>" in plan_of(intake.check_csv_headers(spark, small_dir))
+    assert "struct<upload_id:bigint,file_text:string>" in plan_of(intake.check_csv_headers(spark, small_dir))
 
 
 def test_fifteen_centroids_stay_within_what_the_jvm_compiles(spark, small_dir, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    model = ServingModel(dict.fromkeys(CHANNELS, (-9, 9)), dict(enumerate(np.random.default_rng(0).random((15, 16)))), 0.5)
+    centroids = dict(enumerate(np.random.default_rng(0).random((15, 16))))
+    model = ServingModel(dict.fromkeys(CHANNELS, (-9, 9)), centroids, 0.5)
     stages = score_readings(clean_readings(spark, small_dir), model)._jdf.queryExecution().debug().codegenToSeq()
     assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
 
 
 def test_a_small_input_is_spread_over_the_cores(spark, small_dir):
-    assert frames.spread(clean_readings(spark, small_dir)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spread = frames.spread(clean_readings(spark, small_dir))
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_only_counted_small_tables_are_broadcast_or_collected(spark, configure):

@@ -78,6 +78,7 @@ STATEMENTS = {
     serving.publish_and_predict: serving_sql.REBUILT_MODEL_PREDICTIONS,
     archive.export_results: archive_sql.FILE_STATUSES,
     archive.load_results: archive_sql.RELEASE_SUMMARIES,
+    archive.reload_exported_releases: archive_sql.RELEASE_SUMMARIES,
     archive.list_clusters: archive_sql.PUBLISHED_CLUSTERS,
     archive.cluster_feature_means: archive_sql.PUBLISHED_MEANS,
     archive.page_anomalies: archive_sql.ANOMALY_PAGES,

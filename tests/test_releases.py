@@ -47,7 +47,7 @@ def archive(spark):
 def test_only_sound_releases_are_exported_and_twice_is_the_same(spark, archive, tmp_path):
     for _ in range(2):
         statuses = releases.export_releases(archive, str(tmp_path))
-        exported = {int(folder.name): {file.name: file.read_text() for file in folder.iterdir()} for folder in tmp_path.iterdir()}
+        exported = {int(made.name): {f.name: f.read_text() for f in made.iterdir()} for made in tmp_path.iterdir()}
         assert exported == {1: SOUND, 2: BARE}
     assert rows_of(statuses.groupBy("release_id", "exported", "status").count()) == [
         (1, True, "ok", 6),
@@ -78,7 +78,10 @@ def test_summaries(archive):
 
 
 def test_clusters_come_in_numeric_order(archive):
-    assert rows_of(catalog.published_clusters(archive)) == [(1, 2, 1, 2, 3, 75.0, 0, 3), (1, 10, 2, 2, 1, 25.0, None, None)]
+    assert rows_of(catalog.published_clusters(archive)) == [
+        (1, 2, 1, 2, 3, 75.0, 0, 3),
+        (1, 10, 2, 2, 1, 25.0, None, None),
+    ]
     means = catalog.published_means(archive)
     assert (means.count(), rows_of(means.where("mean != 0"))) == (32, [(1, 10, 2, "al_y", 2.5)])
 
@@ -86,7 +89,8 @@ def test_clusters_come_in_numeric_order(archive):
 def test_pages_keep_the_stored_order_and_end(archive):
     pages = {f"page {page}": PageRequest(page, 2) for page in (1, 2, 3, 4, 10**12)}
     pages["resting"] = PageRequest(2, 2, AnomalyFilter(cluster=0, activity=0, min_score=0.9))
-    assert rows_of(catalog.anomaly_pages(archive, pages), "request", "match_no", "subject", "matched", "total_anomalies") == [
+    records = catalog.anomaly_pages(archive, pages)
+    assert rows_of(records, "request", "match_no", "subject", "matched", "total_anomalies") == [
         *((f"page {1 + i // 2}", i + 1, f"wéarer{i}", 5, 70) for i in range(5)),
         ("resting", 3, "wéarer4", 3, 70),
     ]

@@ -23,9 +23,10 @@ REASONS = {
     f'{{"AL_X": 1, "alx": 1, {REST}}}': "al_x",
     **{f'{{"al_x": {value}, {REST}}}': "al_x" for value in ("true", "[1]", '{"v": 1}', '"NaN"', '""', "1e999", '"1f"')},
     "{}": ",".join(CHANNELS),
-    **{f'{{"al_x": {value}, {REST}}}': "malformed" for value in ("NaN", "Infinity", "01", "+1", ".5", '"a\tb"', "[1,]")},
+    **{f'{{"al_x": {x}, {REST}}}': "malformed" for x in ("NaN", "Infinity", "01", "+1", ".5", '"a\tb"', "[1,]")},
     **{GOOD + tail: "malformed" for tail in ("x", "}", ",", GOOD, f",{GOOD}", "]}", "// note")},
-    **dict.fromkeys([None, "", " ", "null", "1", '"text"', f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")], "malformed"),
+    **dict.fromkeys([None, "", " ", "null", "1", '"text"', f"[{GOOD}]"], "malformed"),
+    **dict.fromkeys([GOOD[:-1], GOOD.replace('"', "'")], "malformed"),
 }
 
 

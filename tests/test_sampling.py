@@ -18,7 +18,8 @@ STRATA = {0: 30_005, 1: 5, 2: 15, 3: 25, 4: 35, 5: 1, None: 16}
 @pytest.fixture(scope="module")
 def rows(spark):
     labels = [label for label, size in STRATA.items() for _ in range(size)]
-    return frames.local_table(spark, ((3 * i - 500, x) for i, x in enumerate(labels)), "reading_id bigint, activity int")
+    numbered = ((3 * i - 500, label) for i, label in enumerate(labels))
+    return frames.local_table(spark, numbered, "reading_id bigint, activity int")
 
 
 @pytest.mark.parametrize("size", [0, 1, 5_000, 30_101, 30_102, 10**6])
@@ -84,7 +85,8 @@ def test_stratified_draws_are_uniform(spark, data_dir, query):
 
 def test_training_and_evaluation_draws_are_uniform_and_independent(spark, data_dir):
     clean = brute_force.clean_table(data_dir)
-    marks = preparation.sample_train_eval(spark, data_dir, len(clean) // 2, len(clean) // 3).toArrow().sort_by("reading_id")
+    marked = preparation.sample_train_eval(spark, data_dir, len(clean) // 2, len(clean) // 3)
+    marks = marked.toArrow().sort_by("reading_id")
     train, evaluation = marks["in_train"].to_numpy(), marks["in_eval"].to_numpy()
     assert (train.sum(), evaluation.sum()) == (len(clean) // 2, len(clean) // 3)
     assert_uniform(train, evaluation, clean["subject"].to_numpy())

@@ -47,7 +47,8 @@ def test_scoring_is_one_projection_in_the_jvm(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "parts", [({}, CENTROIDS, 0.5), (FENCES, {}, 0.5), (FENCES, {0: [0.0] * 15 + [None]}, 0.5), (FENCES, CENTROIDS, None)]
+    "parts",
+    [({}, CENTROIDS, 0.5), (FENCES, {}, 0.5), (FENCES, {0: [0.0] * 15 + [None]}, 0.5), (FENCES, CENTROIDS, None)],
 )
 def test_an_incomplete_model_is_refused(parts):
     with pytest.raises(IncompleteModelError):

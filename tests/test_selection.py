@@ -33,7 +33,10 @@ def test_the_elbow_ignores_gaps_in_k_and_differs_from_the_best_silhouette(spark)
     "runs, winner",
     [
         ([("KMeans", k, k / 10, 100.0 - k) for k in (5, 4, 3, 2)], ("KMeans", 3, "elbow")),
-        ([("KMeans", 4, 0.2, 0.0), ("KMeans", 3, 0.2, 5.0), ("KMeans", 2, 0.9, None)], ("KMeans", 3, "kmeans_silhouette")),
+        (
+            [("KMeans", 4, 0.2, 0.0), ("KMeans", 3, 0.2, 5.0), ("KMeans", 2, 0.9, None)],
+            ("KMeans", 3, "kmeans_silhouette"),
+        ),
         ([("GaussianMixture", 9, 0.5, None), ("kmeans", 2, 0.5, 1.0)], ("GaussianMixture", 9, "any_silhouette")),
     ],
 )

@@ -34,7 +34,8 @@ def test_fields_agree_with_the_standard_csv_reader(spark):
 
 def test_only_finite_decimals_are_numbers(spark):
     good = {"1": 1, " -2.5 ": -2.5, "+1.5E+2": 150, ".5": 0.5, "5.": 5, "1e-999": 0, "1.7e308": 1.7e308}
-    bad = ["", " ", "NaN", "inf", "-Infinity", "1e999", "null", "1f", "2d", "0x1p3", "1,5", "1 2", "1.2.3", "e", "\t1", "١"]
+    bad = ["", " ", "NaN", "inf", "-Infinity", "1e999", "null", "1f", "2d", "0x1p3", "1,5", "1 2", "1.2.3", "e", "\t1"]
+    bad.append("\N{ARABIC-INDIC DIGIT ONE}")
     texts = spark.createDataFrame([(text,) for text in [*good, *bad, None]], "x string")
     assert dict(texts.selectExpr("x", decimal_number("x")).collect()) == good | dict.fromkeys([*bad, None])
 
@@ -96,7 +97,8 @@ def test_too_few_rows_fail_before_the_table_is_written(spark, dirty, tmp_path):
 
 def test_a_large_upload_is_shared_out_and_reads_the_same(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "6"})
-    files = upload_table(spark, "\n".join([HEADER, *(f"{VALUES},0,s{i}" for i in range(500))]), f"{HEADER}\n{VALUES},1,t")
+    large = "\n".join([HEADER, *(f"{VALUES},0,s{i}" for i in range(500))])
+    files = upload_table(spark, large, f"{HEADER}\n{VALUES},1,t")
     shared = uploads.upload_fields(files, large_upload_bytes=1000)
     assert rows_of(shared) == rows_of(uploads.upload_fields(files))
     tasks = shared.where("upload_id = 0").select(F.spark_partition_id()).distinct().count()
