@@ -1,4 +1,4 @@
-"""Small DataFrame helpers shared by all operators, including every size check on collected data."""
+"""Small DataFrame helpers shared by all operators, among them the size checks for collecting and broadcasting."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor

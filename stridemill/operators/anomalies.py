@@ -14,7 +14,7 @@ from stridemill.operators.features import fit_ranges
 from stridemill.operators.isolation import ROWS_PER_TREE, TREES, IsolationForest, grow_forest
 from stridemill.operators.lof import NEIGHBOURS, LocalOutlierFactor, Scorer
 from stridemill.operators.quantiles import approximate_quantiles, exact_quantiles
-from stridemill.operators.ranking import with_position, with_share
+from stridemill.operators.ranking import with_running_total, with_share
 from stridemill.operators.sampling import mark_stratified
 from stridemill.operators.summaries import count_by
 from stridemill.workspace import materialize, materialize_columns
@@ -151,9 +151,12 @@ def worst(flagged: DataFrame, n: int = PUBLISHED_RECORDS) -> DataFrame:
     """The ``n`` highest-scoring flagged rows with ``rank_no`` and the uncut ``total_anomalies``."""
     anomalies = flagged.where("is_anomaly")
     top = anomalies.coalesce(_MOST_TOP_LISTS).orderBy(_worst_first()).limit(n)
-    ranked = with_position(top, "rank_no", _worst_first(), group_bound=n)
-    return ranked.withColumns(
-        {"rank_no": F.col("rank_no").cast("int"), "total_anomalies": anomalies.agg(F.count("*")).scalar()}
+    listed = F.sort_array(F.collect_list(F.struct(-F.col("anomaly_score"), READING_ID, F.struct("*").alias("row"))))
+    return (
+        top.agg(listed["row"].alias("rows"))
+        .select(F.posexplode("rows"))
+        .select("col.*", (F.col("pos") + 1).alias("rank_no"))
+        .withColumn("total_anomalies", anomalies.agg(F.count("*")).scalar())
     )
 
 
@@ -191,9 +194,11 @@ def search(flagged: DataFrame, wanted: AnomalyFilter = AnomalyFilter()) -> DataF
     """All flagged rows that pass the filter, worst first, with ``rank_no``, ``matched`` and ``total_anomalies``."""
     anomalies = flagged.where("is_anomaly")
     passes = wanted.matches(F.col(CLUSTER_ID), F.col("activity"), F.col("anomaly_score"))
-    counts = anomalies.agg(F.count_if(passes).alias("matched"), F.count("*").alias("total_anomalies")).first()
-    ranked = with_position(anomalies.where(passes), "rank_no", _worst_first())
-    return ranked.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.asDict().items()})
+    return (
+        with_running_total(anomalies.where(passes), F.lit(1), _worst_first())
+        .withColumnsRenamed({"running_total": "rank_no", "group_total": "matched"})
+        .withColumn("total_anomalies", anomalies.agg(F.count("*")).scalar())
+    )
 
 
 def with_severity(rows: DataFrame, medium: float = MEDIUM_SEVERITY, high: float = HIGH_SEVERITY) -> DataFrame:

@@ -14,7 +14,7 @@ from stridemill.operators.clustering.bisecting import BisectingTrainer
 from stridemill.operators.clustering.kmeans import SEEDING_ATTEMPTS, KMeansTrainer, seed_centres
 from stridemill.operators.clustering.mixture import MixtureTrainer
 from stridemill.operators.clustering.models import Fit, labels
-from stridemill.operators.clustering.scans import PointBlocks, cached_points
+from stridemill.operators.clustering.scans import BLOCK_ROWS, PointBlocks, cached_points
 from stridemill.operators.clustering.silhouette import euclidean_silhouettes, squared_silhouette_steps
 from stridemill.operators.sampling import sample_n
 from stridemill.operators.selection import ALGORITHMS, BISECTING, KMEANS, MIXTURE, best_runs, best_silhouettes, runs_of
@@ -49,6 +49,8 @@ class SweepSettings:
             raise ValueError(f"unknown algorithms: {sorted(unknown)}")
         if not self.ks or min(self.ks) < 2:
             raise ValueError("a sweep needs cluster counts of 2 or more")
+        if min(self.kmeans_starts, self.kmeans_iterations, self.mixture_iterations) < 1:
+            raise ValueError("a fit needs at least one start and one iteration")
         if self.choose_by not in ("elbow", "silhouette"):
             raise ValueError("choose_by must be 'elbow' or 'silhouette'")
 
@@ -73,7 +75,10 @@ def sweep(
     """Fit and score every algorithm for every k. All models share their scans of the data."""
 
     def draw(size: int | None, name: str) -> DataFrame:
-        return rows if size is None else sample_n(rows, size, name, id_column, settings.seed)
+        if size is None:
+            return rows
+        tasks = min(math.ceil(size / BLOCK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+        return sample_n(rows, size, name, id_column, settings.seed).repartition(tasks, id_column)
 
     with cached_points(draw(settings.train_rows, "train"), columns, id_column, settings.seed) as points:
         fits = _fit_all(points, settings)
@@ -90,10 +95,11 @@ def _fit_all(points: PointBlocks, settings: SweepSettings) -> dict[tuple[str, in
     kmeans_ks, bisecting_ks, mixture_ks = (settings.ks if algo in settings.algorithms else () for algo in ALGORITHMS)
     sample = points.seeding_sample(max(settings.ks))
     attempts = math.ceil(SEEDING_ATTEMPTS / settings.kmeans_starts)
-    starts = {
-        k: [seed_centres(sample, k, settings.seed, start, attempts) for start in range(settings.kmeans_starts)]
-        for k in settings.ks
-    }
+    starts, smaller = {}, None
+    for k in sorted(settings.ks):
+        smaller = seed_centres(sample, k, settings.seed, 0, attempts, smaller)
+        others = (seed_centres(sample, k, settings.seed, i, attempts) for i in range(1, settings.kmeans_starts))
+        starts[k] = [smaller, *others]
     trainers = [
         BisectingTrainer(max(bisecting_ks, default=1), points.width),
         MixtureTrainer(sample, {k: starts[k][0] for k in mixture_ks}, settings.mixture_iterations),

@@ -41,9 +41,11 @@ def fit_fences(
     return {name: fence_pair(q1, q3, factor) for name, (q1, q3) in quartiles(rows, columns, rank_error).items()}
 
 
-def grouped_quartiles(rows: DataFrame, by: Sequence[str], columns: Sequence[str] = CHANNELS) -> DataFrame:
+def grouped_quartiles(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str] = CHANNELS, sizes: DataFrame | None = None
+) -> DataFrame:
     """``n`` and the exact quartiles ``q1`` and ``q3`` per group and ``channel``."""
-    found = grouped_quantiles(rows, by, columns, QUARTILES)
+    found = grouped_quantiles(rows, by, columns, QUARTILES, sizes=sizes)
     return found.selectExpr(*map(quoted, by), "`column` AS channel", "n", "quantiles[0] AS q1", "quantiles[1] AS q3")
 
 

@@ -49,10 +49,11 @@ class LocalOutlierFactor:
         """The model table: id, features, ``k_distance`` and ``density`` per point; empty below two points.
 
         Searching a second time, with the k-distances attached to the points, replaces a join on
-        neighbour ids that would be k times larger and skewed by copies.
+        neighbour ids that would be k times larger and skewed by copies. ``sample`` is read several
+        times, so it should be stored.
         """
         kept = [self.id_column, *self.columns]
-        points = materialize(sample.select(kept))
+        points = sample.select(kept)
         n = points.count()
         if n < 2:
             return points.limit(0).selectExpr("*", "0D AS k_distance", "0D AS density")

@@ -20,6 +20,7 @@ from stridemill.frames import broadcast_if_small, input_bytes, join_on_groups
 from stridemill.functions.numeric import INFINITY, array_of, is_finite, number, quoted
 from stridemill.functions.vectors import vector
 from stridemill.operators.ranking import with_running_total
+from stridemill.operators.summaries import count_by
 from stridemill.workspace import materialize
 
 # Groups up to this size are simply sorted.
@@ -61,14 +62,17 @@ def grouped_quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     sorted_group_rows: int = SORTED_GROUP_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantiles per group: ``by``, ``column``, ``n`` and ``quantiles``, one row per group and column.
 
     A column without values in a group has no row. Small groups are sorted whole. Groups above
     ``sorted_group_rows`` are bracketed, so one that holds most of the table is spread over all tasks.
+    ``sizes``, the count ``n`` per group, saves a scan if the caller has it.
     """
     rows = rows.select(*by, *columns)
-    large = materialize(rows.groupBy(*by).agg(F.count("*").alias("_size")).where(F.col("_size") > sorted_group_rows))
+    sizes = count_by(rows, *by) if sizes is None else sizes
+    large = materialize(sizes.where(F.col("n") > sorted_group_rows).select(*by, F.col("n").alias("_size")))
     n_large, largest = large.agg(F.count("*"), F.max("_size")).first()
     if n_large == 0:
         found = _by_sorting(rows, by, columns, probabilities)
@@ -182,7 +186,7 @@ def _select(
         .agg(F.count("*").alias("_tally"))
     )
     keys, inside_brackets = [*by, "_column"], 4 * margin * len(probabilities) * largest
-    ranked = with_running_total(tallies, "_through", F.col("_tally"), ["_level", "_exact"], keys, inside_brackets)
-    value_at = "max(if(_exact AND _through - _tally <= {rank} AND {rank} < _through, _level, NULL))"
+    ranked = with_running_total(tallies, F.col("_tally"), ["_level", "_exact"], keys, inside_brackets)
+    value_at = "max(if(_exact AND running_total - _tally <= {rank} AND {rank} < running_total, _level, NULL))"
     quantiles = array_of(_interpolated(p, value_at) for p in probabilities)
-    return ranked.withColumnRenamed("_through_max", "n").groupBy(*keys, "n").agg(F.expr(quantiles).alias("quantiles"))
+    return ranked.withColumnRenamed("group_total", "n").groupBy(*keys, "n").agg(F.expr(quantiles).alias("quantiles"))

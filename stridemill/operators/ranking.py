@@ -1,11 +1,12 @@
 """Positions, running totals and shares that never send a large group through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridemill.frames import join_on_groups
+from stridemill.frames import join_on_groups, local_table
 from stridemill.functions.numeric import percent
 from stridemill.workspace import materialize
 
@@ -21,53 +22,58 @@ def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
 
 
 def with_running_total(
-    rows: DataFrame,
-    name: str,
-    weight: Column,
-    order: Ordering,
-    by: Sequence[str] = (),
-    group_bound: float | None = None,
+    rows: DataFrame, weight: Column, order: Ordering, by: Sequence[str] = (), group_bound: float | None = None
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the group's rows up to each row as ``name``, and over all as ``name_max``.
+    """Add up a count over each group's rows: ``running_total`` up to the row, ``group_total`` over all.
 
     ``order`` must have no ties within a group. A plain window is used when ``group_bound`` shows
     that all groups are small. Otherwise the rows are cut into ordered slices, each slice is summed
     on its own, and the sums of the group's other slices are added.
     """
-
-    def with_sums(table: DataFrame, keys: Sequence[str], ordering: Ordering, value: Column) -> DataFrame:
-        ordered, start = Window.partitionBy(*keys).orderBy(*ordering), Window.unboundedPreceding
-        ends = {name: Window.currentRow, f"{name}_max": Window.unboundedFollowing}
-        sums = {column: F.sum(value).over(ordered.rowsBetween(start, end)) for column, end in ends.items()}
-        return table.withColumns(sums)
-
     if group_bound is not None and group_bound <= WINDOW_ROWS:
-        return with_sums(rows, by, order, weight)
+        return _windowed_totals(rows, weight, order, by)
 
     keys = [*by, "_slice"]
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    # Only the first and the last group of a slice can reach beyond it: at most two rows per partition.
-    own = F.col("_own")
-    offsets = (
-        with_sums(sliced.groupBy(*keys).agg(F.sum(weight).alias("_own")), by, ["_slice"], own)
-        .select(*keys, (F.col(name) - own).alias("_earlier"), (F.col(f"{name}_max") - own).alias("_others"))
-        .where("_earlier != 0 OR _others != 0")
-    )
+    offsets = _slice_offsets(sliced.groupBy(*keys).agg(F.sum(weight).alias("_own")), by)
     return (
-        join_on_groups(with_sums(sliced, keys, order, weight), F.broadcast(offsets), keys, "left")
-        .fillna(0, ["_earlier", "_others"])
-        .withColumns({name: F.col(name) + F.col("_earlier"), f"{name}_max": F.col(f"{name}_max") + F.col("_others")})
+        join_on_groups(_windowed_totals(sliced, weight, order, keys), F.broadcast(offsets), keys, "left")
+        .withColumn("running_total", F.expr("running_total + coalesce(_earlier, 0)"))
+        .withColumn("group_total", F.expr("group_total + coalesce(_others, 0)"))
         .drop("_slice", "_earlier", "_others")
     )
 
 
+def _windowed_totals(rows: DataFrame, weight: Column, order: Ordering, by: Sequence[str]) -> DataFrame:
+    ordered, start = Window.partitionBy(*by).orderBy(*order), Window.unboundedPreceding
+    ends = {"running_total": Window.currentRow, "group_total": Window.unboundedFollowing}
+    return rows.withColumns({name: F.sum(weight).over(ordered.rowsBetween(start, end)) for name, end in ends.items()})
+
+
+def _slice_offsets(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What a group holds in ``_earlier`` slices and in all ``_others``, from its ``_own`` sum per slice.
+
+    Only the first and the last group of a slice can reach beyond it: at most two rows per partition.
+    """
+    if by:
+        totals = _windowed_totals(sums, F.col("_own"), ["_slice"], by)
+    else:
+        own = dict(sorted(sums.collect()))
+        rows = zip(own, own.values(), accumulate(own.values()), repeat(sum(own.values())))
+        schema = "_slice int, _own bigint, running_total bigint, group_total bigint"
+        totals = local_table(sums.sparkSession, rows, schema)
+    offsets = (F.expr("running_total - _own AS _earlier"), F.expr("group_total - _own AS _others"))
+    return totals.where("group_total != _own").select(*by, "_slice", *offsets)
+
+
 def with_position(
     rows: DataFrame, name: str, order: Ordering, by: Sequence[str] = (), group_bound: int | None = None
 ) -> DataFrame:
     """Number the rows of each group from 1. Groups are measured unless ``group_bound`` is known."""
     if by and group_bound is None:
         group_bound = largest_group(rows, by)
-    return with_running_total(rows, name, F.lit(1), order, by, group_bound).drop(f"{name}_max")
+    counted = with_running_total(rows, F.lit(1), order, by, group_bound)
+    return counted.withColumnRenamed("running_total", name).drop("group_total")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Ordering, n: int, name: str = "rank_no") -> DataFrame:

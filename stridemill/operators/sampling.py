@@ -18,6 +18,7 @@ from stridemill.layout import READING_ID, SEED
 from stridemill.operators.ranking import with_running_total
 from stridemill.workspace import materialize
 
+GATHERED_ROWS = 100_000
 _LOWEST_TICKET, _HIGHEST_TICKET = -(2**63), 2**63 - 1
 # Tickets are uniform, so the last one drawn lies this many standard deviations from its expected
 # place at most; the chance of more is below 1e-20.
@@ -64,8 +65,13 @@ def in_fixed_sample(
 def sample_n(
     rows: DataFrame, size: int, draw: str, id_column: str = READING_ID, seed: int = SEED, total: int | None = None
 ) -> DataFrame:
-    """Exactly ``min(size, total)`` of ``rows``, still distributed."""
-    return rows.where(in_fixed_sample(rows, size, draw, id_column, seed, total))
+    """The rows that :func:`in_fixed_sample` marks. A small sample is gathered into one partition, in one scan."""
+    total = rows.count() if total is None else total
+    if not 0 < size <= min(GATHERED_ROWS, total - 1):
+        return rows.where(in_fixed_sample(rows, size, draw, id_column, seed, total))
+    ample = size + _BAND_DEVIATIONS * (size**0.5 + _BAND_DEVIATIONS)
+    own_ticket = ticket(draw, id_column, seed)
+    return rows.where(own_ticket <= ticket_limit(ample / total)).orderBy(own_ticket).limit(size)
 
 
 def mark_stratified(
@@ -127,5 +133,5 @@ def _last_tickets(banded: DataFrame, by: Sequence[str], largest_quota: int) -> D
         .count()
     )
     band_rows = 4 * _BAND_DEVIATIONS * (largest_quota**0.5 + _BAND_DEVIATIONS)
-    ranked = with_running_total(tallies, "_through", F.col("count"), ["_last"], by, band_rows)
-    return ranked.where("_through = _quota").select(*by, "_last")
+    ranked = with_running_total(tallies, F.col("count"), ["_last"], by, band_rows)
+    return ranked.where("running_total = _quota").select(*by, "_last")

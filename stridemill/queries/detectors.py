@@ -14,11 +14,16 @@ from stridemill.operators.sampling import mark_stratified
 from stridemill.queries.inputs import clean_readings, fitted_features, new_readings, stored_features
 from stridemill.sources.models import DeployedModel
 from stridemill.sources.requests import REQUEST_ID
+from stridemill.workspace import materialize
 
 # Approximate searches skip regions beyond half the distance of the k-th neighbour found so far.
 APPROXIMATE_SLACK = 1.0
 
 
+def _stored_sample(marked: DataFrame) -> DataFrame:
+    return materialize(marked.where("in_sample").select(READING_ID, *FEATURES))
+
+
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow an isolation forest on the readings, as a table of nodes that later jobs can score with."""
     return grow_forest(fitted_features(spark, data_dir))
@@ -32,7 +37,7 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lof_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the local outlier factor: radius and density of each reading in a 10% stratified sample."""
-    sample = mark_stratified(fitted_features(spark, data_dir)).where("in_sample")
+    sample = _stored_sample(mark_stratified(fitted_features(spark, data_dir)))
     return LocalOutlierFactor().fit(sample).select(READING_ID, "k_distance", "density")
 
 
@@ -46,7 +51,7 @@ def lof_scores_approx(spark: SparkSession, data_dir: str, slack: float = APPROXI
     """Score every reading against a fresh 10% sample, with a cheaper, approximate neighbour search."""
     marked = mark_stratified(fitted_features(spark, data_dir)).select(READING_ID, "in_sample", *FEATURES)
     detector = LocalOutlierFactor(slack=slack)
-    score = detector.scorer(detector.fit(marked.where("in_sample")))
+    score = detector.scorer(detector.fit(_stored_sample(marked)))
     return score(spread(marked)).select(READING_ID, "in_sample", "lof_score")
 
 

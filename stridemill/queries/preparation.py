@@ -15,6 +15,7 @@ from stridemill.queries.inputs import clean_readings, new_readings
 from stridemill.sources.models import DeployedModel, load_scaler, save_scaler
 from stridemill.sources.requests import REQUEST_ID
 from stridemill.sources.tables import read_table
+from stridemill.workspace import materialize
 
 
 def _fence_table(spark: SparkSession, quartiles: features.Bounds) -> DataFrame:
@@ -22,6 +23,11 @@ def _fence_table(spark: SparkSession, quartiles: features.Bounds) -> DataFrame:
     return features.with_fence_columns(local_table(spark, rows, "channel string, q1 double, q3 double"))
 
 
+def _stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and activity of the clean readings. Exact draws scan these repeatedly, and cleaning reads every channel."""
+    return materialize(clean_readings(spark, data_dir).select(READING_ID, "activity"))
+
+
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each channel's exact quartiles and the outlier fences that follow from them."""
     return _fence_table(spark, features.quartiles(clean_readings(spark, data_dir)))
@@ -75,7 +81,7 @@ def sample_train_eval(
     spark: SparkSession, data_dir: str, train_rows: int = TRAIN_ROWS, eval_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """Mark the two independent, fixed-size draws on which all runs of a sweep are fitted and scored."""
-    readings = clean_readings(spark, data_dir).select(READING_ID, "activity")
+    readings = _stored_keys(spark, data_dir)
     total = readings.count()
     in_train, in_eval = run_concurrently(
         spark,
@@ -92,5 +98,4 @@ def stratified_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1)
 
 def stratified_sample_exact(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Mark exactly a tenth of each activity's readings, however much one activity dominates."""
-    readings = clean_readings(spark, data_dir).select(READING_ID, "activity")
-    return sampling.mark_stratified(readings, fraction, exact=True)
+    return sampling.mark_stratified(_stored_keys(spark, data_dir), fraction, exact=True)

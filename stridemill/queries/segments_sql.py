@@ -44,7 +44,7 @@ CLUSTER_PROFILES = f"""
 WITH {STORED}
 FROM (
     SELECT cluster_id, count(*) AS n, {pct("count(*)", "sum(count(*)) OVER ()")} AS pct,
-           {each("round(avg({c}), 6) AS {c}")}
+           {each("round(avg({c})::DECIMAL(38, 12), 6)::DOUBLE AS {c}")}
     FROM clustered GROUP BY cluster_id
 ) JOIN (
     SELECT cluster_id, list(struct_pack(activity, count := n) ORDER BY rank_no) AS top_activities

@@ -1,5 +1,6 @@
 """A stream together with the tables it maintains."""
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,9 @@ class StreamJob:
         def write(table: AppendTable | KeyedTable) -> None:
             table.write(table.derive(batch), f"{self.folder}/{table.name}", batch_id)
 
-        if len(self.tables) == 1:
+        if len(self.tables) == 1 and self.output_mode != "complete":
             return write(self.tables[0])
+        # A batch that is read twice would otherwise pass through its state store twice.
         batch.persist()
         try:
             run_concurrently(batch.sparkSession, *(partial(write, table) for table in self.tables))
@@ -71,11 +74,12 @@ class StreamJob:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as a starting stream needs to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -154,7 +154,9 @@ def test_the_squared_silhouette_equals_mllib(spark, planted):
     assert squared_silhouette(rows, columns).first().overall == round(theirs, 4)
 
 
-@pytest.mark.parametrize("settings", [{"ks": [1]}, {"ks": []}, {"algorithms": ["kmeans"]}, {"choose_by": "luck"}])
+@pytest.mark.parametrize(
+    "settings", [{"ks": [1]}, {"ks": []}, {"algorithms": ["kmeans"]}, {"kmeans_starts": 0}, {"choose_by": "luck"}]
+)
 def test_impossible_sweeps_are_refused(settings):
     with pytest.raises(ValueError):
         SweepSettings(**settings)

@@ -107,6 +107,7 @@ def test_sweep(spark, small_dir):
     points = brute_force.scaled(brute_force.features(matrix_of(brute_force.clean_table(small_dir), CHANNELS)))
     runs = fitting.cluster_sweep(spark, small_dir).collect()
     assert len({(run.algo, run.k) for run in runs}) == len(runs) == 42
+    assert (np.diff([run.wssse for run in sorted(runs) if run.algo == "KMeans"]) < 0).all()
     lowest = {k: brute_force.lowest_kmeans_cost(points, k) for k in range(2, 16)}
     for run in runs:
         assert np.shape(run.centres) == (run.k, 16) and -1 <= run.silhouette <= 1

@@ -36,7 +36,7 @@ def test_a_measured_large_group_is_sliced(skewed, many_slices, monkeypatch):
 
 
 def test_running_total_crosses_slices(spark, many_slices):
-    totals = ranking.with_running_total(spark.range(500), "total", F.col("id"), ["id"])
+    totals = ranking.with_running_total(spark.range(500), F.col("id"), ["id"])
     assert rows_of(totals) == [(i, i * (i + 1) // 2, 499 * 500 // 2) for i in range(500)]
 
 

@@ -24,7 +24,9 @@ def rows(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 5_000, 30_101, 30_102, 10**6])
 def test_a_fixed_sample_has_its_size(rows, size):
-    assert sampling.sample_n(rows, size, "train").count() == min(size, 30_102)
+    drawn = rows_of(sampling.sample_n(rows, size, "train"))
+    assert len(drawn) == min(size, 30_102)
+    assert drawn == rows_of(rows.where(sampling.in_fixed_sample(rows, size, "train")))
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -63,9 +65,10 @@ def test_a_bernoulli_draw_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(preparation.stratified_sample(spark, data_dir))
 
 
-def test_repeated_ids_are_refused(rows):
+def test_repeated_ids_never_give_a_wrong_size(rows):
     with pytest.raises(DataQualityError, match="unique"):
-        sampling.sample_n(rows.union(rows), 101, "train")
+        sampling.in_fixed_sample(rows.union(rows), 101, "train")
+    assert sampling.sample_n(rows.union(rows), 101, "train").count() == 101
 
 
 def assert_uniform(drawn, *groupings):
