@@ -27,9 +27,10 @@ NEIGHBOURS = 20
 REACH_FLOOR = 1e-10
 IN_PLACE_POINTS = 5_000
 
-_MEAN_REACH = "aggregate(neighbours, 0D, (total, o) -> total + greatest(o.distance, o.k_distance)) / size(neighbours)"
-_DENSITY = f"1 / ({_MEAN_REACH} + {number(REACH_FLOOR)})"
-_SCORE = f"-(aggregate(neighbours, 0D, (total, o) -> total + o.density) / size(neighbours)) / ({_DENSITY})"
+_TOTAL_REACH = "aggregate(neighbours, 0D, (total, o) -> total + greatest(o.distance, o.k_distance))"
+_REACH = f"({_TOTAL_REACH} / size(neighbours) + {number(REACH_FLOOR)})"
+_DENSITY = f"1 / {_REACH}"
+_SCORE = f"-aggregate(neighbours, 0D, (total, o) -> total + o.density) / size(neighbours) * {_REACH}"
 
 Scorer = Callable[[DataFrame], DataFrame]
 """Adds ``lof_score`` to rows that hold the features; without a shuffle if the model is small enough to broadcast."""
@@ -93,7 +94,7 @@ class LocalOutlierFactor:
         own = PointIndex(ids, matrix, k + 1).search(matrix)
         neighbours, distances = own.rows.reshape(-1, k + 1)[:, 1:], own.distances.reshape(-1, k + 1)[:, 1:]
         k_distance = distances[:, -1].copy()
-        density = _density(distances, k_distance[neighbours])
+        density = 1 / _reach(distances, k_distance[neighbours])
         return self._broadcast_scorer(PointIndex(ids, matrix, k), k_distance, density)
 
     def _search(self, rows: DataFrame, points: DataFrame, n: int, **options) -> DataFrame:
@@ -119,14 +120,14 @@ class LocalOutlierFactor:
         def scores(points: np.ndarray) -> np.ndarray:
             matches = index.search(points, slack=slack)
             neighbours, distances = matches.rows.reshape(-1, index.k), matches.distances.reshape(-1, index.k)
-            return -density[neighbours].mean(axis=1) / _density(distances, k_distance[neighbours])
+            return -density[neighbours].mean(axis=1) * _reach(distances, k_distance[neighbours])
 
         score = map_points(self.columns, scores, "double")
         return lambda rows: rows.withColumn("lof_score", score)
 
 
-def _density(distances: np.ndarray, k_distances: np.ndarray) -> np.ndarray:
-    return 1 / (np.maximum(distances, k_distances).mean(axis=1) + REACH_FLOOR)
+def _reach(distances: np.ndarray, k_distances: np.ndarray) -> np.ndarray:
+    return np.maximum(distances, k_distances).mean(axis=1) + REACH_FLOOR
 
 
 def _require_two(n: int) -> None:

@@ -15,6 +15,7 @@ from stridemill.operators.neighbours.index import fingerprints, positions_within
 from stridemill.operators.sampling import in_fraction
 
 SMALLEST_SHARD = 1_024
+WORTHWHILE_SHARD = 32_768
 LARGEST_SHARD = 262_144
 # Bounds the sample that is collected, and the layout that is broadcast (44 bytes per cell).
 LARGEST_SAMPLE = 250_000
@@ -38,8 +39,7 @@ class Shards:
 
         If the sample is too large to collect, part of it sets out regions, and a task per region cuts those further.
         """
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        shard_size = min(max(1.25 * total / cores, SMALLEST_SHARD), LARGEST_SHARD)
+        shard_size = _shard_size(total / points.sparkSession.sparkContext.defaultParallelism)
         per_cell = max(SAMPLED_PER_CELL, 3 * k)
         rate = min(per_cell / shard_size, MOST_CELLS * per_cell / 2 / total, 1.0)
         collected_rate = min(rate, LARGEST_SAMPLE / total)
@@ -69,6 +69,12 @@ class Shards:
         return list_array(np.bincount(rows, minlength=len(points)), shard[np.argsort(rows, kind="stable")])
 
 
+def _shard_size(per_core: float) -> float:
+    """About one shard per core while they are small; then several, which evens out the tasks."""
+    size = min(1.25 * per_core, max(per_core / 3, WORTHWHILE_SHARD))
+    return min(max(size, SMALLEST_SHARD), LARGEST_SHARD)
+
+
 def _lay_out(sample: pa.Table, width: int, per_cell: int, k: int) -> tuple[Cells, np.ndarray]:
     """Cells around a sample, and how many of its distinct points each holds."""
     distinct = np.unique(to_matrix(sample["_vector"], width), axis=0)
