@@ -109,13 +109,16 @@ class _Search:
         return self.k + self.exclude_self
 
     def index(self, points: pa.Table) -> PointIndex:
+        """An index of the given points."""
         return PointIndex(points["id"].to_numpy(), to_matrix(points["_vector"], self.width), self.wanted)
 
     def lists(self, matches: Matches, points: pa.Table) -> pa.ListArray:
+        """Each query's matches as a list of neighbour structs."""
         values = [points[name].combine_chunks().take(matches.rows) for name in self.entry.names[1:]]
         return list_array(matches.counts, pa.StructArray.from_arrays([matches.distances, *values], self.entry.names))
 
     def finished(self, lists: pa.ListArray, ids: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+        """The lists without the queries themselves, if those are to be excluded."""
         if not self.exclude_self:
             return lists
         entries, query = lists.flatten(), lists.value_parent_indices().to_numpy()
@@ -124,6 +127,7 @@ class _Search:
         return list_array(np.minimum(counts, self.k), entries.take(others[positions_within(counts) < self.k]))
 
     def at_home(self, asking: pa.Table, shard: pa.Table, shards: Shards) -> pa.Table:
+        """First pass: neighbours in the query's own shard, the radius they set, and the shards within it."""
         vectors = to_matrix(asking["_vector"], self.width)
         matches = self.index(shard).search(vectors, slack=self.slack)
         full, radii = matches.counts == self.wanted, np.full(len(vectors), np.inf)
@@ -135,12 +139,14 @@ class _Search:
         )
 
     def nearby(self, asking: pa.Table, shard: pa.Table) -> pa.Table:
+        """Second pass: what another shard holds within each visitor's radius."""
         vectors = to_matrix(asking["_vector"], self.width)
         matches = self.index(shard).search(vectors, asking["_radius"].to_numpy(), self.slack)
         found = asking.select([self.query_id]).append_column("neighbours", self.lists(matches, shard))
         return found.filter(matches.counts > 0)
 
     def merged(self, home: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        """The nearest of what both passes found, for a bounded group of queries."""
         ids = home[self.query_id].combine_chunks()
         owners = np.concatenate([np.arange(len(ids)), pc.index_in(elsewhere[self.query_id], ids).to_numpy()])
         lists = pa.concat_arrays([*home["neighbours"].chunks, *elsewhere["neighbours"].chunks])
@@ -164,6 +170,7 @@ def _broadcast(queries: DataFrame, points: DataFrame, search: _Search) -> DataFr
 
 
 def _partitioned(queries: DataFrame, points: DataFrame, n_points: int, search: _Search) -> DataFrame:
+    """Shard the points, search at home, search nearby, and merge."""
     spark, query_id = queries.sparkSession, search.query_id
     shards = Shards.plan(points, search.width, n_points, search.wanted)
     home = map_vectors(F.col("_vector"), search.width, shards.home, "bigint")
