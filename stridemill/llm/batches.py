@@ -36,6 +36,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, budget: int = SLICE_B
             yield batch[rows]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, column: str) -> Iterator[pa.RecordBatch]:
+    """Like :func:`slices` for rows that are sorted by the integer ``key``, but never cutting between equal keys."""
+    held = []
+    for batch in slices(batches, column):
+        last_group = run_starts(batch[key].to_numpy())[-1]
+        if last_group or (held and held[-1][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def kernel_column(kernel: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """``kernel`` applied to bounded slices of a column. Only that column travels to Python."""
 

@@ -5,11 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridemill.workspace import materialize_columns
+
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
 
 BROADCAST_KEYS = 500_000
+
 _POSITIONS_PER_BLOCK = 1024
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +31,17 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder, and have Spark release the shuffles that are then of no more use."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize_columns(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a stored table of a few numbers per row and mark it for broadcast; a larger one is joined by shuffle."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

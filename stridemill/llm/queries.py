@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridemill.llm.corpus import read_documents
+from stridemill.llm.corpus import read_benchmark, read_documents
+from stridemill.llm.decontamination import with_leaks
+from stridemill.llm.near_duplicates import Resemblance, near_duplicate_groups
 from stridemill.llm.quality import judge_quality
+from stridemill.llm.repeats import remove_repeats
 from stridemill.llm.tokens.encoding import vocabulary_path
 from stridemill.llm.tokens.lengths import length_histogram, with_token_counts
 from stridemill.llm.tokens.shards import read_token_shards, write_token_shards
@@ -31,3 +34,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents have each encoded length, and how many tokens a context of that length would keep."""
     return length_histogram(with_token_counts(read_documents(spark, data_dir), vocabulary_path(WORD_TOKENIZER)))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it contains benchmark items, and which."""
+    marked = with_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
+    return marked.select("doc_id", "contaminated", "similarity", items.alias("items"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, and keep the first of each group."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Resemblance(shingle_words=4))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100-byte string that occurred before, and report what each document loses."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
