@@ -31,6 +31,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def with_changed_text(docs: DataFrame, changed: Column) -> DataFrame:
+    """Replace ``text`` where ``changed`` is not null, and with it ``n_chars`` if the documents have that column."""
+    updates = {"text": F.coalesce(changed, "text"), "n_chars": F.coalesce(F.length(changed), "n_chars")}
+    return docs.withColumns({name: value for name, value in updates.items() if name in docs.columns})
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and have Spark release the shuffles that are then of no more use."""
     settings = rows.sparkSession.conf

@@ -120,6 +120,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     return joined.withColumns(results).drop("_text_hash", "_found")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The documents that hold no item, with their columns unchanged."""
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return with_leaks(packed, benchmark, search).where(~F.col("contaminated")).select("row.*")
+
+
 def window_fingerprints(texts: DataFrame, step: int, sizes: list[int], margin: int = 0) -> DataFrame:
     """A row for each window of ``words`` that has one of the ``sizes`` and starts at a multiple of ``step``.
 

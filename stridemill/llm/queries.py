@@ -1,21 +1,33 @@
 """Ready-made queries that apply one operator to all documents of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridemill.llm.corpus import read_benchmark, read_documents
+from stridemill.llm.corpus import read_benchmark, read_documents, whole_text
 from stridemill.llm.decontamination import with_leaks
+from stridemill.llm.language_model import MaskedLanguageModel
 from stridemill.llm.near_duplicates import Resemblance, near_duplicate_groups
+from stridemill.llm.pieces import decode_pieces, encode_pieces
+from stridemill.llm.pseudonyms import FORMATS, UNCHECKED_NUMBERS, pseudonymize
 from stridemill.llm.quality import judge_quality
 from stridemill.llm.repeats import remove_repeats
+from stridemill.llm.secret_scan import SecretClassifier, labelled_findings, with_secrets
+from stridemill.llm.secret_scan.scanning import MODEL_KIND
 from stridemill.llm.tokens.encoding import vocabulary_path
 from stridemill.llm.tokens.lengths import length_histogram, with_token_counts
 from stridemill.llm.tokens.shards import read_token_shards, write_token_shards
 from stridemill.workspace import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.stridemill.pseudonyms.secret"
+TRIAL_KEY = "a public key, for trials only"
+
 
 def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the corpus as token ids, and report each document's place and checksum as read back from the files."""
@@ -57,3 +69,43 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the secret classifier on the corpus, and list the secrets of every document as ``kind:start:end``."""
+    docs = read_documents(spark, data_dir)
+    scanned = with_secrets(docs, SecretClassifier.fit(labelled_findings(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_rule = F.filter("secrets", lambda span: span["kind"] != MODEL_KIND)
+    digests = F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    return scanned.select("doc_id", *map(count, ("assign", "access", "hex")), *digests, count(MODEL_KIND))
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every text with pseudonyms, under the key in the session's settings."""
+    if (key := spark.conf.get(KEY_SETTING, TRIAL_KEY)) == TRIAL_KEY:
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
+    replaced = pseudonymize(read_documents(spark, data_dir), key.encode(), (*FORMATS, UNCHECKED_NUMBERS))
+    found = F.size("pii").cast("bigint").alias("n_pii"), F.array_join("pii.kind", ",").alias("kinds")
+    return replaced.select("doc_id", "text", *found)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text as SentencePiece ids, and say whether decoding them gives the text back."""
+    model_path = vocabulary_path(PIECE_MODEL)
+    texts = read_documents(spark, data_dir).select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
+    decoded = decode_pieces(encode_pieces(texts, model_path), model_path)
+    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids", round_trip)
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on the whole corpus, and score every document with it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return MaskedLanguageModel.fit(docs).score(docs).drop("text")

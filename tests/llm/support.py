@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pytest
+
 from stridemill.frames import local_table
 from stridemill.llm.corpus import DOCUMENTS
 
@@ -32,6 +35,17 @@ def by_nulls_first(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_gradients(loss, weights: dict, gradients: dict) -> None:
+    """Along a random direction in each array of ``weights``, ``loss()`` changes as the gradient says."""
+    for name, values in weights.items():
+        step = 1e-7 * np.random.default_rng(0).normal(size=values.shape)
+        values += step
+        ahead = loss()
+        values -= 2 * step
+        assert (ahead - loss()) / 2 == pytest.approx((gradients[name] * step).sum(), rel=1e-3), name
+        values += step
+
+
 AWKWARD = [
     (1, None, None, None),
     (2, "", "en", None),
