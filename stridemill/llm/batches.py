@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridemill.llm.corpus import whole_text
+from stridemill.llm.corpus import shields_columns, whole_text
 
 SLICE_BYTES = 2 << 20
 
@@ -61,6 +61,7 @@ def kernel_column(kernel: Callable[[pa.Array], pa.Array], values: Column, result
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
 
+@shields_columns
 def with_text_results(docs: DataFrame, kernel: Callable[[pa.Array], pa.StructArray], fields: str) -> DataFrame:
     """Add or replace the ``fields`` that ``kernel`` computes from each text."""
     computed = docs.withColumn("_result", kernel_column(kernel, whole_text(), fields))

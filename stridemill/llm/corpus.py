@@ -1,10 +1,13 @@
 """The corpus tables, and DataFrame steps that several operators share."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridemill.frames import spread
 from stridemill.workspace import materialize_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -17,8 +20,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder."""
-    return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    """The documents of a data folder. A small corpus in fewer files than there are cores is dealt out to all."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    return spread(docs, "doc_id") if len(docs._jdf.inputFiles()) < spark.sparkContext.defaultParallelism else docs
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def shields_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator use any working column whose name starts with ``_``; such input columns pass through intact."""
+
+    @wraps(operator)
+    def shielded(docs: DataFrame, *arguments, **options) -> DataFrame:
+        aside = {name: f"c{uuid.uuid4().hex}" for name in docs.columns if name.startswith("_")}
+        result = operator(docs.withColumnsRenamed(aside), *arguments, **options)
+        return result.withColumnsRenamed({hidden: name for name, hidden in aside.items()})
+
+    return shielded
+
+
 def with_changed_text(docs: DataFrame, changed: Column) -> DataFrame:
     """Replace ``text`` where ``changed`` is not null, and with it ``n_chars`` if the documents have that column."""
     updates = {"text": F.coalesce(changed, "text"), "n_chars": F.coalesce(F.length(changed), "n_chars")}

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.frames import join_on_groups
-from stridemill.llm.corpus import BROADCAST_KEYS, store, whole_text
+from stridemill.llm.corpus import BROADCAST_KEYS, shields_columns, store, whole_text
 from stridemill.llm.expressions import let, total
 
 FINGERPRINT_BITS = 63
@@ -104,6 +104,7 @@ def find_leaks(
     return store(leaks.where(F.col("similarity") >= search.min_similarity))
 
 
+@shields_columns
 def with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found and their best ``similarity``, which is 0 without any."""
     leaks = find_leaks(docs, benchmark, search).withColumnRenamed("text_hash", "_text_hash")
@@ -141,7 +142,8 @@ def window_fingerprints(texts: DataFrame, step: int, sizes: list[int], margin: i
     hashes = F.transform(own_words, lambda word: F.xxhash64(word))
     tiles = tiles.drop("words").withColumn("sums", let(hashes, lambda bound: _running_bit_counts(bound, step)))
 
-    starts = tiles.withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.size("sums"), F.lit(advance // step)) - 1)))
+    n_starts = F.least(F.size("sums"), F.lit(advance // step))
+    starts = tiles.withColumn("at", F.explode(F.sequence(F.lit(0), n_starts - 1)))
     windows = starts.select("*", F.posexplode(F.lit([size // step for size in sizes])).alias("rung", "steps"))
     end = F.col("at") + F.col("steps")
     ends = {"before": F.col("sums")[F.col("at")], "after": F.col("sums")[end], "size": F.col("steps") * step}
@@ -222,4 +224,5 @@ def _aligned_passages(probes: DataFrame, index: DataFrame) -> DataFrame:
     aligned = F.col("start") - F.col("offset")
     first_word = F.greatest(aligned, F.lit(0))
     passage = F.slice("context", first_word - F.col("context_start") + 1, F.col("item_words") + aligned - first_word)
-    return hits.select("doc_id", "text_hash", "item", first_word.alias("first_word"), passage.alias("passage")).distinct()
+    placed = hits.withColumns({"first_word": first_word, "passage": passage})
+    return placed.select("doc_id", "text_hash", "item", "first_word", "passage").distinct()

@@ -108,7 +108,8 @@ class WindowNetwork:
     def with_flat_weights(self, vector: np.ndarray) -> "WindowNetwork":
         """The inverse of :meth:`flat_weights`."""
         parts = np.split(vector.astype(np.float32), np.cumsum([values.size for values in self.weights.values()]))
-        return replace(self, weights={name: new.reshape(old.shape) for (name, old), new in zip(self.weights.items(), parts)})
+        shaped = {name: new.reshape(old.shape) for (name, old), new in zip(self.weights.items(), parts)}
+        return replace(self, weights=shaped)
 
     def _padded(self, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens with a border token around each text, so that no window sees another text, and their positions."""

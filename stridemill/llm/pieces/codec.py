@@ -105,4 +105,5 @@ def _choose_borders(summaries: pa.Table) -> pa.Table:
     choices = summaries["overhangs"].to_numpy()
     matrices = [matrix.reshape(-1, len(ends)) for matrix, ends in zip(summaries["matrix"].to_numpy(), choices)]
     overhangs = [int(ends[state]) for ends, state in zip(choices, best_states(matrices))]
-    return pa.table({name: summaries[name] for name in _PLACE} | {"skipped": [0, *overhangs[:-1]], "overhang": overhangs})
+    borders = {"skipped": [0, *overhangs[:-1]], "overhang": overhangs}
+    return pa.table({name: summaries[name] for name in _PLACE} | borders)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.llm.batches import with_text_results
-from stridemill.llm.corpus import with_changed_text
+from stridemill.llm.corpus import shields_columns, with_changed_text
 
 ROUNDS = 10
 FIRST_DATE, LAST_DATE = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
@@ -198,6 +198,7 @@ def restore(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS) ->
     return _rewrite(docs, Feistel(key, inverse=True), formats)
 
 
+@shields_columns
 def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> DataFrame:
     if len(cipher.key) < 16:
         raise ValueError("the key must have at least 16 bytes")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stridemill.frames import broadcast_if_small, join_on_groups
 from stridemill.functions.numeric import quoted
-from stridemill.llm.corpus import whole_text
+from stridemill.llm.corpus import shields_columns, whole_text
 from stridemill.llm.expressions import let, total
 from stridemill.workspace import materialize_columns
 
@@ -65,6 +65,7 @@ RULES = (
 )
 
 
+@shields_columns
 def with_measures(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules use, and ``base_failed``. A null text has none of anything and fails.
 
@@ -128,6 +129,7 @@ def fit_fences(
     return quartiles.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("rule", limits))).alias("fences"))
 
 
+@shields_columns
 def judge_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
@@ -192,9 +194,10 @@ def _not_alone(items: Column, key) -> Column:
     """The items whose ``key``, which must lead their sort order, is also that of another item."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def equals_neighbour(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, equals_neighbour)
 
     return let(F.sort_array(items), with_equal_neighbour)
 

@@ -49,8 +49,8 @@ def repeat_groups(docs: DataFrame, length: int = 100, crowded_runs: int = CROWDE
     members = pieces.join(store(distinct_pieces(pieces).mapInArrow(scan, _MEMBERS)), "piece")
     occurrences = store(members.select(*_GROUP, *ROW, (F.col("start") + F.col("offset")).alias("start")))
     maximal = _extend(_stitch(occurrences), texts, 2 * length).distinct().join(texts.select(*ROW, "doc_id"), ROW)
-    is_first = F.array(*PLACE) == F.array(*_GROUP[:3])
-    return maximal.select(F.xxhash64(*_GROUP).alias("group_id"), "length", "doc_id", "start", is_first.alias("is_first"))
+    is_first = (F.array(*PLACE) == F.array(*_GROUP[:3])).alias("is_first")
+    return maximal.select(F.xxhash64(*_GROUP).alias("group_id"), "length", "doc_id", "start", is_first)
 
 
 def _stitch(occurrences: DataFrame) -> DataFrame:
@@ -73,12 +73,12 @@ def _extend(occurrences: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
 
     A repeat needs this where it runs through a passage that has further occurrences of its own.
     """
-    start, length, finished = F.col("start"), F.col("length"), []
+    before, after, finished = F.col("before"), F.col("after"), []
+    grown = {name: F.col(name) - before for name in ("first_start", "start")}
+    grown["length"] = before + F.col("length") + after
     while True:
         flanks = _flanks(occurrences, texts, reach).groupBy(*_GROUP)
         shared = store(flanks.agg(*(_common_bytes(side).alias(side) for side in ("before", "after"))))
-        before, after = F.col("before"), F.col("after")
-        grown = {"first_start": F.col("first_start") - before, "start": start - before, "length": before + length + after}
         moved = occurrences.join(shared, _GROUP).withColumns({**grown, "open": F.greatest(before, after) == reach})
         moved = store(moved.drop("before", "after").distinct())
         finished.append(moved.where(~F.col("open")).drop("open"))

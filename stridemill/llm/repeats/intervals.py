@@ -63,7 +63,7 @@ def maximal_repeats(pieces: pa.RecordBatch, least: int) -> Iterator[Occurrences]
     doc, twin, start = (pieces[name].to_numpy() for name in ("doc", "twin", "start"))
     unreported = pieces["copies"].to_numpy() > 1
 
-    for suffixes in _suffixes_worth_sorting(data, offsets, left, least):
+    for suffixes in _promising_suffixes(data, offsets, left, least):
         owners = np.searchsorted(offsets, suffixes, "right") - 1
         order, common = _suffix_array(data, suffixes, offsets[owners + 1] - suffixes)
         suffixes, owners = suffixes[order], owners[order]
@@ -74,7 +74,8 @@ def maximal_repeats(pieces: pa.RecordBatch, least: int) -> Iterator[Occurrences]
         by_place = np.lexsort((start[owners] + within, twin[owners], doc[owners]))
         members = expand_ranges(firsts, counts)
         earliest = by_place[np.minimum.reduceat(np.argsort(by_place)[members], offsets_of(counts)[:-1])].repeat(counts)
-        found = Occurrences(owners[members], within[members], lengths.repeat(counts), owners[earliest], within[earliest])
+        lengths = lengths.repeat(counts)
+        found = Occurrences(owners[members], within[members], lengths, owners[earliest], within[earliest])
         unreported[found.piece[found.length == sizes[found.piece]]] = False
         yield found
 
@@ -82,7 +83,7 @@ def maximal_repeats(pieces: pa.RecordBatch, least: int) -> Iterator[Occurrences]
     yield Occurrences(whole, np.zeros_like(whole), sizes[whole], whole, np.zeros_like(whole))
 
 
-def _suffixes_worth_sorting(data: np.ndarray, offsets: np.ndarray, left: np.ndarray, least: int) -> Iterator[np.ndarray]:
+def _promising_suffixes(data: np.ndarray, offsets: np.ndarray, left: np.ndarray, least: int) -> Iterator[np.ndarray]:
     """The suffixes in bounded batches of whole subtrees, without the subtrees that hold no left-diverse interval."""
     suffixes = expand_ranges(offsets[:-1], np.diff(offsets) - least + 1)
     hashes = substring_hashes(data, least)[suffixes]

@@ -25,7 +25,12 @@ class SecretClassifier:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, min_recall: float = 0.99, max_examples: int = 20_000, steps: int = 700, seed: int = SEED
+        cls,
+        findings: DataFrame,
+        min_recall: float = 0.99,
+        max_examples: int = 20_000,
+        steps: int = 700,
+        seed: int = SEED,
     ) -> "SecretClassifier":
         """Train on rows of ``before``, ``candidate``, ``after`` and ``is_secret``; those without a label are ignored.
 

@@ -61,7 +61,7 @@ _HARMLESS_SHAPES = (
 # Where a shape stands in a text: anywhere, or after words that announce a credential.
 _NEUTRAL_PLACES = ("{}", "{}", "{}", "{}.", "{},", "{}!!", "({})", '"{}"', "| {} |", "\n{}\n", "<w> = {}", "<w>: '{}'")
 _SECRET_PLACES = ("Bearer {}", "key = '{}'", "pwd={};", '"auth": "{}",', "password is {}", "?sig={}&", "//<w>:{}@db")
-_LEADS = ("", "<W> <w> ", "<w> <w>é <w>, <w> <w> ", "<w>. <W> <w> <w> <w> ", "<w> <w> <w> <w> ", "## <w> *<w>* & <w>% ")
+_LEADS = ("", "<W> <w> ", "<w> <w>é <w>, <w> <w> ", "<w>. <W> <w> <w> <w> ", "<w> " * 4, "## <w> *<w>* & <w>% ")
 _TAILS = ("", " <w> <w>", " <w>ü <w>", "$ <w>")
 
 

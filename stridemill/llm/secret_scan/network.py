@@ -58,7 +58,8 @@ def train(findings: Sequence[Finding], labels: np.ndarray, steps: int, seed: int
 
 def initial_weights(random: np.random.Generator) -> Weights:
     """Random weights, except that bytes of the same class start with similar embeddings."""
-    shapes = {"filters": (WIDTH * EMBEDDING, FILTERS), "hidden": (2 * len(_ZONES) * FILTERS, HIDDEN), "output": (HIDDEN,)}
+    n_pooled = 2 * len(_ZONES) * FILTERS
+    shapes = {"filters": (WIDTH * EMBEDDING, FILTERS), "hidden": (n_pooled, HIDDEN), "output": (HIDDEN,)}
     weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {"filter_bias": np.zeros(FILTERS), "hidden_bias": np.zeros(HIDDEN), "output_bias": np.zeros(1)}
     weights["embedding"] = random.normal(0, 0.3, (256, EMBEDDING))

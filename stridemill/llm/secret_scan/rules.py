@@ -58,7 +58,8 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, int, Finding]]:
     long_enough = ends - starts >= SHORTEST_CANDIDATE
     starts, ends = starts[long_enough], ends[long_enough]
     digits = np.flatnonzero(data - np.uint8(48) < 10)
-    likely = (np.searchsorted(digits, starts) < np.searchsorted(digits, ends)) | (ends - starts >= SHORTEST_WITHOUT_DIGITS)
+    has_digit = np.searchsorted(digits, starts) < np.searchsorted(digits, ends)
+    likely = has_digit | (ends - starts >= SHORTEST_WITHOUT_DIGITS)
     starts, ends = starts[likely], ends[likely]
     rows = np.searchsorted(offsets, starts, "right") - 1
     continuations = np.flatnonzero(data >> 6 == 2)

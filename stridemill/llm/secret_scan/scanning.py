@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.llm.batches import kernel_column
-from stridemill.llm.corpus import whole_text, with_changed_text
+from stridemill.llm.corpus import shields_columns, whole_text, with_changed_text
 from stridemill.llm.secret_scan.classifier import SecretClassifier
 from stridemill.llm.secret_scan.rules import Span, candidates, rule_spans
 
@@ -22,11 +22,14 @@ def with_secrets(docs: DataFrame, classifier: SecretClassifier) -> DataFrame:
     every candidate, and adds as ``model`` those it accepts that lie within no such match. Spans are
     ordered by start, then by kind in that order.
     """
-    return docs.withColumn(
-        "secrets", kernel_column(lambda texts: pa.array(_spans(texts, classifier), pa.list_(_SPAN)), whole_text(), _SPANS)
-    )
 
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array(_spans(texts, classifier), pa.list_(_SPAN))
 
+    return docs.withColumn("secrets", kernel_column(scan, whole_text(), _SPANS))
+
+
+@shields_columns
 def redact_secrets(docs: DataFrame, classifier: SecretClassifier, mark: str = "[SECRET]") -> DataFrame:
     """Replace each secret, or run of overlapping ones, with ``mark``. Other texts stay as they are, null included."""
 

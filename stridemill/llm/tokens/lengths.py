@@ -64,7 +64,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, context_limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: the ``truncated_docs`` that exceed it, and the ``kept_tokens`` and ``lost_tokens``."""
+    """For each ``context_limit``: the ``truncated_docs`` that exceed it, the ``kept_tokens`` and ``lost_tokens``."""
 
     def outcome(limit: int) -> Column:
         lost = _beyond(limit, "tokens_at_least") - limit * _beyond(limit, "docs_at_least")

@@ -36,7 +36,7 @@ def model(spark):
 def random_network():
     random = np.random.default_rng(0)
     network = WindowNetwork.untrained(random.integers(1, 99, 16), reach=2, embedding=3, hidden=5, seed=0)
-    return replace(network, weights={name: random.normal(size=values.shape) for name, values in network.weights.items()})
+    return replace(network, weights={name: random.normal(size=own.shape) for name, own in network.weights.items()})
 
 
 def test_the_choices_for_a_hidden_token_add_up_to_one(random_network):
@@ -82,7 +82,8 @@ def test_awkward_documents_are_trained_on_and_scored_each_on_its_own(spark):
         return len((text or "").split()), (fitted.network.log_probabilities(slots, offsets) + within_slot).sum()
 
     scored = rows_of(fitted.score(docs), "doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
-    for got, (doc_id, n_tokens, total) in zip(scored, by_nulls_first((r[0], *alone(r[1])) for r in AWKWARD), strict=True):
+    expected = by_nulls_first((row[0], *alone(row[1])) for row in AWKWARD)
+    for got, (doc_id, n_tokens, total) in zip(scored, expected, strict=True):
         perplexity = pytest.approx(np.exp(-total / n_tokens), rel=1e-4) if n_tokens else None
         assert got == (doc_id, n_tokens, pytest.approx(total, rel=1e-5), perplexity)
 

@@ -24,7 +24,8 @@ from tests.support import rows_of
 MODEL = vocabulary_path("piece_bpe_32k.model")
 # Appended to a model file, this protocol buffer field declares it a unigram model.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
-FRAGMENTS = [" ", " " * 23, "\n", "a" * 41, "the", "international", "ization", "=" * 19, "é", "🦩", "字", "0", "<s>", "▁"]
+FRAGMENTS = [" ", " " * 23, "\n", "a" * 41, "the", "international", "ization", "=" * 19]
+FRAGMENTS += ["é", "🦩", "字", "0", "<s>", "▁"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), min_size=15, max_size=60).map("".join)
 
 
@@ -42,7 +43,8 @@ def test_any_chunking_gives_the_bpe_ids_of_the_library():
     @given(TEXTS, st.integers(1, 90))
     @settings(deadline=None, max_examples=60)
     def check(text, chunk_bytes):
-        assert scanned(encoder, text, chunk_bytes) == encoder.encode(pa.array([text]))[0].as_py() == library.encode(text)
+        assert scanned(encoder, text, chunk_bytes) == library.encode(text)
+        assert encoder.encode(pa.array([text]))[0].as_py() == library.encode(text)
 
     check()
 

@@ -24,8 +24,9 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_takes_out_its_own_planted_cases(spark, folder, tmp_path):
     clean = [prose(seed, 120) for seed in range(20)]
+    planted = [None, "spam " * 99, clean[0], edited(clean[1], 60), f"{prose(21, 60)} {ITEM}"]
     # The password is made up for the test.
-    planted = [None, "spam " * 99, clean[0], edited(clean[1], 60), f"{prose(21, 60)} {ITEM}", f"{prose(22, 99)} passwd=tr0ub4dor"]
+    planted += [f"{prose(22, 99)} passwd=tr0ub4dor"]
     docs = corpus(spark, clean + planted)
     docs.write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder, str(tmp_path))
@@ -39,8 +40,8 @@ def test_each_stage_takes_out_its_own_planted_cases(spark, folder, tmp_path):
     assert texts == [*clean, f"{prose(22, 99)} passwd=[SECRET]"]
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), zip([stage for _, stage in corpus_pipeline.STAGES], [6, 11, 13, 13, 13]))
+@pytest.mark.parametrize(("stage", "n_kept"), list(zip(dict(corpus_pipeline.STAGES).values(), [6, 11, 13, 13, 13])))
 def test_each_stage_takes_awkward_rows_and_keeps_extra_columns(spark, folder, stage, n_kept):
-    extra = ("kept", "contaminated", "similarity", "row", "secrets", "others")
+    extra = ("kept", "contaminated", "similarity", "row", "secrets", "others", "_rest", "_found", "_redacted")
     docs = corpus(spark, AWKWARD).withColumns({name: F.lit(name) for name in extra})
     assert rows_of(stage(spark, docs, folder), *extra) == [extra] * n_kept

@@ -68,13 +68,14 @@ def test_equal_values_stay_linked_across_documents_and_notations(spark):
 
 
 def test_invalid_values_are_left_alone(spark):
-    texts = ["4111 1111 1111 1112", "GB83 WEST 1234 56", "666-45-6789", "300.1.2.3", "2021-02-29", "version 2.0 of 1999"]
+    texts = ["4111 1111 1111 1112", "GB83 WEST 1234 56", "666-45-6789", "300.1.2.3", "2021-02-29", "2.0 of 1999"]
     assert pseudonyms(spark, texts) == texts
 
 
 def test_awkward_documents_are_restored_exactly(spark):
     full = f"{prose(1, 9000)} 5 May 2001 {' é '.join(VALUES)}."
     docs = corpus(spark, [*AWKWARD, (8, full), (8, full), (None, " ".join(VALUES))])
+    docs = docs.withColumns({"_changed": F.lit("mine"), "_result": F.lit(1)})
     replaced = pseudonymize(docs.withColumn("pii", F.lit("mine")), KEY).cache()
     row = replaced.where("doc_id = 8").first()
     spans = [(shape(row["text"][start:end]), kind) for kind, start, end in row["pii"]]

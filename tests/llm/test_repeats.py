@@ -53,7 +53,8 @@ def tangled_texts() -> list[str]:
     draw = random.Random(0)
     passage, inner = prose(1, 60), prose(2, 70)
     nested = f"{prose(3, 25)} {inner} {prose(4, 25)}"
-    texts = [f"{prose(10 + n, draw.randint(0, 9))} {passage[draw.randint(0, 90) :]}{prose(40 + n, 3)}" for n in range(20)]
+    leads = (prose(10 + n, draw.randint(0, 9)) for n in range(20))
+    texts = [f"{lead} {passage[draw.randint(0, 90) :]}{prose(40 + n, 3)}" for n, lead in enumerate(leads)]
     texts += [nested, inner, nested, edited(nested, 12), "ab" * 200, "x" + "ab" * 70, "é" * 101, "\0" * 150, ""]
     return [*texts, passage[:60], passage[60:], prose(5, 20) * 3]
 
