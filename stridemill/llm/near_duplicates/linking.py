@@ -43,7 +43,7 @@ def confirmed_links(members: DataFrame, percent: int, block_sets: int = BLOCK_SE
     ``members`` is a stored table of ``node``, ``neighbourhood``, ``n_shingles`` and ``shingles``.
     """
     members = members.withColumn("load", F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_sets)))
-    loads = members.groupBy("neighbourhood").agg(F.sum("load").alias("load"))
+    loads = members.groupBy("neighbourhood").agg(F.sum("load").alias("load"), F.min("n_shingles").alias("smallest"))
     crowds = store(loads.where(F.col("load") > 1).drop("load"))
     if crowds.isEmpty():
         return _link_tiles(members, F.col("neighbourhood"), percent)
@@ -93,12 +93,16 @@ def _link_tiles(sets: DataFrame, tile: Column, percent: int) -> DataFrame:
 
 def _split_by_rare_shingles(crowded: DataFrame, percent: int) -> DataFrame:
     """The sets that can have a link at all, in finer neighbourhoods, with their ``rarest`` shared shingle."""
-    crowded = crowded.withColumn("set_hash", F.xxhash64("shingles"))
-    identity = ["node", "set_hash", "n_shingles"]
+    # A partner is no smaller than the crowd's smallest set, or than the threshold allows.
+    size = F.col("n_shingles")
+    partner = F.greatest("smallest", F.ceil(size * percent / 100))
+    least_overlap = F.ceil((size + partner) * percent / (100 + percent)).cast("int")
+    crowded = crowded.withColumns({"set_hash": F.xxhash64("shingles"), "least_overlap": least_overlap})
+    identity = ["node", "set_hash", "least_overlap"]
     owned = crowded.select(*identity, F.explode("shingles").alias("shingle"))
     counts = store(owned.groupBy("shingle").agg(F.count("*").alias("owners")).where(F.col("owners") > 1))
     rare_first = F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared")
-    spare = F.size("shared") - F.ceil(F.col("n_shingles") * percent / 100).cast("int")
+    spare = F.size("shared") - F.col("least_overlap")
     prefixes = owned.join(counts, "shingle").groupBy(*identity).agg(rare_first).where(spare >= 0)
     prefixes = store(prefixes.select(*identity, F.slice("shared", 1, spare + 1).alias("prefix")))
     finer = neighbourhoods(prefixes.select("node", F.explode("prefix.shingle").alias("bucket")))
