@@ -1,16 +1,17 @@
 """Finding benchmark items inside documents. Runs entirely in Spark's own functions, and never shuffles a text.
 
-1. Windows of the items' sizes slide over every document, and each gets a 63-bit SimHash of its
-   words (Charikar, 2002). Bit counts are kept as running sums, so a window of any size costs one subtraction.
+1. Windows of the items' sizes slide over every document, and each gets a 60-bit SimHash of its pairs
+   of neighbouring words (Charikar, 2002). Bit counts are kept as running sums, so a window of any
+   size costs one subtraction.
 2. A fingerprint is cut into blocks. Two fingerprints within ``radius`` bits have a block that differs
    in at most ``radius // blocks`` bits (Norouzi, Punjani and Fleet, 2012). The index lists every such
    variant of the items' blocks, so an equality join misses no fingerprint within the radius.
 3. Each hit aligns the whole item with a passage of exactly its length. The two match if the Jaccard
    similarity of their word shingles, each weighted by its characters, is high enough.
 
-Windows start every few words and come in a ladder of sizes. An item is indexed at the largest size
-of which every copy must contain a window, at all its offsets. It is also indexed at half that size,
-within half the radius, which finds a copy whose other half was edited.
+Windows start every few words and come in a ladder of sizes, up to 60 pairs. An item is indexed at
+the largest size of which every copy must contain a window, at all its offsets. It is also indexed
+at half that size, within half the radius, which finds a copy whose other half was edited.
 """
 
 import itertools
@@ -26,15 +27,15 @@ from stridemill.frames import join_on_groups
 from stridemill.llm.corpus import BROADCAST_KEYS, shields_columns, store, whole_text
 from stridemill.llm.expressions import let, total
 
-FINGERPRINT_BITS = 63
+FINGERPRINT_BITS = 60
 INDEX_ROWS = 2_000_000
 
 # Window sizes, in steps.
-_LADDER = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 40, 48)
-# Nine integers hold seven 9-bit counters each, which a tile of this many words cannot overflow.
-_LANES = 9
+_LADDER = (1, 2, 3, 4, 6, 8, 12, 15)
+# Six integers hold ten 6-bit counters each. Their carries cancel in a difference, and no tile overflows an integer.
+_LANES = 6
 _COUNTERS = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, _LANES))
-_TILE_WORDS = 508
+_TILE_PAIRS = 320
 
 
 @dataclass(frozen=True)
@@ -48,24 +49,20 @@ class LeakSearch:
     min_item_words: int = 5
 
     def __post_init__(self):
-        if self.radius < 0 or not 2 <= self.blocks <= 9 or min(self.shingle_words, self.min_item_words) < 1:
-            raise ValueError("expected a radius of 0 or more, 2 to 9 blocks and at least one word")
+        if self.radius < 0 or not 2 <= self.blocks <= 9 or self.shingle_words < 1 or self.min_item_words < 2:
+            raise ValueError("expected a radius of 0 or more, 2 to 9 blocks, and items of at least two words")
 
     @property
     def block_bits(self) -> int:
         """The width of a fingerprint's blocks."""
         return math.ceil(FINGERPRINT_BITS / self.blocks)
 
-    def keys(self) -> Column:
-        """One join key per block of ``fingerprint``, distinct between blocks and between values of ``rung``."""
-        return F.array(
-            *(
-                F.shiftleft(F.col("rung").cast("bigint") * self.blocks + block, self.block_bits).bitwiseOR(
-                    F.shiftright("fingerprint", block * self.block_bits).bitwiseAND((1 << self.block_bits) - 1)
-                )
-                for block in range(self.blocks)
-            )
-        )
+    def with_keys(self, windows: DataFrame) -> DataFrame:
+        """A row per block of ``fingerprint``, with a ``key`` that differs between blocks and values of ``rung``."""
+        bits = F.expr(f"shiftright(fingerprint, block * {self.block_bits}) & {(1 << self.block_bits) - 1}")
+        table = F.shiftleft(F.col("rung").cast("bigint") * self.blocks + F.col("block"), self.block_bits)
+        blocks = windows.withColumn("block", F.explode(F.lit(list(range(self.blocks)))))
+        return blocks.withColumn("key", table.bitwiseOR(bits)).drop("block")
 
     def flips(self, radius: int) -> Column:
         """Every way in which the closest block of two fingerprints within ``radius`` can differ."""
@@ -85,7 +82,8 @@ def find_leaks(
     """
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), _words().alias("words"))
     items = store(items.where(F.size("words") >= search.min_item_words).distinct())
-    shortest, longest = (count or 1 for count in items.agg(F.min(F.size("words")), F.max(F.size("words"))).first())
+    n_pairs = F.size("words") - 1
+    shortest, longest = (count or 1 for count in items.agg(F.min(n_pairs), F.max(n_pairs)).first())
     step = next(step for step in (4, 2, 1) if 3 * step - 1 <= shortest or step == 1)
     sizes = [step * rung for rung in _LADDER if min(2 * step, shortest) <= step * rung <= longest - step + 1]
 
@@ -93,7 +91,7 @@ def find_leaks(
     parts = max(math.ceil(index.count() / index_rows), 1)
     part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words().alias("words"))
-    probes = window_fingerprints(texts, step, sizes, margin=longest).withColumn("key", F.explode(search.keys()))
+    probes = search.with_keys(window_fingerprints(texts, step, sizes, margin=longest))
     passages = (store(_aligned_passages(probes, index.where(part == number))) for number in range(parts))
 
     candidates = reduce(DataFrame.union, passages).join(items, "item")
@@ -128,19 +126,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def window_fingerprints(texts: DataFrame, step: int, sizes: list[int], margin: int = 0) -> DataFrame:
-    """A row for each window of ``words`` that has one of the ``sizes`` and starts at a multiple of ``step``.
+    """A row for each window of ``words`` that has one of the ``sizes``, in pairs, and starts at a multiple of ``step``.
 
     It has the window's ``start``, ``size``, ``rung`` (the number of its size) and ``fingerprint``.
     Texts are worked on in tiles; ``context`` holds a tile's words and ``margin`` more on either
     side, from word ``context_start`` on.
     """
-    advance = _TILE_WORDS - max(sizes) + step
+    advance = _TILE_PAIRS - max(sizes) + step
     tiles = texts.withColumn("tile", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(advance))))
     tiles = tiles.withColumn("context_start", F.greatest(F.col("tile") - margin, F.lit(0)))
-    tiles = tiles.withColumn("context", F.slice("words", F.col("context_start") + 1, _TILE_WORDS + 2 * margin))
-    own_words = F.slice("context", F.col("tile") - F.col("context_start") + 1, _TILE_WORDS)
-    hashes = F.transform(own_words, lambda word: F.xxhash64(word))
-    tiles = tiles.drop("words").withColumn("sums", let(hashes, lambda bound: _running_bit_counts(bound, step)))
+    tiles = tiles.withColumn("context", F.slice("words", F.col("context_start") + 1, _TILE_PAIRS + 1 + 2 * margin))
+    own_words = F.slice("context", F.col("tile") - F.col("context_start") + 1, _TILE_PAIRS + 1)
+    tiles = tiles.drop("words").withColumn("sums", let(own_words, lambda words: _running_bit_counts(words, step)))
 
     n_starts = F.least(F.size("sums"), F.lit(advance // step))
     starts = tiles.withColumn("at", F.explode(F.sequence(F.lit(0), n_starts - 1)))
@@ -173,41 +170,44 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(whole_text()), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
 
-def _running_bit_counts(hashes: Column, step: int) -> Column:
-    """Before the first hash and after every ``step`` more, how many of them had each bit set."""
+def _running_bit_counts(words: Column, step: int) -> Column:
+    """Before the first pair of words and after every ``step`` more, how many of their hashes had each bit set."""
 
     def lanes(count_of) -> Column:
         return F.struct(*(count_of(lane).alias(f"lane{lane}") for lane in range(_LANES)))
 
     def extend(sums: Column, group: Column) -> Column:
         def count_of(last: Column, lane: int) -> Column:
-            bits = (F.shiftright(group[member], lane).bitwiseAND(_COUNTERS) for member in range(step))
+            bits = (F.shiftright(group[f"hash{member}"], lane).bitwiseAND(_COUNTERS) for member in range(step))
             return reduce(add, bits, last[f"lane{lane}"])
 
         return F.concat(sums, F.transform(F.slice(sums, -1, 1), lambda last: lanes(lambda lane: count_of(last, lane))))
 
-    whole_groups = F.array_repeat(F.lit(0), F.floor(F.size(hashes) / step).cast("int"))
-    groups = F.transform(whole_groups, lambda _, number: F.slice(hashes, number * step + 1, step))
+    def pair_hashes(some: Column) -> Column:
+        return F.struct(*(F.xxhash64(some[member], some[member + 1]).alias(f"hash{member}") for member in range(step)))
+
+    whole_groups = F.array_repeat(F.lit(0), F.floor((F.size(words) - 1) / step).cast("int"))
+    groups = F.transform(F.transform(whole_groups, lambda _, n: F.slice(words, n * step + 1, step + 1)), pair_hashes)
     return F.aggregate(groups, F.array(lanes(lambda lane: F.lit(0).cast("bigint"))), extend)
 
 
 def _majority_bits() -> Column:
-    """The bits that more than half of a window's words have: adding the bias carries just those counters past 255."""
-    bias = (255 - F.shiftright("size", 1)).cast("bigint") * _COUNTERS
+    """The bits that more than half of a window's hashes have: adding the bias carries just those counters past 31."""
+    bias = (31 - F.shiftright("size", 1)).cast("bigint") * _COUNTERS
     counts = (F.col("after")[f"lane{lane}"] - F.col("before")[f"lane{lane}"] + bias for lane in range(_LANES))
-    bits = (F.shiftleft(F.shiftright(count, 8).bitwiseAND(_COUNTERS), lane) for lane, count in enumerate(counts))
+    bits = (F.shiftleft(F.shiftright(count, 5).bitwiseAND(_COUNTERS), lane) for lane, count in enumerate(counts))
     return reduce(lambda so_far, more: so_far.bitwiseOR(more), bits)
 
 
 def _index(items: DataFrame, step: int, sizes: list[int], search: LeakSearch) -> DataFrame:
-    def has_largest_size_within(n_words: Column) -> Column:
-        fitting = (F.when(n_words >= size + step - 1, size) for size in reversed(sizes))
+    def has_largest_size_within(n_pairs: Column) -> Column:
+        fitting = (F.when(n_pairs >= size + step - 1, size) for size in reversed(sizes))
         return F.col("size") == F.coalesce(*fitting, F.lit(sizes[0]))
 
-    is_full, is_half = (has_largest_size_within(F.col("item_words") / divisor) for divisor in (1, 2))
+    is_full, is_half = map(has_largest_size_within, (F.col("item_words") - 1, F.col("item_words") / 2 - 1))
     windows = window_fingerprints(items.select("item", "words", F.size("words").alias("item_words")), 1, sizes)
     flips = F.when(is_full, search.flips(search.radius)).otherwise(search.flips(search.radius // 2))
-    keyed = windows.where(is_full | is_half).withColumn("key", F.explode(search.keys()))
+    keyed = search.with_keys(windows.where(is_full | is_half))
     return keyed.withColumn("flip", F.explode(flips)).select(
         F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
         F.col("fingerprint").alias("item_fingerprint"),

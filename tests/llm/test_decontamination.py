@@ -1,5 +1,6 @@
 """Fingerprints equal a plain SimHash, the blocks miss nothing within the radius, and copies of items are found."""
 
+import itertools
 import random
 import re
 
@@ -21,8 +22,9 @@ def words_of(text: str) -> list[str]:
 
 
 def simhash(words: list[str]) -> int:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words]
-    return sum((2 * sum(value >> bit & 1 for value in hashes) > len(words)) << bit for bit in range(FINGERPRINT_BITS))
+    pairs = itertools.pairwise(word.encode() for word in words)
+    hashes = [xxhash.xxh64_intdigest(second, xxhash.xxh64_intdigest(first, 42)) for first, second in pairs]
+    return sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(FINGERPRINT_BITS))
 
 
 def similarity(left: str, right: str) -> float:
@@ -32,9 +34,9 @@ def similarity(left: str, right: str) -> float:
 
 @pytest.mark.parametrize("step", [1, 4])
 def test_every_window_of_a_text_of_several_tiles_gets_its_simhash(spark, step):
-    words, sizes = prose(1, 600).split() + ["same"] * 600, [8, 20, 192]
+    words, sizes = prose(1, 600).split() + ["same"] * 600, [8, 20, 60]
     windows = window_fingerprints(local_table(spark, [(words,), ([],)], "words array<string>"), step, sizes)
-    expected = [(at, n, simhash(words[at : at + n])) for n in sizes for at in range(0, len(words) - n + 1, step)]
+    expected = [(at, n, simhash(words[at : at + n + 1])) for n in sizes for at in range(0, len(words) - n, step)]
     assert rows_of(windows, "start", "size", "fingerprint") == sorted(expected)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(windows))
 
@@ -47,7 +49,7 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, search):
 
     def keyed(fingerprints):
         table = local_table(spark, enumerate(fingerprints), "pair int, fingerprint bigint")
-        return table.withColumn("rung", F.lit(3)).select("pair", F.explode(search.keys()).alias("key"))
+        return search.with_keys(table.withColumn("rung", F.lit(3))).select("pair", "key")
 
     variants = keyed(originals).withColumn("flip", F.explode(search.flips(search.radius)))
     variants = variants.withColumn("key", F.expr("key ^ flip"))
@@ -56,10 +58,10 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, search):
 
 
 def test_copies_are_found_at_every_offset_in_a_split_index_and_mere_quotes_are_not(spark):
-    items = {size: prose(size, size) for size in (11, 14, 27, 40, 59, 700)}
+    items = {size: prose(size, size) for size in (12, 14, 27, 40, 59, 700)}
     rows, expected = [], []
     for size, item in items.items():
-        for lead in (0, 1, 2, 3, 300, 318, 505):
+        for lead in (0, 1, 2, 3, 250, 263, 318):
             expected.append((len(rows), size, 1.0, lead))
             rows.append(f"{prose(1000 + lead, lead)}\n{item.upper().replace(' ', '!! ')} {prose(2000, lead % 7)}")
     for changed in (edited(items[40], 3), edited(items[40], 20), edited(items[40], 30, 36)):
