@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from stridemill.frames import local_table
 from stridemill.layout import READING_ID, SCALED_FEATURES, SEED
-from stridemill.operators.clustering.bisecting import BisectingTrainer
-from stridemill.operators.clustering.kmeans import SEEDING_ATTEMPTS, KMeansTrainer, seed_centres
-from stridemill.operators.clustering.mixture import MixtureTrainer
+from stridemill.operators.clustering.bisecting import bisecting_steps
+from stridemill.operators.clustering.kmeans import draw_candidates, kmeans_steps
+from stridemill.operators.clustering.mixture import mixture_steps
 from stridemill.operators.clustering.models import Fit, labels
 from stridemill.operators.clustering.scans import BLOCK_ROWS, PointBlocks, cached_points
 from stridemill.operators.clustering.silhouette import euclidean_silhouettes, squared_silhouette_steps
@@ -93,19 +93,18 @@ def sweep(
 
 def _fit_all(points: PointBlocks, settings: SweepSettings) -> dict[tuple[str, int], Fit]:
     kmeans_ks, bisecting_ks, mixture_ks = (settings.ks if algo in settings.algorithms else () for algo in ALGORITHMS)
-    sample = points.seeding_sample(max(settings.ks))
-    attempts = math.ceil(SEEDING_ATTEMPTS / settings.kmeans_starts)
+    first, *others = draw_candidates(points, max(settings.ks), settings.kmeans_starts, settings.seed)
     starts, smaller = {}, None
     for k in sorted(settings.ks):
-        smaller = seed_centres(sample, k, settings.seed, 0, attempts, smaller)
-        others = (seed_centres(sample, k, settings.seed, i, attempts) for i in range(1, settings.kmeans_starts))
-        starts[k] = [smaller, *others]
-    trainers = [
-        BisectingTrainer(max(bisecting_ks, default=1), points.width),
-        MixtureTrainer(sample, {k: starts[k][0] for k in mixture_ks}, settings.mixture_iterations),
-        *(KMeansTrainer(start, settings.kmeans_iterations) for k in kmeans_ks for start in starts[k]),
-    ]
-    levels, mixtures, *restarts = points.train(trainers, sample)
+        smaller = first.centres(k, smaller)
+        starts[k] = [smaller, *(candidates.centres(k) for candidates in others)]
+    levels, mixtures, *restarts = points.run(
+        [
+            bisecting_steps(max(bisecting_ks, default=1), points.width),
+            mixture_steps({k: starts[k][0] for k in mixture_ks}, points.width, settings.mixture_iterations),
+            *(kmeans_steps(start, settings.kmeans_iterations) for k in kmeans_ks for start in starts[k]),
+        ]
+    )
     cheapest = (min(fits, key=lambda fit: fit.cost) for fits in batched(restarts, settings.kmeans_starts))
     return {
         **{(KMEANS, k): fit for k, fit in zip(kmeans_ks, cheapest)},

@@ -84,16 +84,39 @@ def test_fits_are_as_good_as_mllib(spark):
     assert np.logaddexp.reduce(densities, axis=1).mean() >= theirs - 0.01
 
 
-def test_warming_up_and_combining_in_stages_change_no_result(spark, planted, monkeypatch):
-    frame, columns = point_frame(spark, planted[0])
-    monkeypatch.setattr(scans, "SEEDING_ROWS", 40)
-    monkeypatch.setattr(scans, "WARM_UP_ROWS", range(50, 100))
+def test_partitioning_and_combining_in_stages_change_no_fit_of_shapeless_points(spark, monkeypatch):
+    frame, columns = point_frame(spark, np.random.default_rng(3).random((2000, 4)))
+
+    def centres():
+        with cached_points(frame, columns) as blocks:
+            return [fit.model.centres for fit in fit_restarts(blocks, 6, starts=2, max_iterations=3)]
+
+    plain = centres()
     monkeypatch.setattr(scans, "DIRECT_PARTITIONS", 1)
     monkeypatch.setattr(scans, "BLOCK_ROWS", 16)
-    with cached_points(frame, columns) as blocks:
-        fits = [*fit_restarts(blocks, 3, starts=1), fit_bisecting(blocks, 3)]
-    for fit in fits:
-        assert (fit.sizes.tolist(), fit.cost) == ([300] * 3, pytest.approx(brute_force.cost(*planted)))
+    monkeypatch.setattr(scans, "spread", lambda rows, key: rows.repartition(3))
+    np.testing.assert_allclose(centres(), plain, atol=1e-12)
+    assert not np.allclose(*plain, atol=0.01)
+
+
+def test_every_round_sees_all_rows_and_counts_against_one_budget(spark, monkeypatch):
+    frame, columns = point_frame(spark, np.random.default_rng(3).random((20_000, 4)))
+    totals, rows_seen = scans.PointBlocks._totals, []
+
+    def counting(points, measures):
+        sums = totals(points, measures)
+        rows_seen.append(sums[-1][:, 0].sum())
+        return sums
+
+    with cached_points(frame, columns) as blocks, monkeypatch.context() as patch:
+        patch.setattr(scans.PointBlocks, "_totals", counting)
+        (fit,) = fit_restarts(blocks, 7, starts=1, max_iterations=2)
+    weighing_the_seeds, *rounds = rows_seen
+    assert (weighing_the_seeds, rounds, fit.iterations) == (20_000, [20_000, 20_000], 2)
+
+    settings = SweepSettings(("KMeans", "GaussianMixture"), [7], kmeans_iterations=2, mixture_iterations=3)
+    recorded = runs_table(spark, sweep(frame, settings, columns))
+    assert rows_of(recorded, "algo", "iterations") == [("GaussianMixture", 3), ("KMeans", 2)]
 
 
 def test_fewer_distinct_points_than_clusters(spark):
@@ -105,8 +128,7 @@ def test_fewer_distinct_points_than_clusters(spark):
         assert run.silhouette is None and (run.fit.cost or 0) < 1e-9
 
 
-def test_rare_points_that_the_seeding_sample_misses_still_get_centres(spark, monkeypatch):
-    monkeypatch.setattr(scans, "SEEDING_ROWS", 30)
+def test_rare_points_among_many_copies_get_centres(spark):
     with cached_points(*point_frame(spark, [0.0] * 5000 + [0.5, 1.0])) as blocks:
         fits = [*fit_restarts(blocks, 3, starts=1), fit_bisecting(blocks, 3)]
     assert [sorted(fit.sizes) for fit in fits] == [[1, 1, 5000]] * 2
