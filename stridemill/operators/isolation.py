@@ -17,7 +17,7 @@ from stridemill.errors import IncompleteModelError
 from stridemill.frames import collect_bounded, local_table
 from stridemill.functions.vectors import map_points, to_matrix, vector
 from stridemill.layout import FEATURES, READING_ID, SEED
-from stridemill.operators.sampling import in_fraction
+from stridemill.operators.sampling import sample_n, ticket
 from stridemill.workspace import materialize
 
 TREES = 200
@@ -40,8 +40,8 @@ def grow_forest(
 ) -> DataFrame:
     """Grow each tree on its own uniform draw of ``rows``, in parallel, and return the node table.
 
-    The trees draw from one random pool about as large as all their draws together, so the input
-    is filtered once instead of being multiplied by the number of trees.
+    Each tree draws ranks in the whole table. Any random order of the rows will do to give them
+    meaning, so the distinct ranks are matched with the lowest tickets, which one scan finds.
     """
     if not 0 < 2 * trees * rows_per_tree <= MOST_NODES:
         raise ValueError(f"a forest must have between 1 and {MOST_NODES:,} nodes")
@@ -50,11 +50,13 @@ def grow_forest(
         return local_table(spark, [], NODE_SCHEMA)
 
     size, width = min(rows_per_tree, total), len(columns)
-    in_pool = in_fraction(min(max(trees, 100) * size / total, 1.0), "forest", id_column, seed)
-    pool = materialize(rows.where(in_pool).select(id_column, vector(columns).alias("_vector")))
-    ids = np.sort(pool.select(id_column).toArrow().column(0).to_numpy())
     random = np.random.default_rng(seed)
-    drawn = np.concatenate([random.choice(ids, size, replace=False) for _ in range(trees)])
+    ranks = np.concatenate([random.choice(total, size, replace=False) for _ in range(trees)])
+    distinct, places = np.unique(ranks, return_inverse=True)
+    points = rows.select(id_column, vector(columns).alias("_vector"))
+    pool = materialize(sample_n(points, len(distinct), "forest", id_column, seed, total))
+    tickets = pool.select(id_column, ticket("forest", id_column, seed).alias("_ticket"))
+    drawn = collect_bounded(tickets, len(distinct), "the draws").sort_by("_ticket")[id_column].take(places)
     draws = spark.createDataFrame(pa.table({"tree_id": np.repeat(np.arange(trees), size), id_column: drawn}))
 
     def grow(draw: pa.Table) -> pa.Table:

@@ -29,6 +29,8 @@ BRACKET_ERROR = 0.002
 # Half-widths of a bracket in rank, tried in turn. The last one holds every value.
 BRACKET_MARGINS = (BRACKET_ERROR, 0.02, 1.0)
 SMALLEST_RANK_ERROR = 0.0002
+# One task merges the sketches of all partitions, so their number is bounded.
+_MOST_SKETCHES = 8_000
 
 # A KLL sketch of size 10 / e over a sample of 12 / e^2 rows errs by e in rank only beyond five standard deviations.
 SKETCH_FACTOR, SAMPLE_FACTOR = 10, 12
@@ -37,11 +39,16 @@ SKETCH_FACTOR, SAMPLE_FACTOR = 10, 12
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, list[float]]:
-    """Occurring values within ``rank_error`` of the wanted ranks, from one scan. Empty columns are left out."""
+    """Occurring values within ``rank_error`` of the wanted ranks. Empty columns are left out.
+
+    Every row enters Spark's deterministic sketch (Greenwald and Khanna, 2001), in one scan.
+    """
     if not SMALLEST_RANK_ERROR <= rank_error <= 1:
         raise ValueError(f"no sketch offers a rank error of {rank_error}; use exact quantiles")
-    edges, _ = _sketch_overall(rows, columns, probabilities, rank_error)
-    return {name: values for name, values in zip(columns, edges) if values}
+    accuracy = math.ceil(2 / rank_error)
+    sketches = (F.percentile_approx(F.expr(_finite_value(name)), list(probabilities), accuracy) for name in columns)
+    found = rows.coalesce(_MOST_SKETCHES).agg(*sketches).first()
+    return {name: values for name, values in zip(columns, found) if values}
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float]]:

@@ -71,8 +71,14 @@ def test_exact_when_brackets_come_from_a_far_too_small_sample(table, values, gro
 
 def test_a_wrong_size_estimate_only_costs_scans(table, values, monkeypatch):
     monkeypatch.setattr(quantiles, "input_bytes", lambda rows: 2**63)
-    (median,) = quantiles.approximate_quantiles(table, ["smooth"], [0.5], 0.05)["smooth"]
-    assert (values["smooth"] < median).mean() == pytest.approx(0.5, abs=0.05)
+    assert quantiles.exact_quantiles(table, ["smooth"], PROBABILITIES) == {"smooth": expected(values["smooth"])}
+
+
+def test_every_row_enters_the_approximate_sketch_whatever_the_size_estimate(table, values, monkeypatch):
+    plain = quantiles.approximate_quantiles(table, ["smooth"], [0.0, 0.5, 1.0], 0.1)["smooth"]
+    monkeypatch.setattr(quantiles, "input_bytes", lambda rows: 2**40)
+    assert quantiles.approximate_quantiles(table, ["smooth"], [0.0, 0.5, 1.0], 0.1)["smooth"] == plain
+    assert plain[::2] == [values["smooth"].min(), values["smooth"].max()]
 
 
 def test_approximate_quantiles_are_occurring_values_near_their_rank(table, values):
