@@ -15,23 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.errors import DataQualityError
-from stridemill.functions.numeric import number
+from stridemill.frames import broadcast_if_small
 from stridemill.functions.vectors import map_points, to_matrix, vector
 from stridemill.layout import FEATURES, READING_ID
-from stridemill.operators.neighbours import BROADCAST_POINTS, with_neighbours
+from stridemill.operators.neighbours import BROADCAST_POINTS, PointSet, Summary
 from stridemill.operators.neighbours.index import PointIndex
-from stridemill.workspace import materialize
+from stridemill.workspace import materialize, materialize_columns
 
 NEIGHBOURS = 20
 # Keeps the density of coinciding points finite.
 REACH_FLOOR = 1e-10
 IN_PLACE_POINTS = 5_000
 
-_TOTAL_REACH = "aggregate(neighbours, 0D, (total, o) -> total + greatest(o.distance, o.k_distance))"
-_REACH = f"({_TOTAL_REACH} / size(neighbours) + {number(REACH_FLOOR)})"
-_DENSITY = f"1 / {_REACH}"
-_SCORE = f"-aggregate(neighbours, 0D, (total, o) -> total + o.density) / size(neighbours) * {_REACH}"
-
 Scorer = Callable[[DataFrame], DataFrame]
 """Adds ``lof_score`` to rows that hold the features; without a shuffle if the model is small enough to broadcast."""
 
@@ -49,34 +44,25 @@ class LocalOutlierFactor:
     def fit(self, sample: DataFrame) -> DataFrame:
         """The model table: id, features, ``k_distance`` and ``density`` per point; empty below two points.
 
-        Searching a second time, with the k-distances attached to the points, replaces a join on
-        neighbour ids that would be k times larger and skewed by copies. ``sample`` is read several
-        times, so it should be stored.
+        ``sample`` is read several times, so it should be stored.
         """
-        kept = [self.id_column, *self.columns]
-        points = sample.select(kept)
-        n = points.count()
-        if n < 2:
-            return points.limit(0).selectExpr("*", "0D AS k_distance", "0D AS density")
-        farthest = F.element_at("neighbours", -1)["distance"].alias("k_distance")
-        points = materialize(self._search(points, points, n, exclude_self=True).select(*kept, farthest))
-        found = self._search(points, points, n, exclude_self=True, carry=["k_distance"])
-        return found.select(*points.columns, F.expr(_DENSITY).alias("density"))
+        sample = sample.select(self.id_column, *self.columns)
+        if (n := sample.count()) < 2:
+            return sample.limit(0).selectExpr("*", "0D AS k_distance", "0D AS density")
+        return sample.join(self._densities(sample, self._point_set(sample, n), n), self.id_column)
 
     def scorer(self, model: DataFrame) -> Scorer:
         """Score against a model table of any size. A point of the model counts among its own neighbours."""
         model = materialize(model)
-        n = model.count()
-        _require_two(n)
-        if n > self.broadcast_limit:
-            return lambda rows: (
-                self._search(rows, model, n, carry=["k_distance", "density"])
-                .withColumn("lof_score", F.expr(_SCORE))
-                .drop("neighbours")
-            )
-        table = model.select(self.id_column, vector(self.columns), "k_distance", "density").toArrow()
-        index = PointIndex(*self._ids_and_points(table), min(self.k, n - 1))
-        return self._broadcast_scorer(index, table["k_distance"].to_numpy(), table["density"].to_numpy())
+        _require_two(n := model.count())
+        return self._scorer(self._point_set(model, n, carry=["k_distance", "density"]), n)
+
+    def fit_scorer(self, sample: DataFrame) -> Scorer:
+        """``scorer(fit(sample))``, with the points laid out in shards only once."""
+        _require_two(n := sample.count())
+        points = self._point_set(sample, n)
+        densities = self._densities(sample, points, n).withColumnRenamed(self.id_column, "id")
+        return self._scorer(points.carrying(densities), n)
 
     def stored_scorer(self, points: DataFrame, point_id: str = "point_id") -> Scorer:
         """Score against a deployed model, which keeps only its points.
@@ -86,7 +72,7 @@ class LocalOutlierFactor:
         points = points.select(F.col(point_id).alias(self.id_column), *self.columns)
         table = points.select(self.id_column, vector(self.columns)).limit(IN_PLACE_POINTS + 1).toArrow()
         if table.num_rows > IN_PLACE_POINTS:
-            return self.scorer(self.fit(points))
+            return self.fit_scorer(points)
         _require_two(table.num_rows)
         ids, matrix = self._ids_and_points(table)
         k = min(self.k, len(ids) - 1)
@@ -97,19 +83,34 @@ class LocalOutlierFactor:
         density = 1 / _reach(distances, k_distance[neighbours])
         return self._broadcast_scorer(PointIndex(ids, matrix, k), k_distance, density)
 
-    def _search(self, rows: DataFrame, points: DataFrame, n: int, **options) -> DataFrame:
-        return with_neighbours(
-            rows,
-            points,
-            min(self.k, n - 1),
-            self.columns,
-            query_id=self.id_column,
-            point_id=self.id_column,
-            slack=self.slack,
-            broadcast_limit=self.broadcast_limit,
-            n_points=n,
-            **options,
-        )
+    def _point_set(self, points: DataFrame, n: int, carry: Sequence[str] = ()) -> PointSet:
+        wanted = min(self.k + 1, n)
+        return PointSet.of(points, wanted, self.columns, self.id_column, carry, self.slack, self.broadcast_limit, n)
+
+    def _densities(self, sample: DataFrame, points: PointSet, n: int) -> DataFrame:
+        """Id, ``k_distance`` and ``density`` per point, from one search and a join on the neighbours' ids.
+
+        A point among more than k copies reaches all its neighbours at 0. It skips the join, which it would skew.
+        """
+        k, own = min(self.k, n - 1), [self.id_column, "k_distance"]
+        found = points.search(sample, k, self.id_column, exclude_self=True)
+        found = materialize_columns(found.withColumn("k_distance", F.element_at("neighbours", -1)["distance"]))
+        theirs = broadcast_if_small(found.select(own).toDF("_other", "_theirs"), n)
+        pairs = found.where("k_distance > 0").select(*own, F.inline("neighbours").alias("_distance", "_other"))
+        # Adding in sorted order makes the sum independent of the order in which rows arrive.
+        reaches = F.sort_array(F.collect_list(F.greatest("_distance", "_theirs")))
+        mean_reach = F.aggregate(reaches, F.lit(0.0), lambda total, reach: total + reach) / k
+        apart = pairs.join(theirs, "_other").groupBy(own).agg((1 / (mean_reach + REACH_FLOOR)).alias("density"))
+        return apart.union(found.where("k_distance = 0").select(*own, F.lit(1 / REACH_FLOOR)))
+
+    def _scorer(self, points: PointSet, n: int) -> Scorer:
+        k = min(self.k, n - 1)
+        if points.shards:
+            summary = Summary("lof_score", lambda near: _score(near["distance"], near["k_distance"], near["density"]))
+            return lambda rows: rows.join(points.search(rows, k, self.id_column, summary=summary), self.id_column)
+        table = points.rows.select("id", "_vector", "k_distance", "density").toArrow()
+        index = PointIndex(*self._ids_and_points(table), k)
+        return self._broadcast_scorer(index, table["k_distance"].to_numpy(), table["density"].to_numpy())
 
     def _ids_and_points(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return table.column(0).to_numpy(), to_matrix(table.column(1), len(self.columns))
@@ -120,12 +121,16 @@ class LocalOutlierFactor:
         def scores(points: np.ndarray) -> np.ndarray:
             matches = index.search(points, slack=slack)
             neighbours, distances = matches.rows.reshape(-1, index.k), matches.distances.reshape(-1, index.k)
-            return -density[neighbours].mean(axis=1) * _reach(distances, k_distance[neighbours])
+            return _score(distances, k_distance[neighbours], density[neighbours])
 
         score = map_points(self.columns, scores, "double")
         return lambda rows: rows.withColumn("lof_score", score)
 
 
+def _score(distances: np.ndarray, k_distances: np.ndarray, densities: np.ndarray) -> np.ndarray:
+    return -densities.mean(axis=1) * _reach(distances, k_distances)
+
+
 def _reach(distances: np.ndarray, k_distances: np.ndarray) -> np.ndarray:
     return np.maximum(distances, k_distances).mean(axis=1) + REACH_FLOOR
 

@@ -1,5 +1,5 @@
 """Nearest-neighbour joins over feature vectors."""
 
-from stridemill.operators.neighbours.join import BROADCAST_POINTS, knn_join, with_neighbours
+from stridemill.operators.neighbours.join import BROADCAST_POINTS, PointSet, Summary, knn_join, with_neighbours
 
-__all__ = ["BROADCAST_POINTS", "knn_join", "with_neighbours"]
+__all__ = ["BROADCAST_POINTS", "PointSet", "Summary", "knn_join", "with_neighbours"]

@@ -2,8 +2,8 @@
 
 A counted, small set of points is broadcast and the queries stay where they are. A large one is
 partitioned by location (after Lu, Shen, Chen and Ooi, VLDB 2012): each query first searches the
-shard it falls into, which bounds its k-th distance, then only the shards within that bound, and
-the finds are merged.
+shard it falls into, which bounds its k-th distance. If no other shard lies within that bound it is
+done. Otherwise it visits those shards, and the finds are merged.
 
 Two kinds of skew are handled. Of many copies of one point only the k lowest ids can be anyone's
 neighbours, so the others are left out before the shuffle. A shard that attracts many queries is
@@ -12,7 +12,9 @@ replicated, and its queries are divided among the replicas.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from stridemill.frames import broadcast_if_small, local_table, run_concurrently, spread
-from stridemill.functions.vectors import list_array, map_vectors, to_matrix, vector
+from stridemill.frames import broadcast_if_small, local_table, spread
+from stridemill.functions.vectors import list_array, to_matrix, vector
 from stridemill.layout import FEATURES, READING_ID
 from stridemill.operators.neighbours.index import Matches, PointIndex, k_nearest, positions_within
-from stridemill.operators.neighbours.shards import Shards
+from stridemill.operators.neighbours.shards import Shards, fits_one_shard
 from stridemill.operators.ranking import top_per_group
-from stridemill.workspace import materialize
+from stridemill.workspace import materialize_columns
 
 # About 60 MB with 16 features, index included.
 BROADCAST_POINTS = 250_000
@@ -57,19 +59,17 @@ def with_neighbours(
     They are ordered by Euclidean distance, then id. Features must be finite, and ids unique integers.
     ``exclude_self`` leaves out the point that has the query's own id. A positive ``slack`` trades
     exactness for speed: regions beyond ``1 / (1 + slack)`` of the k-th distance are not searched.
+    Even then the result depends on the data alone, not on the cluster or on ``broadcast_limit``.
     ``keep`` narrows the columns that travel with a query's id. ``n_points`` saves a count.
     """
-    if k < 1 or slack < 0:
-        raise ValueError("k must be positive and slack must not be negative")
-    n_points = points.count() if n_points is None else n_points
-    points = points.select(F.col(point_id).cast("bigint").alias("id"), *carry, vector(columns).alias("_vector"))
+    if k < 1:
+        raise ValueError("k must be positive")
+    prepared = PointSet.of(points, k + exclude_self, columns, point_id, carry, slack, broadcast_limit, n_points)
+    kept = queries.drop(query_id).columns if keep is None else keep
     travelling = queries.columns if keep is None else [query_id, *keep]
-    queries = queries.select(*travelling, vector(columns).alias("_vector"))
-    entry = StructType([StructField("distance", DoubleType()), *points.drop("_vector").schema]).toNullable()
-    search = _Search(k, len(columns), query_id, entry, exclude_self, slack)
-    if n_points <= broadcast_limit:
-        return _broadcast(queries, points, search).drop("_vector")
-    return _partitioned(queries, points, n_points, search)
+    if prepared.shards:
+        queries = materialize_columns(queries.select(*dict.fromkeys([*travelling, *columns])))
+    return prepared.search(queries, k, query_id, kept, exclude_self).select(*travelling, "neighbours")
 
 
 def knn_join(
@@ -92,6 +92,76 @@ def knn_join(
     )
 
 
+class Summary(NamedTuple):
+    """A number per query that tasks compute from its k neighbours, given as a matrix per field with a row per query."""
+
+    name: str
+    of: Callable[[dict[str, np.ndarray]], np.ndarray]
+
+
+@dataclass(frozen=True)
+class PointSet:
+    """Points that are ready for any number of searches. Unless they can be broadcast, they are stored by shard."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+    slack: float
+    shards: Shards | None
+
+    @classmethod
+    def of(
+        cls,
+        points: DataFrame,
+        most_wanted: int,
+        columns: Sequence[str] = FEATURES,
+        point_id: str = READING_ID,
+        carry: Sequence[str] = (),
+        slack: float = 0.0,
+        broadcast_limit: int = BROADCAST_POINTS,
+        n_points: int | None = None,
+    ) -> "PointSet":
+        """Prepare for searches of up to ``most_wanted`` neighbours, counting a query that is to be excluded."""
+        if slack < 0:
+            raise ValueError("slack must not be negative")
+        n_points = points.count() if n_points is None else n_points
+        rows = points.select(F.col(point_id).cast("bigint").alias("id"), *carry, vector(columns).alias("_vector"))
+        if cls.is_broadcast(n_points, slack, broadcast_limit):
+            return cls(rows, columns, slack, None)
+        shards = Shards.plan(rows, len(columns), n_points, most_wanted, fixed_size=slack > 0)
+        useful = top_per_group(rows, [F.xxhash64("_vector"), "_vector"], ["id"], most_wanted).select(rows.columns)
+        return cls(materialize_columns(_with_home(useful, shards, len(columns))), columns, slack, shards)
+
+    @staticmethod
+    def is_broadcast(n_points: int, slack: float, broadcast_limit: int) -> bool:
+        """What slack prunes depends on the shards, so with slack only a set that is one shard anyway is broadcast."""
+        return n_points <= broadcast_limit and (not slack or fits_one_shard(n_points))
+
+    def carrying(self, values: DataFrame) -> "PointSet":
+        """The same points in the same shards, with further columns from a table that is keyed by ``id``."""
+        return replace(self, rows=materialize_columns(self.rows.join(values, "id")))
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        query_id: str = READING_ID,
+        keep: Sequence[str] = (),
+        exclude_self: bool = False,
+        summary: Summary | None = None,
+    ) -> DataFrame:
+        """Each query's id and ``keep`` columns with its ``neighbours``, or with their ``summary``.
+
+        A sharded search reads ``queries`` twice.
+        """
+        fields = self.rows.drop("_vector", "_shard").schema
+        entry = StructType([StructField("distance", DoubleType()), *fields]).toNullable()
+        search = _Search(k, len(self.columns), query_id, entry, exclude_self, self.slack, summary)
+        queries = queries.select(query_id, *keep, vector(self.columns).alias("_vector"))
+        if self.shards:
+            return _partitioned(queries, self.rows, self.shards, search)
+        return _broadcast(queries, self.rows, search).drop("_vector")
+
+
 @dataclass(frozen=True)
 class _Search:
     """The parameters of a join, with the steps that its tasks apply to Arrow data."""
@@ -102,6 +172,14 @@ class _Search:
     entry: StructType
     exclude_self: bool
     slack: float
+    summary: Summary | None
+
+    @property
+    def output(self) -> StructField:
+        """The column that holds the result."""
+        if self.summary:
+            return StructField(self.summary.name, DoubleType())
+        return StructField("neighbours", ArrayType(self.entry))
 
     @property
     def wanted(self) -> int:
@@ -126,74 +204,90 @@ class _Search:
         counts = np.bincount(query[others], minlength=len(lists))
         return list_array(np.minimum(counts, self.k), entries.take(others[positions_within(counts) < self.k]))
 
+    def result(self, lists: pa.ListArray, ids: pa.Array | pa.ChunkedArray) -> pa.Array:
+        """What is reported for complete lists: the neighbours, or their summary."""
+        lists = self.finished(lists, ids)
+        if not self.summary:
+            return lists
+        fields = (values.to_numpy().reshape(len(lists), self.k) for values in lists.flatten().flatten())
+        return pa.array(self.summary.of(dict(zip(self.entry.names, fields))))
+
     def at_home(self, asking: pa.Table, shard: pa.Table, shards: Shards) -> pa.Table:
-        """First pass: neighbours in the query's own shard, the radius they set, and the shards within it."""
+        """First pass: the result of each query whose radius reaches no other shard; for the others, what was found."""
         vectors = to_matrix(asking["_vector"], self.width)
         matches = self.index(shard).search(vectors, slack=self.slack)
         full, radii = matches.counts == self.wanted, np.full(len(vectors), np.inf)
         radii[full] = matches.distances[np.cumsum(matches.counts)[full] - 1]
-        return (
-            asking.append_column("neighbours", self.lists(matches, shard))
-            .append_column("_radius", pa.array(radii))
-            .append_column("_nearby", shards.nearby(vectors, radii / (1 + self.slack)))
-        )
+        lists, nearby = self.lists(matches, shard), shards.nearby(vectors, radii / (1 + self.slack))
+        is_done = nearby.value_lengths().to_numpy() == 0
+        done = asking.drop_columns("_vector").filter(is_done)
+        done = done.append_column(self.output.name, self.result(lists.filter(is_done), done[self.query_id]))
+        pending = asking.append_column("_found", lists).append_column("_radius", pa.array(radii))
+        pending = pending.append_column("_nearby", nearby).filter(~is_done)
+        return pa.concat_tables([done, pending], promote_options="default")
 
     def nearby(self, asking: pa.Table, shard: pa.Table) -> pa.Table:
         """Second pass: what another shard holds within each visitor's radius."""
         vectors = to_matrix(asking["_vector"], self.width)
         matches = self.index(shard).search(vectors, asking["_radius"].to_numpy(), self.slack)
-        found = asking.select([self.query_id]).append_column("neighbours", self.lists(matches, shard))
+        found = asking.select([self.query_id]).append_column("_found", self.lists(matches, shard))
         return found.filter(matches.counts > 0)
 
     def merged(self, home: pa.Table, elsewhere: pa.Table) -> pa.Table:
         """The nearest of what both passes found, for a bounded group of queries."""
         ids = home[self.query_id].combine_chunks()
         owners = np.concatenate([np.arange(len(ids)), pc.index_in(elsewhere[self.query_id], ids).to_numpy()])
-        lists = pa.concat_arrays([*home["neighbours"].chunks, *elsewhere["neighbours"].chunks])
+        lists = pa.concat_arrays([*home["_found"].chunks, *elsewhere["_found"].chunks])
         entries, query = lists.flatten(), owners[lists.value_parent_indices().to_numpy()]
         distances, point_ids = (entries.field(name).to_numpy() for name in ("distance", "id"))
         counts, kept = k_nearest(query, distances, point_ids, len(ids), self.wanted)
-        nearest = self.finished(list_array(counts, entries.take(kept)), ids)
-        return home.drop_columns("neighbours").append_column("neighbours", nearest)
+        nearest = self.result(list_array(counts, entries.take(kept)), ids)
+        return home.drop_columns("_found").append_column(self.output.name, nearest)
 
 
 def _broadcast(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
     table = points.toArrow()
     index, attributes = search.index(table), table.drop_columns("_vector")
 
-    @F.arrow_udf(ArrayType(search.entry))
-    def neighbours(vectors: pa.Array, ids: pa.Array) -> pa.Array:
+    @F.arrow_udf(search.output.dataType)
+    def answer(vectors: pa.Array, ids: pa.Array) -> pa.Array:
         matches = index.search(to_matrix(vectors, search.width), slack=search.slack)
-        return search.finished(search.lists(matches, attributes), ids)
+        return search.result(search.lists(matches, attributes), ids)
 
-    return spread(queries, search.query_id).withColumn("neighbours", neighbours("_vector", search.query_id))
+    return spread(queries, search.query_id).withColumn(search.output.name, answer("_vector", search.query_id))
 
 
-def _partitioned(queries: DataFrame, points: DataFrame, n_points: int, search: _Search) -> DataFrame:
-    """Shard the points, search at home, search nearby, and merge."""
+def _partitioned(queries: DataFrame, points: DataFrame, shards: Shards, search: _Search) -> DataFrame:
+    """Search at home, search nearby, and merge."""
     spark, query_id = queries.sparkSession, search.query_id
-    shards = Shards.plan(points, search.width, n_points, search.wanted)
-    home = map_vectors(F.col("_vector"), search.width, shards.home, "bigint")
-    useful = top_per_group(points, [F.xxhash64("_vector"), "_vector"], ["id"], search.wanted).select(points.columns)
-    points, routed = run_concurrently(
-        spark,
-        lambda: materialize(useful.withColumn("_shard", home)),
-        lambda: materialize(queries.withColumn("_shard", home)),
-    )
-
-    found = StructField("neighbours", ArrayType(search.entry))
+    found = StructField("_found", ArrayType(search.entry))
     routing = [StructField("_radius", DoubleType()), StructField("_nearby", ArrayType(LongType()))]
+    first_pass = partial(search.at_home, shards=shards)
     at_home, n_queries = _visit(
-        routed, query_id, points, lambda a, b: search.at_home(a, b, shards), [*queries.schema, found, *routing]
+        _with_home(queries, shards, search.width),
+        query_id,
+        points,
+        first_pass,
+        [*queries.schema, search.output, found, *routing],
     )
-    at_home = materialize(at_home)
+    at_home = materialize_columns(at_home)
+    done = at_home.where("_radius IS NULL").drop("_vector", "_found", "_radius", "_nearby")
     visits = at_home.select(query_id, "_vector", "_radius", F.explode("_nearby").alias("_shard"))
-    elsewhere, _ = _visit(visits, query_id, points, search.nearby, [queries.schema[query_id], found])
+    elsewhere, n_visits = _visit(visits, query_id, points, search.nearby, [queries.schema[query_id], found])
+    if not n_visits:
+        return done
 
-    at_home = at_home.drop("_vector", "_radius", "_nearby")
-    n_tasks = max(1, math.ceil(n_queries / _queries_per_task(spark, n_queries)))
+    pending = at_home.where("_radius IS NOT NULL").drop("_vector", "_radius", "_nearby", search.output.name)
+    n_tasks = math.ceil(n_queries / _queries_per_task(spark, n_queries))
     task = F.pmod(F.hash(query_id), F.lit(n_tasks))
-    return _apply(_by_task(at_home, task, n_tasks), _by_task(elsewhere, task, n_tasks), search.merged, at_home.schema)
+    sides = (_by_task(side, task, n_tasks) for side in (pending, elsewhere))
+    return done.unionByName(_apply(*sides, search.merged, done.schema))
+
+
+def _with_home(rows: DataFrame, shards: Shards, width: int) -> DataFrame:
+    # The mark keeps a later join from locating every row a second time, to check its key for null.
+    locate = F.arrow_udf(lambda vectors: pa.array(shards.home(to_matrix(vectors, width))), "bigint")
+    return rows.withColumn("_shard", locate.asNondeterministic()("_vector"))
 
 
 def _visit(

@@ -34,12 +34,16 @@ class Shards:
     first: np.ndarray
 
     @classmethod
-    def plan(cls, points: DataFrame, width: int, total: int, k: int) -> "Shards":
+    def plan(cls, points: DataFrame, width: int, total: int, k: int, fixed_size: bool = False) -> "Shards":
         """Lay out cells around a sample of ``points`` (``id``, ``_vector``), each holding k points or more.
 
         If the sample is too large to collect, part of it sets out regions, and a task per region cuts those further.
+        Shards are sized for the cores at hand. With ``fixed_size`` they depend on nothing but the points.
         """
-        shard_size = _shard_size(total / points.sparkSession.sparkContext.defaultParallelism)
+        if fixed_size and fits_one_shard(total):
+            return cls(Cells([], [], []), np.array([0, 1]))
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        shard_size = LARGEST_SHARD if fixed_size else _shard_size(total / cores)
         per_cell = max(SAMPLED_PER_CELL, 3 * k)
         rate = min(per_cell / shard_size, MOST_CELLS * per_cell / 2 / total, 1.0)
         collected_rate = min(rate, LARGEST_SAMPLE / total)
@@ -69,6 +73,11 @@ class Shards:
         return list_array(np.bincount(rows, minlength=len(points)), shard[np.argsort(rows, kind="stable")])
 
 
+def fits_one_shard(n_points: int) -> bool:
+    """Whether so many points are a single shard of fixed size."""
+    return n_points <= LARGEST_SHARD
+
+
 def _shard_size(per_core: float) -> float:
     """About one shard per core while they are small; then several, which evens out the tasks."""
     size = min(1.25 * per_core, max(per_core / 3, WORTHWHILE_SHARD))

@@ -51,7 +51,7 @@ def lof_scores_approx(spark: SparkSession, data_dir: str, slack: float = APPROXI
     """Score every reading against a fresh 10% sample, with a cheaper, approximate neighbour search."""
     marked = mark_stratified(fitted_features(spark, data_dir)).select(READING_ID, "in_sample", *FEATURES)
     detector = LocalOutlierFactor(slack=slack)
-    score = detector.scorer(detector.fit(_stored_sample(marked)))
+    score = detector.fit_scorer(_stored_sample(marked))
     return score(spread(marked)).select(READING_ID, "in_sample", "lof_score")
 
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stridemill.errors import DataQualityError, IncompleteModelError
@@ -55,6 +56,7 @@ def test_all_ways_of_scoring_agree_with_brute_force(spark, cloud, step):
     for score in (
         broadcast.scorer(broadcast.fit(sample)),
         partitioned.scorer(partitioned.fit(sample)),
+        partitioned.fit_scorer(sample),
         broadcast.stored_scorer(sample, "reading_id"),
     ):
         scored = score(asked)
@@ -130,6 +132,16 @@ def test_a_forest_does_not_depend_on_the_split_of_its_input(spark, cloud):
     assert rows_of(grow_forest(frame.repartition(5), columns, 10, 4)) == rows_of(grow_forest(frame, columns, 10, 4))
 
 
+def test_trees_draw_from_the_whole_table_and_not_from_a_shared_pool(spark, monkeypatch):
+    def leaf_per_row(tree_id, points, seed):
+        constants = {name: np.ones(len(points), np.int32) for name in ("node_no", "feature_no", "n_rows")}
+        return pa.table({"tree_id": [tree_id] * len(points), "split_value": points[:, 0], **constants})
+
+    monkeypatch.setattr("stridemill.operators.isolation._grow_tree", leaf_per_row)
+    drawn = grow_forest(spark.range(1_000_000).selectExpr("id AS reading_id", "id AS x"), ["x"], 100, 16)
+    assert drawn.select("split_value").distinct().count() >= 1590
+
+
 def test_equal_rows_and_no_rows_grow_no_splits(spark):
     frame, columns = point_frame(spark, np.ones((9, 2)))
     assert rows_of(grow_forest(frame, columns, trees=2)) == [(0, 1, 0, 0.0, 9), (1, 1, 0, 0.0, 9)]

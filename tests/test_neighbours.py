@@ -101,6 +101,19 @@ def test_columns_of_both_sides_travel_along(spark, limit):
     assert rows_of(found) == [(-7, 0.1, "a", [1], [(0.1, 1, "near")]), (2**62, 4.0, None, None, [(1.0, 2, None)])]
 
 
+@pytest.mark.parametrize("largest_shard", [1500, 10**6], ids=["several shards", "one shard"])
+def test_approximate_neighbours_depend_on_neither_cores_nor_strategy(spark, monkeypatch, largest_shard):
+    monkeypatch.setattr(shards, "LARGEST_SHARD", largest_shard)
+    points = np.random.default_rng(5).normal(size=(5000, 6))
+    (frame, columns), results = point_frame(spark, points), []
+    for cores, limit in ((2, 0), (7, 10**6)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found = knn_join(frame.where("reading_id < 900"), frame, 5, columns, slack=4.0, broadcast_limit=limit)
+        results.append(rows_of(found))
+    assert results[0] == results[1]
+    assert [row[2] for row in results[0]] != brute_force.nearest(points[:900], points, 5)[0].ravel().tolist()
+
+
 def test_a_broadcast_join_searches_once(spark, cloud):
     frame, columns = point_frame(spark, cloud)
     assert plan_of(knn_join(frame, frame, 3, columns)).count("ArrowEvalPython") == 1
