@@ -21,6 +21,11 @@ def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 
 
+def fits_window(group_bound: float | None) -> bool:
+    """Whether groups are known to be small enough for one task to sort."""
+    return group_bound is not None and group_bound <= WINDOW_ROWS
+
+
 def with_running_total(
     rows: DataFrame, weight: Column, order: Ordering, by: Sequence[str] = (), group_bound: float | None = None
 ) -> DataFrame:
@@ -30,7 +35,7 @@ def with_running_total(
     that all groups are small. Otherwise the rows are cut into ordered slices, each slice is summed
     on its own, and the sums of the group's other slices are added.
     """
-    if group_bound is not None and group_bound <= WINDOW_ROWS:
+    if fits_window(group_bound):
         return _windowed_totals(rows, weight, order, by)
 
     keys = [*by, "_slice"]

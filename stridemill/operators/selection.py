@@ -6,11 +6,11 @@ number of sweeps, told apart by the columns ``by``. Where runs tie, the one logg
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridemill.functions.numeric import is_finite
-from stridemill.operators.ranking import first_per_group, largest_group, with_position
+from stridemill.operators.ranking import first_per_group, fits_window, largest_group, with_position
 
 KMEANS, BISECTING, MIXTURE = ALGORITHMS = ("KMeans", "BisectingKMeans", "GaussianMixture")
 SWEEP = ("sweep_id",)
@@ -39,9 +39,18 @@ def _logging_order(runs: DataFrame) -> list[str]:
 def with_bend(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | None = None) -> DataFrame:
     """Add ``bend``, the second difference of the k-means cost curve; null at its ends and off it.
 
-    Gaps in k are ignored. Each run hands its cost to the positions on either side, which does the
-    work of ``lag`` and ``lead`` without needing a whole sweep in one task.
+    Gaps in k are ignored.
     """
+    group_bound = largest_group(runs, by) if group_bound is None else group_bound
+    if not fits_window(group_bound):
+        return _with_bend_in_slices(runs, by, group_bound)
+    along = Window.partitionBy(*by).orderBy(_on_cost_curve(), "k", "run_id")
+    cost = F.when(_on_cost_curve(), F.col("wssse"))
+    return runs.withColumn("bend", F.round(F.lag(cost).over(along) - 2 * cost + F.lead(cost).over(along), 2))
+
+
+def _with_bend_in_slices(runs: DataFrame, by: Sequence[str], group_bound: int) -> DataFrame:
+    """For a sweep that is too large for one task: each run hands its cost to the positions on either side."""
     curve = [*by, "_on_curve"]
     marked = runs.withColumn("_on_curve", _on_cost_curve())
     placed = with_position(marked, "_position", ["k", "run_id"], curve, group_bound)
@@ -80,40 +89,48 @@ def best_runs(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | Non
     That is the elbow if there is one, else the best silhouette on the k-means cost curve, else
     the best silhouette of any run.
     """
-    inner, on_curve = F.col("bend").isNotNull(), _on_cost_curve()
-    preference = [
+    reason = F.when(F.col("bend").isNotNull(), "elbow").when(_on_cost_curve(), "kmeans_silhouette")
+    winners = first_per_group(with_bend(runs, by, group_bound), by, _preference(runs))
+    return winners.withColumn("chosen_by", reason.otherwise("any_silhouette")).drop("bend")
+
+
+def mark_best(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | None = None) -> DataFrame:
+    """Add ``is_best``, which marks the winner of :func:`best_runs` among all runs."""
+    group_bound = largest_group(runs, by) if group_bound is None else group_bound
+    placed = with_position(with_bend(runs, by, group_bound), "_choice", _preference(runs), by, group_bound)
+    return placed.withColumn("is_best", F.col("_choice") == 1).drop("bend", "_choice")
+
+
+def _preference(runs: DataFrame) -> list[Column | str]:
+    return [
         F.desc_nulls_last("bend"),
-        on_curve.desc(),
-        F.when(~inner, F.col("silhouette")).desc(),
-        F.when(on_curve, F.col("k")),
+        _on_cost_curve().desc(),
+        F.when(F.col("bend").isNull(), F.col("silhouette")).desc(),
+        F.when(_on_cost_curve(), F.col("k")),
         *_logging_order(runs),
     ]
-    reason = F.when(inner, "elbow").when(on_curve, "kmeans_silhouette").otherwise("any_silhouette")
-    winners = first_per_group(with_bend(runs, by, group_bound), by, preference)
-    return winners.withColumn("chosen_by", reason).drop("bend")
+
+
+def under_filters(runs: DataFrame, algo_filters: Sequence[str]) -> DataFrame:
+    """Each run once for every ``algo_filter`` that keeps it: its algorithm in any case, or ``""``."""
+    wanted = F.col("algo_filter")
+    offered = runs.withColumn("algo_filter", F.explode(F.lit(list(algo_filters))))
+    return offered.where((wanted == "") | (F.lower("algo") == F.lower(wanted)))
 
 
 def best_runs_per_filter(
     runs: DataFrame, algo_filters: Sequence[str], by: Sequence[str] = SWEEP, group_bound: int | None = None
 ) -> DataFrame:
     """:func:`best_runs` under each ``algo_filter``, where ``""`` keeps all runs."""
-    wanted = F.col("algo_filter")
-    filtered = runs.withColumn("algo_filter", F.explode(F.lit(list(algo_filters)))).where(
-        (wanted == "") | (F.lower("algo") == F.lower(wanted))
-    )
-    return best_runs(filtered, [*by, "algo_filter"], group_bound)
+    return best_runs(under_filters(runs, algo_filters), [*by, "algo_filter"], group_bound)
 
 
 def leaderboard(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | None = None) -> DataFrame:
     """Add ``rank_no`` by silhouette and ``is_best``, which marks the winner of :func:`best_runs`."""
     group_bound = largest_group(runs, by) if group_bound is None else group_bound
-    winners = best_runs(runs, by, group_bound).select("run_id", F.lit(True).alias("is_best"))
-    ranked = with_position(runs, "rank_no", [F.desc("silhouette"), *_logging_order(runs)], by, group_bound)
-    return (
-        ranked.join(winners, "run_id", "left")
-        .fillna(False, "is_best")
-        .withColumn("rank_no", F.col("rank_no").cast("int"))
-    )
+    order = [F.desc("silhouette"), *_logging_order(runs)]
+    ranked = with_position(mark_best(runs, by, group_bound), "rank_no", order, by, group_bound)
+    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def curves(runs: DataFrame, by: Sequence[str] = SWEEP, group_bound: int | None = None) -> DataFrame:
