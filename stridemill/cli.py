@@ -29,6 +29,7 @@ from stridemill.queries import (
     tracking,
 )
 from stridemill.session import build_session
+from stridemill.sources.releases import release_folder
 from stridemill.sources.results import load_serving_model
 from stridemill.sources.tables import stream_table
 from stridemill.sources.uploads import read_upload_files
@@ -89,9 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     deployment.set_defaults(run=_deploy)
 
     scoring = commands.add_parser("predict", help="score arriving requests with a published model")
-    scoring.add_argument("results", help="folder that holds the result sets of an analysis")
+    scoring.add_argument("export", help="the export folder of an analysis")
     scoring.add_argument("data_dir", help="folder that holds score_requests.parquet")
     scoring.add_argument("output", help="folder for predictions, rejections and the stream's checkpoint")
+    scoring.add_argument("--release", type=int, default=Settings.release_id, help="the exported release to score with")
     scoring.add_argument("--follow", action="store_true", help="keep running instead of stopping once caught up")
     scoring.set_defaults(run=_predict)
 
@@ -126,7 +128,7 @@ def _deploy(arguments: argparse.Namespace) -> None:
 
 def _predict(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    model = load_serving_model(spark, arguments.results)
+    model = load_serving_model(spark, release_folder(spark, arguments.export, arguments.release))
     job = predict(stream_table(spark, arguments.data_dir, "score_requests"), model, arguments.output)
     if arguments.follow:
         job.start().awaitTermination()

@@ -11,3 +11,7 @@ class IncompleteModelError(ValueError):
 
 class TooLargeError(ValueError):
     """A table that has to be small exceeds its size bound."""
+
+
+class LostOutputError(RuntimeError):
+    """Output that was recorded as complete is no longer there."""

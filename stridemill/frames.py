@@ -34,7 +34,7 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*kept, fields.alias("_once")).select(*kept, F.inline(F.array("_once")))
 
 
-def spread(rows: DataFrame, key: str = READING_ID) -> DataFrame:
+def spread(rows: DataFrame, key: str | Column = READING_ID) -> DataFrame:
     """Give every core a share of a small input, by its unique ``key``, before costly per-row work.
 
     A Parquet row group is read by one task, so a small table may occupy only a few cores however

@@ -3,11 +3,17 @@
 ``from_json`` stops after the first value and ignores whatever follows. To see all of it, the text
 is embedded in an array ahead of an end marker that no input can guess: it was exactly one JSON
 value if and only if the envelope parses and the marker is the array's second and last element.
+
+Spark's parser also refuses some valid texts: those with a number of over 1,000 characters, or
+nested as deep. :func:`members_beyond_limits` takes a second look at the texts that are long enough for that.
 """
 
+import json
+import re
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -17,6 +23,15 @@ _ERROR = f"{_MARKER}_error"
 _END = f'{{"{_MARKER}":""}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
+# No shorter text can exceed a limit of Spark's parser.
+_WITHIN_LIMITS = 1_000
+_TOKEN = re.compile(
+    r"""[ \t\r\n]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")"""
+    r"|(?P<scalar>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|(?P<sign>.))",
+    re.DOTALL,
+)
+_VALUE_STARTS = ("string", "scalar", "{", "[")
+
 
 def _envelope(text: Column, element: DataType) -> Column:
     schema = StructType([StructField(_MARKER, ArrayType(element)), StructField(_ERROR, StringType())])
@@ -42,6 +57,41 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
     return _sole_value(text, StructType([StructField(name, StringType()) for name in (*names, _MARKER)]))
 
 
+def members_beyond_limits(text: Column, names: Sequence[str]) -> Column:
+    """:func:`object_members` without size limits, as an array in the order of ``names``; null for a short text."""
+
+    @F.arrow_udf("array<string>")
+    def read(texts: pa.Array) -> pa.Array:
+        return pa.array([one and _scan_members(one, names) for one in texts.to_pylist()], pa.list_(pa.string()))
+
+    return read(F.when(F.octet_length(text) > _WITHIN_LIMITS, text))
+
+
+def _scan_members(text: str, names: Sequence[str]) -> list[str | None] | None:
+    """Check an object token by token, which needs no recursion and converts no number."""
+    members, closers, expected, wants_name, name = {}, [], ("{",), False, None
+    for token in _TOKEN.finditer(text.rstrip(" \t\r\n")):
+        kind, spelled = token["sign"] or token.lastgroup, token[token.lastgroup]
+        if kind not in expected:
+            return None
+        if wants_name and kind == "string":
+            name, expected, wants_name = json.loads(spelled), (":",), False
+            continue
+        if len(closers) == 1 and kind in _VALUE_STARTS:
+            members[name] = json.loads(spelled).encode(errors="replace").decode() if kind == "string" else spelled
+        if kind in ("{", "["):
+            closers.append("}" if kind == "{" else "]")
+        elif kind in ("}", "]"):
+            closers.pop()
+        wants_name = kind in ("{", ",") and closers[-1] == "}"
+        if kind in ("{", "[", ",", ":"):
+            may_close = closers[-1:] if kind in ("{", "[") else ()
+            expected = (*(("string",) if wants_name else _VALUE_STARTS), *may_close)
+        else:
+            expected = (",", closers[-1]) if closers else ()
+    return None if expected else [members.get(wanted) for wanted in names]
+
+
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one complete JSON value of any kind."""
     is_null_literal = text.rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")

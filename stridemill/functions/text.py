@@ -19,6 +19,18 @@ def non_empty_lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line(text: Column) -> Column:
+    """The first of :func:`non_empty_lines`, or null, without splitting the rest."""
+    line = F.regexp_extract(text, rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+    return F.nullif(line, F.lit(""))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a CSV line opens a quoted field and never closes it."""
+    closed_fields = rf'(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+'
+    return line.contains('"') & line.rlike(rf'\A{closed_fields}"{_QUOTED_CONTENT}\z')
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, however many there are, with their quoting removed."""
 

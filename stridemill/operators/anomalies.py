@@ -1,6 +1,6 @@
 """Blending the two detectors into one score, flagging its tail, and reporting on the flagged readings."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stridemill.frames import run_concurrently, spread
 from stridemill.functions.numeric import number, percent, quoted
 from stridemill.layout import CLUSTER_ID, FEATURES, READING_ID, SEED
-from stridemill.operators.features import fit_ranges
+from stridemill.operators.features import Bounds, fit_ranges
 from stridemill.operators.isolation import ROWS_PER_TREE, TREES, IsolationForest, grow_forest
 from stridemill.operators.lof import NEIGHBOURS, LocalOutlierFactor, Scorer
 from stridemill.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -69,38 +69,51 @@ class DetectorSettings:
 
 
 class Detection(NamedTuple):
-    """Scored and flagged rows, with the thresholds and the node table of the forest that they were judged by."""
+    """Scored and flagged rows, with the thresholds, the forest's nodes and the score ranges they were judged by."""
 
     rows: DataFrame
     thresholds: Thresholds
     forest: DataFrame
+    ranges: Bounds
 
 
-def detect(rows: DataFrame, settings: DetectorSettings = DetectorSettings()) -> Detection:
-    """Fit both detectors on the unscaled features of a stratified sample, then score and flag every row."""
+def detect(
+    rows: DataFrame,
+    settings: DetectorSettings = DetectorSettings(),
+    store: Callable[[DataFrame], DataFrame] = materialize_columns,
+) -> Detection:
+    """Fit both detectors on the unscaled features of a stratified sample, then score and flag every row.
+
+    The rows are written once, by ``store``, with the detectors' scores. Blend and flag are a projection of those.
+    """
     marked = mark_stratified(rows, settings.sample_fraction, exact=settings.exact_sample, seed=settings.seed)
     sample = materialize(marked.where("in_sample").select(READING_ID, *FEATURES))
     lof = LocalOutlierFactor(settings.neighbours, slack=settings.neighbour_slack)
     scorer, nodes = run_concurrently(
         rows.sparkSession,
-        lambda: lof.scorer(lof.fit(sample)),
+        lambda: lof.fit_scorer(sample),
         lambda: materialize(grow_forest(sample, FEATURES, settings.trees, settings.rows_per_tree, seed=settings.seed)),
     )
-    blended = blend(materialize_columns(Detectors(IsolationForest.load(nodes), scorer).score(marked)))
+    scored = store(Detectors(IsolationForest.load(nodes), scorer).score(marked))
+    ranges = fit_ranges(scored, DETECTOR_SCORES)
+    blended = blend(scored, ranges=ranges)
     thresholds = fit_thresholds(blended, settings.tail)
-    return Detection(flag(blended, thresholds.combined_threshold), thresholds, nodes)
+    return Detection(flag(blended, thresholds.combined_threshold), thresholds, nodes, ranges)
 
 
-def normalized_scores(scored: DataFrame, columns: Sequence[str] = DETECTOR_SCORES) -> list[Column]:
-    """Each score stretched to 0..1 over all rows. Scans ``scored``, which should be stored."""
-    ranges = fit_ranges(scored, columns)
+def normalized_scores(ranges: Bounds, columns: Sequence[str] = DETECTOR_SCORES) -> list[Column]:
+    """Each score stretched from its range to 0..1."""
     limits = (ranges.get(name, (0, 0)) for name in columns)
     return [(F.col(name) - lo) / (hi - lo + RANGE_FLOOR) for name, (lo, hi) in zip(columns, limits)]
 
 
-def blend(scored: DataFrame, columns: Sequence[str] = DETECTOR_SCORES) -> DataFrame:
-    """Add ``anomaly_score``: one minus the mean normalised detector score, so that 1 is most anomalous."""
-    return scored.withColumn("anomaly_score", 1 - sum(normalized_scores(scored, columns)) / len(columns))
+def blend(scored: DataFrame, columns: Sequence[str] = DETECTOR_SCORES, ranges: Bounds | None = None) -> DataFrame:
+    """Add ``anomaly_score``: one minus the mean normalised detector score, so that 1 is most anomalous.
+
+    Unless the scores' ``ranges`` are given, this scans ``scored``, which should be stored.
+    """
+    ranges = fit_ranges(scored, columns) if ranges is None else ranges
+    return scored.withColumn("anomaly_score", 1 - sum(normalized_scores(ranges, columns)) / len(columns))
 
 
 def fit_thresholds(blended: DataFrame, tail: float = TAIL, rank_error: float = 0.0) -> Thresholds:

@@ -21,9 +21,14 @@ REQUIRED_HEADER = (*CHANNELS, "Activity", "subject")
 MINIMUM_ROWS = 1_000_000
 
 
-def normalize_columns(rows: DataFrame) -> DataFrame:
+def normalize_names(names: Sequence[str]) -> list[str]:
     """Expand compact channel names: ``alx`` becomes ``al_x``. Case matters."""
-    return rows.toDF(*(COMPACT_NAMES.get(name, name) for name in rows.columns))
+    return [COMPACT_NAMES.get(name, name) for name in names]
+
+
+def normalize_columns(rows: DataFrame) -> DataFrame:
+    """:func:`normalize_names` for the columns of a table."""
+    return rows.toDF(*normalize_names(rows.columns))
 
 
 def require_columns(names: Sequence[str], required: Sequence[str] = REQUIRED_HEADER) -> list[str]:

@@ -11,6 +11,7 @@ from stridemill.operators.cleaning import MINIMUM_ROWS
 from stridemill.operators.clustering.silhouette import SAMPLE_ROWS
 from stridemill.operators.clustering.sweep import SweepSettings
 from stridemill.operators.features import IQR_FACTOR
+from stridemill.sources.releases import release_folder
 from stridemill.sources.tables import read_stage, write_stage
 from stridemill.workspace import scratch_path
 
@@ -66,7 +67,7 @@ class Study:
         return f"{self.root}/reports/{name}"
 
     def model_path(self, name: str) -> str:
-        """Where the ``scaler`` or the ``kmeans`` model lies."""
+        """Where the ``scaler``, the ``kmeans`` model or the detectors' ``blend`` lies."""
         return f"{self.root}/models/{name}.json"
 
     @property
@@ -76,9 +77,13 @@ class Study:
 
     @property
     def export(self) -> str:
-        """The folder that holds the checked copy of the result sets, under the release id."""
+        """The destination to which the checked copy of the result sets is exported."""
         return f"{self.root}/export"
 
+    def release(self) -> str:
+        """The folder that holds the exported result sets."""
+        return release_folder(self.spark, self.export, self.settings.release_id)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return it as stored."""
         return write_stage(rows, self.table_path(name))

@@ -1,12 +1,12 @@
 """The published results of earlier studies, all releases at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridemill.operators.anomalies import AnomalyFilter
-from stridemill.operators.selection import best_runs
+from stridemill.operators.selection import best_runs, mark_best, under_filters
 from stridemill.plans import catalog
 from stridemill.plans.catalog import PageRequest
 from stridemill.plans.study import Study
@@ -19,6 +19,7 @@ STANDING_PAGES = {
     "default": PageRequest(),
     "filtered": PageRequest(page=2, size=20, where=AnomalyFilter(cluster=0, activity=0, min_score=0.6)),
 }
+STANDING_FILTERS = ("", "kmeans", "BisectingKMeans", "GAUSSIANMIXTURE")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def reload_exported_releases(spark: SparkSession, data_dir: str, output_dir: str
     """Export the sound releases and summarise them from the exported files alone, as a consumer would see them."""
     folder = Study.at(spark, output_dir).export
     releases.export_releases(_archive(spark, data_dir), folder)
-    return releases.only_sound(catalog.release_summaries(releases.read_release_folders(spark, folder)))
+    return releases.only_sound(catalog.release_summaries(releases.read_export(spark, folder)))
 
 
 def list_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,10 @@ def release_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the best model of each release's published sweep, and why it is the best."""
     best = best_runs(materialize(catalog.published_runs(_archive(spark, data_dir))), by=[RELEASE_ID])
     return best.select(RELEASE_ID, "algo", "k", "silhouette", "wssse", "chosen_by")
+
+
+def list_release_runs(spark: SparkSession, data_dir: str, algo_filters: Sequence[str] = STANDING_FILTERS) -> DataFrame:
+    """List each release's runs under each algorithm filter, where "" keeps all, and mark the best of those listed."""
+    runs = under_filters(materialize(catalog.published_runs(_archive(spark, data_dir))), algo_filters)
+    marked = mark_best(runs, by=[RELEASE_ID, "algo_filter"]).withColumn("run_no", F.col("run_id").cast("int"))
+    return marked.select(RELEASE_ID, "algo_filter", "run_no", "algo", "k", "silhouette", "wssse", "is_best")

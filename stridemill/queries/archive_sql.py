@@ -76,11 +76,21 @@ FROM records, (VALUES ('default', 1, 50), ('filtered', 21, 40)) pages(request, f
 WHERE request = 'default' OR (cluster_id = 0 AND activity = 0 AND anomaly_score >= 0.6)
 QUALIFY match_no BETWEEN first_no AND last_no"""
 
-PUBLISHED_BEST_RUNS = f"""
-WITH {_RELEASES},
+_PUBLISHED_RUNS = f"""
+{_RELEASES},
 runs AS (
     SELECT release_id AS sweep_id, e.key::BIGINT AS run_id, 0 AS logged_at, e.value ->> 'algo' AS algo,
            (e.value ->> 'k')::INTEGER AS k, {each("(e.value ->> '{c}')::DOUBLE AS {c}", ("silhouette", "wssse"))}
     FROM releases, json_each(experiment_results) e
-), {WINNERS_OF_RUNS}
+), {WINNERS_OF_RUNS}"""
+
+PUBLISHED_BEST_RUNS = f"""
+WITH {_PUBLISHED_RUNS}
 SELECT sweep_id AS release_id, algo, k, silhouette, wssse, chosen_by FROM winners WHERE algo_filter = ''"""
+
+FILTERED_PUBLISHED_RUNS = f"""
+WITH {_PUBLISHED_RUNS}
+SELECT sweep_id AS release_id, algo_filter, (run_id + 1)::INTEGER AS run_no, algo, k, silhouette, wssse,
+       chosen_by IS NOT NULL AS is_best
+FROM filtered
+LEFT JOIN (SELECT sweep_id, algo_filter, run_id, chosen_by FROM winners) USING (sweep_id, algo_filter, run_id)"""

@@ -41,7 +41,7 @@ def clustered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct scoring request with its channels and the verdict on it."""
     log = read_table(spark, data_dir, "score_requests").select(requests.REQUEST_ID, "body")
-    return requests.validate(requests.distinct_requests(log))
+    return requests.validate_once(log)
 
 
 def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:

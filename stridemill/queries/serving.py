@@ -9,7 +9,7 @@ from stridemill.plans import serving
 from stridemill.plans.study import Study
 from stridemill.queries.inputs import clean_readings, validated_requests
 from stridemill.sources.models import DeployedModel
-from stridemill.sources.requests import REQUEST_ID
+from stridemill.sources.requests import REQUEST_ID, distinct_requests, validate
 from stridemill.sources.results import load_serving_model, publish_serving_model
 from stridemill.sources.tables import read_table
 from stridemill.workspace import scratch_path
@@ -17,7 +17,8 @@ from stridemill.workspace import scratch_path
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every distinct scoring request for twelve usable channel values, and say why it is rejected."""
-    return validated_requests(spark, data_dir).select(REQUEST_ID, "is_valid", "reject_reason")
+    verdicts = validate(read_table(spark, data_dir, "score_requests")).select(REQUEST_ID, "is_valid", "reject_reason")
+    return distinct_requests(verdicts)
 
 
 def predict_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

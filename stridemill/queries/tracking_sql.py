@@ -15,14 +15,14 @@ filtered AS (
 costs AS (
     SELECT *, round(lag(wssse) OVER curve - 2 * wssse + lead(wssse) OVER curve, 2) + 0 AS bend
     FROM filtered WHERE algo = 'KMeans' AND wssse IS NOT NULL
-    WINDOW curve AS (PARTITION BY sweep_id, algo_filter ORDER BY k)
+    WINDOW curve AS (PARTITION BY sweep_id, algo_filter ORDER BY k, run_id)
 ),
 proposals AS (
     SELECT *, 1 AS preference, 'elbow' AS chosen_by FROM costs WHERE bend IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY sweep_id, algo_filter ORDER BY bend DESC, k) = 1
+    QUALIFY row_number() OVER (PARTITION BY sweep_id, algo_filter ORDER BY bend DESC, k, run_id) = 1
     UNION ALL
     SELECT *, 2, 'kmeans_silhouette' FROM costs
-    QUALIFY row_number() OVER (PARTITION BY sweep_id, algo_filter ORDER BY silhouette DESC, k) = 1
+    QUALIFY row_number() OVER (PARTITION BY sweep_id, algo_filter ORDER BY silhouette DESC, k, run_id) = 1
     UNION ALL
     SELECT *, NULL, 3, 'any_silhouette' FROM filtered
     QUALIFY row_number() OVER (PARTITION BY sweep_id, algo_filter ORDER BY silhouette DESC, logged_at, run_id) = 1

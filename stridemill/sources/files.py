@@ -1,10 +1,17 @@
 """Small files and folder listings, on any file system that Spark itself can reach."""
 
+import bisect
 import json
+import uuid
 from contextlib import closing
+from dataclasses import dataclass
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# Hadoop's names for file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +37,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """How a task reaches a path that :func:`make_folder` or :func:`matching` gave."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file" or uri.startswith("/"):
+        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job itself made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application made for itself removed when the application ends."""
     file_system, location = _resolve(spark, path)
@@ -49,3 +70,36 @@ def read_json(spark: SparkSession, path: str) -> object:
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A folder of JSON entries that are numbered from 0, appear whole or not at all, and are never rewritten.
+
+    It has one writer at a time. A stop at any moment leaves all earlier entries as they were.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def __len__(self) -> int:
+        """Found by probing, so a long journal is never listed."""
+        beyond = 1
+        while exists(self.spark, self._path(beyond)):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, key=lambda number: not exists(self.spark, self._path(number)))
+
+    def latest(self) -> object | None:
+        """The last entry, or ``None`` if there is none."""
+        return read_json(self.spark, self._path(count - 1)) if (count := len(self)) else None
+
+    def append(self, entry: object) -> None:
+        """Write an entry under a hidden name, then give it its number."""
+        draft, final = f"{self.folder}/.{uuid.uuid4().hex}", self._path(len(self))
+        write_json(self.spark, draft, entry)
+        file_system, location = _resolve(self.spark, draft)
+        if not file_system.rename(location, _resolve(self.spark, final)[1]):
+            raise OSError(f"{final} could not be written")
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number}.json"

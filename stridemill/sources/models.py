@@ -14,7 +14,9 @@ from stridemill.operators.isolation import IsolationForest
 from stridemill.operators.lof import LocalOutlierFactor, Scorer
 from stridemill.operators.scoring import ServingModel
 from stridemill.sources import files
-from stridemill.sources.tables import read_table
+from stridemill.sources.tables import SCHEMAS, read_table
+
+MODEL_TABLES = tuple(name for name in SCHEMAS if name.startswith("model_"))
 
 
 class DeployedModel:
@@ -68,6 +70,14 @@ class DeployedModel:
         """Both detectors."""
         return Detectors(*run_concurrently(self._spark, lambda: self.forest, lambda: self.lof))
 
+    def load_all(self) -> "DeployedModel":
+        """Read every part now. Fails, naming the table, if one is missing or empty."""
+        for name in MODEL_TABLES:
+            if self._table(name).isEmpty():
+                raise IncompleteModelError(f"{name} lacks rows")
+        run_concurrently(self._spark, lambda: self.serving, lambda: self.scaled_centroids, lambda: self.detectors)
+        return self
+
     def with_features(self, readings: DataFrame) -> DataFrame:
         """Clip the channels to the stored fences and add the magnitudes."""
         return with_features(readings, self.fences)
@@ -77,6 +87,8 @@ class DeployedModel:
         return with_nearest_centre(minmax_scale(features, self.ranges), self.scaled_centroids, name=name)
 
     def _table(self, name: str) -> DataFrame:
+        if not files.exists(self._spark, f"{self._data_dir}/{name}.parquet"):
+            raise IncompleteModelError(f"{name} is missing")
         return read_table(self._spark, self._data_dir, name)
 
     def _keyed(self, name: str, required: tuple[str, ...] = ()) -> dict:

@@ -5,13 +5,16 @@ sound if all six files are there and each is complete, strict JSON.
 """
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stridemill.errors import IncompleteModelError
 from stridemill.frames import broadcast_if_small
@@ -40,8 +43,8 @@ RESULT_SCHEMAS = {
 }
 RESULT_FILES = {name: f"{name}.json" for name in RESULT_SCHEMAS}
 
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ARCHIVE = pa.schema({RELEASE_ID: pa.int64(), "file_name": pa.string(), "file_text": pa.string()})
+_RELEASES_PER_TASK = 1_000
 
 
 def _result_files(archive: DataFrame) -> DataFrame:
@@ -80,10 +83,11 @@ def sound_releases(archive: DataFrame, views: Mapping[str, Column]) -> DataFrame
 
 
 def file_statuses(archive: DataFrame) -> DataFrame:
-    """Per release and result file: its ``status`` (ok, invalid or missing), ``n_bytes``, and whether all are ok."""
+    """Per release and result file: ``status`` (ok, invalid or missing), size, checksum, and whether all are ok."""
     needed = list(RESULT_FILES.values())
     status = F.when(is_json(F.col("file_text")), "ok").otherwise("invalid")
-    entry = F.struct("file_name", F.struct(status.alias("status"), F.octet_length("file_text").alias("n_bytes")))
+    size, checksum = F.octet_length("file_text"), F.xxhash64(RELEASE_ID, "file_name", "file_text")
+    entry = F.struct("file_name", F.struct(status.alias("status"), size.alias("n_bytes"), checksum.alias("checksum")))
     found = (
         archive.select(RELEASE_ID, F.when(F.col("file_name").isin(needed), entry).alias("_entry"))
         .groupBy(RELEASE_ID)
@@ -94,36 +98,79 @@ def file_statuses(archive: DataFrame) -> DataFrame:
         "file_name",
         "coalesce(_files[file_name].status, 'missing') AS status",
         "bigint(_files[file_name].n_bytes) AS n_bytes",
+        "_files[file_name].checksum AS checksum",
         f"size(map_filter(_files, (name, file) -> file.status = 'ok')) = {len(needed)} AS is_sound",
     )
 
 
 def export_releases(archive: DataFrame, destination: str) -> DataFrame:
-    """Copy each sound release, unchanged, to ``destination/RELEASE_ID/``, and return the file statuses.
+    """Make the sound releases, unchanged, the export at ``destination``, and return the file statuses.
 
-    The tasks write the files and parse them again. Running it twice leaves the same export.
+    Tasks write the files to ``destination/EDITION/RELEASE_ID/`` and parse them again. The edition is
+    named after its content, so a second run leaves the same export. It takes effect as a whole, when
+    a journal entry names it and its manifest: a failed run changes nothing, and a release that has
+    turned faulty is not in the next edition. Superseded editions are left to a retention policy.
     """
-    statuses = materialize(file_statuses(archive))
+    spark, statuses = archive.sparkSession, materialize(file_statuses(archive))
+    n_files, checksum = statuses.where("is_sound").agg(F.count("*"), F.bit_xor("checksum")).first()
     sound = statuses.where(F.col("is_sound") & (F.col("file_name") == RESULT_FILES["centroids"])).select(RELEASE_ID)
-    root = files.make_folder(archive.sparkSession, destination)
+    edition = f"edition-{(checksum or 0) % 2**64:016x}"
+    root = files.make_folder(spark, f"{destination}/{edition}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _arrow_location(root)
+        file_system, base = files.arrow_location(root)
+        if file_system.get_file_info(base).type == pyarrow.fs.FileType.NotFound:
+            raise OSError(f"{root} is not shared with the executors")
         for batch in batches:
             for release, name, text in zip(*batch.to_pydict().values()):
                 _publish(file_system, f"{base}/{release}", name, text.encode())
             yield batch.select([RELEASE_ID])
 
-    exported = _result_files(archive).join(broadcast_if_small(sound, sound.count()), RELEASE_ID, "left_semi")
+    n_releases = n_files // len(RESULT_FILES)
+    exported = _result_files(archive).join(broadcast_if_small(sound, n_releases), RELEASE_ID, "left_semi")
     exported.select(RELEASE_ID, "file_name", "file_text").mapInArrow(write, f"{RELEASE_ID} bigint").count()
-    return statuses.withColumnRenamed("is_sound", "exported")
+    journal = _editions(spark, destination)
+    if (journal.latest() or {}).get("edition") != edition:
+        manifest = f"_manifests/{uuid.uuid4().hex}"
+        sound.write.parquet(f"{destination}/{manifest}")
+        journal.append({"edition": edition, "manifest": manifest, "n_releases": n_releases})
+    return statuses.drop("checksum").withColumnRenamed("is_sound", "exported")
 
 
-def _arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+def read_export(spark: SparkSession, destination: str) -> DataFrame:
+    """The releases of the current export as a table. Tasks open the files that its manifest calls for."""
+    current = _current_edition(spark, destination)
+    (root,) = files.matching(spark, f"{destination}/{current['edition']}")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = files.arrow_location(root)
+
+        def text_of(release: int, name: str) -> str | None:
+            with suppress(FileNotFoundError), file_system.open_input_stream(f"{base}/{release}/{name}") as stream:
+                return stream.read().decode(errors="replace")
+
+        for release in (release for batch in batches for release in batch[RELEASE_ID].to_pylist()):
+            rows = ((release, name, text_of(release, name)) for name in RESULT_FILES.values())
+            yield pa.record_batch(list(zip(*rows)), schema=_ARCHIVE)
+
+    tasks = max(current["n_releases"] // _RELEASES_PER_TASK, spark.sparkContext.defaultParallelism)
+    manifest = spark.read.parquet(f"{destination}/{current['manifest']}").repartition(tasks, RELEASE_ID)
+    return manifest.mapInArrow(read, from_arrow_schema(_ARCHIVE))
+
+
+def release_folder(spark: SparkSession, destination: str, release_id: int) -> str:
+    """Where the current export keeps a release, if it holds it."""
+    return f"{destination}/{_current_edition(spark, destination)['edition']}/{release_id}"
+
+
+def _editions(spark: SparkSession, destination: str) -> files.Journal:
+    return files.Journal(spark, f"{destination}/_editions")
+
+
+def _current_edition(spark: SparkSession, destination: str) -> dict:
+    if (current := _editions(spark, destination).latest()) is None:
+        raise IncompleteModelError(f"nothing has been exported to {destination}")
+    return current
 
 
 def _publish(file_system: pyarrow.fs.FileSystem, folder: str, name: str, content: bytes) -> None:
@@ -142,12 +189,6 @@ def _whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return texts.selectExpr("_metadata.file_path", "_metadata.file_name", "value AS file_text")
 
 
-def read_release_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The releases under ``root/RELEASE_ID/``, as written by :func:`export_releases`, as a table."""
-    release = F.regexp_extract("file_path", r"/(-?\d+)/[^/]*$", 1).try_cast("bigint").alias(RELEASE_ID)
-    return _whole_files(spark, root).select(release, "file_name", "file_text").dropna(subset=RELEASE_ID)
-
-
 def read_results_folder(spark: SparkSession, folder: str, release_id: int) -> DataFrame:
     """The files of one folder as a table with the single release ``release_id``."""
     release = F.lit(release_id).cast("bigint").alias(RELEASE_ID)

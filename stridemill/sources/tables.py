@@ -23,6 +23,7 @@ SCHEMAS = {
         "run_id bigint, sweep_id bigint, algo string, k int, silhouette double, wssse double, logged_at timestamp_ntz"
     ),
     "archive_files": "release_id bigint, file_name string, file_text string",
+    "recording_lines": "line_id bigint, line_text string",
     "model_fences": "channel string, lo double, hi double",
     "model_ranges": "feature string, lo double, hi double",
     "model_centroids": f"cluster_id bigint, {doubles(FEATURES)}",

@@ -9,8 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridemill.errors import LostOutputError
 from stridemill.frames import local_table, run_concurrently
-from stridemill.streaming.sinks import AppendTable, KeyedTable
+from stridemill.sources import files
+from stridemill.streaming.sinks import AppendTable, KeyedTable, commits
 from stridemill.workspace import is_local
 
 # State that grows with the requests and subjects belongs on disk, not on the executors' heaps.
@@ -52,8 +54,12 @@ class StreamJob:
         return self.read(self.tables[0].name)
 
     def read(self, name: str) -> DataFrame:
-        """The current content of one of the job's tables."""
+        """The current content of one of the job's tables. Fails if it lacks a batch that the stream has finished."""
         spark, table = self.stream.sparkSession, {table.name: table for table in self.tables}[name]
+        finished = (path.rpartition("/")[2] for path in files.matching(spark, f"{self.folder}/checkpoint/commits/*"))
+        last_batch = max(map(int, filter(str.isdigit, finished)), default=-1)
+        if last_batch >= len(commits(spark, f"{self.folder}/{name}")):
+            raise LostOutputError(f"{self.folder}/{name} lacks batch {last_batch}")
         stored = table.read(spark, f"{self.folder}/{name}")
         return table.derive(local_table(spark, [], self.stream.schema)) if stored is None else stored
 

@@ -14,7 +14,7 @@ from stridemill.operators.features import Bounds
 from stridemill.operators.scoring import ServingModel
 from stridemill.operators.summaries import summarize_columns
 from stridemill.plans.serving import predictions
-from stridemill.sources.requests import REQUEST_ID, accepted, distinct_requests, rejected, validate
+from stridemill.sources.requests import REQUEST_ID, accepted, rejected, validate, validate_once
 from stridemill.streaming.job import StreamJob
 from stridemill.streaming.sinks import AppendTable, KeyedTable
 
@@ -26,7 +26,7 @@ def _timed(requests: DataFrame, *kept: str) -> DataFrame:
 
 def predict(requests: DataFrame, model: ServingModel, folder: str) -> StreamJob:
     """Append each valid request's answer to ``predictions`` and each other's reason to ``rejected``."""
-    validated = validate(distinct_requests(requests.select(REQUEST_ID, "body")))
+    validated = validate_once(requests.select(REQUEST_ID, "body"))
     answers = AppendTable("predictions", lambda batch: predictions(batch, model))
     return StreamJob(validated, folder, [answers, AppendTable("rejected", rejected)])
 
@@ -36,7 +36,7 @@ def hourly_alerts(requests: DataFrame, model: ServingModel, folder: str) -> Stre
     # Built from parts because date_trunc would pass through the session's time zone.
     hour = "make_timestamp_ntz(year(event_time), month(event_time), day(event_time), hour(event_time), 0, 0)"
     counts = (
-        predictions(validate(distinct_requests(_timed(requests))), model, "event_time")
+        predictions(validate_once(_timed(requests)), model, "event_time")
         .groupBy(F.expr(hour).alias("hour_start"), CLUSTER_ID)
         .agg(
             F.count("*").alias("n"),
@@ -60,7 +60,7 @@ def fence_drift(requests: DataFrame, fences: Bounds, folder: str) -> StreamJob:
             "clipped_mean": f"avg({clipped(name, lo, hi)})",
         }
 
-    readings = accepted(validate(distinct_requests(_timed(requests))))
+    readings = accepted(validate_once(_timed(requests)))
     by_day = readings.withColumn("sent_day", F.col("event_time").cast("date"))
     days = (
         summarize_columns(by_day, list(fences), "channel", figures, ["sent_day"])

@@ -1,30 +1,33 @@
 """Parquet tables that a stream can write exactly once.
 
-Spark may run a micro-batch again after a failure. Each batch therefore goes to a folder named by
-its number, which a second run replaces with the same rows. ``derive`` turns a micro-batch into the
-table's rows.
+Each micro-batch goes to a folder named by its number, and counts only once the table's own journal
+has an entry for it. After a failure Spark runs a batch again: one without an entry is replaced, one
+with an entry is left as it is. ``derive`` turns a micro-batch into the table's rows.
 """
 
-import math
-import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridemill.errors import LostOutputError
 from stridemill.frames import table_writer
 from stridemill.operators.ranking import first_per_group
 from stridemill.sources import files
 
-_COMPLETE_PART = re.compile(r"(?P<path>.*/(?P<kind>snapshot|changes)-(?P<batch>\d+))/_SUCCESS")
-
 
 def _unchanged(batch: DataFrame) -> DataFrame:
     return batch
 
 
+def commits(spark: SparkSession, path: str) -> files.Journal:
+    """The journal of the table at ``path``; entry ``n`` commits batch ``n``."""
+    return files.Journal(spark, f"{path}/_commits")
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only gains rows."""
@@ -34,41 +37,55 @@ class AppendTable:
 
     def write(self, rows: DataFrame, path: str, batch_id: int) -> None:
         """Add the rows of one micro-batch."""
-        table_writer(rows).mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if not _is_replay(rows, path, batch_id):
+            table_writer(rows).mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            commits(rows.sparkSession, path).append(f"batch={batch_id}")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame | None:
-        """All rows so far, or ``None`` before the first batch."""
-        return spark.read.parquet(path).drop("batch") if files.exists(spark, f"{path}/batch=0/_SUCCESS") else None
+        """The rows of all committed batches, or ``None`` before the first."""
+        parts = [f"batch={batch_id}" for batch_id in range(len(commits(spark, path)))]
+        return _read_parts(spark, path, parts) if parts else None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per ``key``.
 
-    A batch writes only the rows it changed. Every ``snapshot_every`` batches those are folded into
-    a snapshot, so a reader never merges more than that many folders. Folders older than the latest
-    snapshot are no longer read, and can be left to a retention policy.
+    A batch writes only the rows it changed, and its journal entry names the folders that make up
+    the table. Every ``snapshot_every`` batches those are folded into a snapshot. A running job then
+    removes the folders it wrote before the previous snapshot, which no reader still needs. What an
+    earlier run left behind is never listed or read again, and is left to a retention policy.
     """
 
     name: str
     key: Sequence[str]
     derive: Callable[[DataFrame], DataFrame] = _unchanged
     snapshot_every: int = 20
+    _made: set[tuple[str, str]] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def write(self, rows: DataFrame, path: str, batch_id: int) -> None:
         """Insert or update the rows of one micro-batch, which holds each key at most once."""
+        if _is_replay(rows, path, batch_id):
+            return
         spark = rows.sparkSession
-        earlier = _live_parts(spark, path, before=batch_id)
+        earlier = commits(spark, path).latest() or []
         if 0 < len(earlier) < self.snapshot_every:
-            table_writer(rows).mode("overwrite").parquet(f"{path}/changes-{batch_id}")
+            live = [*earlier, f"changes-{batch_id}"]
         else:
-            merged = self._latest([*map(spark.read.parquet, earlier), rows])
-            table_writer(merged).mode("overwrite").parquet(f"{path}/snapshot-{batch_id}")
+            live = [f"snapshot-{batch_id}"]
+            rows = self._latest([*(_read_parts(spark, path, [part]) for part in earlier), rows])
+        table_writer(rows).mode("overwrite").parquet(f"{path}/{live[-1]}")
+        commits(spark, path).append(live)
+        if len(live) == 1:
+            for superseded in [part for table, part in self._made if table == path and part not in earlier]:
+                files.remove_own(spark, f"{path}/{superseded}")
+                self._made.remove((path, superseded))
+        self._made.add((path, live[-1]))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame | None:
         """The current row of each key, or ``None`` before the first batch. Unfinished batches are not seen."""
-        parts = _live_parts(spark, path)
-        return self._latest(list(map(spark.read.parquet, parts))) if parts else None
+        parts = commits(spark, path).latest()
+        return self._latest([_read_parts(spark, path, [part]) for part in parts]) if parts else None
 
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) == 1:
@@ -77,11 +94,18 @@ class KeyedTable:
         return first_per_group(reduce(DataFrame.unionByName, versions), self.key, [F.desc("_version")]).drop("_version")
 
 
-def _live_parts(spark: SparkSession, path: str, before: float = math.inf) -> list[str]:
-    """The latest complete snapshot and the changes since, oldest first."""
-    complete = filter(None, map(_COMPLETE_PART.fullmatch, files.matching(spark, f"{path}/*/_SUCCESS")))
-    live = []
-    for part in sorted(complete, key=lambda part: int(part["batch"])):
-        if int(part["batch"]) < before:
-            live = [*live, part["path"]] if part["kind"] == "changes" else [part["path"]]
-    return live
+def _is_replay(rows: DataFrame, path: str, batch_id: int) -> bool:
+    """Whether the table has this batch already. It is still computed then, which restores the stream's state."""
+    committed = len(commits(rows.sparkSession, path))
+    if committed < batch_id:
+        raise LostOutputError(f"{path} lacks batch {committed}")
+    if committed > batch_id:
+        rows.write.format("noop").mode("append").save()
+    return committed > batch_id
+
+
+def _read_parts(spark: SparkSession, path: str, parts: Sequence[str]) -> DataFrame:
+    try:
+        return spark.read.parquet(*(f"{path}/{part}" for part in parts))
+    except AnalysisException as failure:
+        raise LostOutputError(f"a committed batch of {path} cannot be read") from failure

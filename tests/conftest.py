@@ -43,9 +43,12 @@ def configure(spark):
 
     def change(settings):
         for key, value in settings.items():
-            changed.setdefault(key, spark.conf.get(key))
+            changed.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in changed.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

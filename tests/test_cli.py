@@ -21,7 +21,7 @@ def recording(small_dir, tmp_path):
 def test_analyze_then_predict(recording, small_dir, tmp_path, capsys):
     assert main(["analyze", recording, str(tmp_path / "study"), "--minimum-rows", "100", "--k", "2", "4"]) == 0
     assert "top_activity" in capsys.readouterr().out
-    assert main(["predict", str(tmp_path / "study" / "export" / "1"), small_dir, str(tmp_path / "answers")]) == 0
+    assert main(["predict", str(tmp_path / "study" / "export"), small_dir, str(tmp_path / "answers")]) == 0
     assert capsys.readouterr().out.startswith(f"{len(run_sql(small_dir, PREDICTIONS))} predictions")
 
 

@@ -10,7 +10,9 @@ from stridemill.errors import TooLargeError
 from stridemill.layout import CHANNELS
 from stridemill.operators.scoring import ServingModel, score_readings
 from stridemill.queries import archive, detectors, exploration, intake, preparation, segments, tracking
-from stridemill.queries.inputs import clean_readings
+from stridemill.queries.inputs import clean_readings, validated_requests
+from stridemill.sources.tables import read_table
+from stridemill.sources.uploads import upload_lines
 from tests.support import plan_of
 
 
@@ -55,6 +57,18 @@ def test_summaries_read_their_table_once_and_form_no_products(spark, small_dir,
     assert "CartesianProduct" not in executed and "NestedLoop" not in executed
 
 
+def test_uploads_and_the_leaderboard_take_one_scan_and_no_join(spark, small_dir):
+    uploads = read_table(spark, small_dir, "csv_uploads")
+    for result in (upload_lines(uploads), tracking.run_leaderboard(spark, small_dir)):
+        assert plan_of(result).count("FileScan") == 1 and "Join" not in plan_of(result)
+
+
+def test_request_bodies_are_never_shuffled(spark, small_dir, capsys):
+    validated_requests(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "body" not in shuffled[0]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     assert "EqualTo(algo,KMeans)" in plan_of(tracking.best_silhouette_run(spark, small_dir))

@@ -83,6 +83,7 @@ STATEMENTS = {
     archive.cluster_feature_means: archive_sql.PUBLISHED_MEANS,
     archive.page_anomalies: archive_sql.ANOMALY_PAGES,
     archive.release_best_run: archive_sql.PUBLISHED_BEST_RUNS,
+    archive.list_release_runs: archive_sql.FILTERED_PUBLISHED_RUNS,
     live.stream_ingest_uploads: intake_sql.RAW_TABLE,
     live.stream_detector_flags: live_sql.DETECTOR_FLAGS,
     live.stream_cluster_profiles: live_sql.HEADLINE_PROFILES,

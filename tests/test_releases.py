@@ -1,6 +1,7 @@
 """Exporting and querying releases. The result files here, the cut-off ones included, are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,8 @@ from stridemill.errors import IncompleteModelError
 from stridemill.operators.anomalies import AnomalyFilter
 from stridemill.plans import catalog
 from stridemill.plans.catalog import PageRequest
-from stridemill.sources import releases
+from stridemill.queries.archive import list_release_runs, load_results, release_best_run
+from stridemill.sources import files, releases
 from tests.support import rows_of
 
 RECORDS = [{"activity": i % 2, "subject": f"wéarer{i}", "cluster": 0, "anomaly_score": 0.9} for i in range(5)]
@@ -40,15 +42,19 @@ RELEASES = {
 
 @pytest.fixture(scope="module")
 def archive(spark):
-    rows = [(release, *file) for release, files in RELEASES.items() for file in files.items()]
+    rows = [(release, *file) for release, texts in RELEASES.items() for file in texts.items()]
     return spark.createDataFrame(rows, "release_id bigint, file_name string, file_text string")
 
 
+def contents_of(edition):
+    return {int(made.name): {file.name: file.read_text() for file in made.iterdir()} for made in edition.iterdir()}
+
+
 def test_only_sound_releases_are_exported_and_twice_is_the_same(spark, archive, tmp_path):
     for _ in range(2):
         statuses = releases.export_releases(archive, str(tmp_path))
-        exported = {int(made.name): {f.name: f.read_text() for f in made.iterdir()} for made in tmp_path.iterdir()}
-        assert exported == {1: SOUND, 2: BARE}
+        (edition,) = tmp_path.glob("edition-*")
+        assert contents_of(edition) == {1: SOUND, 2: BARE}
     assert rows_of(statuses.groupBy("release_id", "exported", "status").count()) == [
         (1, True, "ok", 6),
         (2, True, "ok", 6),
@@ -56,10 +62,42 @@ def test_only_sound_releases_are_exported_and_twice_is_the_same(spark, archive,
         (3, False, "ok", 5),
         (4, False, "missing", 6),
     ]
-    read_back = releases.read_release_folders(spark, str(tmp_path))
+    read_back = releases.read_export(spark, str(tmp_path))
     assert rows_of(catalog.release_summaries(read_back)) == rows_of(catalog.release_summaries(archive))[:2]
 
 
+def test_a_release_that_turns_faulty_leaves_the_export_and_a_failed_run_changes_nothing(spark, archive, tmp_path):
+    def exported():
+        return rows_of(releases.read_export(spark, str(tmp_path)).select("release_id").distinct())
+
+    def stop(*_):
+        raise ConnectionError
+
+    damaged = archive.where("release_id != 1 OR file_name != 'centroids.json'")
+    releases.export_releases(archive, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_json", stop)
+        releases.export_releases(damaged, str(tmp_path))
+    assert exported() == [(1,), (2,)]
+    releases.export_releases(damaged, str(tmp_path))
+    assert exported() == [(2,)]
+    assert contents_of(Path(releases.release_folder(spark, str(tmp_path), 1)).parent) == {2: BARE}
+
+
+def test_the_best_run_is_chosen_among_the_runs_that_a_filter_keeps(spark, archive, tmp_path):
+    listed = [("KMeans", 4, 0.1, 50), ("Other", 2, 0.9, None), ("KMeans", 2, 0.5, 99), ("KMeans", 3, 0.2, 60)]
+    listed += [("other", 7, 0.9, None), ("KMeans", 5, 0.3, 45), ("Other ", 1, 1.0, None)]
+    runs = json.dumps([dict(zip(("algo", "k", "silhouette", "wssse"), run)) for run in listed])
+    archive.replace(SOUND["experiment_results.json"], runs).write.parquet(str(tmp_path / "archive_files.parquet"))
+    assert rows_of(release_best_run(spark, str(tmp_path))) == [(1, "KMeans", 3, 0.2, 60.0, "elbow")]
+    found = list_release_runs(spark, str(tmp_path), ["", "OTHER", "Means"])
+    assert rows_of(found, "release_id", "algo_filter", "run_no", "is_best") == [
+        *((1, "", run_no, run_no == 4) for run_no in range(1, 8)),
+        (1, "OTHER", 2, True),
+        (1, "OTHER", 5, False),
+    ]
+
+
 @pytest.mark.parametrize("damage", ["", SOUND["centroids.json"][:-1], "{} {}"])
 def test_an_unreadable_file_is_named(spark, tmp_path, damage):
     for name, text in {**SOUND, "centroids.json": damage}.items():
@@ -77,6 +115,13 @@ def test_summaries(archive):
     ]
 
 
+def test_loading_reports_the_files_that_make_a_release_unusable(spark, archive, tmp_path):
+    archive.write.parquet(str(tmp_path / "archive_files.parquet"))
+    load_results(spark, str(tmp_path), str(tmp_path / "out"))
+    refused = spark.read.parquet(str(tmp_path / "out" / "reports" / "refused_releases"))
+    assert rows_of(refused) == [(3, "centroids.json"), *((4, name) for name in sorted(SOUND))]
+
+
 def test_clusters_come_in_numeric_order(archive):
     assert rows_of(catalog.published_clusters(archive)) == [
         (1, 2, 1, 2, 3, 75.0, 0, 3),

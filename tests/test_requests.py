@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stridemill.functions.strict_json import is_json, object_members
+from stridemill.functions.strict_json import is_json, members_beyond_limits, object_members
 from stridemill.layout import CHANNELS
 from stridemill.sources import requests
 from tests.support import plan_of
@@ -19,6 +19,11 @@ REASONS = {
     f'{{"al_x": " -1e3 ", {REST}, "more": [{{"al_x": null}}]}}': None,
     f'{{"al_x": null, {REST}, "al_x": 1e308}}': None,
     f'{{"al\\u005fx": 123456789012345678901234567890, {REST}}}': None,
+    f'{{"al_x": 0.25{"0" * 1200}, {REST}}}': None,
+    **{f'{{"al_x": 2, {REST}, "more": {more}}}': None for more in ("7" * 1200, "[" * 50_000 + "]" * 50_000)},
+    f'{{"{"n" * 60_000}": 0, "al_x": "3", {REST}}}': None,
+    f'{{"al_x": {"7" * 1200}, {REST}}}': "al_x",
+    f'{{"al_x": 2, {REST}, "more": {"[" * 1100 + "]" * 1099}}}': "malformed",
     f'{{"al_x": 1, {REST}, "al_x": null}}': "al_x",
     f'{{"AL_X": 1, "alx": 1, {REST}}}': "al_x",
     **{f'{{"al_x": {value}, {REST}}}': "al_x" for value in ("true", "[1]", '{"v": 1}', '"NaN"', '""', "1e999", '"1f"')},
@@ -39,6 +44,7 @@ def test_every_kind_of_body_gets_its_reason(spark):
     assert dict(zip(REASONS, (row.reject_reason for row in found))) == REASONS
     assert [row.is_valid for row in found] == [reason is None for reason in REASONS.values()]
     assert [row.al_x for row in found[:4]] == [0.5, 0.5, -1000.0, 1e308]
+    assert [row.al_x for row in found[5:9]] == [0.25, 2.0, 2.0, 3.0]
 
 
 def test_filtering_on_validity_does_not_parse_again(spark):
@@ -65,6 +71,7 @@ def test_strictness_agrees_with_the_standard_json_reader(spark):
             texts.add(whole[:at] + rng.choice(["", *pieces]) + whole[at + rng.randint(0, 2) :])
     text = F.col("text")
     frame = spark.createDataFrame([(value,) for value in texts], "text string")
-    for value, valid, is_object in frame.select(text, is_json(text), object_members(text, ["a"]).isNotNull()).collect():
+    objects = (object_members(text, ["a"]), members_beyond_limits(F.lpad(text, 1100, " "), ["a"]))
+    for value, *verdicts in frame.select(text, is_json(text), *map(F.isnotnull, objects)).collect():
         kind = parsed_strictly(value)
-        assert (value, valid, is_object) == (value, kind is not None, kind is dict)
+        assert (value, *verdicts) == (value, kind is not None, kind is dict, kind is dict)

@@ -1,13 +1,14 @@
 """Streams give the batch answer whatever the arrival order, and survive stops and replays."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from stridemill.errors import IncompleteModelError
+from stridemill.errors import IncompleteModelError, LostOutputError
 from stridemill.queries import intake_sql, live, live_sql, serving_sql
 from stridemill.streaming.job import STATE_SETTINGS
 from stridemill.streaming.sinks import KeyedTable
@@ -36,7 +37,8 @@ def inbox(small_dir, tmp_path):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_shuffled_arrival_with_a_crash_gives_the_batch_answer(spark, small_dir, inbox, tmp_path, job):
+def test_shuffled_arrival_with_a_crash_gives_the_batch_answer(spark, configure, small_dir, inbox, tmp_path, job):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     name, statement = JOBS[job]
     table = pq.read_table(f"{small_dir}/{name}.parquet")
     first, second = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
@@ -54,6 +56,15 @@ def test_shuffled_arrival_with_a_crash_gives_the_batch_answer(spark, small_dir,
     for record in (tmp_path / "out" / "checkpoint" / "commits").glob("*1*"):
         record.unlink()
     assert_same_table(run().toArrow(), run_sql(small_dir, statement))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+
+
+@pytest.mark.parametrize("lost", ["batch=0", "_commits"])
+def test_a_lost_batch_is_an_error_and_not_an_empty_table(spark, small_dir, tmp_path, lost):
+    assert not live.stream_predict_requests(spark, small_dir, str(tmp_path)).isEmpty()
+    shutil.rmtree(tmp_path / "predictions" / lost)
+    with pytest.raises(LostOutputError):
+        live.stream_predict_requests(spark, small_dir, str(tmp_path))
 
 
 def test_what_is_turned_away_is_kept_with_its_reason(spark, data_dir, tmp_path):
@@ -81,15 +92,17 @@ def test_an_incomplete_model_fails_before_the_stream_starts(spark, inbox, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
-def test_a_keyed_table_upserts_through_snapshots_and_replays(spark, tmp_path):
+def test_a_keyed_table_upserts_through_replays_and_prunes_only_what_its_own_run_wrote(spark, tmp_path):
     table, path, expected = KeyedTable("t", ["key"], snapshot_every=3), str(tmp_path), {}
-    for batch in (0, 1, 2, 2, 3, 3, 4):
+    for batch in (0, 1, 2, 2, 3, 3, 4, 5, 6):
+        table = replace(table) if batch == 1 else table
         changes = {"always": batch, None: -batch, f"only {batch}": batch}
         table.write(spark.createDataFrame(list(changes.items()), "key string, value int"), path, batch)
         expected |= changes
         found = rows_of(table.read(spark, path))
         assert (len(found), dict(found)) == (len(expected), expected)
-    assert sorted(folder.name for folder in tmp_path.glob("snapshot-*")) == ["snapshot-0", "snapshot-3"]
+    left = ["changes-4", "changes-5", "snapshot-0", "snapshot-3", "snapshot-6"]
+    assert sorted(folder.name for folder in tmp_path.glob("*-*")) == left
 
-    (tmp_path / "changes-4" / "_SUCCESS").unlink()
-    assert dict(rows_of(table.read(spark, path)))["always"] == 3
+    (tmp_path / "_commits" / "6.json").unlink()
+    assert dict(rows_of(table.read(spark, path)))["always"] == 5

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridemill.errors import DataQualityError
+from stridemill.frames import local_table
 from stridemill.functions.text import csv_fields, decimal_number, whole_number
 from stridemill.layout import CHANNELS
 from stridemill.operators import cleaning
@@ -21,7 +22,7 @@ VALUES = ",".join(str(i) for i in range(1, 13))
 
 
 def upload_table(spark, *texts):
-    return spark.createDataFrame(list(enumerate(texts)), "upload_id bigint, file_text string")
+    return local_table(spark, enumerate(texts), "upload_id bigint, file_text string")
 
 
 def test_fields_agree_with_the_standard_csv_reader(spark):
@@ -95,14 +96,26 @@ def test_too_few_rows_fail_before_the_table_is_written(spark, dirty, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
-def test_a_large_upload_is_shared_out_and_reads_the_same(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "6"})
-    large = "\n".join([HEADER, *(f"{VALUES},0,s{i}" for i in range(500))])
-    files = upload_table(spark, large, f"{HEADER}\n{VALUES},1,t")
-    shared = uploads.upload_fields(files, large_upload_bytes=1000)
-    assert rows_of(shared) == rows_of(uploads.upload_fields(files))
-    tasks = shared.where("upload_id = 0").select(F.spark_partition_id()).distinct().count()
-    assert tasks == 6
+def test_the_lines_of_a_dominant_upload_are_shared_out(spark):
+    large = "\n".join([HEADER, *(f"{VALUES},0,s{i}" for i in range(1, 501))])
+    lines = uploads.upload_fields(upload_table(spark, large, f"{HEADER}\n{VALUES},1,t")).where("upload_id = 0")
+    assert rows_of(lines, "line_no", "subject") == [(i, f"s{i}") for i in range(1, 501)]
+    assert lines.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("split_bytes", ["1m", "400"])
+def test_lines_keep_their_true_numbers_however_files_are_split(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    lines = [*[""] * 450, HEADER, *(f"{VALUES},1,line{n}" if n % 7 else "" for n in range(452, 520))]
+    broken = [f'{VALUES},1,"a', 'b"', f'{VALUES},1,whole,"cut ""off', f'{VALUES},1,in"side\rof']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "in" / "b.csv").write_text("\r\n".join([HEADER, *broken, ""]), encoding="utf-8-sig")
+    study = Study(spark, str(tmp_path / "study"), Settings(minimum_rows=0))
+    raw = stages.ingest(study, str(tmp_path / "in"))
+    expected = [(65_536 + n, 1, n, f"line{n}") for n in range(452, 520) if n % 7] + [(131_077, 2, 5, 'in"side\rof')]
+    assert rows_of(raw, "reading_id", "upload_id", "line_no", "subject") == expected
+    assert rows_of(study.report("broken_lines")) == [(2, 2, broken[0]), (2, 4, broken[2])]
 
 
 def test_both_file_readers_give_the_same_readings(spark, tmp_path):
@@ -122,3 +135,6 @@ def test_a_shared_header_must_be_complete(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("gl_y", "glq") + ",alx\n")
     with pytest.raises(DataQualityError, match=r"missing columns: \['gl_y'\]; doubled columns: \['al_x'\]"):
         uploads.csv_file_fields(spark, str(tmp_path))
+    (tmp_path / "b.csv").write_text(HEADER)
+    with pytest.raises(DataQualityError, match="different headers"):
+        uploads.csv_file_fields(spark, str(tmp_path))
