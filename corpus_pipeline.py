@@ -5,6 +5,8 @@ folder, so no later failure repeats its work. A stage returns the columns it was
 has ``ids`` and ``n_pieces`` in place of ``text``. An empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from stridemill.llm.quality import drop_low_quality
 from stridemill.llm.queries import PIECE_MODEL
 from stridemill.llm.secret_scan import SecretClassifier, labelled_findings, redact_secrets
 from stridemill.llm.tokens.encoding import vocabulary_path
+from stridemill.session import build_session
 from stridemill.workspace import scratch_path
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the piece ids of a clean training corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    print(f"{run(build_session(), arguments.data_dir, arguments.output).count():,} documents encoded")
