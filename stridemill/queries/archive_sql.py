@@ -90,7 +90,8 @@ SELECT sweep_id AS release_id, algo, k, silhouette, wssse, chosen_by FROM winner
 
 FILTERED_PUBLISHED_RUNS = f"""
 WITH {_PUBLISHED_RUNS}
-SELECT sweep_id AS release_id, algo_filter, (run_id + 1)::INTEGER AS run_no, algo, k, silhouette, wssse,
+SELECT sweep_id AS release_id, spelled AS algo_filter, (run_id + 1)::INTEGER AS run_no, algo, k, silhouette, wssse,
        chosen_by IS NOT NULL AS is_best
 FROM filtered
+JOIN (SELECT unnest(['', 'kmeans', 'BisectingKMeans', 'GAUSSIANMIXTURE']) AS spelled) ON lower(spelled) = algo_filter
 LEFT JOIN (SELECT sweep_id, algo_filter, run_id, chosen_by FROM winners) USING (sweep_id, algo_filter, run_id)"""
