@@ -9,7 +9,8 @@ three steps, none of which loses a link:
    filter of Chaudhuri, Ganti and Kaushik, 2006). This dissolves crowds that share only boilerplate.
 2. What remains is dealt into blocks twice, and each block is linked within itself. A large group of
    near copies is then one component, except for a few outsiders.
-3. The outsiders are compared with every block.
+3. An outsider is compared with the sets that share one of its rare shingles or, if that is more
+   work, with every block.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stridemill.llm.batches import expand_ranges, run_starts, whole_groups
 from stridemill.llm.corpus import broadcast_if_few, store
+from stridemill.llm.expressions import total
 from stridemill.llm.near_duplicates.components import EDGES, connected_components, smallest_reachable
 from stridemill.llm.words import mix
 
@@ -92,7 +94,7 @@ def _link_tiles(sets: DataFrame, tile: Column, percent: int) -> DataFrame:
 
 
 def _split_by_rare_shingles(crowded: DataFrame, percent: int) -> DataFrame:
-    """The sets that can have a link at all, in finer neighbourhoods, with their ``rarest`` shared shingle."""
+    """The sets that can have a link at all, in finer neighbourhoods, with the ``prefix`` of their rare shingles."""
     # A partner is no smaller than the crowd's smallest set, or than the threshold allows.
     size = F.col("n_shingles")
     partner = F.greatest("smallest", F.ceil(size * percent / 100))
@@ -106,8 +108,7 @@ def _split_by_rare_shingles(crowded: DataFrame, percent: int) -> DataFrame:
     prefixes = owned.join(counts, "shingle").groupBy(*identity).agg(rare_first).where(spare >= 0)
     prefixes = store(prefixes.select(*identity, F.slice("shared", 1, spare + 1).alias("prefix")))
     finer = neighbourhoods(prefixes.select("node", F.explode("prefix.shingle").alias("bucket")))
-    rarest = prefixes.select(*identity, F.col("prefix")[0].alias("rarest"))
-    return store(crowded.join(rarest.join(finer, "node"), identity))
+    return store(crowded.join(prefixes.join(finer, "node"), identity))
 
 
 def _link_within_blocks(crowded: DataFrame, percent: int, block_sets: int) -> DataFrame:
@@ -115,26 +116,44 @@ def _link_within_blocks(crowded: DataFrame, percent: int, block_sets: int) -> Da
     blocks = store(crowded.groupBy("neighbourhood").agg(F.ceil(F.sum("load")).alias("blocks")))
     dealt = crowded.join(broadcast_if_few(blocks), "neighbourhood")
     dealt = dealt.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
-    by_kin = (F.col("deal") == 1) & (F.col("rarest.owners") <= block_sets // 4)
-    ticket = F.when(by_kin, F.col("rarest.shingle")).otherwise(F.xxhash64("deal", "set_hash"))
+    rarest = F.col("prefix")[0]
+    by_kin = (F.col("deal") == 1) & (rarest["owners"] <= block_sets // 4)
+    ticket = F.when(by_kin, rarest["shingle"]).otherwise(F.xxhash64("deal", "set_hash"))
     return _link_tiles(dealt, F.xxhash64("neighbourhood", "deal", F.pmod(ticket, "blocks")), percent)
 
 
 def _link_outsiders(crowded: DataFrame, known_links: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets outside a neighbourhood's largest component with all its sets, block by block."""
+    """Find all links of the sets outside a neighbourhood's largest component, each in the way that moves fewer rows."""
     labelled = crowded.join(broadcast_if_few(connected_components(known_links)), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     loads = labelled.groupBy("neighbourhood", "component").agg(F.sum("load").alias("load"))
-    layout = loads.groupBy("neighbourhood").agg(
-        F.max_by("component", "load").alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
-        F.ceil(F.max("load")).alias("inner_blocks"),
-        F.sum("load").alias("all_load"),
+    extents = loads.groupBy("neighbourhood").agg(
+        F.max_by("component", "load").alias("largest"), F.sum("load").alias("all_load"), F.count("*").alias("parts")
     )
-    unsettled = store(layout.where((F.col("all_load") > 1) & (F.col("outer_blocks") > 0)))
-    is_outsider, outer, inner = F.col("component") != F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
+    unsettled = store(extents.where((F.col("all_load") > 1) & (F.col("parts") > 1)))
+    sets = labelled.join(broadcast_if_few(unsettled), "neighbourhood")
+    sets = sets.withColumn("is_outsider", F.col("component") != F.col("largest"))
+    owners = F.col("prefix.owners")
+    has_few_partners = (total(owners) <= 2 * F.col("all_load")) & (F.array_max(owners) * F.col("load") <= 1)
+    asks = F.col("is_outsider") & has_few_partners
+    return _link_tiles(_tiles_by_shingle(sets, asks).union(_tiles_by_block(sets.where(~asks))), F.col("tile"), percent)
+
+
+def _tiles_by_shingle(sets: DataFrame, asks: Column) -> DataFrame:
+    """A tile for each shingle in the prefix of a set that ``asks``, with all sets that have it in theirs."""
+    listed = sets.select("node", "set_hash", asks.alias("asks"), F.explode("prefix.shingle").alias("tile"))
+    wanted = broadcast_if_few(store(listed.where("asks").select("tile")))
+    return listed.join(wanted, "tile", "semi").join(sets, ["node", "set_hash"]).select("tile", "node", "shingles")
+
+
+def _tiles_by_block(sets: DataFrame) -> DataFrame:
+    """A tile for each block of a neighbourhood's outsiders and each block of its sets."""
+    is_outsider, outer, inner = F.col("is_outsider"), F.col("outer"), F.col("inner")
+    kinds = {"outer": is_outsider, "inner": ~is_outsider}
+    n_blocks = (F.ceil(F.sum(F.when(is_kind, F.col("load")))).alias(name) for name, is_kind in kinds.items())
+    layout = store(sets.groupBy("neighbourhood").agg(*n_blocks).where(outer > 0))
     block = F.when(is_outsider, F.pmod("set_hash", outer)).otherwise(outer + F.pmod("set_hash", inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    placed = labelled.join(broadcast_if_few(unsettled), "neighbourhood").withColumn("block", block)
+    placed = sets.join(broadcast_if_few(layout), "neighbourhood").withColumn("block", block)
     tile = F.xxhash64("neighbourhood", F.least("block", "partner"), F.greatest("block", "partner"))
-    return _link_tiles(placed.withColumn("partner", F.explode(partners)), tile, percent)
+    return placed.withColumn("partner", F.explode(partners)).select(tile.alias("tile"), "node", "shingles")
