@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,10 +47,10 @@ class _Encoded(NamedTuple):
 
 
 class TokenShard:
-    """Random access to the documents of one shard, given by its URI without the suffix."""
+    """Random access to the documents of one shard, given by its absolute path or URI without the suffix."""
 
     def __init__(self, uri: str):
-        self._storage, self._path = _storage_of(uri)
+        self._storage, self._path = files.arrow_location(uri)
         with self._storage.open_input_file(f"{self._path}.index") as index:
             header = index.read(struct.calcsize(_INDEX_HEADER))
             magic, self.id_bytes, self._unnamed, self._first_id = struct.unpack(_INDEX_HEADER, header)
@@ -142,7 +141,7 @@ def _encode_slices(batches, encoder: TextEncoder, end_id: int, shard_tokens: int
 
 
 def _write_shard(uri: str, content: Iterable[_Encoded], id_bytes: int) -> dict[str, int]:
-    storage, path = _storage_of(uri)
+    storage, path = files.arrow_location(uri)
     doc_ids, sizes = [], []
     with storage.open_output_stream(f"{path}.ids") as stream:
         for piece in content:
@@ -166,9 +165,3 @@ def _documents_of(shard: TokenShard, shard_start: int) -> Iterator[pa.RecordBatc
         ids = binary_array(shard.ids(rows.start, rows.stop).astype("<u4"), 4 * (offsets - offsets[0]))
         columns = {"doc_id": doc_ids[rows], "start": shard_start + offsets[:-1], "n_tokens": np.diff(offsets)}
         yield pa.record_batch({**columns, "ids": ids})
-
-
-def _storage_of(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path or URI as Hadoop spells it."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri({"file": "/" + rest.lstrip("/"), "s3a": f"s3:{rest}"}.get(scheme, uri))

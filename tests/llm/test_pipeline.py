@@ -45,3 +45,10 @@ def test_each_stage_takes_awkward_rows_and_keeps_extra_columns(spark, folder, st
     extra = ("kept", "contaminated", "similarity", "row", "secrets", "others", "_rest", "_found", "_redacted")
     docs = corpus(spark, AWKWARD).withColumns({name: F.lit(name) for name in extra})
     assert rows_of(stage(spark, docs, folder), *extra) == [extra] * n_kept
+
+
+def test_an_empty_corpus_stays_empty(spark, tmp_path):
+    corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    local_table(spark, [], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert (result.columns, result.count()) == (["doc_id", "lang", "source", "n_chars", "ids", "n_pieces"], 0)
