@@ -47,6 +47,11 @@ def test_activities_are_whole_and_fit_32_bits(spark):
     assert dict(texts.selectExpr("x", whole_number("x")).collect()) == expected
 
 
+def test_compact_column_names_are_expanded_in_lower_case_only(spark):
+    rows = spark.range(1).selectExpr("1 AS alx", "2 AS ALY", "3 AS gr_z")
+    assert cleaning.normalize_columns(rows).columns == ["al_x", "ALY", "gr_z"]
+
+
 def test_header_findings(spark):
     files = upload_table(
         spark,
