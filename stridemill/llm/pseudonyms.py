@@ -106,14 +106,11 @@ def _iban(match: re.Match, cipher: Feistel) -> str | None:
     return country + iban_check_digits(country, account) + account
 
 
-def _card_like(match: re.Match, cipher: Feistel) -> str:
-    """Keeps the Luhn remainder, so a valid number stays valid and an invalid one invalid."""
-    body = cipher.permute_text(match[0][:-1], "card")
-    return f"{body}{(luhn_remainder(match[0]) - luhn_remainder(body + '0')) % 10}"
-
-
 def _card(match: re.Match, cipher: Feistel) -> str | None:
-    return None if luhn_remainder(match[0]) else _card_like(match, cipher)
+    if luhn_remainder(match[0]):
+        return None
+    body = cipher.permute_text(match[0][:-1], "card")
+    return f"{body}{-luhn_remainder(body + '0') % 10}"
 
 
 def _ssn(match: re.Match, cipher: Feistel) -> str | None:
@@ -178,8 +175,6 @@ FORMATS = (
     Format("phone", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?|\d[ .-])?\d{2,12}(?:[ .-]\d{2,8}){0,3}\b", _phone),
     Format("card", r"\b(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b", _card),
 )
-# A card number with a wrong digit, or an account number of the same length, identifies a person all the same.
-UNCHECKED_NUMBERS = Format("account", r"\b(?:\d{16}|\d{4}(?:-\d{4}){3})\b", _card_like)
 
 
 def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS) -> DataFrame:

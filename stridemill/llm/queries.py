@@ -10,7 +10,7 @@ from stridemill.llm.decontamination import with_leaks
 from stridemill.llm.language_model import MaskedLanguageModel
 from stridemill.llm.near_duplicates import Resemblance, near_duplicate_groups
 from stridemill.llm.pieces import decode_pieces, encode_pieces
-from stridemill.llm.pseudonyms import FORMATS, UNCHECKED_NUMBERS, pseudonymize
+from stridemill.llm.pseudonyms import pseudonymize
 from stridemill.llm.quality import judge_quality
 from stridemill.llm.repeats import remove_repeats
 from stridemill.llm.secret_scan import SecretClassifier, labelled_findings, with_secrets
@@ -91,7 +91,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data in every text with pseudonyms, under the key in the session's settings."""
     if (key := spark.conf.get(KEY_SETTING, TRIAL_KEY)) == TRIAL_KEY:
         warnings.warn(f"{KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
-    replaced = pseudonymize(read_documents(spark, data_dir), key.encode(), (*FORMATS, UNCHECKED_NUMBERS))
+    replaced = pseudonymize(read_documents(spark, data_dir), key.encode())
     found = F.size("pii").cast("bigint").alias("n_pii"), F.array_join("pii.kind", ",").alias("kinds")
     return replaced.select("doc_id", "text", *found)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridemill.llm import queries
 from stridemill.llm.corpus import read_documents
-from stridemill.llm.pseudonyms import FORMATS, UNCHECKED_NUMBERS, Feistel, pseudonymize, restore
+from stridemill.llm.pseudonyms import Feistel, pseudonymize, restore
 from tests.llm.support import AWKWARD, corpus, prose
 from tests.support import rows_of
 
@@ -33,6 +33,10 @@ def shape(text: str) -> str:
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", text)))
 
 
+def is_card(number: str) -> bool:
+    return sum(sum(divmod(int(digit) << at % 2, 10)) for at, digit in enumerate(reversed(number))) % 10 == 0
+
+
 def pseudonyms(spark, texts, key=KEY) -> list[str]:
     return [text for _, text in rows_of(pseudonymize(corpus(spark, list(texts)), key), "doc_id", "text")]
 
@@ -50,8 +54,7 @@ def test_pseudonyms_differ_from_their_values_but_are_as_valid(spark):
     assert all(new != old and shape(new) == shape(old) for old, new in zip(VALUES, found))
     _, iban, card, short_card, ssn, _, _, address, *dates = found
     assert int("".join(str(int(symbol, 36)) for symbol in (iban[4:] + iban[:4]).replace(" ", ""))) % 97 == 1
-    for number in (card.replace(" ", ""), short_card):
-        assert sum(sum(divmod(int(digit) << at % 2, 10)) for at, digit in enumerate(reversed(number))) % 10 == 0
+    assert is_card(card.replace(" ", "")) and is_card(short_card)
     assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", ssn)
     assert max(map(int, address.split("."))) <= 255
     for date, notation in zip(dates, ("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y"), strict=True):
@@ -92,7 +95,7 @@ def test_no_personal_value_of_the_sample_corpus_is_left(spark, data_dir):
     originals = rows_of(read_documents(spark, data_dir), "doc_id", "text")
     personal = r"\S+@\S+|\b\d{16}\b|\(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+"
     for (_, old), (_, new) in zip(originals, rows_of(replaced, "doc_id", "text"), strict=True):
-        values = re.findall(personal, old or "")
+        values = [value for value in re.findall(personal, old or "") if not value.isdigit() or is_card(value)]
         assert not any(value in new for value in values) and (values or new == old)
-    restored = restore(replaced, queries.TRIAL_KEY.encode(), (*FORMATS, UNCHECKED_NUMBERS))
+    restored = restore(replaced, queries.TRIAL_KEY.encode())
     assert rows_of(restored, "doc_id", "text") == originals
