@@ -31,11 +31,12 @@ FINGERPRINT_BITS = 60
 INDEX_ROWS = 2_000_000
 
 # Window sizes, in steps.
-_LADDER = (1, 2, 3, 4, 6, 8, 12, 15)
+_LADDER = (1, 2, 3, 4, 6, 8, 10, 15, 20)
 # Six integers hold ten 6-bit counters each. Their carries cancel in a difference, and no tile overflows an integer.
 _LANES = 6
 _COUNTERS = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, _LANES))
-_TILE_PAIRS = 320
+_TILE_PAIRS = 360
+_LARGEST_STEP, _LARGEST_SIZE = 6, 60
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ def find_leaks(
     items = store(items.where(F.size("words") >= search.min_item_words).distinct())
     n_pairs = F.size("words") - 1
     shortest, longest = (count or 1 for count in items.agg(F.min(n_pairs), F.max(n_pairs)).first())
-    step = next(step for step in (4, 2, 1) if 3 * step - 1 <= shortest or step == 1)
-    sizes = [step * rung for rung in _LADDER if min(2 * step, shortest) <= step * rung <= longest - step + 1]
+    step = min(_LARGEST_STEP, (shortest + 1) // 2)
+    sizes = [step * rung for rung in _LADDER if step * rung <= min(longest - step + 1, _LARGEST_SIZE)]
 
     index = store(_index(items, step, sizes, search))
     parts = max(math.ceil(index.count() / index_rows), 1)
@@ -166,8 +167,7 @@ def weighted_similarity(left: str, right: str, shingle_words: int) -> Column:
 
 
 def _words() -> Column:
-    # a-z is redundant, but spares most characters the look-up of their category.
-    return F.array_remove(F.split(F.lower(whole_text()), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(whole_text()), r"\P{LD}+"), "")
 
 
 def _running_bit_counts(words: Column, step: int) -> Column:
