@@ -1,5 +1,6 @@
 """Running NumPy kernels over Arrow batches of texts, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,14 @@ from stridemill.llm.corpus import shields_columns, whole_text
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets their size, keep Arrow batches small: each is buffered several times outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
 
 def bounded_ranges(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive ranges of items whose sizes add up to at most ``budget``; a larger item stands alone."""
@@ -49,13 +58,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, column: str) -> It
         yield pa.concat_batches(held)
 
 
-def kernel_column(kernel: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
+def kernel_column(
+    kernel: Callable[[pa.Array], pa.Array], values: Column, result_type: str, budget: int = SLICE_BYTES
+) -> Column:
     """``kernel`` applied to bounded slices of a column. Only that column travels to Python."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
-            for rows in bounded_ranges(sizes_of(array), SLICE_BYTES):
+            for rows in bounded_ranges(sizes_of(array), budget):
                 yield kernel(array[rows])
+            _return_free_memory()
 
     # The mark keeps Catalyst from copying the call into later filters and field selections.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
@@ -76,6 +88,8 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     def built() -> T:
         cache = shipped.value
         if "built" not in cache:
+            # What earlier jobs built in this worker hangs on reference cycles.
+            gc.collect()
             cache["built"] = build(*cache["arguments"])
         return cache["built"]
 
@@ -117,3 +131,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     differs[1:] = values[1:] != values[:-1]
     return np.flatnonzero(differs)
+
+
+def _return_free_memory() -> None:
+    """Workers live as long as their executor, and both allocators would keep the most that any kernel ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

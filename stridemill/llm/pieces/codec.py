@@ -1,15 +1,17 @@
-"""Texts to piece ids and back, as Spark jobs."""
+"""Texts to piece ids and back, as Spark jobs.
+
+Ids take more room than their text, so both directions lower the session's default size of Arrow batches.
+"""
 
 from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.functions.numeric import quoted
-from stridemill.llm.batches import flat_bytes, kernel_column, per_worker, slices
+from stridemill.llm.batches import flat_bytes, kernel_column, per_worker, prefer_small_batches, slices
 from stridemill.llm.corpus import store, whole_text
 from stridemill.llm.pieces.lattice import LATTICE_BYTES, best_paths
 from stridemill.llm.pieces.model import PieceModel
@@ -21,6 +23,7 @@ CHUNK_BYTES = 1 << 12
 
 _CHUNKS = pa.list_(pa.struct({"window": pa.binary(), "begin": pa.int32(), "end": pa.int32()}))
 _PLACE = ["row", "chunk_no"]
+_MEMO_BYTES, _SLICE_BYTES = 8 << 20, 1 << 20
 
 
 class PieceEncoder:
@@ -28,7 +31,7 @@ class PieceEncoder:
 
     def __init__(self, serialized: bytes):
         self.model = PieceModel(serialized)
-        self._memo = WordMemo(partial(best_paths, self.model))
+        self._memo = WordMemo(partial(best_paths, self.model), _MEMO_BYTES)
 
     def backtrace(self, normalized: pa.Array) -> pa.ListArray:
         """The ids of normalised texts, or of spans of them that start and end between two pieces."""
@@ -49,11 +52,12 @@ def encode_pieces(
     segmentation of the best score. A text of more than ``giant_bytes`` is cut into chunks that any
     task can work on. Only their small matrices and, at the end, their ids meet again.
     """
+    prefer_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, PieceEncoder, read_vocabulary(model_path))
     others = [quoted(name) for name in docs.drop("text", "ids").columns]
     rows = docs.select(F.struct(*others).alias("others"), whole_text().alias("text"))
     is_giant = F.octet_length("text") > giant_bytes
-    ids = kernel_column(lambda texts: encoder().encode(texts), F.col("text"), "array<int>")
+    ids = kernel_column(lambda texts: encoder().encode(texts), F.col("text"), "array<int>", _SLICE_BYTES)
     whole = rows.where(~is_giant).select("others", ids.alias("ids"))
     return whole.union(_encode_in_chunks(rows.where(is_giant), encoder, chunk_bytes)).select("others.*", "ids")
 
@@ -64,6 +68,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     Null ids give an empty text. The model's mark for a space, U+2581, always comes back as a space,
     and byte pieces that are not valid UTF-8 as U+FFFD.
     """
+    prefer_small_batches(encoded.sparkSession)
     serialized = read_vocabulary(model_path)
     model = per_worker(encoded.sparkSession, PieceModel, serialized)
     spelled = encoded.withColumn("text", kernel_column(lambda ids: model().spell(ids), F.col("ids"), "binary"))
@@ -78,7 +83,7 @@ def _encode_in_chunks(giants: DataFrame, encoder: Callable[[], PieceEncoder], ch
         return pa.array([chunks_of(model, model.normalize(text), chunk_bytes) for text in texts.to_pylist()], _CHUNKS)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "window", 2 * LATTICE_BYTES):
+        for batch in slices(batches, "window", 4 * LATTICE_BYTES):
             found = transfers(encoder().model, [Chunk(**row) for row in batch.select(Chunk._fields).to_pylist()])
             columns = {"matrix": [one.matrix.ravel() for one in found], "overhangs": [one.overhangs for one in found]}
             yield pa.record_batch({name: batch[name] for name in _PLACE} | columns)
@@ -94,7 +99,7 @@ def _encode_in_chunks(giants: DataFrame, encoder: Callable[[], PieceEncoder], ch
     borders = by_document.applyInArrow(_choose_borders, "row bigint, chunk_no int, skipped bigint, overhang bigint")
     first = F.col("begin") + F.col("skipped")
     span = F.substring("window", first + 1, F.col("end") + F.col("overhang") - first)
-    ids = kernel_column(lambda spans: encoder().backtrace(spans), span, "array<int>")
+    ids = kernel_column(lambda spans: encoder().backtrace(spans), span, "array<int>", _SLICE_BYTES)
     traced = chunks.join(borders, _PLACE).select("row", "others", F.struct("chunk_no", ids.alias("ids")).alias("part"))
     joined = F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("ids")
     return traced.groupBy("row").agg(F.first("others", ignorenulls=True).alias("others"), joined).drop("row")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from stridemill.llm.batches import bounded_ranges, flat_bytes, list_array, run_starts, sizes_of
 from stridemill.llm.pieces.model import PieceModel
 
-LATTICE_BYTES = 1 << 17
+LATTICE_BYTES = 1 << 16
 
 
 class Edges(NamedTuple):
