@@ -26,7 +26,8 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select(doc_id, whole_text().cast("binary").alias("content"))
     texts = texts.withColumn("doc", F.coalesce("doc_id", F.lit(-(1 << 63))))
     if texts.groupBy("doc").count().where(F.col("count") > 1).isEmpty():
-        return texts.withColumn("twin", F.lit(0).cast("bigint"))
+        # Catalyst would drop a literal 0 from join keys but not from grouping keys, and shuffle between the two.
+        return texts.withColumn("twin", F.col("doc") - F.col("doc"))
     checksum = F.hash("content").cast("bigint")
     number = F.row_number().over(Window.partitionBy("doc", checksum).orderBy("content", "doc_id"))
     return store(texts.withColumn("twin", F.shiftleft(checksum, 32) + number))
