@@ -16,11 +16,12 @@ from stridemill.llm.words import is_white_space
 
 IDS = pa.list_(pa.int32())
 MAX_VOCABULARY_BYTES = 128 << 20
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 64 << 20
 
 _BYTES_PER_CALL = 64 << 10
 # Mixes the kinds of white space, letters and signs on which tokenizers differ about word borders.
-_PROBE = "It's one of the  two.\n\n  Three\t4 5 \n é ü,  x (y) \u0301z ΟΔΟΣ 字 \r\nend. "
+_PROBE = "It's one of the  two.\n\n  Three\t4 5 \n é ü,  x (y) \u0301z ΟΔΟΣ 字 \r\nend. a,b;c:d?! e#f$g%h&i**"
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:?!#$%&*"))
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -38,8 +39,8 @@ def read_vocabulary(path: str) -> bytes:
 class WordMemo:
     """Encodes texts that are cut into independent words, and remembers the ids of a bounded number of words."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], memo_bytes: int):
+        self._encode_words, self._memo_bytes = encode_words, memo_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> pa.ListArray:
@@ -52,7 +53,7 @@ class WordMemo:
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._memo_bytes:
             # Frequent words were met first, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
@@ -70,7 +71,7 @@ class WordMemo:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, padding or truncation.
 
-    Most tokenizers never look across the space between two words. For those, which a probe text
+    Most tokenizers never look across the border of a word. For those, which a probe text
     identifies, only words that were not met before are passed to the tokenizer.
     """
 
@@ -79,11 +80,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self._memo = WordMemo(self._encode_whole)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        spans_spaces = any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
-        probe = pa.array([_PROBE])
-        self.by_word = not spans_spaces and self._encode_by_word(probe).equals(self._encode_whole(probe))
+        self._memo = WordMemo(self._encode_whole, MEMO_BYTES)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self.by_word = self._cuts_are_harmless(" ".join([_PROBE, *added, "end"]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -99,11 +98,25 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        visible = (data > 32) & (data < 127)
-        starts_word = np.zeros(len(data), bool)
-        starts_word[1:] = visible[:-1] & is_white_space(data[1:])
-        starts_word[:-1] |= (data[:-1] == 32) & ((data[1:] | 32) - np.uint8(97) < 26)
-        return self._memo.encode(data, offsets, starts_word)
+        return self._memo.encode(data, offsets, _word_starts(data))
+
+    def _cuts_are_harmless(self, probe: str) -> bool:
+        """Whether the tokenizer splits the probe wherever it would be cut, and gives the same ids either way."""
+        whole = pa.array([probe])
+        data, _ = flat_bytes(whole)
+        words = [word.tobytes().decode() for word in np.split(data, np.flatnonzero(_word_starts(data)))]
+        encodings = self._tokenizer.encode_batch([probe, *words], add_special_tokens=False)
+        in_whole, *in_words = (len(set(encoding.word_ids)) for encoding in encodings)
+        return in_whole == sum(in_words) and self._encode_by_word(whole).equals(self._encode_whole(whole))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Words start at white space after a visible character, at a space before a letter, and at a sign after one."""
+    is_letter = (data | 32) - np.uint8(97) < 26
+    starts = np.zeros(len(data), bool)
+    starts[1:] = (data[:-1] - np.uint8(33) < 94) & is_white_space(data[1:]) | is_letter[:-1] & _ENDS_WORD[data[1:]]
+    starts[:-1] |= (data[:-1] == 32) & is_letter[1:]
+    return starts
 
 
 def shipped_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stridemill.frames import local_table
 from stridemill.llm import queries
@@ -26,7 +27,7 @@ from tests.support import rows_of
 
 WORDS = vocabulary_path("word_bpe_49k.json")
 BYTES = vocabulary_path("byte_bpe_50k.json")
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x0b", "a", "The", "'s", "'", "é", "́", "Σ", " ", "12", ".", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\x0b", "a", "The", "'s", "'", "é", "́", "Σ", " ", "12", ".", "&", "<|endoftext|>"]
 
 
 def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -46,9 +47,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(path):
     check()
 
 
-def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
+@pytest.mark.parametrize(
+    ("part", "replacement"),
+    [("normalizer", normalizers.Prepend("#")), ("pre_tokenizer", ByteLevel(add_prefix_space=False, use_regex=False))],
+)
+def test_a_tokenizer_that_looks_across_words_gets_whole_texts(part, replacement):
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.normalizer = normalizers.Prepend("#")
+    setattr(tokenizer, part, replacement)
     encoder = TextEncoder(tokenizer.to_str().encode())
     assert not encoder.by_word
     assert encoder.encode(pa.array(["one two"])).to_pylist() == [plain_ids(tokenizer, "one two")]
