@@ -1,13 +1,14 @@
 """The corpus tables, and DataFrame steps that several operators share."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridemill.frames import spread
+from stridemill.operators.ranking import with_position
 from stridemill.workspace import materialize_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -69,6 +70,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def with_row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], group_bound: int) -> DataFrame:
+    """Add ``number``, which counts from 1 through each group. Rows that tie in ``order`` must be interchangeable.
+
+    The partition that they come from tells such rows apart, so even a huge group of equal rows is divided among tasks.
+    """
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    return with_position(placed, "number", [*order, "_origin"], by, group_bound).drop("_origin")
+
+
 def with_running_totals(rows: DataFrame, position: Column, amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each amount, its sum over the rows whose integer ``position`` is at most the row's own.
 

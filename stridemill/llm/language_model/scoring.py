@@ -5,15 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.frames import collect_bounded
 from stridemill.layout import SEED
 from stridemill.llm.batches import binary_array, flat_bytes, kernel_column, with_text_results
-from stridemill.llm.corpus import store, whole_text
+from stridemill.llm.corpus import store, whole_text, with_row_numbers
 from stridemill.llm.language_model.network import WindowNetwork
 from stridemill.llm.language_model.vocabulary import Vocabulary
+from stridemill.operators.ranking import largest_group
 
 SHARD_TOKENS = 1 << 19
 
@@ -59,8 +60,7 @@ class MaskedLanguageModel:
             return binary_array(slots, slots.itemsize * offsets)
 
         n_shards = syncs * max(math.ceil(vocabulary.n_tokens / shard_tokens / syncs), 1)
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard")
-        encoded = store(docs.select(shard, kernel_column(encode, whole_text(), "binary").alias("slots")))
+        encoded = deal_into_shards(docs, kernel_column(encode, whole_text(), "binary"), n_shards)
         for step in range(epochs * syncs):
             share = encoded.where((F.col("shard") % syncs == step % syncs) & (F.length("slots") > 0))
             network = _average_of_trained_copies(network, share, rate / math.sqrt(1 + step), seed + step)
@@ -83,6 +83,15 @@ class MaskedLanguageModel:
         return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
+def deal_into_shards(docs: DataFrame, slots: Column, n_shards: int) -> DataFrame:
+    """Store each row's ``slots`` and draw its ``shard`` by hash. Every copy of a repeated row has a draw of its own."""
+    encoded = store(docs.select(F.xxhash64("doc_id", "text").alias("ticket"), slots.alias("slots")))
+    if (most_copies := largest_group(encoded, ["ticket"])) > 1:
+        numbered = with_row_numbers(encoded, ["ticket"], [], most_copies)
+        encoded = store(numbered.select(F.xxhash64("ticket", "number").alias("ticket"), "slots"))
+    return encoded.select(F.pmod("ticket", F.lit(n_shards)).alias("shard"), "slots")
+
+
 def _average_of_trained_copies(network: WindowNetwork, encoded: DataFrame, rate: float, seed: int) -> WindowNetwork:
     def train(shard: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(shard["slots"].combine_chunks().sort())

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from stridemill.functions.numeric import quoted
 from stridemill.llm.batches import kernel_column, with_text_results
-from stridemill.llm.corpus import broadcast_if_few, store, whole_text
+from stridemill.llm.corpus import broadcast_if_few, shields_columns, store, whole_text
 from stridemill.llm.near_duplicates.components import connected_components
 from stridemill.llm.near_duplicates.linking import BLOCK_SETS, confirmed_links, neighbourhoods
 from stridemill.llm.near_duplicates.signatures import SIGNATURE, Resemblance
 
 _DIGEST = ["digest_high", "digest_low"]
+# Ids need not be unique, so a document is known by its id and its text.
+_DOCUMENT = ["doc_id", "_text_hash"]
 
 
 def near_duplicate_groups(
@@ -21,40 +23,63 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z in lower case. Documents with equal sets are
     merged before anything else, so a third of the corpus in copies costs no more than one of them.
     A text without words, null included, is linked with nothing. So is a row without an id: its
-    component is null and it is kept. Rows that share an id are each placed by their own text, and
-    texts whose smallest id is the same count as linked.
+    component is null and it is kept. Rows that share an id are each placed by their own text.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signed = store(with_text_results(texts, resemblance.sign, SIGNATURE).drop("text"))
-    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    first_copy = F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
-    sets = store(signed.where(linkable).groupBy(*_DIGEST).agg(*first_copy))
-
-    candidates = neighbourhoods(sets.select("node", F.explode("buckets").alias("bucket")))
-    members = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_few(candidates), "node")
-    shingles = kernel_column(resemblance.shingle_sets, whole_text(), "array<bigint>")
-    members = members.withColumn("shingles", shingles).withColumn("n_shingles", F.size("shingles").cast("bigint"))
-    members = store(members.where(F.col("n_shingles") > 0).drop("text"))
-    components = connected_components(confirmed_links(members, resemblance.percent, block_sets))
-
-    placed_sets = store(sets.drop("buckets").join(components, "node", "left"))
-    component = F.when(linkable, F.coalesce("component", "node")).otherwise(F.col("doc_id")).alias("component_id")
-    placed = signed.join(placed_sets, _DIGEST, "left").select("doc_id", "n_shingles", component)
+    placed = _with_leaders(docs, resemblance, block_sets)
+    placed = placed.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
     return placed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+@shields_columns
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The document with the smallest id of each group, with its columns unchanged.
+    """The row with the smallest id of each group, with its columns unchanged.
 
-    Of several rows with a kept id, the one with the greatest text stays. Rows without an id all stay.
+    A hash decides between rows of a group that have the same id. Unrelated texts that share an id
+    all stay, and so do rows without an id.
     """
-    groups = near_duplicate_groups(docs, resemblance).where(F.col("doc_id").isNotNull())
-    verdicts = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    placed = _with_leaders(docs, resemblance, BLOCK_SETS).where(F.col("doc_id").isNotNull())
+    leads = F.bool_or(F.struct(*_DOCUMENT) == F.col("leader"))
+    verdicts = placed.groupBy(*_DOCUMENT).agg(leads.alias("kept"), F.count("*").alias("rows"))
     surplus = store(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-    columns = [quoted(name) for name in docs.columns]
-    single = docs.join(broadcast_if_few(surplus.select("doc_id")), "doc_id", "anti").select(*columns)
-    shared_ids = surplus.where("kept").select("doc_id")
-    if shared_ids.isEmpty():
+    hashed, columns = _with_text_hash(docs), [quoted(name) for name in docs.columns]
+    single = hashed.join(broadcast_if_few(surplus.select(*_DOCUMENT)), _DOCUMENT, "anti").select(*columns)
+    repeated = surplus.where("kept").select(*_DOCUMENT)
+    if repeated.isEmpty():
         return single
-    chosen = F.max_by(F.struct(*columns), whole_text()).alias("chosen")
-    return single.union(docs.join(shared_ids, "doc_id", "semi").groupBy("doc_id").agg(chosen).select("chosen.*"))
+    copies = hashed.join(broadcast_if_few(repeated), _DOCUMENT, "semi").withColumn("_row", F.struct(*columns))
+    chosen = F.min_by("_row", F.xxhash64(F.col("_row").cast("string"))).alias("chosen")
+    return single.union(copies.groupBy(*_DOCUMENT).agg(chosen).select("chosen.*"))
+
+
+def _with_text_hash(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_text_hash", F.xxhash64(whole_text()))
+
+
+def _with_leaders(docs: DataFrame, resemblance: Resemblance, block_sets: int) -> DataFrame:
+    """Per row: the document, its ``n_shingles``, and as ``leader`` the first document of its group."""
+    texts = _with_text_hash(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    signed = store(with_text_results(texts, resemblance.sign, SIGNATURE).drop("text"))
+    document, linkable = F.struct(*_DOCUMENT), F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    first_copy = F.min(document).alias("first"), F.first("buckets").alias("buckets")
+    sets = signed.where(linkable).groupBy(*_DIGEST).agg(*first_copy)
+    # Storing the sets also fixes their numbers, whichever task has to be repeated later.
+    sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
+
+    candidates = neighbourhoods(sets.select("node", F.explode("buckets").alias("bucket")))
+    candidates = store(sets.select("node", "first.*").join(candidates, "node"))
+    members = _with_shingles(candidates, texts, resemblance)
+    components = connected_components(confirmed_links(members, resemblance.percent, block_sets))
+
+    leaders = store(components.join(candidates, "node").groupBy("component").agg(F.min(document).alias("leader")))
+    placed_sets = sets.join(components.join(broadcast_if_few(leaders), "component"), "node", "left")
+    placed_sets = store(placed_sets.select(*_DIGEST, F.coalesce("leader", "first").alias("leader")))
+    leader = F.when(linkable, F.col("leader")).otherwise(document).alias("leader")
+    return signed.join(placed_sets, _DIGEST, "left").select(*_DOCUMENT, "n_shingles", leader)
+
+
+def _with_shingles(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each candidate with its full set, once however often its row is repeated: the copies would share a tile."""
+    shingles = kernel_column(resemblance.shingle_sets, whole_text(), "array<bigint>").alias("shingles")
+    members = texts.join(broadcast_if_few(candidates), _DOCUMENT).select("node", "neighbourhood", shingles)
+    members = store(members.withColumn("n_shingles", F.size("shingles").cast("bigint")))
+    return store(members.dropDuplicates(["node"])) if members.count() > candidates.count() else members

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridemill.llm.batches import SLICE_BYTES, binary_array, bounded_ranges, flat_bytes, slices
-from stridemill.llm.corpus import broadcast_if_few, store, whole_text
+from stridemill.llm.corpus import broadcast_if_few, store, whole_text, with_row_numbers
 from stridemill.llm.repeats.anchors import LONGEST, SHORTEST, anchored_runs
+from stridemill.operators.ranking import largest_group
 
 ROW = ["doc", "twin"]
 PLACE = [*ROW, "start"]
@@ -25,12 +26,12 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("bigint")
     texts = docs.select(doc_id, whole_text().cast("binary").alias("content"))
     texts = texts.withColumn("doc", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    if texts.groupBy("doc").count().where(F.col("count") > 1).isEmpty():
+    if (most_twins := largest_group(texts, ["doc"])) <= 1:
         # Catalyst would drop a literal 0 from join keys but not from grouping keys, and shuffle between the two.
         return texts.withColumn("twin", F.col("doc") - F.col("doc"))
-    checksum = F.hash("content").cast("bigint")
-    number = F.row_number().over(Window.partitionBy("doc", checksum).orderBy("content", "doc_id"))
-    return store(texts.withColumn("twin", F.shiftleft(checksum, 32) + number))
+    hashes = {"checksum": F.hash("content").cast("bigint"), "digest": F.xxhash64("content")}
+    numbered = with_row_numbers(texts.withColumns(hashes), ["doc", "checksum"], ["digest", "doc_id"], most_twins)
+    return store(numbered.withColumn("twin", F.shiftleft("checksum", 32) + F.col("number")).drop(*hashes, "number"))
 
 
 def suspect_runs(texts: DataFrame, length: int, fold_periods: bool) -> DataFrame:

@@ -104,8 +104,9 @@ def write_token_shards(
 
     order = ("doc_id", F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, _WRITTEN).write.parquet(f"{folder}/written")
+    # Equal rows differ in the partition that they come from, so that a range can end among them.
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
+    ranges.sortWithinPartitions(*order).mapInArrow(write, _WRITTEN).write.parquet(f"{folder}/written")
 
     written = spark.read.schema(_WRITTEN).parquet(f"{folder}/written")
     placed = with_running_totals(written, F.col("part"), {"part_end": F.col("n_tokens")})

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stridemill.frames import local_table
 from stridemill.llm.corpus import DOCUMENTS
@@ -30,6 +31,11 @@ def corpus(spark, rows, partitions: int = 2):
     return local_table(spark, full, DOCUMENTS).coalesce(partitions)
 
 
+def repeated_row(spark, text: str, copies: int, partitions: int = 8):
+    """Copies of one row, with the same id and text, spread evenly over the partitions."""
+    return spark.range(0, copies, 1, partitions).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+
+
 def by_nulls_first(rows) -> list[tuple]:
     """Rows in the order of ``tests.support.rows_of``."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

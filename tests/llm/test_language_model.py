@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from stridemill.llm import queries
 from stridemill.llm.language_model import MaskedLanguageModel
 from stridemill.llm.language_model.network import WindowNetwork
-from tests.llm.support import AWKWARD, assert_gradients, by_nulls_first, corpus
+from stridemill.llm.language_model.scoring import deal_into_shards
+from stridemill.operators import ranking
+from tests.llm.support import AWKWARD, assert_gradients, by_nulls_first, corpus, repeated_row
 from tests.support import rows_of
 
 SETTINGS = {"side": 6, "syncs": 2, "rate": 0.03, "shard_tokens": 30_000}
@@ -73,6 +75,17 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert np.array_equal(again.network.flat_weights(), model.network.flat_weights())
 
 
+def test_the_copies_of_a_repeated_row_are_dealt_evenly_and_alike_under_any_partitioning(spark, monkeypatch):
+    def shard_sizes(partitions: int) -> list[int]:
+        dealt = deal_into_shards(repeated_row(spark, "a b", 2000, partitions), F.col("text"), 4)
+        return [size for _, size in rows_of(dealt.groupBy("shard").count())]
+
+    sizes = shard_sizes(3)
+    assert sum(sizes) == 2000 and max(sizes) < 600
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 10)
+    assert shard_sizes(8) == sizes
+
+
 def test_awkward_documents_are_trained_on_and_scored_each_on_its_own(spark):
     docs = corpus(spark, AWKWARD).withColumns({"n_tokens": F.lit("mine"), "shard": F.lit(1)})
     fitted = MaskedLanguageModel.fit(docs, **SETTINGS)

@@ -87,6 +87,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (None, 2, 7, 8, 9)]
 
 
+def test_a_shared_id_neither_links_texts_nor_hides_their_links(spark):
+    copied, unique, twice = "z " + prose(1, 100), prose(2, 100), prose(3, 100)
+    rows = [(1, copied), (2, edited(copied, 50)), (2, unique), (3, twice), (3, edited(twice, 50)), (4, "a"), (4, "b")]
+    kept = rows_of(drop_near_duplicates(corpus(spark, rows)), "doc_id", "text")
+    assert [doc_id for doc_id, _ in kept] == [1, 2, 3, 4, 4]
+    assert kept[1] == (2, unique)
+
+
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark):
+    text = prose(1, 60)
+    rows = [(2, text)] * 60_000 + [(1, edited(text, 59)), (3, prose(2, 60))]
+    groups = near_duplicate_groups(corpus(spark, rows, partitions=6))
+    assert rows_of(groups.groupBy("doc_id", "component_id").count()) == [(1, 1, 1), (2, 1, 60_000), (3, 3, 1)]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert drop_near_duplicates(corpus(spark, [])).count() == 0
 

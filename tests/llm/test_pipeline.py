@@ -40,7 +40,7 @@ def test_each_stage_takes_out_its_own_planted_cases(spark, folder, tmp_path):
     assert texts == [*clean, f"{prose(22, 99)} passwd=[SECRET]"]
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), list(zip(dict(corpus_pipeline.STAGES).values(), [6, 11, 13, 13, 13])))
+@pytest.mark.parametrize(("stage", "n_kept"), list(zip(dict(corpus_pipeline.STAGES).values(), [6, 12, 13, 13, 13])))
 def test_each_stage_takes_awkward_rows_and_keeps_extra_columns(spark, folder, stage, n_kept):
     extra = ("kept", "contaminated", "similarity", "row", "secrets", "others", "_rest", "_found", "_redacted")
     docs = corpus(spark, AWKWARD).withColumns({name: F.lit(name) for name in extra})

@@ -17,7 +17,9 @@ from stridemill.llm.batches import flat_bytes
 from stridemill.llm.repeats import remove_repeats, repeat_groups
 from stridemill.llm.repeats.anchors import anchored_runs
 from stridemill.llm.repeats.intervals import maximal_repeats
-from tests.llm.support import AWKWARD, by_nulls_first, corpus, edited, prose
+from stridemill.llm.repeats.pieces import numbered_texts
+from stridemill.operators import ranking
+from tests.llm.support import AWKWARD, by_nulls_first, corpus, edited, prose, repeated_row
 from tests.support import rows_of
 
 
@@ -119,6 +121,14 @@ def test_awkward_rows_each_get_a_result(spark):
     assert rows_of(cleaned) == by_nulls_first(expected)
 
 
+def test_the_copies_of_a_repeated_row_are_numbered_by_several_tasks_and_one_stays(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 10)
+    docs = repeated_row(spark, prose(1, 30), 80)
+    assert len(numbered_texts(docs).inputFiles()) > 2
+    assert rows_of(remove_repeats(docs), "kept") == [(b"",)] * 79 + [(prose(1, 30).encode(),)]
+
+
 def test_an_empty_corpus_has_no_repeats(spark):
     assert remove_repeats(corpus(spark, [])).count() == 0
     assert repeat_groups(corpus(spark, ["too short"])).count() == 0

@@ -22,7 +22,7 @@ from stridemill.llm.tokens import encoding, lengths
 from stridemill.llm.tokens.elias_fano import EliasFano
 from stridemill.llm.tokens.encoding import TextEncoder, read_vocabulary, vocabulary_path
 from stridemill.llm.tokens.shards import TokenShard, read_token_shards, write_token_shards
-from tests.llm.support import AWKWARD, by_nulls_first, corpus, prose
+from tests.llm.support import AWKWARD, by_nulls_first, corpus, prose, repeated_row
 from tests.support import rows_of
 
 WORDS = vocabulary_path("word_bpe_49k.json")
@@ -113,6 +113,13 @@ def test_awkward_documents_survive_the_round_trip_through_many_shards(spark, con
     assert last.ids(len(last) - 1, len(last)).tolist() == found[-1][1]
 
 
+def test_the_copies_of_a_repeated_row_are_written_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    manifest = write_token_shards(repeated_row(spark, "one two", 1600), str(tmp_path), WORDS, 1)
+    assert max(n_docs for (n_docs,) in rows_of(manifest, "n_docs")) <= 800
+    assert rows_of(read_token_shards(spark, str(tmp_path)), "start") == [(start,) for start in range(0, 4800, 3)]
+
+
 def test_an_empty_corpus_has_no_shards_and_no_lengths(spark, tmp_path):
     assert write_token_shards(corpus(spark, []), str(tmp_path), WORDS, 1).count() == 0
     assert read_token_shards(spark, str(tmp_path)).count() == 0
