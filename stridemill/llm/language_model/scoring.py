@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stridemill.frames import collect_bounded
 from stridemill.layout import SEED
 from stridemill.llm.batches import binary_array, flat_bytes, kernel_column, with_text_results
-from stridemill.llm.corpus import store, whole_text, with_row_numbers
+from stridemill.llm.corpus import broadcast_if_few, shields_columns, store, whole_text, with_row_numbers
 from stridemill.llm.language_model.network import WindowNetwork
 from stridemill.llm.language_model.vocabulary import Vocabulary
 from stridemill.operators.ranking import largest_group
@@ -67,9 +67,10 @@ class MaskedLanguageModel:
         return cls(vocabulary, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``, without a shuffle.
+        """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
         The likelihood is the sum of the natural logarithms of all words' conditional probabilities.
+        A word without a slot of its own takes its count's share of its slot, by a join with the corpus's counts.
         A text without words, null included, has 0 tokens, a likelihood of 0 and a null perplexity.
         """
 
@@ -80,6 +81,7 @@ class MaskedLanguageModel:
             return pa.StructArray.from_arrays([np.diff(offsets), sums], ["n_tokens", "pseudo_log_likelihood"])
 
         scored = with_text_results(docs, score, "n_tokens bigint, pseudo_log_likelihood double")
+        scored = _with_own_counts(scored, docs, self.vocabulary)
         return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
@@ -92,6 +94,15 @@ def deal_into_shards(docs: DataFrame, slots: Column, n_shards: int) -> DataFrame
     return encoded.select(F.pmod("ticket", F.lit(n_shards)).alias("shard"), "slots")
 
 
+@shields_columns
+def _with_own_counts(scored: DataFrame, docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    key = F.xxhash64(whole_text())
+    gains = broadcast_if_few(store(vocabulary.count_gains(docs, key)).toDF("_key", "_gain"))
+    joined = scored.withColumn("_key", key).join(gains, "_key", "left")
+    likelihood = F.col("pseudo_log_likelihood") + F.coalesce("_gain", F.lit(0.0))
+    return joined.withColumn("pseudo_log_likelihood", likelihood).drop("_key", "_gain")
+
+
 def _average_of_trained_copies(network: WindowNetwork, encoded: DataFrame, rate: float, seed: int) -> WindowNetwork:
     def train(shard: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(shard["slots"].combine_chunks().sort())

@@ -1,7 +1,7 @@
-"""A vocabulary of fixed size, from the exact word counts of a whole corpus.
+"""The exact word counts of a whole corpus, and the slots through which the network sees the words.
 
-The most frequent words have a slot each. Any other word falls into one of many cells by its hash,
-and cells share the remaining slots. The network predicts slots; counts say which cell of a slot is meant.
+The most frequent words have a slot each, and the others share the remaining slots by hash. The network
+predicts slots; a word's own count, from a table that stays distributed, says how much of its slot it takes.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridemill.frames import collect_bounded
@@ -18,18 +18,20 @@ from stridemill.llm.batches import SLICE_BYTES, slices
 from stridemill.llm.corpus import store, whole_text
 from stridemill.llm.words import hashed_words, mix
 
-CELLS = 1 << 18
+# The count of a word that the corpus lacks. Every shared slot keeps this much for such words.
+UNSEEN_COUNT = 0.1
 
-_SMOOTHING = 0.1
+# Logarithms are added as integers of this scale, whose sum does not depend on the order of its terms.
+_SCALE = 1 << 24
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``frequent`` holds word hashes by slot, ``slot_counts`` and ``cell_counts`` the corpus's smoothed counts."""
+    """``frequent`` holds word hashes by slot; ``counts`` is a stored table of every ``word`` hash and its ``n``."""
 
     frequent: np.ndarray
     slot_counts: np.ndarray
-    cell_counts: np.ndarray
+    counts: DataFrame
     n_tokens: int
 
     @classmethod
@@ -39,26 +41,56 @@ class Vocabulary:
         counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
         top = counts.orderBy(F.desc("n"), "word").limit(3 * n_slots // 4).toArrow()
         top = top.sort_by([("n", "descending"), ("word", "ascending")])
-        by_cell = counts.groupBy(F.pmod("word", F.lit(CELLS)).alias("cell")).agg(F.sum("n").alias("n"))
-        cells = collect_bounded(by_cell, CELLS, "the table of cells")
-
         frequent, top_counts = top["word"].to_numpy(), top["n"].to_numpy()
-        in_cell = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), CELLS)
-        cell_counts = in_cell - np.bincount(frequent % CELLS, top_counts, CELLS) + _SMOOTHING
-        shared = np.bincount(np.arange(CELLS) % (n_slots - len(frequent)), cell_counts)
-        return cls(frequent, np.concatenate([top_counts, shared]), cell_counts.astype(np.float32), int(in_cell.sum()))
+
+        n_shared = n_slots - len(frequent)
+        by_slot = counts.groupBy(F.pmod("word", F.lit(n_shared)).alias("slot")).agg(F.sum("n").alias("n"))
+        totals = collect_bounded(by_slot, n_shared, "the table of shared slots")
+        in_slot = np.bincount(totals["slot"].to_numpy(), totals["n"].to_numpy(), n_shared)
+        shared = in_slot - np.bincount(frequent % n_shared, top_counts, n_shared) + UNSEEN_COUNT
+        return cls(frequent, np.concatenate([top_counts, shared]), counts, int(in_slot.sum()))
+
+    def __getstate__(self) -> dict:
+        """Tasks get the slots only; they meet the counts in a join."""
+        return {**vars(self), "counts": None}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's slot and its log-probability within that slot, and the offsets between the texts."""
+        """Each word's slot and its log-probability within that slot, and the offsets between the texts.
+
+        A word in a shared slot is taken as unseen here; :meth:`count_gains` has the rest of its probability.
+        """
         words, offsets = _words(texts)
         slots = pd.Index(self.frequent).get_indexer(words)
         rare = np.flatnonzero(slots < 0)
-        cells = words[rare] & (CELLS - 1)
-        slots[rare] = len(self.frequent) + cells % (len(self.slot_counts) - len(self.frequent))
+        slots[rare] = len(self.frequent) + words[rare] % (len(self.slot_counts) - len(self.frequent))
         within = np.zeros(len(words))
-        within[rare] = np.log(self.cell_counts[cells] / self.slot_counts[slots[rare]])
+        within[rare] = np.log(UNSEEN_COUNT / self.slot_counts)[slots[rare]]
         return slots.astype(np.uint16), within, offsets
 
+    def count_gains(self, docs: DataFrame, key: Column) -> DataFrame:
+        """For each integer ``key``, the ``gain`` in log-probability once words in shared slots have their own counts.
+
+        Rows with the same key must have the same text. A text that gains nothing has no row.
+        """
+
+        def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                words, offsets = _words(batch["text"])
+                rare = pd.Index(self.frequent).get_indexer(words) < 0
+                if rare.any():
+                    codes, distinct = pd.factorize(words[rare])
+                    rows = np.repeat(np.arange(len(batch)), np.diff(offsets))[rare]
+                    pairs, uses = np.unique(rows * len(distinct) + codes, return_counts=True)
+                    rows, codes = np.divmod(pairs, len(distinct))
+                    yield pa.record_batch([batch["key"].take(rows), distinct[codes], uses], ["key", "word", "uses"])
+
+        texts = docs.select(key.alias("key"), whole_text().alias("text"))
+        used = texts.mapInArrow(rare_words, "key bigint, word bigint, uses bigint")
+        gain = F.col("uses") * F.rint(F.log(F.col("n") / UNSEEN_COUNT) * _SCALE).cast("bigint")
+        sums = used.join(self.counts.hint("merge"), "word").groupBy("key").agg(F.sum(gain).alias("sum"))
+        with_copies = sums.join(texts.groupBy("key").agg(F.count("*").alias("copies")), "key")
+        return with_copies.select("key", (F.expr("sum div copies") / _SCALE).alias("gain"))
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = hashed_words(texts)

@@ -1,6 +1,7 @@
 """The window network is a proper distribution, learns from both sides, and prefers unseen text in the right order."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -13,6 +14,7 @@ from stridemill.llm import queries
 from stridemill.llm.language_model import MaskedLanguageModel
 from stridemill.llm.language_model.network import WindowNetwork
 from stridemill.llm.language_model.scoring import deal_into_shards
+from stridemill.llm.language_model.vocabulary import UNSEEN_COUNT
 from stridemill.operators import ranking
 from tests.llm.support import AWKWARD, assert_gradients, by_nulls_first, corpus, repeated_row
 from tests.support import rows_of
@@ -29,6 +31,16 @@ def shuffled(text: str) -> str:
     return " ".join(random.Random(0).sample(text.split(), len(text.split())))
 
 
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
+
+
+def plain_likelihood(model: MaskedLanguageModel, counts: Counter, text: str | None) -> float:
+    slots, _, offsets = model.vocabulary.encode(pa.array([text or ""]))
+    shares = [counts.get(word, UNSEEN_COUNT) for word in words_of(text)] / model.vocabulary.slot_counts[slots]
+    return (model.network.log_probabilities(slots, offsets) + np.log(shares)).sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return MaskedLanguageModel.fit(corpus(spark, map(bracketed, range(600))), **SETTINGS)
@@ -70,6 +82,17 @@ def test_unseen_text_scores_better_than_the_same_words_shuffled_or_unknown_words
     assert 10 * ordered[1] < disordered[1] < unknown[1]
 
 
+def test_a_rare_word_is_scored_by_its_own_count_however_many_words_there_are(spark):
+    texts = [" ".join(f"w{row}x{at}" for at in range(3000)) for row in range(100)]
+    texts += texts[:10] + 3 * texts[:2]
+    fitted = MaskedLanguageModel.fit(corpus(spark, texts), **SETTINGS)
+    counts = Counter(word for text in texts for word in words_of(text))
+    probes = [f"w{row}x{at}" for row in (0, 5, 50, 500) for at in range(20)] + 2 * ["w5x1 W5X1 w50x1 w500x1"]
+    scores = rows_of(fitted.score(corpus(spark, probes)), "doc_id", "pseudo_log_likelihood")
+    expected = [plain_likelihood(fitted, counts, text) for text in probes]
+    assert [score for _, score in scores] == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     again = MaskedLanguageModel.fit(corpus(spark, map(bracketed, range(600))).repartition(5), **SETTINGS)
     assert np.array_equal(again.network.flat_weights(), model.network.flat_weights())
@@ -89,10 +112,10 @@ def test_the_copies_of_a_repeated_row_are_dealt_evenly_and_alike_under_any_parti
 def test_awkward_documents_are_trained_on_and_scored_each_on_its_own(spark):
     docs = corpus(spark, AWKWARD).withColumns({"n_tokens": F.lit("mine"), "shard": F.lit(1)})
     fitted = MaskedLanguageModel.fit(docs, **SETTINGS)
+    counts = Counter(word for row in AWKWARD for word in words_of(row[1]))
 
     def alone(text: str | None) -> tuple:
-        slots, within_slot, offsets = fitted.vocabulary.encode(pa.array([text or ""]))
-        return len((text or "").split()), (fitted.network.log_probabilities(slots, offsets) + within_slot).sum()
+        return len((text or "").split()), plain_likelihood(fitted, counts, text)
 
     scored = rows_of(fitted.score(docs), "doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
     expected = by_nulls_first((row[0], *alone(row[1])) for row in AWKWARD)
