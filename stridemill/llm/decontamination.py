@@ -1,4 +1,14 @@
-"""Finding benchmark items inside documents. Runs entirely in Spark's own functions, and never shuffles a text.
+"""Finding benchmark items inside documents. Runs entirely in Spark's own functions.
+
+An item matches a passage of exactly its length if the Jaccard similarity of their word shingles, each
+weighted by its characters, is high enough. Where a shared shingle places the item across an end of
+the text, the passage is cut off there.
+
+The exhaustive search misses no match. It looks up every shingle of a text among those of the items.
+The similarity is at most the share of the item's weight that a passage holds, so just the passages
+that hold enough of it are verified.
+
+The fingerprint search is not slowed by items full of common phrases, but it misses some edited copies:
 
 1. Windows of the items' sizes slide over every document, and each gets a 60-bit SimHash of its pairs
    of neighbouring words (Charikar, 2002). Bit counts are kept as running sums, so a window of any
@@ -6,8 +16,7 @@
 2. A fingerprint is cut into blocks. Two fingerprints within ``radius`` bits have a block that differs
    in at most ``radius // blocks`` bits (Norouzi, Punjani and Fleet, 2012). The index lists every such
    variant of the items' blocks, so an equality join misses no fingerprint within the radius.
-3. Each hit aligns the whole item with a passage of exactly its length. The two match if the Jaccard
-   similarity of their word shingles, each weighted by its characters, is high enough.
+3. Each hit aligns the whole item with one passage, which is verified.
 
 Windows start every few words and come in a ladder of sizes, up to 60 pairs. An item is indexed at
 the largest size of which every copy must contain a window, at all its offsets. It is also indexed
@@ -41,13 +50,14 @@ _LARGEST_STEP, _LARGEST_SIZE = 6, 60
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a copy of an item. A smaller radius makes the index smaller and the search faster."""
+    """What counts as a copy of an item. ``radius`` and ``blocks`` apply only if the search is not ``exhaustive``."""
 
     radius: int = 7
     blocks: int = 4
     shingle_words: int = 3
     min_similarity: float = 0.5
     min_item_words: int = 5
+    exhaustive: bool = True
 
     def __post_init__(self):
         if self.radius < 0 or not 2 <= self.blocks <= 9 or self.shingle_words < 1 or self.min_item_words < 2:
@@ -85,17 +95,12 @@ def find_leaks(
     items = store(items.where(F.size("words") >= search.min_item_words).distinct())
     n_pairs = F.size("words") - 1
     shortest, longest = (count or 1 for count in items.agg(F.min(n_pairs), F.max(n_pairs)).first())
-    step = min(_LARGEST_STEP, (shortest + 1) // 2)
-    sizes = [step * rung for rung in _LADDER if step * rung <= min(longest - step + 1, _LARGEST_SIZE)]
-
-    index = store(_index(items, step, sizes, search))
-    parts = max(math.ceil(index.count() / index_rows), 1)
-    part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
-    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words().alias("words"))
-    probes = search.with_keys(window_fingerprints(texts, step, sizes, margin=longest))
-    passages = (store(_aligned_passages(probes, index.where(part == number))) for number in range(parts))
+    if search.exhaustive:
+        passages = _passages_by_shingles(docs, items, min(search.shingle_words, shortest + 1), search, index_rows)
+    else:
+        passages = _passages_by_fingerprints(docs, items, shortest, longest, search, index_rows)
 
-    candidates = reduce(DataFrame.union, passages).join(items, "item")
+    candidates = passages.join(items, "item")
     scored = candidates.withColumn("similarity", weighted_similarity("passage", "words", search.shingle_words))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
     leaks = scored.groupBy("doc_id", "text_hash", "item_id").agg(best)
@@ -170,6 +175,81 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(whole_text()), r"\P{LD}+"), "")
 
 
+def _index_parts(index: DataFrame, index_rows: int) -> list[DataFrame]:
+    index = store(index)
+    parts = max(math.ceil(index.count() / index_rows), 1)
+    return [index.where(F.pmod(F.xxhash64(*index.columns), F.lit(parts)) == number) for number in range(parts)]
+
+
+def _passages_by_shingles(
+    docs: DataFrame, items: DataFrame, key_words: int, search: LeakSearch, index_rows: int
+) -> DataFrame:
+    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), "text")
+    probes = _with_shingle_keys(texts.withColumn("words", _words()).drop("text"), key_words, key_words).drop("words")
+    parts = _index_parts(_shingle_index(items, key_words, search.shingle_words), index_rows)
+    hits = reduce(DataFrame.union, (store(probes.join(F.broadcast(part), "key").drop("key")) for part in parts))
+    starts = store(_promising_starts(hits, search.min_similarity))
+    starts = F.broadcast(starts) if starts.select(F.explode("places")).count() <= index_rows else starts
+
+    suspects = join_on_groups(texts, starts, ["doc_id", "text_hash"]).withColumn("words", _words()).drop("text")
+    placed = suspects.select("doc_id", "text_hash", "words", F.inline("places"))
+    first_word = F.greatest("start", F.lit(0))
+    passage = F.slice("words", first_word + 1, F.col("item_words") + F.col("start") - first_word)
+    return store(placed.select("doc_id", "text_hash", "item", first_word.alias("first_word"), passage.alias("passage")))
+
+
+def _with_shingle_keys(texts: DataFrame, key_words: int, shingle_words: int) -> DataFrame:
+    """A row per shingle of ``words``, with its place ``at`` and a ``key`` from its first ``key_words`` words."""
+    places = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
+    key = F.xxhash64(*(F.get("words", F.col("at") + number) for number in range(key_words)))
+    return texts.withColumn("at", F.explode(places)).withColumns({"key": key, "n_words": F.size("words")})
+
+
+def _shingle_index(items: DataFrame, key_words: int, shingle_words: int) -> DataFrame:
+    shingle = F.array_join(F.slice("words", F.col("at") + 1, shingle_words), " ")
+    shingles = _with_shingle_keys(items, key_words, shingle_words).withColumn("shingle", shingle)
+    weight = F.length("shingle")
+    totals = shingles.select("item", "shingle").distinct().groupBy("item").agg(F.sum(weight).alias("item_weight"))
+    by_key = shingles.groupBy("key", "item", F.col("n_words").alias("item_words"))
+    offsets = F.sort_array(F.collect_set("at")).alias("offsets")
+    return by_key.agg(F.max(weight).alias("weight"), offsets).join(totals, "item")
+
+
+def _promising_starts(hits: DataFrame, min_similarity: float) -> DataFrame:
+    """Per text, the ``places`` where a passage holds enough of an item's weight; a ``start`` may lie before the text.
+
+    Starts are worked on in tiles of the item's length, and a tile needs only its own hits and those of the next.
+    """
+    size, own_tile = F.col("item_words"), F.floor(F.col("at") / F.col("item_words")).cast("int")
+
+    def is_enough(some: Column) -> Column:
+        return total(some["weight"]) / F.col("item_weight") >= min_similarity
+
+    def is_promising(start: Column) -> Column:
+        inside = F.filter("hits", lambda hit: hit["at"].between(start, start + size - 1))
+        fits = start.between(0, F.greatest(F.col("n_words") - size, F.lit(0)))
+        is_aligned = F.exists(inside, lambda hit: F.array_contains(hit["offsets"], hit["at"] - start))
+        return is_enough(inside) & (fits | is_aligned)
+
+    tiled = hits.withColumn("tile", F.explode(F.array(own_tile - 1, own_tile)))
+    tiles = tiled.groupBy("doc_id", "text_hash", "n_words", "item", "item_words", "item_weight", "tile")
+    tiles = tiles.agg(F.collect_set(F.struct("at", "weight", "offsets")).alias("hits")).where(is_enough(F.col("hits")))
+    starts = F.filter(F.sequence(F.col("tile") * size, (F.col("tile") + 1) * size - 1), is_promising)
+    by_text = tiles.withColumn("start", F.explode(starts)).groupBy("doc_id", "text_hash")
+    return by_text.agg(F.collect_list(F.struct("item", "item_words", "start")).alias("places"))
+
+
+def _passages_by_fingerprints(
+    docs: DataFrame, items: DataFrame, shortest: int, longest: int, search: LeakSearch, index_rows: int
+) -> DataFrame:
+    step = min(_LARGEST_STEP, (shortest + 1) // 2)
+    sizes = [step * rung for rung in _LADDER if step * rung <= min(longest - step + 1, _LARGEST_SIZE)]
+    parts = _index_parts(_index(items, step, sizes, search), index_rows)
+    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), _words().alias("words"))
+    probes = search.with_keys(window_fingerprints(texts, step, sizes, margin=longest))
+    return reduce(DataFrame.union, (store(_aligned_passages(probes, part)) for part in parts))
+
+
 def _running_bit_counts(words: Column, step: int) -> Column:
     """Before the first pair of words and after every ``step`` more, how many of their hashes had each bit set."""
 

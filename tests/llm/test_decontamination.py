@@ -32,6 +32,26 @@ def similarity(left: str, right: str) -> float:
     return sum(map(len, first & second)) / sum(map(len, first | second))
 
 
+def best_passage(item: str, text: str) -> tuple[float, int]:
+    """The similarity and first word of the best of all passages, by brute force."""
+    wanted, words = words_of(item), words_of(text)
+    places = itertools.product(range(len(words) - 2), range(len(wanted) - 2))
+    starts = {at - offset for at, offset in places if words[at : at + 3] == wanted[offset : offset + 3]}
+    starts = sorted(starts | set(range(max(len(words) - len(wanted), 0) + 1)))
+    scored = [(similarity(item, " ".join(words[max(at, 0) : at + len(wanted)])), max(at, 0)) for at in starts]
+    return max(scored, key=lambda passage: passage[0])
+
+
+def randomly_edited(item: str, edits: int, draw: random.Random) -> str:
+    """A copy, corrupted for the test, with words replaced, inserted or dropped, among made-up words."""
+    words = words_of(item)
+    for number in range(edits):
+        at, (dropped, added) = draw.randrange(len(words)), draw.choice([(1, 1), (1, 1), (0, 1), (1, 0)])
+        words[at : at + dropped] = [f"edit{number}"] * added
+    lead, tail = (prose(draw.randrange(5000, 9000), draw.choice([0, draw.randrange(70)])) for _ in range(2))
+    return " ".join([lead, *words, tail])
+
+
 @pytest.mark.parametrize("step", [1, 4])
 def test_every_window_of_a_text_of_several_tiles_gets_its_simhash(spark, step):
     words, sizes = prose(1, 600).split() + ["same"] * 600, [8, 20, 60]
@@ -57,7 +77,8 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, search):
     assert met.select("pair").distinct().count() == len(originals)
 
 
-def test_copies_are_found_at_every_offset_in_a_split_index_and_mere_quotes_are_not(spark):
+@pytest.mark.parametrize(("search", "index_rows"), [(LeakSearch(), 300), (LeakSearch(exhaustive=False), 25_000)])
+def test_copies_are_found_at_every_offset_in_a_split_index_and_mere_quotes_are_not(spark, search, index_rows):
     items = {size: prose(size, size) for size in (12, 14, 27, 40, 59, 700)}
     rows, expected = [], []
     for size, item in items.items():
@@ -69,7 +90,18 @@ def test_copies_are_found_at_every_offset_in_a_split_index_and_mere_quotes_are_n
         rows.append(f"{prose(3000, 9)} {changed} {prose(3001, 30)}")
     words = items[59].split()
     rows += [f"{prose(4000, 50)} {' '.join(words[:28])} {prose(4001, 50)}", " ".join(reversed(words))]
-    leaks = find_leaks(corpus(spark, rows), local_table(spark, items.items(), BENCHMARK), index_rows=25_000)
+    leaks = find_leaks(corpus(spark, rows), local_table(spark, items.items(), BENCHMARK), search, index_rows)
+    assert rows_of(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
+
+
+def test_randomly_edited_copies_are_found_exactly_as_by_brute_force(spark):
+    draw = random.Random(0)
+    items = {size: prose(size, size) for size in range(10, 60)} | {0: " ".join(3 * [prose(0, 7)])}
+    copies = [(key, randomly_edited(item, edits, draw)) for key, item in items.items() for edits in range(1, 9)]
+    best = [(doc_id, key, *best_passage(items[key], text)) for doc_id, (key, text) in enumerate(copies)]
+    expected = [row for row in best if row[2] >= 0.5]
+    leaks = find_leaks(corpus(spark, [text for _, text in copies]), local_table(spark, items.items(), BENCHMARK))
+    assert 150 < len(expected) < len(copies) - 100
     assert rows_of(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
 
 
