@@ -20,7 +20,7 @@ from stridemill.layout import SEED
 from stridemill.llm.batches import slices
 from stridemill.llm.corpus import store, whole_text
 from stridemill.llm.secret_scan.classifier import balanced_sample
-from stridemill.llm.secret_scan.rules import Finding, candidates, rule_spans
+from stridemill.llm.secret_scan.rules import FINAL_CREDENTIAL_CUE, Finding, candidates, rule_spans
 
 FINDINGS = "before binary, candidate binary, after binary, is_secret boolean"
 LONGEST_EXAMPLE = 200
@@ -35,6 +35,7 @@ _ALPHABETS = {
     "H": "0123456789ABCDEF",
     "l": string.ascii_lowercase + string.digits,
     "U": string.ascii_uppercase + string.digits,
+    "A": string.ascii_letters,
     "a": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
     "u": string.ascii_letters + string.digits + "-_",
@@ -61,6 +62,11 @@ _HARMLESS_SHAPES = (
 # Where a shape stands in a text: anywhere, or after words that announce a credential.
 _NEUTRAL_PLACES = ("{}", "{}", "{}", "{}.", "{},", "{}!!", "({})", '"{}"', "| {} |", "\n{}\n", "<w> = {}", "<w>: '{}'")
 _SECRET_PLACES = ("Bearer {}", "key = '{}'", "pwd={};", '"auth": "{}",', "password is {}", "?sig={}&", "//<w>:{}@db")
+# Short runs of only letters or only digits, and their places. They are candidates only after a cue.
+_PLAIN_SECRET_SHAPES = ("<A:8-19>", "<A:12-19>", "<d:8-20>")
+_PLAIN_WORD_SHAPES = ("<w><w>", "<W><w>")
+_NAMED_PLACES = (*_SECRET_PLACES[:5], "pwd={}", "pin: {}", "token {}")
+_ASSIGNED_PLACES = ("<w> = {}", "<w>: '{}'", "<w>: {}", "<w>={}")
 _LEADS = ("", "<W> <w> ", "<w> <w>é <w>, <w> <w> ", "<w>. <W> <w> <w> <w> ", "<w> " * 4, "## <w> *<w>* & <w>% ")
 _TAILS = ("", " <w> <w>", " <w>ü <w>", "$ <w>")
 
@@ -74,12 +80,18 @@ def labelled_findings(docs: DataFrame, from_corpus: int = 2000, generated: int =
 
 def generated_findings(count: int, seed: int) -> list[tuple[bytes, bytes, bytes, bool]]:
     """The candidates in ``count`` made-up lines, of which every other holds a secret, with their labels."""
+    lines = generated_lines(count, seed)
+    found = candidates(pa.array([line for line, _ in lines], pa.string()))
+    return [(*finding, bool(row % 2) and start in lines[row][1]) for row, start, finding in found]
+
+
+def generated_lines(count: int, seed: int) -> list[tuple[str, range]]:
+    """Made-up lines with the code points of their value, which is harmless in even lines and a secret in odd ones."""
     draw = random.Random(seed)
-    lines = [_line(draw, is_secret=bool(number % 2)) for number in range(count)]
-    return [(*finding, bool(row % 2)) for row, _, finding in candidates(pa.array(lines, pa.string()))]
+    return [_line(draw, is_secret=bool(number % 2)) for number in range(count)]
 
 
-def _line(draw: random.Random, is_secret: bool) -> str:
+def _line(draw: random.Random, is_secret: bool) -> tuple[str, range]:
     def word() -> str:
         return "".join(draw.choice(sounds) for sounds in _SYLLABLE * draw.choice((1, 1, 2, 2, 3)))
 
@@ -88,11 +100,21 @@ def _line(draw: random.Random, is_secret: bool) -> str:
             return "".join(draw.choices(_ALPHABETS[slot[1]], k=draw.randint(int(slot[2]), int(slot[3]))))
         return word().title() if slot[1] == "W" else word()
 
-    announced = draw.random() < (0.4 if is_secret else 0.1)
-    place = draw.choice(_SECRET_PLACES if announced else _NEUTRAL_PLACES)
-    shape = place.format(draw.choice(_SECRET_SHAPES if is_secret else _HARMLESS_SHAPES))
-    line = re.sub(r"<(\w)(?::(\d+)-(\d+))?>", fill, draw.choice(_LEADS) + shape + draw.choice(_TAILS))
-    return line.upper() if draw.random() < 0.1 else line
+    if draw.random() < 0.8:
+        announced = draw.random() < (0.4 if is_secret else 0.1)
+        places = _SECRET_PLACES if announced else _NEUTRAL_PLACES
+        shapes = _SECRET_SHAPES if is_secret else _HARMLESS_SHAPES
+    elif is_secret:
+        places, shapes = _NAMED_PLACES, _PLAIN_SECRET_SHAPES
+    elif draw.random() < 0.4:
+        places, shapes = _NAMED_PLACES, _PLAIN_WORD_SHAPES
+    else:
+        places, shapes = _ASSIGNED_PLACES, (*_PLAIN_WORD_SHAPES, "<d:8-20>", "<d:3-4>-<d:2-3>-<d:2-4>")
+    opening, closing = draw.choice(places).split("{}")
+    parts = draw.choice(_LEADS) + opening, draw.choice(shapes), closing + draw.choice(_TAILS)
+    before, value, after = (re.sub(r"<(\w)(?::(\d+)-(\d+))?>", fill, part) for part in parts)
+    line = before + value + after
+    return line.upper() if draw.random() < 0.1 else line, range(len(before), len(before) + len(value))
 
 
 def _label_by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +128,16 @@ def _label_by_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             is_harmless = re.fullmatch(_HARMLESS, finding.candidate) or _is_mailbox(finding)
             if kinds[row, start] - {"hex"} and re.search(rb"[0-9]", finding.candidate):
                 rows.append({**finding._asdict(), "is_secret": True})
-            elif is_harmless and not kinds[row, start]:
+            elif is_harmless and not kinds[row, start] and not _is_named_word(finding):
                 rows.append({**finding._asdict(), "is_secret": False})
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
+def _is_named_word(finding: Finding) -> bool:
+    """Letters after a credential's name may be a word or a password, so no rule labels them."""
+    return finding.candidate.isalpha() and bool(FINAL_CREDENTIAL_CUE.search(finding.before))
+
+
 def _is_mailbox(finding: Finding) -> bool:
     return finding.after.startswith(b"@") and not finding.before.endswith(b":")

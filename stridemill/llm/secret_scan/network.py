@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from stridemill.llm.optimizer import Adam, Weights
-from stridemill.llm.secret_scan.rules import BYTES_AFTER, BYTES_BEFORE, Finding
+from stridemill.llm.secret_scan.rules import BYTES_AFTER, BYTES_BEFORE, FINAL_CREDENTIAL_CUE, Finding
 
 CANDIDATE_BYTES = 40
 EMBEDDING, WIDTH, FILTERS, HIDDEN = 12, 4, 32, 32
@@ -27,6 +27,8 @@ def windows_of(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
     """The byte windows that together cover every candidate, and the number of the finding behind each."""
     rows, owners = [], []
     for number, (before, candidate, after) in enumerate(findings):
+        # A byte that UTF-8 never uses stands for all credential cues, so what is learnt of one holds for the others.
+        before = FINAL_CREDENTIAL_CUE.sub(b"\xff" * WIDTH, before)
         before, after = before[-BYTES_BEFORE:].rjust(BYTES_BEFORE, b"\0"), after[:BYTES_AFTER].ljust(BYTES_AFTER, b"\0")
         last = max(len(candidate) - CANDIDATE_BYTES, 0)
         for at in (*range(0, last, CANDIDATE_BYTES), last):

@@ -1,5 +1,6 @@
 """What is a secret by rule, and what is worth the network's judgement."""
 
+import itertools
 import re
 import string
 from collections.abc import Iterator
@@ -21,6 +22,15 @@ RULES = (
 BYTES_BEFORE, BYTES_AFTER = 24, 8
 SHORTEST_CANDIDATE, SHORTEST_WITHOUT_DIGITS = 8, 20
 
+# A cue announces a value, up to its first byte: the name of a credential, or an assignment to any name.
+_NAME = rb"(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|key|auth(?:orization)?|credentials?|bearer|basic)"
+_GAP = rb"""[\s"'`:=>]"""
+_CUE = re.compile(rb"%b(?:\s+(?:is|was))?%b+|[:=]%b*" % (_NAME, _GAP, _GAP))
+# A name that only ends a word, as in "apiKey" or "monkey", means a credential only if it is assigned to.
+FINAL_CREDENTIAL_CUE = re.compile(
+    rb"(?:(?<![a-z])%b(?:\s+(?:is|was))?%b|%b%b*[:=])%b*\Z" % (_NAME, _GAP, _NAME, _GAP, _GAP), re.IGNORECASE
+)
+
 _PUNCTUATION = b".-_~!#$%*"
 _IN_CANDIDATE = np.isin(np.arange(256), list((string.ascii_letters + string.digits + "+/").encode() + _PUNCTUATION))
 
@@ -52,23 +62,34 @@ def rule_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
 
 
 def candidates(texts: pa.Array) -> Iterator[tuple[int, int, Finding]]:
-    """Row, first code point and finding for each token that mixes letters and digits or is very long."""
+    """Row, first code point and finding for each token of ``SHORTEST_CANDIDATE`` characters or more that stands out.
+
+    Any token after an assignment or a credential's name does. Others must have letters, and digits or a great length.
+    """
     data, offsets = flat_bytes(texts)
     starts, ends = true_runs(_IN_CANDIDATE[data], offsets)
     long_enough = ends - starts >= SHORTEST_CANDIDATE
     starts, ends = starts[long_enough], ends[long_enough]
     digits = np.flatnonzero(data - np.uint8(48) < 10)
     has_digit = np.searchsorted(digits, starts) < np.searchsorted(digits, ends)
-    likely = has_digit | (ends - starts >= SHORTEST_WITHOUT_DIGITS)
-    starts, ends = starts[likely], ends[likely]
+    cued = np.isin(starts, _cue_ends(data, offsets))
+    likely = cued | has_digit | (ends - starts >= SHORTEST_WITHOUT_DIGITS)
+    starts, ends, cued = starts[likely], ends[likely], cued[likely]
     rows = np.searchsorted(offsets, starts, "right") - 1
     continuations = np.flatnonzero(data >> 6 == 2)
     extra_bytes = np.searchsorted(continuations, starts) - np.searchsorted(continuations, offsets[rows])
-    for row, start, end, extra in zip(*(values.tolist() for values in (rows, starts, ends, extra_bytes))):
+    for row, start, end, extra, is_cued in zip(*(values.tolist() for values in (rows, starts, ends, extra_bytes, cued))):
         token = data[start:end].tobytes().lstrip(_PUNCTUATION)
         start, token = end - len(token), token.rstrip(_PUNCTUATION)
         least = SHORTEST_CANDIDATE if re.search(rb"[0-9]", token) else SHORTEST_WITHOUT_DIGITS
-        if len(token) >= least and re.search(rb"[A-Za-z]", token):
+        if (is_cued and token) or (len(token) >= least and re.search(rb"[A-Za-z]", token)):
             text, at = data[offsets[row] : offsets[row + 1]], start - int(offsets[row])
             before, after = text[max(at - BYTES_BEFORE, 0) : at], text[at + len(token) :][:BYTES_AFTER]
             yield row, at - extra, Finding(before.tobytes(), token, after.tobytes())
+
+
+def _cue_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The positions that follow a cue within the same text."""
+    lowered, texts = data.tobytes().lower(), itertools.pairwise(offsets.tolist())
+    ends = (cue.end() for first, last in texts for cue in _CUE.finditer(lowered, first, last) if cue.end() < last)
+    return np.fromiter(ends, np.int64)
