@@ -44,12 +44,16 @@ class Finding(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A secret in a text, by code points with the end excluded. Those of the rules have no probability."""
+    """A secret in a text, by code points with the end excluded. Those of the rules have no probability.
+
+    ``match_start`` is where the whole match begins: at the name for an assignment, otherwise at the secret.
+    """
 
     kind: str
     start: int
     end: int
-    probability: float | None = None
+    probability: float | None
+    match_start: int
 
 
 def rule_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
@@ -58,7 +62,7 @@ def rule_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)):
             for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                 if len(match[1]) >= least:
-                    yield row, Span(kind, *match.span(1))
+                    yield row, Span(kind, *match.span(1), None, match.start())
 
 
 def candidates(texts: pa.Array) -> Iterator[tuple[int, int, Finding]]:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from stridemill.llm.batches import kernel_column
 from stridemill.llm.corpus import shields_columns, whole_text, with_changed_text
 from stridemill.llm.secret_scan.classifier import SecretClassifier
-from stridemill.llm.secret_scan.rules import Span, candidates, rule_spans
+from stridemill.llm.secret_scan.rules import RULES, Span, candidates, rule_spans
 
 MODEL_KIND = "model"
+KINDS = (*(kind for kind, _, _ in RULES), MODEL_KIND)
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double, match_start: bigint>>"
+_SPAN = pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64())))
 
 
 def with_secrets(docs: DataFrame, classifier: SecretClassifier) -> DataFrame:
@@ -20,7 +21,8 @@ def with_secrets(docs: DataFrame, classifier: SecretClassifier) -> DataFrame:
 
     All matches of the rules ``assign``, ``access`` and ``hex`` are reported. The network judges
     every candidate, and adds as ``model`` those it accepts that lie within no such match. Spans are
-    ordered by start, then by kind in that order.
+    ordered by start, then by kind in that order. The secret of an assignment is its value; the
+    whole match, name included, begins at ``match_start``.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -48,7 +50,7 @@ def _spans(texts: pa.Array, classifier: SecretClassifier) -> list[list[Span]]:
     found = list(candidates(texts))
     for (row, start, finding), probability, accepted in zip(found, *classifier.judge([one[-1] for one in found])):
         if accepted:
-            spans[row].append(Span(MODEL_KIND, start, start + len(finding.candidate), float(probability)))
+            spans[row].append(Span(MODEL_KIND, start, start + len(finding.candidate), float(probability), start))
     return [_ordered_and_new(own) for own in spans]
 
 
