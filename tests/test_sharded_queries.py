@@ -25,3 +25,7 @@ def test_scoring_from_model_tables_takes_one_shuffle(spark, small_dir, monkeypat
     readings = clean_readings(spark, small_dir)
     assert deployment.score_from_tables(readings, small_dir).count() == readings.count()
     assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_approximate_scores_take_one_shuffle(spark, small_dir):
+    assert plan_of(detectors.lof_scores_approx(spark, small_dir)).count("Exchange") == 1
