@@ -29,3 +29,7 @@ def test_scoring_from_model_tables_takes_one_shuffle(spark, small_dir, monkeypat
 
 def test_approximate_scores_take_one_shuffle(spark, small_dir):
     assert plan_of(detectors.lof_scores_approx(spark, small_dir)).count("Exchange") == 1
+
+
+def test_the_approximate_graph_takes_one_shuffle(spark, small_dir):
+    assert plan_of(detectors.knn_graph_approx(spark, small_dir)).count("Exchange") == 1
