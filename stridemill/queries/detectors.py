@@ -14,7 +14,7 @@ from stridemill.operators.sampling import mark_stratified
 from stridemill.queries.inputs import clean_readings, fitted_features, new_readings, stored_features
 from stridemill.sources.models import DeployedModel
 from stridemill.sources.requests import REQUEST_ID
-from stridemill.workspace import materialize
+from stridemill.workspace import materialize, materialize_columns
 
 # Approximate searches skip regions beyond half the distance of the k-th neighbour found so far.
 APPROXIMATE_SLACK = 1.0
@@ -58,7 +58,7 @@ def lof_scores_approx(spark: SparkSession, data_dir: str, slack: float = APPROXI
 def knn_join(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Find exactly the most similar past readings for every requested reading. Neither side is broadcast."""
     past, model = stored_features(spark, data_dir)
-    requested = model.with_features(new_readings(spark, data_dir))
+    requested = materialize_columns(model.with_features(new_readings(spark, data_dir)).select(REQUEST_ID, *FEATURES))
     nearest = neighbours.knn_join(requested, past, k, query_id=REQUEST_ID, broadcast_limit=0)
     return nearest.withColumnRenamed("neighbor_id", READING_ID)
 

@@ -33,3 +33,8 @@ def test_approximate_scores_take_one_shuffle(spark, small_dir):
 
 def test_the_approximate_graph_takes_one_shuffle(spark, small_dir):
     assert plan_of(detectors.knn_graph_approx(spark, small_dir)).count("Exchange") == 1
+
+
+def test_no_task_gathers_the_finds_of_all_shards(spark, small_dir):
+    plan = plan_of(detectors.knn_join(spark, small_dir))
+    assert "CoGroups" not in plan and plan.count("Exchange") == 1
