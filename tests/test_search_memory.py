@@ -3,8 +3,13 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql.types import StructType
 
+from stridemill.operators.neighbours import join, stored
+from stridemill.operators.neighbours.cells import Cells
 from stridemill.operators.neighbours.index import PointIndex
+from stridemill.operators.neighbours.shards import Shards
 
 
 def test_six_times_the_queries_need_less_than_twice_the_memory():
@@ -16,3 +21,21 @@ def test_six_times_the_queries_need_less_than_twice_the_memory():
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_a_full_task_merges_its_finds_in_little_more_than_they_fill(tmp_path):
+    random, k = np.random.default_rng(0), 20
+    points, queries = random.normal(size=(1000, 4)), random.normal(size=(join.MOST_QUERIES_PER_TASK, 4))
+    path = stored.write_shard([pa.record_batch({"id": range(1000), "_vector": points.tolist()})], str(tmp_path), 4, k)
+    entry = StructType().add("distance", "double").add("id", "long")
+    search = join._Search(k, 4, "query", entry, exclude_self=False, slack=0.0, summary=None)
+
+    tracemalloc.start()
+    lists = search.across_shards(queries, Shards(Cells([], [], []), np.array([0, 1])), {0: path})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    # A find is held as its distance, its id and the place of its attributes.
+    assert peak < 3 * len(queries) * k * 24
+    expected = PointIndex(np.arange(1000), points, k).search(queries)
+    np.testing.assert_array_equal(lists.flatten().field("id"), expected.rows)
